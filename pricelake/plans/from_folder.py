@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.plans import gold, quality, reports
+from pricelake.plans import gold, quality, raw, reports, silver
 from pricelake.sources.tables import TableFolder
 
 
@@ -161,3 +161,90 @@ def latest_count_check(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(TableFolder(spark, root).region_prices, _marts(spark, root))
+
+
+# --------------------------------------------------------------- raw documents
+
+def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = TableFolder(spark, root)
+    return {"category": t.category_docs, "region": t.region_docs, "market": t.market_docs}
+
+
+def validate_category_response(spark: SparkSession, root: str) -> DataFrame:
+    return raw.validate_category_response(TableFolder(spark, root).category_docs)
+
+
+def validate_region_response(spark: SparkSession, root: str) -> DataFrame:
+    return raw.validate_region_response(TableFolder(spark, root).region_docs)
+
+
+def validate_market_response(spark: SparkSession, root: str) -> DataFrame:
+    return raw.validate_market_response(TableFolder(spark, root).market_docs)
+
+
+def response_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return raw.response_metadata(TableFolder(spark, root).category_docs).drop("object_key")
+
+
+def raw_object_key(spark: SparkSession, root: str) -> DataFrame:
+    return raw.raw_object_key(TableFolder(spark, root).category_docs)
+
+
+def split_market_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return raw.split_market_backfill(TableFolder(spark, root).market_docs)
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    return raw.landing_audit(_logs(spark, root))
+
+
+def latest_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    return raw.latest_raw_documents(_logs(spark, root)).select(
+        "feed", "object_key", "landing_id", "landed_at", "body")
+
+
+# ---------------------------------------------------------------------- silver
+
+def silver_category_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return silver.silver_category_prices(t.category_docs, t.price_codes)
+
+
+def silver_region_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return silver.silver_region_prices(t.region_docs, t.product_catalog)
+
+
+def region_price_routes(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return silver.region_price_routes(t.region_docs, t.product_catalog)
+
+
+def silver_market_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog)
+
+
+def conform_product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return silver.conform_product_dimension(TableFolder(spark, root).product_catalog)
+
+
+def upsert_market_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    fresh = silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog)
+    return silver.upsert_market_prices(t.market_prices, fresh)
+
+
+def channel_daily_stats_refreshed(spark: SparkSession, root: str) -> DataFrame:
+    return gold.channel_daily_stats(upsert_market_prices(spark, root))
+
+
+def movers_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    rows = silver.silver_region_prices(t.region_docs, t.product_catalog)
+    return gold.movers(rows)
+
+
+def item_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return reports.item_record_counts(silver.silver_category_prices(t.category_docs, t.price_codes))

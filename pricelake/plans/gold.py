@@ -192,3 +192,14 @@ __all__ = [
     "channel_daily_stats", "region_daily_stats", "eco_with_market_category",
     "eco_category_stats", "all_marts", "MART_NAMES", "MART_PARTITIONS",
 ]
+
+
+MOVERS_COLUMNS = ["direction", *TOP3_COLUMNS]
+
+
+def movers(region_rows: DataFrame) -> DataFrame:
+    """Rise and drop top-3 lists of the newest day of freshly cleaned region rows."""
+    comparison = with_direction_columns(latest_rows(region_rows, "dt"))
+    return price_rise_top3(comparison).withColumn("direction", F.lit("rise")).select(
+        *MOVERS_COLUMNS).unionByName(
+        price_drop_top3(comparison).withColumn("direction", F.lit("drop")).select(*MOVERS_COLUMNS))
