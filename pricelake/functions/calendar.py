@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pricelake import labels
 from pricelake.functions.text import _col
 
-_WEEKDAYS = F.array(*[F.lit(n) for n in labels.WEEKDAY_NAMES])
+
+def _weekday_names() -> Column:
+    return F.array(*[F.lit(n) for n in labels.WEEKDAY_NAMES])
 
 
 def parse_survey_day(year: Column | str, regday: Column | str) -> Column:
@@ -33,7 +35,7 @@ def add_calendar_columns(df: DataFrame, date_col: str = "res_dt") -> DataFrame:
     return df.withColumns({
         "week_of_year": F.weekofyear(d),
         "weekday_num": wd,
-        "weekday_nm": F.coalesce(F.get(_WEEKDAYS, wd), F.lit(labels.UNKNOWN_WEEKDAY)),
+        "weekday_nm": F.coalesce(F.get(_weekday_names(), wd), F.lit(labels.UNKNOWN_WEEKDAY)),
         "weekend_yn": F.coalesce(wd >= 5, F.lit(False)),
     })
 

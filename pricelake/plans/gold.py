@@ -203,3 +203,97 @@ def movers(region_rows: DataFrame) -> DataFrame:
     return price_rise_top3(comparison).withColumn("direction", F.lit("rise")).select(
         *MOVERS_COLUMNS).unionByName(
         price_drop_top3(comparison).withColumn("direction", F.lit("drop")).select(*MOVERS_COLUMNS))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  Tests
+# compare each mart with its statement; ``created_at`` is left out.
+
+# Outer white space of Unicode text (the characters Java's (?U)\s matches).
+WS_CLASS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+            r"\x{202F}\x{205F}\x{3000}]")
+PLAIN_NUMBER_RE = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+LATEST_PRICE_COMPARISON_SQL = rf"""
+SELECT product_no, category_nm, item_nm, kind_nm, product_cls_unit, country_cd, country_nm,
+       res_dt, dt, base_dt, base_pr, prev_1d_dt, prev_1d_pr, direction_tp AS prev_1d_dir_tp,
+       CASE WHEN regexp_full_match(regexp_replace(direction_pct, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g'),
+                                   '{PLAIN_NUMBER_RE}')
+            THEN CAST(regexp_replace(direction_pct, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g') AS DOUBLE)
+       END AS prev_1d_dir_pct,
+       prev_1m_dt, prev_1m_pr, prev_1y_dt, prev_1y_pr
+FROM region_prices
+WHERE dt = (SELECT max(dt) FROM region_prices)
+"""
+
+
+def _top3_sql(code: str) -> str:
+    return f"""
+WITH c AS ({LATEST_PRICE_COMPARISON_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY country_cd
+                                   ORDER BY prev_1d_dir_pct DESC NULLS LAST,
+                                            product_no ASC NULLS LAST) AS ranking
+      FROM c WHERE prev_1d_dir_tp = '{code}')
+SELECT item_nm, kind_nm, product_cls_unit, country_cd, country_nm, res_dt, base_dt, base_pr,
+       prev_1d_dt, prev_1d_pr, prev_1d_dir_pct, CAST(ranking AS BIGINT) AS ranking
+FROM r WHERE ranking <= 3
+"""
+
+
+PRICE_RISE_TOP3_SQL = _top3_sql(RISE)
+PRICE_DROP_TOP3_SQL = _top3_sql(DROP)
+
+SEASONAL_REGION_PRICES_SQL = f"""
+WITH c AS ({LATEST_PRICE_COMPARISON_SQL})
+SELECT c.product_no, c.category_nm, c.item_nm, c.kind_nm, c.country_nm, p.latitude, p.longitude,
+       c.base_dt, c.base_pr, c.prev_1y_dt, c.prev_1y_pr,
+       CAST(substr(CAST(c.dt AS VARCHAR), 5, 2) AS INTEGER) AS present_month,
+       s.season, s.month AS season_month
+FROM c
+LEFT JOIN region_points p ON p.country_cd = c.country_cd
+JOIN (SELECT DISTINCT product_no, month, season FROM season_calendar) s
+  ON s.product_no = c.product_no
+ AND s.month = CAST(substr(CAST(c.dt AS VARCHAR), 5, 2) AS INTEGER)
+"""
+
+CHANNEL_DAILY_STATS_SQL = """
+SELECT res_dt, year, month, week_of_year, weekday_nm, weekend_yn,
+       CASE WHEN market_nm LIKE '%-유통' THEN '유통' ELSE '전통' END AS channel_type,
+       category_nm, item_nm, kind_nm, rank_nm,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price,
+       CAST(count(*) AS BIGINT) AS record_count,
+       CAST(count(DISTINCT market_nm) AS BIGINT) AS market_count
+FROM market_prices
+WHERE price IS NOT NULL AND market_nm IS NOT NULL
+GROUP BY ALL
+"""
+
+REGION_DAILY_STATS_SQL = """
+SELECT res_dt, year, month, week_of_year, weekday_nm, weekend_yn, country_cd, country_nm,
+       category_nm, item_nm, kind_nm, rank_nm,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price,
+       CAST(count(*) AS BIGINT) AS record_count,
+       CAST(count(DISTINCT market_nm) AS BIGINT) AS market_count
+FROM market_prices
+WHERE price IS NOT NULL AND country_nm IS NOT NULL
+GROUP BY ALL
+"""
+
+ECO_WITH_MARKET_CATEGORY_SQL = f"""
+SELECT product_cls_cd, product_cls_nm, category_cd, category_nm, item_cd, item_nm, kind_cd,
+       kind_nm, product_cls_unit, rank_cd, rank_nm, country_cd, market_nm, price,
+       try_strptime(res_dt, '%Y-%m-%d')::DATE AS res_dt,
+       week_of_year, weekday_num, weekday_nm, weekend_yn, year, month,
+       CASE WHEN strpos(market_nm, '-') > 0
+            THEN regexp_replace(split_part(market_nm, '-', 2), '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')
+            ELSE market_nm END AS market_category
+FROM eco_prices
+"""
+
+ECO_CATEGORY_STATS_SQL = f"""
+SELECT res_dt, item_cd, item_nm, market_category, CAST(count(*) AS BIGINT) AS record_count,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price, year, month
+FROM ({ECO_WITH_MARKET_CATEGORY_SQL}) e
+WHERE price IS NOT NULL
+GROUP BY res_dt, item_cd, item_nm, market_category, year, month
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import latest_rows
+from pricelake.plans import gold
 
 # Columns each mart promises to fill.
 NOT_NULL_COLUMNS = {
@@ -107,3 +108,64 @@ def enforce(report: DataFrame) -> list[tuple[str, int, bool]]:
     if failed:
         raise QualityCheckFailed(f"quality checks failed: {', '.join(failed)}")
     return rows
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the checks over the marts as their queries define them.
+
+def _marts_with() -> str:
+    return (f"WITH rise AS ({gold.PRICE_RISE_TOP3_SQL}), drop_ AS ({gold.PRICE_DROP_TOP3_SQL}), "
+            f"seasonal AS ({gold.SEASONAL_REGION_PRICES_SQL}), "
+            f"comparison AS ({gold.LATEST_PRICE_COMPARISON_SQL}), "
+            f"channel AS ({gold.CHANNEL_DAILY_STATS_SQL}), region AS ({gold.REGION_DAILY_STATS_SQL}), "
+            f"eco AS ({gold.ECO_CATEGORY_STATS_SQL})\n")
+
+
+MART_NOT_NULL_CHECK_SQL = _marts_with() + """
+SELECT * FROM (
+  SELECT 'price_rise_top3' AS mart_name, 'country_cd' AS column_name,
+         CAST(count(*) FILTER (WHERE country_cd IS NULL) AS BIGINT) AS null_count FROM rise
+  UNION ALL SELECT 'price_rise_top3', 'ranking', count(*) FILTER (WHERE ranking IS NULL) FROM rise
+  UNION ALL SELECT 'price_drop_top3', 'country_cd', count(*) FILTER (WHERE country_cd IS NULL) FROM drop_
+  UNION ALL SELECT 'price_drop_top3', 'ranking', count(*) FILTER (WHERE ranking IS NULL) FROM drop_
+  UNION ALL SELECT 'seasonal_region_prices', 'latitude', count(*) FILTER (WHERE latitude IS NULL) FROM seasonal
+  UNION ALL SELECT 'seasonal_region_prices', 'longitude', count(*) FILTER (WHERE longitude IS NULL) FROM seasonal
+) WHERE null_count > 0"""
+
+TOP3_UNIQUE_RANK_CHECK_SQL = _marts_with() + """
+SELECT 'price_rise_top3' AS mart_name, country_cd, ranking, CAST(count(*) AS BIGINT) AS n
+FROM rise GROUP BY country_cd, ranking HAVING count(*) > 1
+UNION ALL
+SELECT 'price_drop_top3', country_cd, ranking, count(*) FROM drop_
+GROUP BY country_cd, ranking HAVING count(*) > 1"""
+
+SEASON_MONTH_CHECK_SQL = _marts_with() + """
+SELECT product_no, country_nm, present_month, season_month FROM seasonal
+WHERE present_month <> season_month"""
+
+MART_NOT_EMPTY_CHECK_SQL = _marts_with() + """
+SELECT mart_name FROM (
+  SELECT 'latest_price_comparison' AS mart_name, (SELECT count(*) FROM comparison) AS n
+  UNION ALL SELECT 'price_rise_top3', (SELECT count(*) FROM rise)
+  UNION ALL SELECT 'price_drop_top3', (SELECT count(*) FROM drop_)
+  UNION ALL SELECT 'seasonal_region_prices', (SELECT count(*) FROM seasonal)
+  UNION ALL SELECT 'channel_daily_stats', (SELECT count(*) FROM channel)
+  UNION ALL SELECT 'region_daily_stats', (SELECT count(*) FROM region)
+  UNION ALL SELECT 'eco_category_stats', (SELECT count(*) FROM eco)
+) WHERE n = 0"""
+
+LATEST_COUNT_CHECK_SQL = _marts_with() + """
+SELECT * FROM (
+  SELECT CAST((SELECT count(*) FROM region_prices
+               WHERE dt = (SELECT max(dt) FROM region_prices)) AS BIGINT) AS silver_count,
+         CAST((SELECT count(*) FROM comparison) AS BIGINT) AS gold_count)
+WHERE silver_count <> gold_count"""
+
+GOLD_QUALITY_REPORT_SQL = f"""
+SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM (
+  SELECT 'mart_not_null' AS check_name,
+         (SELECT coalesce(sum(null_count), 0) FROM ({MART_NOT_NULL_CHECK_SQL})) AS violations
+  UNION ALL SELECT 'top3_unique_rank', (SELECT count(*) FROM ({TOP3_UNIQUE_RANK_CHECK_SQL}))
+  UNION ALL SELECT 'season_month', (SELECT count(*) FROM ({SEASON_MONTH_CHECK_SQL}))
+  UNION ALL SELECT 'mart_not_empty', (SELECT count(*) FROM ({MART_NOT_EMPTY_CHECK_SQL}))
+  UNION ALL SELECT 'latest_count', (SELECT count(*) FROM ({LATEST_COUNT_CHECK_SQL})))"""

@@ -16,12 +16,15 @@ from pricelake.operators import latest_per_key
 
 FEEDS = ("category", "region", "market")
 
-LATEST_FIRST = [F.col("landed_at").desc(), F.col("landing_id").desc()]
+
+def latest_first() -> list[Column]:
+    """Order of landings of one key, latest first (landed_at, then landing_id)."""
+    return [F.col("landed_at").desc(), F.col("landing_id").desc()]
 
 
 def latest_landings(docs: DataFrame) -> DataFrame:
     """The current store: the latest landing of each key (landed_at, then landing_id)."""
-    return latest_per_key(docs, ["object_key"], LATEST_FIRST)
+    return latest_per_key(docs, ["object_key"], latest_first())
 
 
 # ------------------------------------------------------------------ validation
@@ -228,3 +231,92 @@ def latest_raw_documents(logs: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     return latest_landings(union)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB JSON functions) for the document checks and the store.
+
+VALIDATE_MARKET_RESPONSE_SQL = """
+SELECT landing_id,
+       CASE WHEN NOT json_valid(body) THEN 'corrupt'
+            WHEN json_type(body) = 'ARRAY' AND json_array_length(body) = 0 THEN 'empty'
+            WHEN json_type(body) IN ('ARRAY', 'OBJECT') THEN 'ok'
+            ELSE 'skip' END AS verdict,
+       CAST(CASE WHEN NOT json_valid(body) THEN NULL
+                 WHEN json_type(body) = 'ARRAY' THEN json_array_length(body)
+                 WHEN json_type(body) = 'OBJECT' THEN 1 END AS BIGINT) AS n_items
+FROM market_docs"""
+
+VALIDATE_REGION_RESPONSE_SQL = """
+SELECT landing_id,
+       coalesce(json_valid(body) AND json_type(body) = 'OBJECT'
+                AND json_type(body, '$.price') = 'ARRAY'
+                AND json_array_length(body, '$.price') > 0, false) AS kept
+FROM region_docs"""
+
+VALIDATE_CATEGORY_RESPONSE_SQL = """
+WITH d AS (
+  SELECT landing_id,
+         CASE WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'corrupt'
+              WHEN json_type(body, '$.data') IS NULL OR json_type(body, '$.data') = 'NULL' THEN 'skip'
+              WHEN json_type(body, '$.data') = 'OBJECT' THEN
+                   CASE WHEN json_type(body, '$.data.error_code') = 'VARCHAR'
+                             AND json_extract_string(body, '$.data.error_code') = '000'
+                        THEN 'ok' ELSE 'skip' END
+              WHEN json_type(body, '$.data') = 'ARRAY' THEN
+                   CASE WHEN json_array_length(body, '$.data') = 0 THEN 'skip'
+                        WHEN json_type(body, '$.data[0]') = 'VARCHAR'
+                             AND json_extract_string(body, '$.data[0]') = '001' THEN 'no_data'
+                        ELSE 'other_list' END
+              ELSE 'skip' END AS verdict
+  FROM category_docs)
+SELECT landing_id, verdict, verdict IN ('ok', 'no_data', 'other_list') AS kept FROM d"""
+
+_WS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}]")
+
+
+def _echo(key: str) -> str:
+    path = f"$.condition[0].{key}"
+    return (f"CASE WHEN json_type(body, '{path}') = 'VARCHAR' THEN "
+            f"regexp_replace(json_extract_string(body, '{path}'), '^{_WS}+|{_WS}+$', '', 'g') "
+            f"ELSE '' END")
+
+
+RESPONSE_METADATA_SQL = f"""
+SELECT landing_id, {_echo('p_regday')} AS regday, {_echo('p_product_cls_code')} AS product_cls,
+       CASE WHEN {_echo('p_country_code')} = '' THEN 'all' ELSE {_echo('p_country_code')} END
+           AS country,
+       {_echo('p_category_code')} AS category
+FROM category_docs
+WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+  AND json_type(body, '$.condition') = 'ARRAY' AND json_type(body, '$.condition[0]') = 'OBJECT'"""
+
+RAW_OBJECT_KEY_SQL = f"""
+WITH m AS ({RESPONSE_METADATA_SQL.replace('SELECT landing_id,', 'SELECT landing_id, object_key,', 1)}),
+k AS (SELECT landing_id, object_key,
+             'raw/api-1/dt=' || regday || '/product_cls=' || product_cls
+             || CASE WHEN country <> '' THEN '/country=' || country ELSE '' END
+             || CASE WHEN category <> '' THEN '/category=' || category ELSE '' END
+             || '/data.json' AS expected_key FROM m)
+SELECT landing_id, expected_key, expected_key = object_key AS matches FROM k"""
+
+LANDING_AUDIT_SQL = """
+WITH l AS (
+  SELECT 'category' AS feed, object_key, landing_id, landed_at FROM category_docs
+  UNION ALL SELECT 'region', object_key, landing_id, landed_at FROM region_docs
+  UNION ALL SELECT 'market', object_key, landing_id, landed_at FROM market_docs),
+o AS (SELECT feed, CAST(landed_at AS DATE) AS landed_day,
+             row_number() OVER (PARTITION BY feed, object_key ORDER BY landed_at, landing_id) AS k
+      FROM l)
+SELECT feed, landed_day, CAST(count(*) FILTER (WHERE k = 1) AS BIGINT) AS new_count,
+       CAST(count(*) FILTER (WHERE k > 1) AS BIGINT) AS overwrite_count
+FROM o GROUP BY feed, landed_day"""
+
+LATEST_RAW_DOCUMENTS_SQL = """
+WITH l AS (
+  SELECT 'category' AS feed, object_key, landing_id, landed_at, body FROM category_docs
+  UNION ALL SELECT 'region', object_key, landing_id, landed_at, body FROM region_docs
+  UNION ALL SELECT 'market', object_key, landing_id, landed_at, body FROM market_docs)
+SELECT feed, object_key, landing_id, landed_at, body FROM l
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) = 1"""

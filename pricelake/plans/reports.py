@@ -18,6 +18,7 @@ from pricelake.functions import price_change_text, product_label, round_whole, w
 from pricelake.operators import (
     bounded_broadcast, filter_day_category, filter_region, latest_rows, number_rows,
 )
+from pricelake.plans import gold
 
 Day = str | _dt.date | None
 
@@ -294,3 +295,167 @@ def item_record_counts(category_prices: DataFrame, year: int | None = None,
         F.count(F.lit(1)).alias("record_count"))
     return counts.orderBy(F.col("res_dt").asc_nulls_last(), F.col("product_cls_nm").asc_nulls_last(),
                           F.col("item_nm").asc_nulls_last()).limit(limit)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports with default parameters: no day or
+# category filter, direction 'rise' and all regions, the wholesale cities.
+
+def _over(cte_name: str, cte_sql: str, body: str) -> str:
+    return f"WITH {cte_name} AS ({cte_sql})\n{body}"
+
+
+def _daily(name: str) -> str:
+    return {"channel": gold.CHANNEL_DAILY_STATS_SQL, "region": gold.REGION_DAILY_STATS_SQL}[name]
+
+
+def _comparison_unrounded_sql() -> str:
+    return _over("d", _daily("channel"), """
+SELECT item_nm, kind_nm, r AS retail_avg_price, t AS traditional_avg_price, r - t AS price_gap,
+       CAST(rr AS BIGINT) AS retail_records, CAST(tr AS BIGINT) AS traditional_records
+FROM (SELECT item_nm, kind_nm,
+             avg(CASE WHEN channel_type = '유통' THEN avg_price END) AS r,
+             avg(CASE WHEN channel_type = '전통' THEN avg_price END) AS t,
+             sum(CASE WHEN channel_type = '유통' THEN record_count END) AS rr,
+             sum(CASE WHEN channel_type = '전통' THEN record_count END) AS tr,
+             count(*) FILTER (WHERE channel_type = '유통') AS rn,
+             count(*) FILTER (WHERE channel_type = '전통') AS tn
+      FROM d WHERE item_nm IS NOT NULL GROUP BY item_nm, kind_nm) g
+WHERE rn > 0 AND tn > 0""")
+
+
+_ROUNDED = """item_nm, kind_nm, CAST(round_even(retail_avg_price, 0) AS BIGINT) AS retail_avg_price,
+       CAST(round_even(traditional_avg_price, 0) AS BIGINT) AS traditional_avg_price,
+       CAST(round_even(price_gap, 0) AS BIGINT) AS price_gap, retail_records, traditional_records"""
+
+CHANNEL_STATS_SQL = _over("d", _daily("channel"), """
+SELECT item_nm, kind_nm, channel_type, avg(avg_price) AS avg_price, min(min_price) AS min_price,
+       max(max_price) AS max_price, CAST(sum(record_count) AS BIGINT) AS total_records
+FROM d GROUP BY item_nm, kind_nm, channel_type""")
+
+CHANNEL_COMPARISON_SQL = _over("u", _comparison_unrounded_sql(), f"SELECT {_ROUNDED} FROM u")
+
+LARGEST_CHANNEL_GAPS_SQL = _over("u", _comparison_unrounded_sql(), f"""
+SELECT {_ROUNDED},
+       CAST(row_number() OVER (ORDER BY abs(price_gap) DESC, item_nm ASC NULLS LAST,
+                                        kind_nm ASC NULLS LAST) AS INTEGER) AS position
+FROM u""")
+
+
+def _cheaper_sql(where: str, order: str) -> str:
+    return _over("c", CHANNEL_COMPARISON_SQL, f"""
+SELECT *, abs(price_gap) AS saving,
+       CAST(row_number() OVER (ORDER BY {order}, item_nm ASC NULLS LAST, kind_nm ASC NULLS LAST)
+            AS INTEGER) AS position
+FROM c WHERE {where}
+QUALIFY position <= 3""")
+
+
+RETAIL_CHEAPER_TOP3_SQL = _cheaper_sql("price_gap < 0", "price_gap ASC")
+TRADITIONAL_CHEAPER_TOP3_SQL = _cheaper_sql("price_gap > 0", "price_gap DESC")
+
+CHANNEL_SUMMARY_SQL = _over("c", CHANNEL_COMPARISON_SQL, """
+SELECT avg(retail_avg_price) AS mean_retail_price, avg(traditional_avg_price) AS mean_traditional_price,
+       avg(price_gap) AS mean_price_gap FROM c""")
+
+
+def _eco_stats() -> str:
+    return gold.ECO_CATEGORY_STATS_SQL
+
+
+ECO_LATEST_STATISTICS_SQL = _over("s", _eco_stats(), """
+SELECT res_dt, item_cd, item_nm, market_category, record_count, avg_price, min_price, max_price
+FROM s WHERE res_dt = (SELECT max(res_dt) FROM s)""")
+
+ECO_SUMMARY_SQL = _over("l", ECO_LATEST_STATISTICS_SQL, """
+SELECT max(res_dt) AS latest_date, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT item_nm) AS BIGINT) AS item_count, avg(avg_price) AS mean_avg_price
+FROM l""")
+
+ECO_SPREAD_TOP5_SQL = _over("l", ECO_LATEST_STATISTICS_SQL, """
+SELECT res_dt, item_cd, item_nm, max(avg_price) - min(avg_price) AS spread,
+       CAST(count(*) AS BIGINT) AS outlet_count,
+       CAST(row_number() OVER (ORDER BY max(avg_price) - min(avg_price) DESC, res_dt ASC NULLS LAST,
+                                        item_cd ASC NULLS LAST, item_nm ASC NULLS LAST) AS INTEGER)
+           AS position
+FROM l WHERE market_category IS NOT NULL AND avg_price IS NOT NULL
+GROUP BY res_dt, item_cd, item_nm
+QUALIFY position <= 5""")
+
+ECO_OUTLET_BREAKDOWN_SQL = f"""
+WITH l AS ({ECO_LATEST_STATISTICS_SQL}), t AS ({ECO_SPREAD_TOP5_SQL})
+SELECT t.position AS item_position, l.item_cd, l.item_nm, l.market_category, l.avg_price,
+       CAST(row_number() OVER (PARTITION BY t.position ORDER BY l.avg_price, l.market_category)
+            AS INTEGER) AS rank_in_item
+FROM l JOIN t ON l.res_dt IS NOT DISTINCT FROM t.res_dt AND l.item_cd IS NOT DISTINCT FROM t.item_cd
+             AND l.item_nm IS NOT DISTINCT FROM t.item_nm
+WHERE l.market_category IS NOT NULL AND l.avg_price IS NOT NULL"""
+
+
+def _rise_sql() -> str:
+    return gold.PRICE_RISE_TOP3_SQL
+
+
+def _drop_sql() -> str:
+    return gold.PRICE_DROP_TOP3_SQL
+
+
+REGION_MOVERS_SQL = _over("m", _rise_sql(), """
+SELECT 'rise' AS direction,
+       CAST(row_number() OVER (ORDER BY ranking ASC NULLS LAST, country_cd ASC NULLS LAST) AS INTEGER)
+           AS position,
+       item_nm, kind_nm, product_cls_unit, base_dt, base_pr, prev_1d_dt, prev_1d_pr, prev_1d_dir_pct
+FROM m""")
+
+
+def _labels_sql(mart_sql: str, direction: str, arrow: str) -> str:
+    return f"""
+SELECT '{direction}' AS direction, country_cd, ranking,
+       item_nm || '(' || kind_nm || ')' AS name_text,
+       format('{{:,}}', CAST(trunc(base_pr) AS BIGINT)) AS price_text,
+       format('{{:,}}', CAST(trunc(prev_1d_pr) AS BIGINT)) AS prev_text,
+       '{arrow} ' || printf('%.1f', prev_1d_dir_pct) || '%' AS change_text
+FROM ({mart_sql}) m"""
+
+
+PRICE_CARD_LABELS_SQL = (_labels_sql(_rise_sql(), "rise", "▲") + "\nUNION ALL\n"
+                         + _labels_sql(_drop_sql(), "drop", "▼"))
+
+REGION_LIST_SQL = _over("m", _drop_sql(),
+                        "SELECT DISTINCT country_nm FROM m WHERE country_nm IS NOT NULL")
+
+REGION_STATS_SQL = _over("d", _daily("region"), """
+SELECT country_nm, item_nm, kind_nm,
+       CAST(round_even(avg(avg_price), 0) AS BIGINT) AS avg_price,
+       CAST(round_even(min(min_price), 0) AS BIGINT) AS min_price,
+       CAST(round_even(max(max_price), 0) AS BIGINT) AS max_price,
+       CAST(sum(record_count) AS BIGINT) AS total_records
+FROM d GROUP BY country_nm, item_nm, kind_nm""")
+
+REGION_COMPARISON_SQL = _over("d", _daily("region"), """
+, q AS (SELECT item_nm, kind_nm FROM d WHERE item_nm IS NOT NULL
+        GROUP BY item_nm, kind_nm HAVING count(DISTINCT country_nm) >= 2)
+SELECT d.item_nm, d.kind_nm, d.country_nm, avg(d.avg_price) AS avg_price
+FROM d JOIN q ON d.item_nm = q.item_nm AND d.kind_nm IS NOT DISTINCT FROM q.kind_nm
+WHERE d.country_nm IN (SELECT country_nm FROM region_points WHERE wholesale_yn)
+GROUP BY d.item_nm, d.kind_nm, d.country_nm""")
+
+ITEM_REGION_PRICES_SQL = _over("s", REGION_STATS_SQL, """
+, pick AS (SELECT item_nm, kind_nm FROM s WHERE item_nm IS NOT NULL AND kind_nm IS NOT NULL
+           ORDER BY item_nm, kind_nm LIMIT 1)
+SELECT s.country_nm, avg(s.avg_price) AS avg_price
+FROM s JOIN pick ON s.item_nm = pick.item_nm AND s.kind_nm = pick.kind_nm
+GROUP BY s.country_nm""")
+
+REGION_PRICE_BANDS_SQL = _over("s", REGION_STATS_SQL, """
+, b AS (SELECT *, min(avg_price) OVER (PARTITION BY item_nm, kind_nm) AS lo,
+               max(avg_price) OVER (PARTITION BY item_nm, kind_nm) AS hi FROM s)
+SELECT b.item_nm, b.kind_nm, b.country_nm, p.latitude, p.longitude, b.avg_price,
+       CASE WHEN b.avg_price IS NULL THEN 'gray'
+            WHEN (b.avg_price - lo) / CASE WHEN hi = lo THEN 1 ELSE hi - lo END < 0.33 THEN 'green'
+            WHEN (b.avg_price - lo) / CASE WHEN hi = lo THEN 1 ELSE hi - lo END < 0.67 THEN 'orange'
+            ELSE 'red' END AS band,
+       CASE WHEN b.avg_price IS NULL THEN NULL
+            WHEN hi > 0 THEN 12 + b.avg_price / hi * 15 ELSE 12 END::DOUBLE AS weight
+FROM b JOIN (SELECT DISTINCT country_nm, latitude, longitude FROM region_points) p
+  ON p.country_nm = b.country_nm""")
