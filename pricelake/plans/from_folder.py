@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.plans import gold, quality, raw, reports, silver
-from pricelake.sources.tables import TableFolder
+from pricelake import schemas
+from pricelake.plans import gold, jobs, quality, raw, reports, silver
+from pricelake.session import work_folder
+from pricelake.sources import catalog, sinks
+from pricelake.sources.tables import TableFolder, table_path
 
 
 def _marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -248,3 +251,92 @@ def movers_from_raw(spark: SparkSession, root: str) -> DataFrame:
 def item_record_counts(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return reports.item_record_counts(silver.silver_category_prices(t.category_docs, t.price_codes))
+
+
+# ------------------------------------------------------------------------ jobs
+
+def _counts_frame(spark: SparkSession, counts: dict[str, int], key: str = "mart_name") -> DataFrame:
+    return spark.createDataFrame(sorted(counts.items()), f"{key} string, row_count long")
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all marts into a fresh folder below the checkpoint root, run the
+    checks, and report each mart's size."""
+    t = TableFolder(spark, root)
+    jobs.refresh_tables(spark, [table_path(root, n) for n in
+                                ("region_prices", "market_prices", "eco_prices")])
+    build = jobs.build_gold(t.region_prices, t.region_points, t.season_calendar, t.market_prices,
+                            t.eco_prices, work_folder(spark, "gold"))
+    return _counts_frame(spark, build.row_counts)
+
+
+def export_mart_csv(spark: SparkSession, root: str, mart: str = "price_rise_top3") -> DataFrame:
+    """Export one mart (default the rise top-3) as CSV into a fresh folder."""
+    if mart not in gold.MART_NAMES:
+        raise ValueError(f"unknown mart {mart!r}")
+    df = _marts(spark, root)[mart]
+    n = jobs.export_mart(df, f"{work_folder(spark, 'export')}/{mart}")
+    return _counts_frame(spark, {mart: n})
+
+
+def silver_partition_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Stored (year, month) partitions of each silver table with their row counts."""
+    t = TableFolder(spark, root)
+    parts = [t.read(name).groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "year", "month", "row_count")
+             for name in ("market_prices", "region_prices", "eco_prices")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def register_silver_tables(spark: SparkSession, root: str, database: str = "silver",
+                           mode: str = "full") -> DataFrame:
+    """Publish the silver tables with their partition layout into a fresh folder,
+    register them as external tables and sync their partitions."""
+    t = TableFolder(spark, root)
+    names = ["market_prices", "region_prices", "eco_prices"]
+    paths = jobs.publish_silver({n: t.read(n) for n in names}, work_folder(spark, "silver"))
+    for name in names:
+        catalog.register_table(spark, database, name, paths[name], mode)
+    return catalog.describe_tables(spark, database, names)
+
+
+def latest_raw_documents_written(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the landing logs into a raw store folder and read the store back."""
+    path = f"{work_folder(spark, 'raw')}/store"
+    jobs.compact_raw_store(raw.latest_raw_documents(_logs(spark, root)), path)
+    return spark.read.parquet(path).select("feed", "object_key", "landing_id", "landed_at", "body")
+
+
+def silver_category_prices_written(spark: SparkSession, root: str) -> DataFrame:
+    """Load the category documents into a fresh silver table and read it back."""
+    t = TableFolder(spark, root)
+    path = f"{work_folder(spark, 'silver')}/category_prices"
+    jobs.load_category_prices(t.category_docs, t.price_codes, path)
+    return sinks.read_parquet_if_exists(spark, path, schemas.CATEGORY_PRICES)
+
+
+def movers_from_raw_written(spark: SparkSession, root: str) -> DataFrame:
+    """Load the newest region day into a silver table, then rank it and write both marts."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "movers")
+    jobs.load_region_prices(t.region_docs, t.product_catalog, f"{work}/region_prices",
+                            f"{work}/staging")
+    rows = sinks.read_parquet_if_exists(spark, f"{work}/region_prices", schemas.REGION_PRICES)
+    ranked = gold.movers(rows)
+    for direction, name in (("rise", "price_rise_top3"), ("drop", "price_drop_top3")):
+        sinks.write_full(ranked.filter(F.col("direction") == direction).drop("direction"),
+                         f"{work}/{name}")
+    return ranked
+
+
+def upsert_market_prices_written(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the market history into a fresh table, merge the cleaned documents into
+    it (whole days replaced) and read the merged table back."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "upsert")
+    history = f"{work}/market_prices"
+    sinks.write_days(t.market_prices, history)
+    fresh = silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog)
+    jobs.merge_market_history(fresh, history, f"{work}/staging")
+    return sinks.read_parquet_if_exists(spark, history, schemas.MARKET_PRICES) \
+        .select(*silver.MARKET_COLUMNS)
