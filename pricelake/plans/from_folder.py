@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
-from pricelake.plans import gold, jobs, quality, raw, reports, silver
+from pricelake.plans import collect, gold, jobs, quality, raw, reports, silver
 from pricelake.session import work_folder
 from pricelake.sources import catalog, sinks
 from pricelake.sources.tables import TableFolder, table_path
@@ -304,7 +304,8 @@ def latest_raw_documents_written(spark: SparkSession, root: str) -> DataFrame:
     """Compact the landing logs into a raw store folder and read the store back."""
     path = f"{work_folder(spark, 'raw')}/store"
     jobs.compact_raw_store(raw.latest_raw_documents(_logs(spark, root)), path)
-    return spark.read.parquet(path).select("feed", "object_key", "landing_id", "landed_at", "body")
+    return spark.read.schema(schemas.RAW_STORE).parquet(path).select(
+        "feed", "object_key", "landing_id", "landed_at", "body")
 
 
 def silver_category_prices_written(spark: SparkSession, root: str) -> DataFrame:
@@ -340,3 +341,34 @@ def upsert_market_prices_written(spark: SparkSession, root: str) -> DataFrame:
     jobs.merge_market_history(fresh, history, f"{work}/staging")
     return sinks.read_parquet_if_exists(spark, history, schemas.MARKET_PRICES) \
         .select(*silver.MARKET_COLUMNS)
+
+
+# ------------------------------------------------------------------ collection
+
+# Parameters every eco request shares unless a parameter set overrides them.
+ECO_COMMON_PARAMS = {"p_productclscode": "01", "p_countrycode": "all", "p_convert_kg_yn": "N"}
+
+
+def category_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return collect.category_request_grid(t.price_codes, t.region_points)
+
+
+def region_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return collect.region_request_grid(t.price_codes, t.region_points)
+
+
+def product_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    t = TableFolder(spark, root)
+    return collect.product_request_grid(t.product_catalog, t.price_codes, t.region_points, "daily")
+
+
+def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Eco requests for the newest survey day, one per eco product surveyed so far."""
+    eco = TableFolder(spark, root).eco_prices
+    sets = eco.select(F.col("category_cd").alias("p_itemcategorycode"),
+                      F.col("item_cd").alias("p_itemcode"), F.col("kind_cd").alias("p_kindcode"),
+                      F.col("rank_cd").alias("p_productrankcode")).distinct()
+    latest_day = eco.agg(F.max("res_dt")).scalar()
+    return collect.eco_request_grid(sets, ECO_COMMON_PARAMS, latest_day)

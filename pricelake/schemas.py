@@ -94,3 +94,9 @@ SILVER_PARTITIONS: dict[str, list[str]] = {
     "category_prices": ["year", "month", "dt"],
     "eco_prices": ["year", "month"],
 }
+
+# The compacted raw store: one row per key, partitioned by feed and day segment
+# (the segment is text: 'yyyy-MM-dd', 'yyyyMMdd' or a year, depending on the feed).
+RAW_STORE = struct(("object_key", S), ("landing_id", L), ("landed_at", TS_NTZ), ("body", S),
+                   ("feed", S), ("dt", S))
+TABLES["raw_store"] = RAW_STORE
