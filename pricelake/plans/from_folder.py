@@ -372,3 +372,14 @@ def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
                       F.col("rank_cd").alias("p_productrankcode")).distinct()
     latest_day = eco.agg(F.max("res_dt")).scalar()
     return collect.eco_request_grid(sets, ECO_COMMON_PARAMS, latest_day)
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the scheduled day over the folder's landed documents and silver history
+    into a fresh environment folder; one row per step and target."""
+    t = TableFolder(spark, root)
+    names = ("category_docs", "region_docs", "market_docs", "market_prices", "region_prices",
+             "eco_prices", "product_catalog", "price_codes", "region_points", "season_calendar")
+    steps = jobs.run_daily_refresh({n: t.read(n) for n in names}, work_folder(spark, "refresh"))
+    return spark.createDataFrame([(i + 1, *s) for i, s in enumerate(steps)],
+                                 "step_no int, step string, target string, row_count long")

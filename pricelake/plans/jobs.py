@@ -206,3 +206,57 @@ def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
         paths[name] = f"{root}/{name}"
         sinks.write_days(df, paths[name], schemas.SILVER_PARTITIONS[name])
     return paths
+
+
+# --------------------------------------------------------------- daily refresh
+
+def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str = "silver",
+                      built_at: str | None = None) -> list[tuple[str, str, int]]:
+    """The scheduled day, in order: compact the landed documents into the raw store,
+    clean every feed into silver (category days replaced, newest region day
+    loaded, market days merged into the history), register the silver tables,
+    rebuild every mart and run the checks.
+
+    ``tables`` holds the landing logs (``category_docs``, ``region_docs``,
+    ``market_docs``), the silver history (``market_prices``, ``region_prices``,
+    ``eco_prices``) and the dimensions.  Returns (step, target, rows) records.
+    """
+    from pricelake.plans import raw as raw_docs
+    from pricelake.sources import catalog
+
+    spark = tables["market_docs"].sparkSession
+    steps: list[tuple[str, str, int]] = []
+    logs = {"category": tables["category_docs"], "region": tables["region_docs"],
+            "market": tables["market_docs"]}
+    store = f"{env_root}/raw"
+    compact_raw_store(raw_docs.latest_raw_documents(logs), store)
+    steps.append(("collect", store, spark.read.schema(schemas.RAW_STORE).parquet(store).count()))
+
+    silver_root = f"{env_root}/silver"
+    paths = publish_silver({n: tables[n] for n in ("market_prices", "region_prices", "eco_prices")},
+                           silver_root)
+    staging = f"{env_root}/staging"
+    category = load_category_prices(tables["category_docs"], tables["price_codes"],
+                                    f"{silver_root}/category_prices")
+    steps.append(("silver", "category_prices", category["written"]))
+    region = load_region_prices(tables["region_docs"], tables["product_catalog"],
+                                paths["region_prices"], f"{staging}/region")
+    steps.append(("silver", "region_prices", region["written"]))
+    market = merge_market_history(
+        silver.silver_market_prices(tables["market_docs"], tables["price_codes"],
+                                    tables["product_catalog"]),
+        paths["market_prices"], f"{staging}/market")
+    steps.append(("silver", "market_prices", market["new_rows"]))
+
+    paths["category_prices"] = f"{silver_root}/category_prices"
+    for name, path in paths.items():
+        catalog.register_table(spark, database, name, path, "full")
+        steps.append(("register", f"{database}.{name}", 1))
+
+    refresh_tables(spark, list(paths.values()))
+    read = {n: spark.read.schema(schemas.TABLES[n]).parquet(p) for n, p in paths.items()}
+    build = build_gold(read["region_prices"], tables["region_points"], tables["season_calendar"],
+                       read["market_prices"], read["eco_prices"], f"{env_root}/gold", built_at)
+    steps += [("gold", name, n) for name, n in build.row_counts.items()]
+    steps += [("check", name, violations) for name, violations, _ in build.checks]
+    return steps
