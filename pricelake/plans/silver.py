@@ -70,11 +70,16 @@ _CATEGORY_ITEM = "struct<" + ",".join(f"{k}:string" for k in
 
 
 def category_price_rows(category_docs: DataFrame, price_codes: DataFrame) -> DataFrame:
-    """All cleaned category price rows, before the NULL ``base_pr`` rows are dropped."""
+    """All cleaned category price rows, before the NULL ``base_pr`` rows are dropped.
+
+    ``data`` and ``data.item`` are union-shaped, so they are first read as raw
+    JSON text and then parsed again: an object ``data`` has items, a list does
+    not, and a lone item object becomes a one-element array.
+    """
     docs = latest_landings(category_docs)
-    v = J.parse("body")
-    data = J.field(v, "$.data")
-    items = F.when(J.is_object(data), J.array_of(J.field(data, "$.item"), _CATEGORY_ITEM))
+    data = F.from_json("body", "struct<data:string>")["data"]
+    item = F.from_json(data, "struct<item:string>")["item"]
+    items = F.when(J.top_level_char(data) == "{", F.from_json(item, f"array<{_CATEGORY_ITEM}>"))
     rows = docs.select(
         F.col("product_cls").alias("product_cls_cd"), F.col("country").alias("country_cd"),
         F.col("category").alias("category_cd"),
@@ -184,8 +189,7 @@ def silver_region_prices(region_docs: DataFrame, product_catalog: DataFrame,
 # -------------------------------------------------------------- market prices
 
 _MARKET_FIELDS = ("countyname", "marketname", "yyyy", "regday", "price")
-_MARKET_ENTRY = "struct<" + ",".join(f"{k}:variant" for k in _MARKET_FIELDS) + ">"
-
+_MARKET_ENTRY = "struct<" + ",".join(f"{k}:string" for k in _MARKET_FIELDS) + ">"
 MARKET_COLUMNS = schemas.MARKET_PRICES.fieldNames()
 MARKET_KEY_SEGMENTS = {"product_cls": "product_cls_cd", "country": "country_cd",
                        "category": "category_cd", "item": "item_cd", "kind": "kind_cd",
@@ -197,14 +201,15 @@ DEFAULT_SURVEY_YEAR = "2025"
 
 def market_entries(docs: DataFrame) -> DataFrame:
     """Market survey entries of the given documents, one row per entry with the
-    document's key columns; pseudo-region summary entries removed."""
-    v = J.parse("body")
-    first = J.top_level_char("body")
-    entries = F.when(first == "[", F.try_variant_get(v, "$", f"array<{_MARKET_ENTRY}>")) \
-        .when(first == "{", F.array(F.try_variant_get(v, "$", _MARKET_ENTRY)))
+    document's key columns; pseudo-region summary entries removed.
+
+    A body that is an array gives its elements; a lone object is one entry;
+    invalid JSON gives nothing.  Values are read as text (numbers included).
+    """
+    entries = F.from_json("body", f"array<{_MARKET_ENTRY}>")
     keep = [c for c in docs.columns if c != "body"]
     rows = docs.select(*keep, F.explode(entries).alias("e"))
-    county = F.try_variant_get(F.col("e.countyname"), "$", "string")
+    county = F.col("e.countyname")
     return rows.filter(county.isNull() | ~county.isin(*labels.PSEUDO_REGIONS))
 
 
@@ -213,7 +218,7 @@ def clean_market_entries(entries: DataFrame, price_codes: DataFrame, dimension:
     """Typed market price rows from exploded entries: survey day, price, labels,
     catalog attributes (every catalog row with the same five codes) and calendar.
     Columns named in ``carry`` (e.g. the landing identity) are passed through."""
-    text = {k: F.try_variant_get(F.col(f"e.{k}"), "$", "string") for k in _MARKET_FIELDS}
+    text = {k: F.col(f"e.{k}") for k in _MARKET_FIELDS}
     rows = entries.select(
         *[F.col(seg).alias(col) for seg, col in MARKET_KEY_SEGMENTS.items()],
         parse_survey_day(F.coalesce(text["yyyy"], F.lit(DEFAULT_SURVEY_YEAR)), text["regday"])
@@ -255,3 +260,130 @@ def upsert_market_prices(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     days = fresh.select("res_dt").distinct()
     kept = existing.select(*MARKET_COLUMNS).join(days, "res_dt", "left_anti")
     return kept.unionByName(fresh)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB JSON functions) of the cleaners over all landed days.
+
+_WS = (r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}]")
+_NUM = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+
+def _sql_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_number(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '{_NUM}') THEN CAST({x} AS DOUBLE) END"
+
+
+def _sql_calendar(d: str) -> str:
+    return (f"weekofyear({d}) AS week_of_year, isodow({d}) - 1 AS weekday_num, "
+            f"coalesce(['월요일','화요일','수요일','목요일','금요일','토요일','일요일'][isodow({d})], "
+            f"'알수없음') AS weekday_nm, coalesce(isodow({d}) >= 6, false) AS weekend_yn")
+
+
+def _sql_parts(d: str) -> str:
+    return (f"year({d}) AS year, month({d}) AS month, "
+            f"year({d}) * 10000 + month({d}) * 100 + day({d}) AS dt")
+
+
+def _sql_latest(table: str, where: str) -> str:
+    return (f"SELECT * FROM {table} WHERE {where} QUALIFY row_number() OVER "
+            f"(PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) = 1")
+
+
+_SQL_DIM = """(SELECT product_no, CASE WHEN length(product_cls_cd) < 2 THEN lpad(product_cls_cd, 2, '0')
+                          ELSE product_cls_cd END AS product_cls_cd, product_cls_nm, product_cls_unit,
+              category_cd, category_nm, item_cd, item_nm,
+              CASE WHEN length(kind_cd) < 2 THEN lpad(kind_cd, 2, '0') ELSE kind_cd END AS kind_cd,
+              kind_nm,
+              CASE WHEN length(rank_cd) < 2 THEN lpad(rank_cd, 2, '0') ELSE rank_cd END AS rank_cd,
+              rank_nm FROM product_catalog)"""
+
+
+def _sql_codes(code_type: str) -> str:
+    return (f"(SELECT code, min(name) AS name FROM price_codes WHERE code_type = '{code_type}' "
+            f"GROUP BY code)")
+
+
+SILVER_MARKET_PRICES_SQL = f"""
+WITH d AS ({_sql_latest('market_docs', "regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')")}),
+v AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                     THEN CAST(json_extract(body, '$[*]') AS JSON[])
+                     WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN [CAST(body AS JSON)]
+                END AS entries FROM d),
+e AS (SELECT product_cls, country, category, item, kind, product_rank, unnest(entries) AS e
+      FROM v WHERE len(list_filter(entries, lambda x: json_type(x) <> 'OBJECT')) = 0),
+f AS (SELECT product_cls AS product_cls_cd, country AS country_cd, category AS category_cd,
+             item AS item_cd, kind AS kind_cd, product_rank AS rank_cd,
+             json_extract_string(e, '$.countyname') AS county,
+             json_extract_string(e, '$.marketname') AS market_nm,
+             coalesce(json_extract_string(e, '$.yyyy'), '2025') AS yyyy,
+             json_extract_string(e, '$.regday') AS regday,
+             regexp_replace(json_extract_string(e, '$.price'), '[,{_WS[1:-1]}]', '', 'g')
+                 AS price_text
+      FROM e),
+g AS (SELECT *, CASE WHEN regexp_full_match(yyyy, '[0-9]{{4}}')
+                          AND regexp_full_match(regday, '[0-9]{{1,2}}/[0-9]{{1,2}}')
+                     THEN try_strptime(yyyy || '-' || split_part(regday, '/', 1) || '-'
+                                       || split_part(regday, '/', 2), '%Y-%m-%d')::DATE END AS res_dt
+      FROM f WHERE county IS NULL OR county NOT IN ('평균', '평년'))
+SELECT g.res_dt, {_sql_calendar('g.res_dt')}, g.product_cls_cd,
+       coalesce(c1.name, '미분류') AS product_cls_nm, p.product_cls_unit, g.category_cd,
+       coalesce(c2.name, '미분류') AS category_nm, g.country_cd,
+       coalesce(c3.name, '기타') AS country_nm, g.market_nm, p.item_nm, g.item_cd, p.kind_nm,
+       g.kind_cd, p.rank_nm, g.rank_cd, {_sql_number('g.price_text')} AS price, p.product_no,
+       {_sql_parts('g.res_dt')}
+FROM g
+LEFT JOIN {_sql_codes('product_cls')} c1 ON c1.code = g.product_cls_cd
+LEFT JOIN {_sql_codes('category')} c2 ON c2.code = g.category_cd
+LEFT JOIN {_sql_codes('region')} c3 ON c3.code = g.country_cd
+LEFT JOIN {_SQL_DIM} p ON p.product_cls_cd = g.product_cls_cd AND p.category_cd = g.category_cd
+     AND p.item_cd = g.item_cd AND p.kind_cd = g.kind_cd AND p.rank_cd = g.rank_cd
+"""
+
+
+
+def _sql_field(k: str) -> str:
+    return f"json_extract_string(it, '$.{k}')"
+
+
+_CAT_TEXT = ", ".join(f"coalesce({_sql_trim(_sql_field(k))}, '') AS {n}"
+                      for k, n in _CATEGORY_TEXT.items())
+
+
+def _sql_price(k: str) -> str:
+    return _sql_number(f"replace({_sql_trim(_sql_field(k))}, ',', '')")
+
+
+_CAT_PRICES = ", ".join(f"{_sql_price(k)} AS {n}" for k, n in _CATEGORY_PRICES.items())
+
+CATEGORY_PRICE_ROWS_SQL = f"""
+WITH d AS ({_sql_latest('category_docs', 'true')}),
+v AS (SELECT product_cls, country, category, try_strptime(dt, '%Y-%m-%d')::DATE AS res_dt,
+             CASE WHEN json_type(body, '$.data.item') = 'ARRAY'
+                  THEN CAST(json_extract(body, '$.data.item[*]') AS JSON[])
+                  WHEN json_type(body, '$.data.item') = 'OBJECT'
+                  THEN [json_extract(body, '$.data.item')] END AS items
+      FROM d WHERE json_valid(body) AND json_type(body, '$.data') = 'OBJECT'),
+e AS (SELECT product_cls, country, category, res_dt, unnest(items) AS it FROM v
+      WHERE len(list_filter(items, lambda x: json_type(x) <> 'OBJECT')) = 0),
+f AS (SELECT res_dt, product_cls AS product_cls_cd, country AS country_cd, category AS category_cd,
+             {_CAT_TEXT}, {_CAT_PRICES} FROM e)
+SELECT f.res_dt, f.product_cls_cd, coalesce(c1.name, '미분류') AS product_cls_nm, f.category_cd,
+       coalesce(c2.name, '미분류') AS category_nm, f.country_cd,
+       coalesce(c3.name, CASE WHEN f.country_cd = 'all' THEN '전국' ELSE '기타' END) AS country_nm,
+       item_nm, item_cd, kind_nm, kind_cd, rank_nm, rank_cd, unit, base_dt, prev_1d_dt, prev_1w_dt,
+       prev_2w_dt, prev_1m_dt, prev_1y_dt, avg_tp, base_pr, prev_1d_pr, prev_1w_pr, prev_2w_pr,
+       prev_1m_pr, prev_1y_pr, avg_pr, {_sql_calendar('f.res_dt')}, {_sql_parts('f.res_dt')}
+FROM f
+LEFT JOIN {_sql_codes('product_cls')} c1 ON c1.code = f.product_cls_cd
+LEFT JOIN {_sql_codes('category')} c2 ON c2.code = f.category_cd
+LEFT JOIN {_sql_codes('region')} c3 ON c3.code = f.country_cd
+"""
+
+SILVER_CATEGORY_PRICES_SQL = f"SELECT * FROM ({CATEGORY_PRICE_ROWS_SQL}) WHERE base_pr IS NOT NULL"
+
+CONFORM_PRODUCT_DIMENSION_SQL = f"SELECT * FROM {_SQL_DIM}"

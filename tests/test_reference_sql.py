@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricelake.plans import from_folder, gold, quality, raw, reports
+from pricelake.plans import from_folder, gold, quality, raw, reports, silver
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, table_dir
 
@@ -47,6 +47,9 @@ CASES = {
     "raw_object_key": raw.RAW_OBJECT_KEY_SQL,
     "landing_audit": raw.LANDING_AUDIT_SQL,
     "latest_raw_documents": raw.LATEST_RAW_DOCUMENTS_SQL,
+    "silver_market_prices": silver.SILVER_MARKET_PRICES_SQL,
+    "silver_category_prices": silver.SILVER_CATEGORY_PRICES_SQL,
+    "conform_product_dimension": silver.CONFORM_PRODUCT_DIMENSION_SQL,
 }
 
 
