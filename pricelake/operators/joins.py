@@ -14,9 +14,24 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
+_proven_rows: dict[tuple[int, int], int] = {}
+
+
+def _row_count_upto(df: DataFrame, limit: int) -> int:
+    """Rows of ``df``, counted up to ``limit``; remembered per logical plan.
+
+    A remembered count can only make a later join choose a different strategy,
+    never a different result.
+    """
+    key = (df.semanticHash(), limit)
+    if key not in _proven_rows:
+        _proven_rows[key] = df.limit(limit).count()
+    return _proven_rows[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
+    n = _row_count_upto(df, max_rows + 1)
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -288,18 +288,6 @@ def silver_partition_listing(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def register_silver_tables(spark: SparkSession, root: str, database: str = "silver",
-                           mode: str = "full") -> DataFrame:
-    """Publish the silver tables with their partition layout into a fresh folder,
-    register them as external tables and sync their partitions."""
-    t = TableFolder(spark, root)
-    names = ["market_prices", "region_prices", "eco_prices"]
-    paths = jobs.publish_silver({n: t.read(n) for n in names}, work_folder(spark, "silver"))
-    for name in names:
-        catalog.register_table(spark, database, name, paths[name], mode)
-    return catalog.describe_tables(spark, database, names)
-
-
 def latest_raw_documents_written(spark: SparkSession, root: str) -> DataFrame:
     """Compact the landing logs into a raw store folder and read the store back."""
     path = f"{work_folder(spark, 'raw')}/store"
@@ -330,19 +318,6 @@ def movers_from_raw_written(spark: SparkSession, root: str) -> DataFrame:
     return ranked
 
 
-def upsert_market_prices_written(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the market history into a fresh table, merge the cleaned documents into
-    it (whole days replaced) and read the merged table back."""
-    t = TableFolder(spark, root)
-    work = work_folder(spark, "upsert")
-    history = f"{work}/market_prices"
-    sinks.write_days(t.market_prices, history)
-    fresh = silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog)
-    jobs.merge_market_history(fresh, history, f"{work}/staging")
-    return sinks.read_parquet_if_exists(spark, history, schemas.MARKET_PRICES) \
-        .select(*silver.MARKET_COLUMNS)
-
-
 # ------------------------------------------------------------------ collection
 
 # Parameters every eco request shares unless a parameter set overrides them.
@@ -374,12 +349,3 @@ def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
     return collect.eco_request_grid(sets, ECO_COMMON_PARAMS, latest_day)
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the scheduled day over the folder's landed documents and silver history
-    into a fresh environment folder; one row per step and target."""
-    t = TableFolder(spark, root)
-    names = ("category_docs", "region_docs", "market_docs", "market_prices", "region_prices",
-             "eco_prices", "product_catalog", "price_codes", "region_points", "season_calendar")
-    steps = jobs.run_daily_refresh({n: t.read(n) for n in names}, work_folder(spark, "refresh"))
-    return spark.createDataFrame([(i + 1, *s) for i, s in enumerate(steps)],
-                                 "step_no int, step string, target string, row_count long")

@@ -7,6 +7,7 @@ returns what it wrote (row counts, reports) so a scheduler can log it.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -134,37 +135,46 @@ def refresh_tables(spark: SparkSession, paths: list[str]) -> None:
 
 def build_gold(region_prices: DataFrame, region_points: DataFrame, season_calendar: DataFrame,
                market_prices: DataFrame, eco_prices: DataFrame, out_root: str,
-               built_at: str | None = None, fail_on_check: bool = False) -> GoldBuild:
+               built_at: str | None = None, fail_on_check: bool = False,
+               parallelism: int = 4) -> GoldBuild:
     """Rebuild every mart under ``out_root`` from scratch, then run all checks.
 
-    The newest region snapshot is written once and read back for the three
-    marts that start from it.  Checks run after the build; with
+    Independent marts are written concurrently (``parallelism`` Spark jobs at a
+    time).  The newest region snapshot is written once and read back for the
+    three marts that start from it.  Checks run after the build; with
     ``fail_on_check`` a failed check raises once all of them have run.
     """
     spark = region_prices.sparkSession
     result = GoldBuild(out_root)
     built_at = built_at or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    marts: dict[str, DataFrame] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_root}/{name}"
         sinks.write_full(df, path, gold.MART_PARTITIONS[name])
         written = spark.read.parquet(path).select(*df.columns)
         result.row_counts[name] = written.count()
+        marts[name] = written
         return written
 
-    comparison = write("latest_price_comparison", gold.latest_price_comparison(region_prices))
-    marts = {"latest_price_comparison": comparison}
-    marts["price_rise_top3"] = write("price_rise_top3", gold.price_rise_top3(comparison))
-    marts["price_drop_top3"] = write("price_drop_top3", gold.price_drop_top3(comparison))
-    marts["seasonal_region_prices"] = write("seasonal_region_prices", gold.seasonal_region_prices(
-        comparison, region_points, season_calendar))
-    marts["channel_daily_stats"] = write("channel_daily_stats",
-                                         gold.channel_daily_stats(market_prices, built_at))
-    marts["region_daily_stats"] = write("region_daily_stats",
-                                        gold.region_daily_stats(market_prices, built_at))
-    marts["eco_category_stats"] = write("eco_category_stats",
-                                        gold.eco_category_stats(eco_prices, built_at))
-    report = quality.quality_report(region_prices, marts)
+    def snapshot_marts() -> None:
+        comparison = write("latest_price_comparison", gold.latest_price_comparison(region_prices))
+        write("price_rise_top3", gold.price_rise_top3(comparison))
+        write("price_drop_top3", gold.price_drop_top3(comparison))
+        write("seasonal_region_prices",
+              gold.seasonal_region_prices(comparison, region_points, season_calendar))
+
+    tasks = [
+        snapshot_marts,
+        lambda: write("channel_daily_stats", gold.channel_daily_stats(market_prices, built_at)),
+        lambda: write("region_daily_stats", gold.region_daily_stats(market_prices, built_at)),
+        lambda: write("eco_category_stats", gold.eco_category_stats(eco_prices, built_at)),
+    ]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+    result.row_counts = {n: result.row_counts[n] for n in gold.MART_NAMES}
+    report = quality.quality_report(region_prices, {n: marts[n] for n in gold.MART_NAMES})
     result.checks = [(r.check_name, r.violations, r.passed) for r in report.collect()]
     if fail_on_check and not result.passed:
         failed = [n for n, _, ok in result.checks if not ok]
@@ -217,9 +227,11 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     loaded, market days merged into the history), register the silver tables,
     rebuild every mart and run the checks.
 
-    ``tables`` holds the landing logs (``category_docs``, ``region_docs``,
-    ``market_docs``), the silver history (``market_prices``, ``region_prices``,
-    ``eco_prices``) and the dimensions.  Returns (step, target, rows) records.
+    ``env_root`` holds the environment: ``raw/``, ``silver/<table>`` (the
+    market, region and eco history tables are read and updated there) and
+    ``gold/``.  ``tables`` holds the landing logs (``category_docs``,
+    ``region_docs``, ``market_docs``) and the dimensions.  Returns
+    (step, target, rows) records.
     """
     from pricelake.plans import raw as raw_docs
     from pricelake.sources import catalog
@@ -230,14 +242,15 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
             "market": tables["market_docs"]}
     store = f"{env_root}/raw"
     compact_raw_store(raw_docs.latest_raw_documents(logs), store)
-    steps.append(("collect", store, spark.read.schema(schemas.RAW_STORE).parquet(store).count()))
+    steps.append(("collect", "raw_store",
+                  spark.read.schema(schemas.RAW_STORE).parquet(store).count()))
 
     silver_root = f"{env_root}/silver"
-    paths = publish_silver({n: tables[n] for n in ("market_prices", "region_prices", "eco_prices")},
-                           silver_root)
+    paths = {n: f"{silver_root}/{n}" for n in
+             ("market_prices", "region_prices", "eco_prices", "category_prices")}
     staging = f"{env_root}/staging"
     category = load_category_prices(tables["category_docs"], tables["price_codes"],
-                                    f"{silver_root}/category_prices")
+                                    paths["category_prices"])
     steps.append(("silver", "category_prices", category["written"]))
     region = load_region_prices(tables["region_docs"], tables["product_catalog"],
                                 paths["region_prices"], f"{staging}/region")
@@ -248,13 +261,12 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
         paths["market_prices"], f"{staging}/market")
     steps.append(("silver", "market_prices", market["new_rows"]))
 
-    paths["category_prices"] = f"{silver_root}/category_prices"
     for name, path in paths.items():
         catalog.register_table(spark, database, name, path, "full")
         steps.append(("register", f"{database}.{name}", 1))
 
     refresh_tables(spark, list(paths.values()))
-    read = {n: spark.read.schema(schemas.TABLES[n]).parquet(p) for n, p in paths.items()}
+    read = {n: sinks.read_parquet_if_exists(spark, p, schemas.TABLES[n]) for n, p in paths.items()}
     build = build_gold(read["region_prices"], tables["region_points"], tables["season_calendar"],
                        read["market_prices"], read["eco_prices"], f"{env_root}/gold", built_at)
     steps += [("gold", name, n) for name, n in build.row_counts.items()]
