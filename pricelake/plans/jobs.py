@@ -98,14 +98,16 @@ def merge_market_history(new_rows: DataFrame, path: str, staging_path: str) -> d
     days = fresh.select("res_dt").distinct()
     stale_parts = existing.join(days, "res_dt", "left_semi").select(*DAY_PARTITIONS).distinct()
     new_parts = fresh.select(*DAY_PARTITIONS).distinct()
+    # One small row per touched partition; taken before the old files are replaced.
+    stale = {tuple(r) for r in stale_parts.collect()}
     affected = stale_parts.unionByName(new_parts).distinct()
     kept = existing.join(affected, list(DAY_PARTITIONS), "left_semi") \
         .join(days, "res_dt", "left_anti")
     merged = sinks.stage(kept.select(*silver.MARKET_COLUMNS).unionByName(fresh),
                          f"{staging_path}/merged")
     sinks.write_days(merged, path, DAY_PARTITIONS)
-    emptied = [tuple(r) for r in stale_parts.join(merged.select(*DAY_PARTITIONS).distinct(),
-                                                  list(DAY_PARTITIONS), "left_anti").collect()]
+    filled = {tuple(r) for r in merged.select(*DAY_PARTITIONS).distinct().collect()}
+    emptied = sorted(stale - filled)
     empty = spark.createDataFrame([], merged.drop(*DAY_PARTITIONS).schema)
     for year, month, dt in emptied:
         empty.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}/dt={dt}")
