@@ -90,8 +90,8 @@ def product_request_grid(product_catalog: DataFrame, price_codes: DataFrame,
         raise ValueError("mode must be 'daily' or 'backfill'")
     categories = price_codes.filter(F.col("code_type") == "category").select(
         F.col("code").alias("category_cd"))
-    products = (silver.conform_product_dimension(product_catalog)
-                .filter(F.col("product_cls_cd") == labels.RETAIL_CLASS)
+    retail = product_catalog.filter(F.col("product_cls_cd") == labels.RETAIL_CLASS)
+    products = (silver.conform_product_dimension(retail)
                 .join(F.broadcast(categories), "category_cd", "left_semi")
                 .select(F.lit(labels.RETAIL_CLASS).alias("product_cls_cd"), "category_cd",
                         "item_cd", "kind_cd", "rank_cd").distinct())

@@ -72,6 +72,5 @@ def export_csv(df: DataFrame, path: str, single_file_limit: int = SINGLE_CSV_ROW
     """
     n = df.count()
     out = df.coalesce(1) if n <= single_file_limit else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("emptyValue", "").csv(path))
+    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
     return n

@@ -64,3 +64,15 @@ def test_pure_upsert_matches_merge(spark):
     fresh = market_rows(spark, [(d1, "new", 5.0), (None, "x", 1.0)])
     got = sorted((str(r.res_dt), r.market_nm) for r in silver.upsert_market_prices(history, fresh).collect())
     assert got == [("2025-01-01", "new"), ("2025-01-02", "keep")]
+
+
+def test_csv_export_reads_back(spark, scratch_dir):
+    import duckdb
+
+    df = spark.createDataFrame([("a", "", 1.5e7, dt.date(2025, 1, 1)), (None, "x,y", None, None)],
+                               "s string, t string, d double, day date")
+    n = sinks.export_csv(df, f"{scratch_dir}/export")
+    back = duckdb.sql(f"SELECT * FROM read_csv('{scratch_dir}/export/*.csv', header = true, "
+                      "columns = {'s': 'VARCHAR', 't': 'VARCHAR', 'd': 'DOUBLE', 'day': 'DATE'})")
+    assert n == 2
+    assert sorted(back.fetchall(), key=str) == sorted((tuple(r) for r in df.collect()), key=str)
