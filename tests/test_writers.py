@@ -72,7 +72,7 @@ def test_csv_export_reads_back(spark, scratch_dir):
     df = spark.createDataFrame([("a", "", 1.5e7, dt.date(2025, 1, 1)), (None, "x,y", None, None)],
                                "s string, t string, d double, day date")
     n = sinks.export_csv(df, f"{scratch_dir}/export")
-    back = duckdb.sql(f"SELECT * FROM read_csv('{scratch_dir}/export/*.csv', header = true, "
+    back = duckdb.sql(f"SELECT * FROM read_csv('{scratch_dir}/export/*.csv', header = true, allow_quoted_nulls = false, "
                       "columns = {'s': 'VARCHAR', 't': 'VARCHAR', 'd': 'DOUBLE', 'day': 'DATE'})")
     assert n == 2
     assert sorted(back.fetchall(), key=str) == sorted((tuple(r) for r in df.collect()), key=str)
