@@ -56,3 +56,8 @@ def text_or_first(v: Column) -> Column:
 def string_value(v: Column) -> Column:
     """The value when it is a JSON string, else NULL (numbers, arrays, null, absent)."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+
+
+def key_segment(key: Column | str, name: str) -> Column:
+    """Value of the ``name=`` segment of a store key, NULL when the key has none."""
+    return F.nullif(F.regexp_extract(_col(key), rf"(?:^|/){name}=([^/]*)", 1), F.lit(""))

@@ -58,3 +58,8 @@ def blank_region_to_all(c: Column | str) -> Column:
     """A blank region code stands for the nationwide request ``all``."""
     c = _col(c)
     return F.when(c == "", F.lit(labels.NATIONWIDE_CODE)).otherwise(c)
+
+
+def codes_as_text(df, suffix: str = "_cd"):
+    """Every ``*_cd`` column as text; NULL stays NULL (never the text 'None')."""
+    return df.withColumns({c: F.col(c).cast("string") for c in df.columns if c.endswith(suffix)})

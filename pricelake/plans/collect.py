@@ -333,3 +333,37 @@ def collect_eco_prices(requests: DataFrame, transport: Transport, store_path: st
     day = echoed("p_regday", "p_regday")
     docs = ok.select(eco_object_key(day, req).alias("object_key"), day.alias("dt"), "body")
     return land(docs, "eco", store_path, landed_at)
+
+
+# ---------------------------------------------------------------- request days
+
+def with_request_days(requests: DataFrame, feed: str, run_day: _dt.date,
+                      backfill_year: int | None = None) -> DataFrame:
+    """Add the days to ask for a run on ``run_day``.
+
+    Category prices ask for the day before; market surveys for the day before
+    and the run day (an overlap that catches late corrections), or for a whole
+    year in backfill; eco prices for the run day.  Region prices ask for the
+    run day.
+    """
+    day = F.lit(run_day).cast("date")
+    fmt = "yyyy-MM-dd"
+    if feed == "category":
+        return requests.withColumn("p_regday", F.date_format(F.date_sub(day, 1), fmt))
+    if feed == "market":
+        if backfill_year is not None:
+            start = F.lit(_dt.date(backfill_year, 1, 1))
+            end = F.lit(_dt.date(backfill_year, 12, 31))
+        else:
+            start, end = F.date_sub(day, 1), day
+        return requests.withColumns({"p_startday": F.date_format(start, fmt),
+                                     "p_endday": F.date_format(end, fmt)})
+    if feed in ("eco", "region"):
+        return requests.withColumn("p_regday", F.date_format(day, fmt))
+    raise ValueError(f"unknown feed {feed!r}")
+
+
+def silver_window(run_day: _dt.date, lag_days: int = 10) -> _dt.date:
+    """The survey day a market cleaning run processes: ``lag_days`` behind, so that
+    late landings of that day have arrived."""
+    return run_day - _dt.timedelta(days=lag_days)
