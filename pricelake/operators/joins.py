@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-_proven_rows: dict[tuple[int, int], int] = {}
+_proven_rows: dict[tuple[int, int], list[tuple[DataFrame, int]]] = {}
 
 
 def _row_count_upto(df: DataFrame, limit: int) -> int:
     """Rows of ``df``, counted up to ``limit``; remembered per logical plan.
 
-    A remembered count can only make a later join choose a different strategy,
-    never a different result.
+    A remembered count is reused only for a DataFrame with the same semantics;
+    it can then change a later join's strategy, never its result.
     """
-    key = (df.semanticHash(), limit)
-    if key not in _proven_rows:
-        _proven_rows[key] = df.limit(limit).count()
-    return _proven_rows[key]
+    entries = _proven_rows.setdefault((df.semanticHash(), limit), [])
+    for seen, n in entries:
+        if df.sameSemantics(seen):
+            return n
+    n = df.limit(limit).count()
+    entries.append((df, n))
+    return n
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -33,7 +33,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     if limit is not None:
         top = df.orderBy(*order).limit(limit)
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # All columns follow the order as tie-breakers, so a re-run task numbers
+    # tied rows the same way.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order, *df.columns)
     tagged = ranged.withColumns({
         "_part": F.spark_partition_id(),
         "_mono": F.monotonically_increasing_id(),
