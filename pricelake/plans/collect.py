@@ -367,3 +367,31 @@ def silver_window(run_day: _dt.date, lag_days: int = 10) -> _dt.date:
     """The survey day a market cleaning run processes: ``lag_days`` behind, so that
     late landings of that day have arrived."""
     return run_day - _dt.timedelta(days=lag_days)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the request grids with default parameters.
+
+CATEGORY_REQUEST_GRID_SQL = """
+SELECT '01' AS product_cls_cd, c.code AS category_cd, r.country_cd
+FROM (SELECT DISTINCT code FROM price_codes WHERE code_type = 'category') c,
+     (SELECT DISTINCT country_cd FROM region_points WHERE wholesale_yn
+      UNION ALL SELECT NULL) r"""
+
+REGION_REQUEST_GRID_SQL = """
+SELECT DISTINCT code AS country_cd, name AS country_nm FROM price_codes WHERE code_type = 'region'"""
+
+PRODUCT_REQUEST_GRID_SQL = """
+SELECT DISTINCT '01' AS product_cls_cd, p.category_cd, p.item_cd,
+       CASE WHEN length(p.kind_cd) < 2 THEN lpad(p.kind_cd, 2, '0') ELSE p.kind_cd END AS kind_cd,
+       CASE WHEN length(p.rank_cd) < 2 THEN lpad(p.rank_cd, 2, '0') ELSE p.rank_cd END AS rank_cd,
+       r.country_cd
+FROM product_catalog p, (SELECT DISTINCT country_cd FROM region_points WHERE wholesale_yn) r
+WHERE p.product_cls_cd = '01'
+  AND p.category_cd IN (SELECT code FROM price_codes WHERE code_type = 'category')"""
+
+ECO_REQUEST_GRID_SQL = """
+SELECT DISTINCT category_cd AS p_itemcategorycode, item_cd AS p_itemcode, kind_cd AS p_kindcode,
+       rank_cd AS p_productrankcode, '01' AS p_productclscode, 'all' AS p_countrycode,
+       'N' AS p_convert_kg_yn, (SELECT max(res_dt) FROM eco_prices) AS p_regday
+FROM eco_prices"""

@@ -349,3 +349,23 @@ def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
     return collect.eco_request_grid(sets, ECO_COMMON_PARAMS, latest_day)
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the listing and of the gold build's mart sizes.
+
+SILVER_PARTITION_LISTING_SQL = """
+SELECT 'market_prices' AS table_name, year, month, CAST(count(*) AS BIGINT) AS row_count
+FROM market_prices GROUP BY year, month
+UNION ALL SELECT 'region_prices', year, month, count(*) FROM region_prices GROUP BY year, month
+UNION ALL SELECT 'eco_prices', year, month, count(*) FROM eco_prices GROUP BY year, month"""
+
+GOLD_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in (("channel_daily_stats", gold.CHANNEL_DAILY_STATS_SQL),
+                      ("eco_category_stats", gold.ECO_CATEGORY_STATS_SQL),
+                      ("latest_price_comparison", gold.LATEST_PRICE_COMPARISON_SQL),
+                      ("price_drop_top3", gold.PRICE_DROP_TOP3_SQL),
+                      ("price_rise_top3", gold.PRICE_RISE_TOP3_SQL),
+                      ("region_daily_stats", gold.REGION_DAILY_STATS_SQL),
+                      ("seasonal_region_prices", gold.SEASONAL_REGION_PRICES_SQL)))

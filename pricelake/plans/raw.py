@@ -320,3 +320,25 @@ WITH l AS (
   UNION ALL SELECT 'market', object_key, landing_id, landed_at, body FROM market_docs)
 SELECT feed, object_key, landing_id, landed_at, body FROM l
 QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, landing_id DESC) = 1"""
+
+SPLIT_MARKET_BACKFILL_SQL = """
+WITH d AS (SELECT * FROM market_docs WHERE regexp_full_match(dt, '[0-9]{4}')
+           QUALIFY row_number() OVER (PARTITION BY object_key
+                                      ORDER BY landed_at DESC, landing_id DESC) = 1),
+v AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                     THEN CAST(json_extract(body, '$[*]') AS JSON[])
+                     WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN [CAST(body AS JSON)]
+                END AS entries FROM d),
+e AS (SELECT object_key, dt, country, category, item, kind, product_rank, unnest(entries) AS e FROM v),
+f AS (SELECT *, CASE WHEN json_type(e, '$.yyyy') = 'VARCHAR' THEN json_extract_string(e, '$.yyyy') END AS y,
+                CASE WHEN json_type(e, '$.regday') = 'VARCHAR' THEN json_extract_string(e, '$.regday') END AS r
+      FROM e),
+g AS (SELECT *, CASE WHEN y <> '' AND r <> '' AND regexp_full_match(y, '[0-9]{4}')
+                          AND regexp_full_match(r, '[0-9]{1,2}/[0-9]{1,2}')
+                     THEN try_strptime(y || '-' || split_part(r, '/', 1) || '-' || split_part(r, '/', 2),
+                                       '%Y-%m-%d')::DATE END AS day
+      FROM f)
+SELECT object_key, day, replace(object_key, 'dt=' || dt, 'dt=' || strftime(day, '%Y-%m-%d')) AS day_key,
+       country, category, item, kind, product_rank, CAST(count(*) AS BIGINT) AS n_items
+FROM g WHERE day IS NOT NULL
+GROUP BY object_key, dt, day, country, category, item, kind, product_rank"""

@@ -459,3 +459,17 @@ SELECT b.item_nm, b.kind_nm, b.country_nm, p.latitude, p.longitude, b.avg_price,
             WHEN hi > 0 THEN 12 + b.avg_price / hi * 15 ELSE 12 END::DOUBLE AS weight
 FROM b JOIN (SELECT DISTINCT country_nm, latitude, longitude FROM region_points) p
   ON p.country_nm = b.country_nm""")
+
+
+def _item_record_counts_sql() -> str:
+    from pricelake.plans import silver
+    return f"""
+WITH s AS ({silver.SILVER_CATEGORY_PRICES_SQL}),
+m AS (SELECT * FROM s WHERE year * 100 + month = (SELECT max(year * 100 + month) FROM s))
+SELECT res_dt, year, month, product_cls_nm, item_nm, CAST(count(*) AS BIGINT) AS record_count
+FROM m GROUP BY res_dt, year, month, product_cls_nm, item_nm
+ORDER BY res_dt ASC NULLS LAST, product_cls_nm ASC NULLS LAST, item_nm ASC NULLS LAST
+LIMIT 100"""
+
+
+ITEM_RECORD_COUNTS_SQL = _item_record_counts_sql()

@@ -387,3 +387,97 @@ LEFT JOIN {_sql_codes('region')} c3 ON c3.code = f.country_cd
 SILVER_CATEGORY_PRICES_SQL = f"SELECT * FROM ({CATEGORY_PRICE_ROWS_SQL}) WHERE base_pr IS NOT NULL"
 
 CONFORM_PRODUCT_DIMENSION_SQL = f"SELECT * FROM {_SQL_DIM}"
+
+
+def _sql_first(field: str) -> str:
+    """A region entry field as text: an array gives its first element."""
+    return (f"CASE WHEN json_type(e, '$.{field}') = 'ARRAY' "
+            f"THEN json_extract_string(e, '$.{field}[0]') "
+            f"ELSE json_extract_string(e, '$.{field}') END")
+
+
+REGION_PRICE_ROWS_SQL = f"""
+WITH day AS (SELECT max(dt) AS dt FROM region_docs WHERE product_cls = '01'),
+d AS ({_sql_latest('region_docs', "product_cls = '01' AND dt = (SELECT dt FROM day)")}),
+v AS (SELECT CASE WHEN json_valid(body) AND json_type(body, '$.price') = 'ARRAY'
+                  THEN CAST(json_extract(body, '$.price[*]') AS JSON[]) END AS entries FROM d),
+e AS (SELECT unnest(entries) AS e FROM v
+      WHERE len(list_filter(entries, lambda x: json_type(x) <> 'OBJECT')) = 0),
+f AS (SELECT {_sql_first('product_cls_code')} AS product_cls_cd,
+             {_sql_first('product_cls_name')} AS product_cls_nm,
+             {_sql_first('county_code')} AS country_cd, {_sql_first('county_name')} AS country_nm,
+             {_sql_first('category_code')} AS category_cd,
+             {_sql_first('category_name')} AS category_nm,
+             {_sql_first('productno')} AS product_no_text, {_sql_first('productName')} AS pname,
+             try_strptime({_sql_first('lastest_day')}, '%Y-%m-%d')::DATE AS res_dt,
+             {_sql_first('unit')} AS product_cls_unit,
+             {_sql_first('day1')} AS base_dt, {_sql_first('day2')} AS prev_1d_dt,
+             {_sql_first('day3')} AS prev_1m_dt, {_sql_first('day4')} AS prev_1y_dt,
+             {_sql_first('direction')} AS direction_tp, {_sql_first('value')} AS direction_pct,
+             regexp_replace({_sql_first('dpr1')}, '[,{_WS[1:-1]}]', '', 'g') AS p1,
+             regexp_replace({_sql_first('dpr2')}, '[,{_WS[1:-1]}]', '', 'g') AS p2,
+             regexp_replace({_sql_first('dpr3')}, '[,{_WS[1:-1]}]', '', 'g') AS p3,
+             regexp_replace({_sql_first('dpr4')}, '[,{_WS[1:-1]}]', '', 'g') AS p4
+      FROM e)
+SELECT res_dt, {_sql_calendar('res_dt')}, product_cls_cd, product_cls_nm, product_cls_unit,
+       category_cd, category_nm, CAST(NULL AS VARCHAR) AS item_cd,
+       CASE WHEN strpos(pname, '/') > 0 THEN pname[1:strpos(pname, '/') - 1] ELSE pname END
+           AS item_nm,
+       CAST(NULL AS VARCHAR) AS kind_cd,
+       CASE WHEN strpos(pname, '/') > 0 THEN pname[strpos(pname, '/') + 1:] END AS kind_nm,
+       base_dt, prev_1d_dt, prev_1m_dt, prev_1y_dt, direction_tp, direction_pct, country_cd,
+       country_nm, {_sql_number('p1')} AS base_pr, {_sql_number('p2')} AS prev_1d_pr,
+       {_sql_number('p3')} AS prev_1m_pr, {_sql_number('p4')} AS prev_1y_pr,
+       CASE WHEN regexp_full_match(product_no_text, '[+-]?[0-9]+')
+            THEN CAST(product_no_text AS BIGINT) END AS product_no,
+       {_sql_parts('res_dt')}
+FROM f WHERE product_cls_cd = '01'
+"""
+
+_SQL_CODES_BY_PRODUCT = f"""(SELECT product_no, any_value(CASE WHEN length(item_cd) < 2
+                                      THEN lpad(item_cd, 2, '0') ELSE item_cd END) AS c_item,
+                          any_value(kind_cd) AS c_kind
+                   FROM {_SQL_DIM} GROUP BY product_no)"""
+
+
+def _region_select(route_expr: str, only_main: bool) -> str:
+    cols = ", ".join(f"r.{c}" if c not in ("item_cd", "kind_cd") else
+                     (f"CASE WHEN {route_expr} = 'main' THEN k.c_{c[:-3]} END AS {c}")
+                     for c in REGION_COLUMNS)
+    route = "" if only_main else f", {route_expr} AS route"
+    return f"SELECT {cols}{route} FROM ({REGION_PRICE_ROWS_SQL}) r " \
+           f"LEFT JOIN {_SQL_CODES_BY_PRODUCT} k ON k.product_no = r.product_no"
+
+
+_ROUTE = ("CASE WHEN r.category_cd IN ('100', '200', '300', '400', '600') THEN 'main' "
+          "WHEN r.category_cd = '500' THEN 'livestock' WHEN r.category_cd = '800' THEN 'grocery' END")
+
+SILVER_REGION_PRICES_SQL = f"SELECT * FROM ({_region_select(_ROUTE, True)}) WHERE category_cd IN ('100', '200', '300', '400', '600')"
+REGION_PRICE_ROUTES_SQL = f"SELECT * FROM ({_region_select(_ROUTE, False)}) WHERE route IS NOT NULL"
+
+UPSERT_MARKET_PRICES_SQL = f"""
+WITH n AS (SELECT * FROM ({SILVER_MARKET_PRICES_SQL}) WHERE res_dt IS NOT NULL)
+SELECT * FROM market_prices WHERE res_dt NOT IN (SELECT res_dt FROM n) OR res_dt IS NULL
+UNION ALL SELECT * FROM n
+"""
+
+MOVERS_FROM_RAW_SQL = f"""
+WITH r AS ({SILVER_REGION_PRICES_SQL}),
+c AS (SELECT *, CASE WHEN regexp_full_match({_sql_trim('direction_pct')}, '{_NUM}')
+                     THEN CAST({_sql_trim('direction_pct')} AS DOUBLE) END AS pct
+      FROM r WHERE dt = (SELECT max(dt) FROM r)),
+k AS (SELECT CASE direction_tp WHEN '1' THEN 'rise' ELSE 'drop' END AS direction, *,
+             row_number() OVER (PARTITION BY direction_tp, country_cd
+                                ORDER BY pct DESC NULLS LAST, product_no ASC NULLS LAST) AS ranking
+      FROM c WHERE direction_tp IN ('1', '0'))
+SELECT direction, item_nm, kind_nm, product_cls_unit, country_cd, country_nm, res_dt, base_dt, base_pr,
+       prev_1d_dt, prev_1d_pr, pct AS prev_1d_dir_pct, CAST(ranking AS BIGINT) AS ranking
+FROM k WHERE ranking <= 3"""
+
+
+def _channel_stats_over(table_sql: str) -> str:
+    from pricelake.plans import gold
+    return gold.CHANNEL_DAILY_STATS_SQL.replace("FROM market_prices", f"FROM ({table_sql}) m")
+
+
+CHANNEL_DAILY_STATS_REFRESHED_SQL = _channel_stats_over(UPSERT_MARKET_PRICES_SQL)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricelake.plans import from_folder, gold, quality, raw, reports, silver
+from pricelake.plans import collect, from_folder, gold, quality, raw, reports, silver
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, table_dir
 
@@ -50,6 +50,19 @@ CASES = {
     "silver_market_prices": silver.SILVER_MARKET_PRICES_SQL,
     "silver_category_prices": silver.SILVER_CATEGORY_PRICES_SQL,
     "conform_product_dimension": silver.CONFORM_PRODUCT_DIMENSION_SQL,
+    "silver_region_prices": silver.SILVER_REGION_PRICES_SQL,
+    "region_price_routes": silver.REGION_PRICE_ROUTES_SQL,
+    "upsert_market_prices": silver.UPSERT_MARKET_PRICES_SQL,
+    "channel_daily_stats_refreshed": silver.CHANNEL_DAILY_STATS_REFRESHED_SQL,
+    "movers_from_raw": silver.MOVERS_FROM_RAW_SQL,
+    "split_market_backfill": raw.SPLIT_MARKET_BACKFILL_SQL,
+    "item_record_counts": reports.ITEM_RECORD_COUNTS_SQL,
+    "category_request_grid": collect.CATEGORY_REQUEST_GRID_SQL,
+    "region_request_grid": collect.REGION_REQUEST_GRID_SQL,
+    "product_request_grid": collect.PRODUCT_REQUEST_GRID_SQL,
+    "eco_request_grid": collect.ECO_REQUEST_GRID_SQL,
+    "silver_partition_listing": from_folder.SILVER_PARTITION_LISTING_SQL,
+    "gold_build": from_folder.GOLD_BUILD_SQL,
 }
 
 
