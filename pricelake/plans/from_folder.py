@@ -369,3 +369,6 @@ GOLD_BUILD_SQL = "\nUNION ALL\n".join(
                       ("price_rise_top3", gold.PRICE_RISE_TOP3_SQL),
                       ("region_daily_stats", gold.REGION_DAILY_STATS_SQL),
                       ("seasonal_region_prices", gold.SEASONAL_REGION_PRICES_SQL)))
+
+EXPORT_RISE_TOP3_SQL = ("SELECT 'price_rise_top3' AS mart_name, CAST(count(*) AS BIGINT) AS row_count "
+                        f"FROM ({gold.PRICE_RISE_TOP3_SQL})")
