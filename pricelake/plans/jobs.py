@@ -18,6 +18,8 @@ from pricelake.plans import gold, quality, silver
 from pricelake.sources import sinks
 
 DAY_PARTITIONS = ("year", "month", "dt")
+# Largest number of replaced days handled as a literal filter list.
+MAX_LITERAL_DAYS = 5000
 
 
 # ------------------------------------------------------------------ silver loads
@@ -96,7 +98,14 @@ def merge_market_history(new_rows: DataFrame, path: str, staging_path: str) -> d
     fresh = sinks.stage(new_rows.filter(F.col("res_dt").isNotNull())
                         .select(*silver.MARKET_COLUMNS), f"{staging_path}/new")
     days = fresh.select("res_dt").distinct()
-    stale_parts = existing.join(days, "res_dt", "left_semi").select(*DAY_PARTITIONS).distinct()
+    # The replaced days are few (one batch); as a literal list the predicate is
+    # pushed into the history scan, where row-group statistics skip other days.
+    day_list = [r[0] for r in days.limit(MAX_LITERAL_DAYS + 1).collect()]
+    if len(day_list) <= MAX_LITERAL_DAYS:
+        of_replaced_days = existing.filter(F.col("res_dt").isin(day_list))
+    else:
+        of_replaced_days = existing.join(days, "res_dt", "left_semi")
+    stale_parts = of_replaced_days.select(*DAY_PARTITIONS).distinct()
     new_parts = fresh.select(*DAY_PARTITIONS).distinct()
     # One small row per touched partition; taken before the old files are replaced.
     stale = {tuple(r) for r in stale_parts.collect()}

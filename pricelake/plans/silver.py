@@ -69,14 +69,30 @@ _CATEGORY_ITEM = "struct<" + ",".join(f"{k}:string" for k in
                                       [*_CATEGORY_TEXT, *_CATEGORY_PRICES]) + ">"
 
 
-def category_price_rows(category_docs: DataFrame, price_codes: DataFrame) -> DataFrame:
+def within_days(docs: DataFrame, first_day: str | _dt.date | None = None,
+                last_day: str | _dt.date | None = None) -> DataFrame:
+    """Landings whose ``dt`` segment (``yyyy-MM-dd`` text) lies in the given day range.
+
+    The bounds are compared as text, which orders these days correctly, so the
+    predicate reaches the scan (and prunes ``dt=`` folders of a partitioned store).
+    """
+    if first_day is not None:
+        docs = docs.filter(F.col("dt") >= F.lit(str(first_day)))
+    if last_day is not None:
+        docs = docs.filter(F.col("dt") <= F.lit(str(last_day)))
+    return docs
+
+
+def category_price_rows(category_docs: DataFrame, price_codes: DataFrame,
+                        first_day: str | _dt.date | None = None,
+                        last_day: str | _dt.date | None = None) -> DataFrame:
     """All cleaned category price rows, before the NULL ``base_pr`` rows are dropped.
 
     ``data`` and ``data.item`` are union-shaped, so they are first read as raw
     JSON text and then parsed again: an object ``data`` has items, a list does
     not, and a lone item object becomes a one-element array.
     """
-    docs = latest_landings(category_docs)
+    docs = latest_landings(within_days(category_docs, first_day, last_day))
     data = F.from_json("body", "struct<data:string>")["data"]
     item = F.from_json(data, "struct<item:string>")["item"]
     items = F.when(J.top_level_char(data) == "{", F.from_json(item, f"array<{_CATEGORY_ITEM}>"))
@@ -94,10 +110,13 @@ def category_price_rows(category_docs: DataFrame, price_codes: DataFrame) -> Dat
     return rows.select(*schemas.CATEGORY_PRICES.fieldNames())
 
 
-def silver_category_prices(category_docs: DataFrame, price_codes: DataFrame) -> DataFrame:
+def silver_category_prices(category_docs: DataFrame, price_codes: DataFrame,
+                           first_day: str | _dt.date | None = None,
+                           last_day: str | _dt.date | None = None) -> DataFrame:
     """Category price table: one row per priced item with seven horizons, labelled
     codes and calendar columns; rows without a base price are dropped."""
-    return category_price_rows(category_docs, price_codes).filter(F.col("base_pr").isNotNull())
+    return category_price_rows(category_docs, price_codes, first_day, last_day) \
+        .filter(F.col("base_pr").isNotNull())
 
 
 # -------------------------------------------------------------- region prices
@@ -238,12 +257,8 @@ def silver_market_prices(market_docs: DataFrame, price_codes: DataFrame,
                          product_catalog: DataFrame, first_day: str | _dt.date | None = None,
                          last_day: str | _dt.date | None = None) -> DataFrame:
     """Market price rows of the daily documents (``dt`` a day) in the given range."""
-    daily = market_docs.filter(F.col("dt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
-    day = F.try_to_date(F.col("dt"), "yyyy-MM-dd")
-    if first_day is not None:
-        daily = daily.filter(day >= F.lit(first_day).cast("date"))
-    if last_day is not None:
-        daily = daily.filter(day <= F.lit(last_day).cast("date"))
+    daily = within_days(market_docs, first_day, last_day) \
+        .filter(F.col("dt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
     docs = latest_landings(daily)
     entries = market_entries(docs)
     return clean_market_entries(entries, price_codes, conform_product_dimension(product_catalog)) \
