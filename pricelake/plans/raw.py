@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import documents as J
-from pricelake.functions import parse_survey_day, trim_ws
+from pricelake.functions import blank_region_to_all, parse_survey_day, trim_ws
 from pricelake.operators import latest_per_key
 
 FEEDS = ("category", "region", "market")
@@ -121,8 +121,7 @@ def response_metadata(docs: DataFrame) -> DataFrame:
             for name, key in ECHO_FIELDS.items()}
     out = docs.filter(F.coalesce(has, F.lit(False))).select(
         "landing_id", "object_key", *[c.alias(n) for n, c in cols.items()])
-    return out.withColumn("country", F.when(F.col("country") == "", F.lit("all"))
-                          .otherwise(F.col("country")))
+    return out.withColumn("country", blank_region_to_all("country"))
 
 
 def category_object_key(regday: Column, product_cls: Column, country: Column,
