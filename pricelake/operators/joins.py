@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-_proven_rows: dict[tuple[int, int], list[tuple[DataFrame, int]]] = {}
+_proven_rows: dict[tuple[str, int, int], list[tuple[DataFrame, int]]] = {}
 
 
 def _row_count_upto(df: DataFrame, limit: int) -> int:
@@ -23,7 +23,8 @@ def _row_count_upto(df: DataFrame, limit: int) -> int:
     A remembered count is reused only for a DataFrame with the same semantics;
     it can then change a later join's strategy, never its result.
     """
-    entries = _proven_rows.setdefault((df.semanticHash(), limit), [])
+    app = df.sparkSession.sparkContext.applicationId
+    entries = _proven_rows.setdefault((app, df.semanticHash(), limit), [])
     for seen, n in entries:
         if df.sameSemantics(seen):
             return n

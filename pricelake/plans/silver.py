@@ -1,9 +1,10 @@
 """Raw documents → silver tables.
 
 Each cleaner takes the landing log of one feed (and small dimensions), keeps
-the latest landing of each key, parses the bodies once as VARIANT, explodes
-the entries and derives typed, labelled columns with native expressions.
-Dimensions are joined with a size-checked broadcast.
+the latest landing of each key, parses each body once -- ``from_json`` into
+typed structs where the shape allows, VARIANT where values are union-shaped --
+explodes the entries and derives typed, labelled columns with native
+expressions.  Dimensions are joined with a size-checked broadcast.
 """
 
 from __future__ import annotations
