@@ -372,3 +372,26 @@ GOLD_BUILD_SQL = "\nUNION ALL\n".join(
 
 EXPORT_RISE_TOP3_SQL = ("SELECT 'price_rise_top3' AS mart_name, CAST(count(*) AS BIGINT) AS row_count "
                         f"FROM ({gold.PRICE_RISE_TOP3_SQL})")
+
+
+def silver_region_prices_written(spark: SparkSession, root: str) -> DataFrame:
+    """Load the newest region day into a fresh silver table and read it back."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "silver")
+    jobs.load_region_prices(t.region_docs, t.product_catalog, f"{work}/region_prices",
+                            f"{work}/staging")
+    return sinks.read_parquet_if_exists(spark, f"{work}/region_prices", schemas.REGION_PRICES) \
+        .select(*silver.REGION_COLUMNS)
+
+
+def region_price_routes_written(spark: SparkSession, root: str) -> DataFrame:
+    """Write each route of the newest region day as its own table and read all back."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "routes")
+    counts = jobs.load_region_routes(t.region_docs, t.product_catalog, work)
+    parts = [sinks.read_parquet_if_exists(spark, f"{work}/{route}", schemas.REGION_PRICES)
+             .select(*silver.REGION_COLUMNS).withColumn("route", F.lit(route)) for route in counts]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
