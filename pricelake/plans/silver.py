@@ -89,14 +89,14 @@ def category_price_rows(category_docs: DataFrame, price_codes: DataFrame,
                         last_day: str | _dt.date | None = None) -> DataFrame:
     """All cleaned category price rows, before the NULL ``base_pr`` rows are dropped.
 
-    ``data`` and ``data.item`` are union-shaped, so they are first read as raw
-    JSON text and then parsed again: an object ``data`` has items, a list does
-    not, and a lone item object becomes a one-element array.
+    ``data`` and ``data.item`` are union-shaped: ``data`` is read as an object
+    (a list gives no items) with ``item`` kept as raw JSON text, which is then
+    parsed as an array of items (a lone item object becomes one element).
     """
     docs = latest_landings(within_days(category_docs, first_day, last_day))
-    data = F.from_json("body", "struct<data:string>")["data"]
-    item = F.from_json(data, "struct<item:string>")["item"]
-    items = F.when(J.top_level_char(data) == "{", F.from_json(item, f"array<{_CATEGORY_ITEM}>"))
+    # ``data`` comes out NULL unless it is an object; ``item`` stays raw JSON text.
+    item = F.from_json("body", "struct<data:struct<item:string>>")["data"]["item"]
+    items = F.from_json(item, f"array<{_CATEGORY_ITEM}>")
     rows = docs.select(
         F.col("product_cls").alias("product_cls_cd"), F.col("country").alias("country_cd"),
         F.col("category").alias("category_cd"),
