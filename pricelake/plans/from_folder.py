@@ -395,3 +395,8 @@ def region_price_routes_written(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def eco_price_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest eco survey day with one price column per outlet type and the spread."""
+    return reports.eco_price_pivot(eco_latest_statistics(spark, root))
