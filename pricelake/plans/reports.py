@@ -142,18 +142,20 @@ def eco_summary(eco_latest: DataFrame) -> DataFrame:
 def eco_price_pivot(eco_latest: DataFrame) -> DataFrame:
     """One row per (res_dt, item_cd, item_nm), one ``avg_price`` column per outlet type.
 
-    Outlet types come from the data (a short list); NULL types are left out so
-    that no column is named ``null``.  ``spread`` is the widest gap between the
-    item's outlet prices (0 with a single outlet).
+    Outlet types come from the data (a short list Spark collects for the pivot);
+    NULL types are left out so that no column is named ``null``.  ``spread`` is
+    the row's greatest minus least outlet price, NULLs skipped (0 with a single
+    outlet).
     """
+    keys = ["res_dt", "item_cd", "item_nm"]
     cells = eco_latest.filter(F.col("market_category").isNotNull())
-    pivoted = cells.groupBy("res_dt", "item_cd", "item_nm").pivot("market_category").agg(
-        F.first("avg_price"))
-    spreads = cells.groupBy("res_dt", "item_cd", "item_nm").agg(
-        (F.max("avg_price") - F.min("avg_price")).alias("spread"))
-    keys = [pivoted[k].eqNullSafe(spreads[k]) for k in ("res_dt", "item_cd", "item_nm")]
-    return pivoted.join(spreads, keys[0] & keys[1] & keys[2]).drop(
-        spreads.res_dt, spreads.item_cd, spreads.item_nm)
+    pivoted = cells.groupBy(*keys).pivot("market_category").agg(F.first("avg_price"))
+    outlets = sorted(c for c in pivoted.columns if c not in keys)
+    if len(outlets) > 1:
+        spread = F.greatest(*outlets) - F.least(*outlets)
+    else:
+        spread = F.when(F.col(outlets[0]).isNotNull(), F.lit(0.0)) if outlets else F.lit(None)
+    return pivoted.select(*keys, *outlets, spread.cast("double").alias("spread"))
 
 
 def eco_spread_top5(eco_latest: DataFrame) -> DataFrame:

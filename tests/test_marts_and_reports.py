@@ -103,3 +103,13 @@ def test_not_empty_check_fails_only_when_empty(spark):
     empty = spark.range(0)
     got = [r.mart_name for r in quality.mart_not_empty_check({"full": full, "empty": empty}).collect()]
     assert got == ["empty"]
+
+
+def test_eco_pivot_spread_agrees_with_top5(spark):
+    from pricelake.plans import from_folder
+    from tests.conftest import table_dir
+    root = table_dir("sf0.01")
+    pivot = {(r.item_cd, r.item_nm): r.spread for r in from_folder.eco_price_pivot(spark, root).collect()}
+    top = from_folder.eco_spread_top5(spark, root).collect()
+    assert top and all(abs(pivot[(r.item_cd, r.item_nm)] - r.spread) < 1e-6 for r in top)
+    assert sorted(pivot.values(), reverse=True)[:len(top)] == [r.spread for r in top]
