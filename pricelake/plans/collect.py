@@ -395,3 +395,66 @@ SELECT DISTINCT category_cd AS p_itemcategorycode, item_cd AS p_itemcode, kind_c
        rank_cd AS p_productrankcode, '01' AS p_productclscode, 'all' AS p_countrycode,
        'N' AS p_convert_kg_yn, (SELECT max(res_dt) FROM eco_prices) AS p_regday
 FROM eco_prices"""
+
+
+# ------------------------------------------------------------- whole collection
+
+def category_parameters(grid: DataFrame) -> DataFrame:
+    """Service parameters of category requests (a NULL region asks nationwide)."""
+    return grid.withColumns({"p_product_cls_code": F.col("product_cls_cd"),
+                             "p_item_category_code": F.col("category_cd"),
+                             "p_country_code": F.col("country_cd")})
+
+
+def market_parameters(grid: DataFrame) -> DataFrame:
+    """Service parameters of market survey requests."""
+    return grid.withColumns({"p_countrycode": F.col("country_cd"), "p_convert_kg_yn": F.lit("N"),
+                             "p_itemcategorycode": F.col("category_cd"),
+                             "p_itemcode": F.col("item_cd"), "p_kindcode": F.col("kind_cd"),
+                             "p_productrankcode": F.col("rank_cd")})
+
+
+def collect_all_feeds(tables: Mapping[str, DataFrame], transport: Transport, store_path: str,
+                      run_day: _dt.date, landed_at: _dt.datetime,
+                      eco_param_sets: DataFrame | None = None,
+                      eco_common: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """Collect every feed for ``run_day`` into the raw store; returns each feed's audit.
+
+    ``tables`` holds the dimensions ``price_codes``, ``region_points`` and
+    ``product_catalog``.  Eco requests are made only when parameter sets are given.
+    """
+    codes, points = tables["price_codes"], tables["region_points"]
+    audits = {
+        "category": collect_category_prices(
+            with_request_days(category_parameters(category_request_grid(codes, points)),
+                              "category", run_day), transport, store_path, landed_at),
+        "region": collect_region_prices(
+            with_request_days(region_request_grid(codes, points), "region", run_day),
+            transport, store_path, landed_at),
+        "market": collect_market_prices(
+            with_request_days(market_parameters(product_request_grid(
+                tables["product_catalog"], codes, points, "daily")), "market", run_day),
+            transport, store_path, landed_at),
+    }
+    if eco_param_sets is not None:
+        requests = eco_request_grid(eco_param_sets, eco_common or {}, run_day.isoformat())
+        audits["eco"] = collect_eco_prices(requests, transport, store_path, landed_at)
+    return audits
+
+
+def store_landing_logs(spark, store_path: str) -> dict[str, DataFrame]:
+    """The raw store's category, region and market documents as landing logs
+    (key segments as columns), ready for the cleaners."""
+    from pricelake.functions.documents import key_segment
+    from pricelake.sources.raw_files import FEED_SEGMENTS
+    store = sinks.read_parquet_if_exists(spark, store_path, schemas.RAW_STORE)
+    feeds = {"category": "api-1", "region": "api-10", "market": "api-17"}
+    logs = {}
+    for feed, api in feeds.items():
+        rows = store.filter(F.col("feed") == feed)
+        segments = [key_segment("object_key", s).alias(s) for s in FEED_SEGMENTS[api] if s != "dt"]
+        logs[feed] = rows.select(
+            F.coalesce("landing_id", F.xxhash64("object_key", "landed_at")).alias("landing_id"),
+            "object_key", key_segment("object_key", "dt").alias("dt"), *segments, "body",
+            "landed_at")
+    return logs

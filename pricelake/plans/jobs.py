@@ -163,7 +163,7 @@ def build_gold(region_prices: DataFrame, region_points: DataFrame, season_calend
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_root}/{name}"
         sinks.write_full(df, path, gold.MART_PARTITIONS[name])
-        written = spark.read.parquet(path).select(*df.columns)
+        written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
         result.row_counts[name] = written.count()
         marts[name] = written
         return written
@@ -232,29 +232,44 @@ def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
 # --------------------------------------------------------------- daily refresh
 
 def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str = "silver",
-                      built_at: str | None = None) -> list[tuple[str, str, int]]:
-    """The scheduled day, in order: compact the landed documents into the raw store,
-    clean every feed into silver (category days replaced, newest region day
-    loaded, market days merged into the history), register the silver tables,
-    rebuild every mart and run the checks.
-
-    ``env_root`` holds the environment: ``raw/``, ``silver/<table>`` (the
-    market, region and eco history tables are read and updated there) and
-    ``gold/``.  ``tables`` holds the landing logs (``category_docs``,
-    ``region_docs``, ``market_docs``) and the dimensions.  Returns
-    (step, target, rows) records.
+                      built_at: str | None = None, transport=None,
+                      run_day: _dt.date | None = None) -> list[tuple[str, str, int]]:
+    """The scheduled day, in order: collect, clean every feed into silver
+    (category days replaced, newest region day loaded, market days merged into
+    the history), register the silver tables, rebuild every mart and run the
+    checks.
+
+    With a ``transport`` every feed is fetched for ``run_day`` and landed in the
+    raw store, which the cleaners then read.  Without one, the landing logs in
+    ``tables`` (``category_docs``, ``region_docs``, ``market_docs``) are compacted
+    into the raw store and cleaned.  ``env_root`` holds the environment:
+    ``raw/``, ``silver/<table>`` (the market, region and eco history tables are
+    read and updated there) and ``gold/``.  ``tables`` also holds the dimensions.
+    Returns (step, target, rows) records.
     """
+    from pricelake.plans import collect
     from pricelake.plans import raw as raw_docs
     from pricelake.sources import catalog
 
-    spark = tables["market_docs"].sparkSession
+    spark = tables["price_codes"].sparkSession
     steps: list[tuple[str, str, int]] = []
-    logs = {"category": tables["category_docs"], "region": tables["region_docs"],
-            "market": tables["market_docs"]}
     store = f"{env_root}/raw"
-    compact_raw_store(raw_docs.latest_raw_documents(logs), store)
-    steps.append(("collect", "raw_store",
-                  spark.read.schema(schemas.RAW_STORE).parquet(store).count()))
+    if transport is not None:
+        run_day = run_day or _dt.date.today()
+        audits = collect.collect_all_feeds(tables, transport, store, run_day,
+                                           _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+        for feed, audit in audits.items():
+            a = audit.first()
+            steps.append(("collect", feed, int(a.new_count + a.overwrite_count)))
+        logs = collect.store_landing_logs(spark, store)
+        tables = {**tables, "category_docs": logs["category"], "region_docs": logs["region"],
+                  "market_docs": logs["market"]}
+    else:
+        logs = {"category": tables["category_docs"], "region": tables["region_docs"],
+                "market": tables["market_docs"]}
+        compact_raw_store(raw_docs.latest_raw_documents(logs), store)
+        steps.append(("collect", "raw_store",
+                      spark.read.schema(schemas.RAW_STORE).parquet(store).count()))
 
     silver_root = f"{env_root}/silver"
     paths = {n: f"{silver_root}/{n}" for n in

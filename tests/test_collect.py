@@ -77,3 +77,49 @@ def test_request_grids(spark):
     daily = [tuple(r) for r in collect.product_request_grid(catalog, codes, points, "daily").collect()]
     assert daily == [("01", "100", "111", "01", "04", "1")]
     assert collect.product_request_grid(catalog, codes, points, "backfill").count() == 2
+
+
+class DayService:
+    """Answers every feed for one day with one made-up item; made up for the test."""
+
+    def __call__(self, request, action, timeout):
+        if action == collect.CATEGORY_ACTION:
+            region = request.get("p_country_code") or ""
+            return 200, ('{"condition": [{"p_regday": "' + request["p_regday"] + '", '
+                         '"p_product_cls_code": "01", "p_country_code": "' + region + '", '
+                         '"p_category_code": "' + request["p_item_category_code"] + '"}], '
+                         '"data": {"error_code": "000", "item": [{"item_name": "쌀", "dpr1": "1,000"}]}}'), None
+        if action == collect.REGION_ACTION:
+            return 200, ('{"condition": [["' + request["p_regday"].replace("-", "") + '"]], '
+                         '"price": [{"product_cls_code": "01", "county_code": "' + request["p_countycode"]
+                         + '", "category_code": "100", "productno": "1", "productName": "쌀/일반", '
+                         '"lastest_day": "' + request["p_regday"] + '", "dpr1": "1,000", '
+                         '"direction": "1", "value": "1.0"}]}'), None
+        if action == collect.MARKET_ACTION:
+            regday = request["p_endday"][5:].replace("-", "/")
+            return 200, ('{"data": {"error_code": "000", "item": [{"countyname": "서울", '
+                         '"marketname": "A-유통", "yyyy": "2025", "regday": "' + regday + '", '
+                         '"price": "2,000"}]}}'), None
+        return 404, None, "http 404"
+
+
+def test_daily_refresh_with_collection(spark, scratch_dir):
+    from pricelake.plans import jobs
+
+    codes = spark.createDataFrame([("product_cls", "01", "소매"), ("category", "100", "식량작물"),
+                                   ("region", "1101", "서울")], schemas.PRICE_CODES)
+    points = spark.createDataFrame([("1101", "서울", 37.5, 127.0, True)], schemas.REGION_POINTS)
+    catalog = spark.createDataFrame([(1, "01", "소매", "1kg", "100", "식량작물", "111", "쌀", "01",
+                                      "일반", "04", "상품")], schemas.PRODUCT_CATALOG)
+    seasons = spark.createDataFrame([("겨울", 1, "쌀", "일반", 1, "식량작물")], schemas.SEASON_CALENDAR)
+    eco = spark.createDataFrame([], schemas.ECO_PRICES)
+    eco.write.parquet(f"{scratch_dir}/env/silver/eco_prices")
+    tables = {"price_codes": codes, "region_points": points, "product_catalog": catalog,
+              "season_calendar": seasons}
+    steps = jobs.run_daily_refresh(tables, f"{scratch_dir}/env", transport=DayService(),
+                                   run_day=dt.date(2025, 1, 3), built_at="t")
+    got = {(s, t): n for s, t, n in steps}
+    assert got[("collect", "category")] == 2 and got[("collect", "region")] == 1
+    assert got[("collect", "market")] == 1
+    assert got[("silver", "category_prices")] == 2 and got[("silver", "market_prices")] == 1
+    assert got[("gold", "price_rise_top3")] == 1 and got[("gold", "channel_daily_stats")] == 1
