@@ -221,11 +221,13 @@ def land_backfill_days(day_documents: DataFrame, path: str, landed_at: _dt.datet
 
 
 def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Write silver tables into ``root`` with their partition layout; returns paths."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{root}/{name}"
-        sinks.write_days(df, paths[name], schemas.SILVER_PARTITIONS[name])
+    """Write silver tables into ``root`` with their partition layout (concurrently);
+    returns their paths."""
+    paths = {name: f"{root}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for f in [pool.submit(sinks.write_days, df, paths[name], schemas.SILVER_PARTITIONS[name])
+                  for name, df in tables.items()]:
+            f.result()
     return paths
 
 
@@ -275,17 +277,18 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     paths = {n: f"{silver_root}/{n}" for n in
              ("market_prices", "region_prices", "eco_prices", "category_prices")}
     staging = f"{env_root}/staging"
-    category = load_category_prices(tables["category_docs"], tables["price_codes"],
-                                    paths["category_prices"])
-    steps.append(("silver", "category_prices", category["written"]))
-    region = load_region_prices(tables["region_docs"], tables["product_catalog"],
-                                paths["region_prices"], f"{staging}/region")
-    steps.append(("silver", "region_prices", region["written"]))
-    market = merge_market_history(
-        silver.silver_market_prices(tables["market_docs"], tables["price_codes"],
-                                    tables["product_catalog"]),
-        paths["market_prices"], f"{staging}/market")
-    steps.append(("silver", "market_prices", market["new_rows"]))
+    # The three feeds load into different tables, so their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        category = pool.submit(load_category_prices, tables["category_docs"],
+                               tables["price_codes"], paths["category_prices"])
+        region = pool.submit(load_region_prices, tables["region_docs"], tables["product_catalog"],
+                             paths["region_prices"], f"{staging}/region")
+        market = pool.submit(merge_market_history, silver.silver_market_prices(
+            tables["market_docs"], tables["price_codes"], tables["product_catalog"]),
+            paths["market_prices"], f"{staging}/market")
+        steps.append(("silver", "category_prices", category.result()["written"]))
+        steps.append(("silver", "region_prices", region.result()["written"]))
+        steps.append(("silver", "market_prices", market.result()["new_rows"]))
 
     for name, path in paths.items():
         catalog.register_table(spark, database, name, path, "full")
