@@ -81,15 +81,22 @@ def validate_region_response(docs: DataFrame) -> DataFrame:
 
 
 def market_verdict(body: Column | str) -> tuple[Column, Column]:
-    """Verdict ('corrupt', 'empty', 'ok', 'skip') and entry count of a market document."""
-    v = J.parse(body)
+    """Verdict ('corrupt', 'empty', 'ok', 'skip') and entry count of a market document.
+
+    Arrays and objects are checked with streaming JSON functions, which read
+    the whole body without building a value (repeated keys are accepted, as a
+    JSON reader does); only the rare other bodies are parsed to tell a valid
+    scalar ('skip') from junk ('corrupt').
+    """
     first = J.top_level_char(body)
-    n = F.size(F.try_variant_get(v, "$", "array<variant>"))
-    verdict = (F.when(v.isNull(), F.lit("corrupt"))
-               .when(first == "[", F.when(n == 0, F.lit("empty")).otherwise(F.lit("ok")))
-               .when(first == "{", F.lit("ok"))
+    n = F.json_array_length(body)
+    keys = F.json_object_keys(body)
+    verdict = (F.when(first == "[", F.when(n.isNull(), F.lit("corrupt"))
+                      .when(n == 0, F.lit("empty")).otherwise(F.lit("ok")))
+               .when(first == "{", F.when(keys.isNull(), F.lit("corrupt")).otherwise(F.lit("ok")))
+               .when(J.parse(body).isNull(), F.lit("corrupt"))
                .otherwise(F.lit("skip")))
-    n_items = (F.when(first == "[", n).when(first == "{", F.lit(1))).cast("long")
+    n_items = F.when(first == "[", n).when(first == "{", F.lit(1)).cast("long")
     return verdict, F.when(verdict.isin("ok", "empty"), n_items)
 
 
