@@ -76,3 +76,50 @@ def test_csv_export_reads_back(spark, scratch_dir):
                       "columns = {'s': 'VARCHAR', 't': 'VARCHAR', 'd': 'DOUBLE', 'day': 'DATE'})")
     assert n == 2
     assert sorted(back.fetchall(), key=str) == sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def _region_doc(day_segment, entries):
+    body = ('{"condition": [["' + day_segment + '"]], "price": ['
+            + ",".join('{"product_cls_code": "01", "county_code": "1101", "category_code": "100", '
+                       f'"productno": "{no}", "productName": "쌀/일반", "lastest_day": "{day}", '
+                       f'"dpr1": "{price}"}}' for no, day, price in entries) + "]}")
+    return body
+
+
+def test_region_load_replaces_only_stale_keys(spark, scratch_dir):
+    from pricelake.plans import jobs as job_module
+
+    catalog = spark.createDataFrame([], schemas.PRODUCT_CATALOG)
+    path, t0 = f"{scratch_dir}/region", dt.datetime(2025, 1, 5)
+
+    def docs(day_segment, entries):
+        return spark.createDataFrame(
+            [(1, f"raw/api-10/dt={day_segment}/product_cls=01/country=1101/data.json", day_segment,
+              "01", "1101", _region_doc(day_segment, entries), t0)], schemas.REGION_DOCS)
+
+    first = docs("20250103", [(1, "2025-01-03", "100"), (2, "2025-01-03", "200")])
+    job_module.load_region_prices(first, catalog, path, f"{scratch_dir}/s1")
+    second = docs("20250105", [(1, "2025-01-05", "110"), (1, "2025-01-03", "105")])
+    job_module.load_region_prices(second, catalog, path, f"{scratch_dir}/s2")
+    job_module.load_region_prices(second, catalog, path, f"{scratch_dir}/s3")
+    got = sorted((str(r.res_dt), r.product_no, r.base_pr) for r in
+                 sinks.read_parquet_if_exists(spark, path, schemas.REGION_PRICES).collect())
+    assert got == [("2025-01-03", 1, 105.0), ("2025-01-03", 2, 200.0), ("2025-01-05", 1, 110.0)]
+
+
+def test_category_load_counts_dropped_rows(spark, scratch_dir):
+    from pricelake.plans import jobs as job_module
+
+    body = ('{"data": {"error_code": "000", "item": [{"item_name": "a", "dpr1": "1,000"}, '
+            '{"item_name": "b", "dpr1": "-"}]}}')
+    docs = spark.createDataFrame(
+        [(1, "raw/api-1/dt=2025-01-02/product_cls=01/country=1101/category=100/data.json",
+          "2025-01-02", "01", "1101", "100", body, dt.datetime(2025, 1, 3))], schemas.CATEGORY_DOCS)
+    codes = spark.createDataFrame([], schemas.PRICE_CODES)
+    path = f"{scratch_dir}/category"
+    counts = job_module.load_category_prices(docs, codes, path)
+    assert counts == {"written": 1, "dropped_null_base_pr": 1}
+    job_module.load_category_prices(docs, codes, path)
+    assert spark.read.parquet(path).count() == 1
+    job_module.load_category_prices(docs.limit(0), codes, path)
+    assert spark.read.parquet(path).count() == 1
