@@ -45,6 +45,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
+    # One offset row per partition: bounded by the partition count.
     return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
             .drop("_part", "_mono", "_local", "_offset"))

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pricelake import labels, schemas
 from pricelake.functions import documents as J
 from pricelake.functions import parse_survey_day
+from pricelake.operators import bounded_broadcast
 from pricelake.plans import raw, silver
 from pricelake.sources import sinks
 
@@ -57,7 +58,7 @@ def _one_row_list(df: DataFrame, col: str, with_null: bool = False) -> DataFrame
 
 def _expand(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Pair every row of ``df`` with every value of a one-row list (bounded code list)."""
-    return df.crossJoin(F.broadcast(values)).select(*df.columns, F.explode("_values").alias(name))
+    return df.crossJoin(bounded_broadcast(values)).select(*df.columns, F.explode("_values").alias(name))
 
 
 def category_request_grid(price_codes: DataFrame, region_points: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def region_request_grid(price_codes: DataFrame, region_points: DataFrame,
         F.col("code").alias("country_cd"), F.col("name").alias("country_nm")).distinct()
     if wholesale_only:
         cities = region_points.filter(F.col("wholesale_yn")).select("country_cd")
-        regions = regions.join(F.broadcast(cities), "country_cd", "left_semi")
+        regions = regions.join(bounded_broadcast(cities), "country_cd", "left_semi")
     return regions
 
 
@@ -92,7 +93,7 @@ def product_request_grid(product_catalog: DataFrame, price_codes: DataFrame,
         F.col("code").alias("category_cd"))
     retail = product_catalog.filter(F.col("product_cls_cd") == labels.RETAIL_CLASS)
     products = (silver.conform_product_dimension(retail)
-                .join(F.broadcast(categories), "category_cd", "left_semi")
+                .join(bounded_broadcast(categories), "category_cd", "left_semi")
                 .select(F.lit(labels.RETAIL_CLASS).alias("product_cls_cd"), "category_cd",
                         "item_cd", "kind_cd", "rank_cd").distinct())
     if mode == "daily":

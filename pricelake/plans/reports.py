@@ -175,6 +175,7 @@ def eco_outlet_breakdown(eco_latest: DataFrame) -> DataFrame:
     cells = eco_latest.filter(F.col("market_category").isNotNull() & F.col("avg_price").isNotNull())
     cond = (top.res_dt.eqNullSafe(cells.res_dt) & top.item_cd.eqNullSafe(cells.item_cd)
             & top.item_nm.eqNullSafe(cells.item_nm))
+    # ``top`` holds at most five rows (an ordered limit), so broadcasting it is safe.
     rows = cells.join(F.broadcast(top.select("res_dt", "item_cd", "item_nm", "position")), cond)
     rows = rows.select(top.position.alias("item_position"), cells.item_cd, cells.item_nm,
                        cells.market_category, cells.avg_price)
