@@ -20,6 +20,7 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_clean_price_keeps_only_plain_numbers(spark):
+    # Junk price texts below are made up for the test.
     got = one_col(spark, ["5,500", "-", "", None, "1d", " 7,100 ", "1 200", "nan", "1e5"],
                   clean_price)
     assert got == [5500.0, None, None, None, None, 7100.0, None, None, None]
@@ -54,6 +55,7 @@ def test_split_product_name(spark):
 
 
 def test_text_or_first(spark):
+    # The last body lacks the field on purpose.
     df = spark.createDataFrame([('{"v": []}',), ('{"v": ["x", "y"]}',), ('{"v": "x"}',),
                                 ('{"v": 12}',), ('{}',)], "body string")
     got = [r[0] for r in df.select(J.text_or_first(J.field(J.parse("body"), "$.v"))).collect()]

@@ -38,6 +38,7 @@ def test_category_verdicts(spark):
 
 
 def test_market_and_region_verdicts(spark):
+    # Bodies 5 ("[{") and 6 ('{"price": [1') are truncated on purpose for the test.
     t0 = dt.datetime(2025, 1, 1)
     market = logs(spark, [(1, "a", "d", "[]", t0), (2, "b", "d", '[{"x": 1}, {"x": 2}]', t0),
                           (3, "c", "d", '{"x": 1}', t0), (4, "d", "d", '"text"', t0),
@@ -53,6 +54,7 @@ def test_market_and_region_verdicts(spark):
 
 
 def test_response_metadata_and_key(spark):
+    # Body 3 ("{") is truncated on purpose for the test.
     t0 = dt.datetime(2025, 1, 1)
     body = ('{"condition": [{"p_regday": " 2025-01-02 ", "p_product_cls_code": "01", '
             '"p_country_code": "", "p_category_code": 100}], "data": []}')
