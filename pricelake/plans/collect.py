@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -20,6 +21,7 @@ import urllib.request
 from collections.abc import Callable, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,6 +170,18 @@ class HttpTransport:
             return None, None, kind
 
 
+def ship_by_value(transport: Transport) -> None:
+    """Send this module and the transport's own module to the Python workers by
+    value, so that executors need neither package installed to run the calls."""
+    pickle_by_value = getattr(cloudpickle, "register_pickle_by_value", None)
+    if pickle_by_value is None:
+        return
+    for name in {__name__, type(transport).__module__}:
+        module = sys.modules.get(name)
+        if module is not None and name not in ("builtins", "__main__"):
+            pickle_by_value(module)
+
+
 FETCH_FIELDS = [T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
                 T.StructField("error", T.StringType()), T.StructField("attempts", T.IntegerType()),
                 T.StructField("outcome", T.StringType())]
@@ -183,6 +197,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, action: str,
     (``sinks.stage``) before using it more than once.
     """
     schema = T.StructType(requests.schema.fields + FETCH_FIELDS)
+    ship_by_value(transport)
 
     def call(rec: dict) -> tuple:
         status = body = error = None
@@ -246,17 +261,18 @@ def land(documents: DataFrame, feed: str, store_path: str, landed_at: _dt.dateti
     rows = docs.select(F.lit(feed).alias("feed"), "object_key",
                        F.lit(None).cast("long").alias("landing_id"),
                        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.write_days(rows, store_path, ("feed", "dt"))
+    sinks.write_days(rows, store_path, ("feed", "dt"), rebalance=True)
     return audit
 
 
 def collect_category_prices(requests: DataFrame, transport: Transport, store_path: str,
                             landed_at: _dt.datetime, backfill: bool = False,
-                            allow_empty: bool = True) -> DataFrame:
+                            allow_empty: bool = True, concurrency: int = 3) -> DataFrame:
     """Fetch category prices for requests with ``p_regday``, keep the responses
     the validation accepts and land each under the key its echoed request gives."""
     fetched = fetch_responses(requests, transport, CATEGORY_ACTION,
-                              CATEGORY_BACKFILL_TIMEOUT if backfill else DEFAULT_TIMEOUT)
+                              CATEGORY_BACKFILL_TIMEOUT if backfill else DEFAULT_TIMEOUT,
+                              concurrency=concurrency)
     fetched = sinks.stage(fetched, f"{store_path}/_staging/category-{landed_at:%Y%m%d%H%M%S%f}-f")
     ok = fetched.filter(F.col("outcome") == "ok")
     _, kept = raw.category_verdict("body", allow_empty, strict=backfill)
@@ -270,10 +286,10 @@ def collect_category_prices(requests: DataFrame, transport: Transport, store_pat
 
 
 def collect_region_prices(requests: DataFrame, transport: Transport, store_path: str,
-                          landed_at: _dt.datetime) -> DataFrame:
+                          landed_at: _dt.datetime, concurrency: int = 3) -> DataFrame:
     """Fetch all-product prices per region; land responses with a non-empty price array."""
     fetched = fetch_responses(requests.withColumn("p_countycode", F.col("country_cd")), transport,
-                              REGION_ACTION)
+                              REGION_ACTION, concurrency=concurrency)
     fetched = sinks.stage(fetched, f"{store_path}/_staging/region-{landed_at:%Y%m%d%H%M%S%f}-f")
     ok = fetched.filter((F.col("outcome") == "ok") & raw.region_kept("body"))
     key = region_object_key(F.col("body"), F.lit(labels.RETAIL_CLASS), F.col("country_cd"))
@@ -286,11 +302,12 @@ _MARKET_ITEM = "array<variant>"
 
 
 def collect_market_prices(requests: DataFrame, transport: Transport, store_path: str,
-                          landed_at: _dt.datetime) -> DataFrame:
+                          landed_at: _dt.datetime, concurrency: int = 3) -> DataFrame:
     """Fetch market survey prices (``p_startday``..``p_endday`` per request), keep
     responses whose ``data.error_code`` is '000', split the items by survey day and
     land one document per request and day (yearly backfills included)."""
-    fetched = fetch_responses(requests, transport, MARKET_ACTION, MARKET_TIMEOUT)
+    fetched = fetch_responses(requests, transport, MARKET_ACTION, MARKET_TIMEOUT,
+                              concurrency=concurrency)
     fetched = sinks.stage(fetched, f"{store_path}/_staging/market-{landed_at:%Y%m%d%H%M%S%f}-f")
     v = J.parse("body")
     code = J.string_value(J.field(v, "$.data.error_code"))
@@ -316,11 +333,11 @@ def collect_market_prices(requests: DataFrame, transport: Transport, store_path:
 
 
 def collect_eco_prices(requests: DataFrame, transport: Transport, store_path: str,
-                       landed_at: _dt.datetime) -> DataFrame:
+                       landed_at: _dt.datetime, concurrency: int = 3) -> DataFrame:
     """Weekly eco collection: three tries per request, every parsed response landed
     whole under its echoed request, with the audit of new and replaced keys."""
     fetched = fetch_responses(requests, transport, ECO_ACTION, ECO_TIMEOUT, max_attempts=3,
-                              retry_wait=3.0)
+                              retry_wait=3.0, concurrency=concurrency)
     fetched = sinks.stage(fetched, f"{store_path}/_staging/eco-{landed_at:%Y%m%d%H%M%S%f}-f")
     ok = fetched.filter(F.col("outcome") == "ok")
     cond = J.field(J.parse("body"), "$.condition[0]")

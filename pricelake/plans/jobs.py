@@ -208,7 +208,7 @@ def compact_raw_store(current: DataFrame, path: str) -> None:
     day segment; re-running over the same landings rewrites the same partitions
     with the same rows."""
     sinks.write_days(current.select("feed", "object_key", "landing_id", "landed_at", "body", "dt"),
-                     path, RAW_STORE_PARTITIONS)
+                     path, RAW_STORE_PARTITIONS, rebalance=True)
 
 
 def land_backfill_days(day_documents: DataFrame, path: str, landed_at: _dt.datetime) -> None:
@@ -217,7 +217,7 @@ def land_backfill_days(day_documents: DataFrame, path: str, landed_at: _dt.datet
         F.lit("market").alias("feed"), "object_key",
         F.lit(None).cast("long").alias("landing_id"),
         F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.write_days(rows, path, RAW_STORE_PARTITIONS)
+    sinks.write_days(rows, path, RAW_STORE_PARTITIONS, rebalance=True)
 
 
 def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:

@@ -44,8 +44,17 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(path)
 
 
-def write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("year", "month", "dt")) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+def write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("year", "month", "dt"),
+               rebalance: bool = False) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+
+    With ``rebalance``, rows are clustered by the partition columns first (the
+    ``rebalance`` hint): a partition folder then gets few files whatever the
+    number of upstream tasks, and adaptive execution splits an oversized
+    partition over several tasks instead of one.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partitions)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
