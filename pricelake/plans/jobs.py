@@ -34,7 +34,8 @@ def load_category_prices(category_docs: DataFrame, price_codes: DataFrame, path:
     obs = Observation("category_prices")
     observed = rows.observe(obs, F.count(F.lit(1)).alias("parsed"),
                             F.count_if(F.col("base_pr").isNull()).alias("dropped"))
-    sinks.write_days(observed.filter(F.col("base_pr").isNotNull()), path, DAY_PARTITIONS)
+    sinks.write_days(observed.filter(F.col("base_pr").isNotNull()), path, DAY_PARTITIONS,
+                     rebalance=True)
     m = obs.get
     return {"written": m["parsed"] - m["dropped"], "dropped_null_base_pr": m["dropped"]}
 
@@ -114,7 +115,7 @@ def merge_market_history(new_rows: DataFrame, path: str, staging_path: str) -> d
         .join(days, "res_dt", "left_anti")
     merged = sinks.stage(kept.select(*silver.MARKET_COLUMNS).unionByName(fresh),
                          f"{staging_path}/merged")
-    sinks.write_days(merged, path, DAY_PARTITIONS)
+    sinks.write_days(merged, path, DAY_PARTITIONS, rebalance=True)
     filled = {tuple(r) for r in merged.select(*DAY_PARTITIONS).distinct().collect()}
     emptied = sorted(stale - filled)
     empty = spark.createDataFrame([], merged.drop(*DAY_PARTITIONS).schema)
@@ -225,7 +226,8 @@ def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     returns their paths."""
     paths = {name: f"{root}/{name}" for name in tables}
     with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-        for f in [pool.submit(sinks.write_days, df, paths[name], schemas.SILVER_PARTITIONS[name])
+        for f in [pool.submit(sinks.write_days, df, paths[name], schemas.SILVER_PARTITIONS[name],
+                              True)
                   for name, df in tables.items()]:
             f.result()
     return paths
