@@ -80,3 +80,34 @@ def test_region_routes(spark):
                       ("main", 1, "111", "01", None, 1000.0, None)]
     main = silver.silver_region_prices(docs, catalog).collect()
     assert [(r.item_nm, r.kind_nm, r.direction_pct) for r in main] == [("쌀", "일반", "2.5")]
+
+
+def test_market_documents_round_trip(spark):
+    """Rows rendered as survey documents (one per day x region x product) come back unchanged."""
+    from pyspark.sql import functions as F
+
+    rows = [(dt.date(2025, 1, d), "1101", "111", "01", "04", m, p)
+            for d in (2, 3) for m, p in (("A-유통", 1000.0), ("B시장", 1250.0), ("C시장", 980.0))]
+    rows += [(dt.date(2025, 1, 2), "2200", "112", "02", "05", "D시장", 43210.0)]
+    src = spark.createDataFrame(rows, "res_dt date, country_cd string, item_cd string, kind_cd string, "
+                                      "rank_cd string, market_nm string, price double")
+    entry = F.struct(
+        F.lit("쌀").alias("itemname"), F.lit("일반").alias("kindname"),
+        F.col("country_cd").alias("countyname"), F.col("market_nm").alias("marketname"),
+        F.date_format("res_dt", "yyyy").alias("yyyy"), F.date_format("res_dt", "M/d").alias("regday"),
+        F.format_number("price", 0).alias("price"))
+    day = F.date_format("res_dt", "yyyy-MM-dd")
+    key = F.concat(F.lit("raw/api-17/dt="), day, F.lit("/product_cls=01/country="), F.col("country_cd"),
+                   F.lit("/category=100/item="), F.col("item_cd"), F.lit("/kind="), F.col("kind_cd"),
+                   F.lit("/product_rank="), F.col("rank_cd"), F.lit("/data.json"))
+    docs = (src.groupBy(key.alias("object_key"), day.alias("dt"), "country_cd", "item_cd", "kind_cd",
+                        "rank_cd")
+            .agg(F.to_json(F.collect_list(entry)).alias("body"))
+            .select(F.monotonically_increasing_id().alias("landing_id"), "object_key", "dt",
+                    F.lit("01").alias("product_cls"), F.col("country_cd").alias("country"),
+                    F.lit("100").alias("category"), F.col("item_cd").alias("item"),
+                    F.col("kind_cd").alias("kind"), F.col("rank_cd").alias("product_rank"), "body",
+                    F.lit(T0).cast("timestamp_ntz").alias("landed_at")))
+    cleaned = silver.silver_market_prices(docs, codes(spark), spark.createDataFrame([], schemas.PRODUCT_CATALOG))
+    back = sorted(tuple(r) for r in cleaned.select(*src.columns).collect())
+    assert back == sorted(rows)
