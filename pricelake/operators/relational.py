@@ -58,3 +58,14 @@ def replace_days(existing: DataFrame, new_rows: DataFrame, date_col: str = "res_
     days = new_rows.select(date_col).filter(F.col(date_col).isNotNull()).distinct()
     kept = existing.join(days, date_col, "left_anti")
     return kept.unionByName(new_rows.select(*existing.columns))
+
+
+def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name, keeping duplicates; a column missing from
+    one frame is NULL there."""
+    if not frames:
+        raise ValueError("union_batches needs at least one DataFrame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

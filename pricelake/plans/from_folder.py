@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
+from pricelake.operators import union_batches
 from pricelake.plans import collect, gold, jobs, quality, raw, reports, silver
 from pricelake.session import work_folder
 from pricelake.sources import sinks
@@ -285,7 +286,7 @@ def silver_partition_listing(spark: SparkSession, root: str) -> DataFrame:
     parts = [t.read(name).groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "year", "month", "row_count")
              for name in ("market_prices", "region_prices", "eco_prices")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union_batches(parts)
 
 
 def latest_raw_documents_written(spark: SparkSession, root: str) -> DataFrame:
@@ -391,10 +392,7 @@ def region_price_routes_written(spark: SparkSession, root: str) -> DataFrame:
     counts = jobs.load_region_routes(t.region_docs, t.product_catalog, work)
     parts = [sinks.read_parquet_if_exists(spark, f"{work}/{route}", schemas.REGION_PRICES)
              .select(*silver.REGION_COLUMNS).withColumn("route", F.lit(route)) for route in counts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(parts)
 
 
 def eco_price_pivot(spark: SparkSession, root: str) -> DataFrame:

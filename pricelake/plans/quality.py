@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.operators import latest_rows
+from pricelake.operators import latest_rows, union_batches
 from pricelake.plans import gold
 
 # Columns each mart promises to fill.
@@ -23,13 +23,6 @@ NOT_NULL_COLUMNS = {
 }
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def mart_not_null_check(marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (mart, column) holding NULLs, with the number of NULL rows."""
     parts = []
@@ -40,7 +33,7 @@ def mart_not_null_check(marts: Mapping[str, DataFrame]) -> DataFrame:
             for c in columns])).alias("s"))
         parts.append(stacked.select(F.lit(mart).alias("mart_name"), "s.column_name",
                                     "s.null_count"))
-    return _union_all(parts).filter(F.col("null_count") > 0)
+    return union_batches(parts).filter(F.col("null_count") > 0)
 
 
 def top3_unique_rank_check(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,7 +44,7 @@ def top3_unique_rank_check(marts: Mapping[str, DataFrame]) -> DataFrame:
         .select(F.lit(m).alias("mart_name"), "country_cd", "ranking", "n")
         for m in ("price_rise_top3", "price_drop_top3")
     ]
-    return _union_all(parts)
+    return union_batches(parts)
 
 
 def season_month_check(seasonal: DataFrame) -> DataFrame:
@@ -67,7 +60,7 @@ def mart_not_empty_check(marts: Mapping[str, DataFrame]) -> DataFrame:
         .select(F.lit(name).alias("mart_name"))
         for name in marts
     ]
-    return _union_all(parts)
+    return union_batches(parts)
 
 
 def latest_count_check(region_prices: DataFrame, comparison: DataFrame) -> DataFrame:
@@ -94,7 +87,7 @@ def quality_report(region_prices: DataFrame, marts: Mapping[str, DataFrame]) ->
         summary("latest_count", latest_count_check(
             region_prices, marts["latest_price_comparison"]).agg(F.count(F.lit(1)).alias("v"))),
     ]
-    return _union_all(checks).withColumn("passed", F.col("violations") == 0)
+    return union_batches(checks).withColumn("passed", F.col("violations") == 0)
 
 
 class QualityCheckFailed(RuntimeError):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import documents as J
 from pricelake.functions import blank_region_to_all, parse_survey_day, trim_ws
-from pricelake.operators import latest_per_key
+from pricelake.operators import latest_per_key, union_batches
 
 FEEDS = ("category", "region", "market")
 
@@ -222,10 +222,7 @@ def landing_audit(logs: dict[str, DataFrame]) -> DataFrame:
             (F.col("_all") - F.coalesce(F.col("new_count"), F.lit(0))).cast("long")
             .alias("overwrite_count"))
         parts.append(joined)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(parts)
 
 
 def latest_raw_documents(logs: dict[str, DataFrame]) -> DataFrame:
@@ -233,10 +230,7 @@ def latest_raw_documents(logs: dict[str, DataFrame]) -> DataFrame:
     parts = [docs.select(F.lit(feed).alias("feed"), "object_key", "landing_id", "landed_at",
                          "body", "dt")
              for feed, docs in logs.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return latest_landings(union)
+    return latest_landings(union_batches(parts))
 
 
 # ---------------------------------------------------------------------------
