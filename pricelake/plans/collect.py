@@ -276,12 +276,11 @@ def collect_category_prices(requests: DataFrame, transport: Transport, store_pat
     fetched = sinks.stage(fetched, f"{store_path}/_staging/category-{landed_at:%Y%m%d%H%M%S%f}-f")
     ok = fetched.filter(F.col("outcome") == "ok")
     _, kept = raw.category_verdict("body", allow_empty, strict=backfill)
-    docs = ok.filter(kept).withColumn("landing_id", F.monotonically_increasing_id())
-    meta = raw.response_metadata(docs.withColumn("object_key", F.lit("")))
-    keyed = meta.join(docs.select("landing_id", "body"), "landing_id").select(
-        raw.category_object_key(F.col("regday"), F.col("product_cls"), F.col("country"),
-                                F.col("category")).alias("object_key"),
-        F.col("regday").alias("dt"), "body")
+    has_echo, echo = raw.echoed_request("body")
+    keyed = ok.filter(kept & has_echo).select(
+        raw.category_object_key(echo["regday"], echo["product_cls"], echo["country"],
+                                echo["category"]).alias("object_key"),
+        echo["regday"].alias("dt"), "body")
     return land(keyed, "category", store_path, landed_at)
 
 

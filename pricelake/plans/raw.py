@@ -112,23 +112,29 @@ ECHO_FIELDS = {"regday": "p_regday", "product_cls": "p_product_cls_code",
                "country": "p_country_code", "category": "p_category_code"}
 
 
-def response_metadata(docs: DataFrame) -> DataFrame:
-    """The request a category document echoes in ``condition[0]``.
+def echoed_request(body: Column | str) -> tuple[Column, dict[str, Column]]:
+    """Whether a category document echoes its request, and the echoed values.
 
+    The request is ``condition[0]`` (an object in a non-empty array).
     Non-empty strings are trimmed; any other value becomes ''; a blank country
-    means the nationwide request 'all'.  Documents without an object in
-    ``condition[0]`` give no row.
+    means the nationwide request 'all'.
     """
-    v = J.parse("body")
+    v = J.parse(body)
     cond = J.field(v, "$.condition")
     first = J.field(v, "$.condition[0]")
-    has = (v.isNotNull() & J.is_array(cond) & J.is_object(first)
-           & (J.top_level_char("body") == "{"))
+    has = F.coalesce(v.isNotNull() & J.is_array(cond) & J.is_object(first)
+                     & (J.top_level_char(body) == "{"), F.lit(False))
     cols = {name: F.coalesce(trim_ws(J.string_value(J.field(first, f"$.{key}"))), F.lit(""))
             for name, key in ECHO_FIELDS.items()}
-    out = docs.filter(F.coalesce(has, F.lit(False))).select(
-        "landing_id", "object_key", *[c.alias(n) for n, c in cols.items()])
-    return out.withColumn("country", blank_region_to_all("country"))
+    cols["country"] = blank_region_to_all(cols["country"])
+    return has, cols
+
+
+def response_metadata(docs: DataFrame) -> DataFrame:
+    """The request each category document echoes (documents without one give no row)."""
+    has, cols = echoed_request("body")
+    return docs.filter(has).select("landing_id", "object_key",
+                                   *[c.alias(n) for n, c in cols.items()])
 
 
 def category_object_key(regday: Column, product_cls: Column, country: Column,
