@@ -18,6 +18,7 @@ from pricelake.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="pricelake")
     sub = parser.add_subparsers(dest="command", required=True)
     g = sub.add_parser("gold", help="rebuild every mart and run the checks")

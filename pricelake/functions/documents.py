@@ -25,14 +25,17 @@ def top_level_char(body: Column | str) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the VARIANT holds a JSON object."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
+    """True when the VARIANT holds a JSON array."""
     return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def is_string(v: Column) -> Column:
+    """True when the VARIANT holds a JSON string (false for NULL)."""
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 

@@ -233,6 +233,7 @@ def region_object_key(body: Column, product_cls: Column, country: Column) -> Col
 
 
 def market_object_key(day: Column, req: dict[str, Column]) -> Column:
+    """Store key of one survey day of a market request."""
     return F.concat(F.lit("raw/api-17/dt="), day, F.lit("/product_cls="), req["product_cls"],
                     F.lit("/country="), req["country"], F.lit("/category="), req["category"],
                     F.lit("/item="), req["item"], F.lit("/kind="), req["kind"],
@@ -240,6 +241,7 @@ def market_object_key(day: Column, req: dict[str, Column]) -> Column:
 
 
 def eco_object_key(day: Column, req: dict[str, Column]) -> Column:
+    """Store key of an eco response (nationwide)."""
     return F.concat(F.lit("raw/api-13/dt="), day, F.lit("/product_cls="), req["product_cls"],
                     F.lit("/country=all/category="), req["category"], F.lit("/item="), req["item"],
                     F.lit("/kind="), req["kind"], F.lit("/product_rank="), req["product_rank"],

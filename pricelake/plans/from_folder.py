@@ -28,78 +28,96 @@ def _marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # ------------------------------------------------------------------ gold marts
 
 def latest_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Newest region snapshot (greatest dt of the whole table) with its day, month and year comparisons."""
     return gold.latest_price_comparison(TableFolder(spark, root).region_prices)
 
 
 def price_rise_top3(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, the three largest day-on-day rises of the newest snapshot."""
     return gold.price_rise_top3(latest_price_comparison(spark, root))
 
 
 def price_drop_top3(spark: SparkSession, root: str) -> DataFrame:
+    """Per region, the three largest day-on-day drops of the newest snapshot."""
     return gold.price_drop_top3(latest_price_comparison(spark, root))
 
 
 def seasonal_region_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot products in season in the snapshot's month, with coordinates and last year's price."""
     t = TableFolder(spark, root)
     return gold.seasonal_region_prices(gold.latest_price_comparison(t.region_prices),
                                        t.region_points, t.season_calendar)
 
 
 def channel_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market price statistics per product and channel (large retailer or traditional market)."""
     return gold.channel_daily_stats(TableFolder(spark, root).market_prices)
 
 
 def region_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market price statistics per product and region."""
     return gold.region_daily_stats(TableFolder(spark, root).market_prices)
 
 
 def eco_with_market_category(spark: SparkSession, root: str) -> DataFrame:
+    """Eco prices with a date res_dt and the outlet type read from the market name."""
     return gold.eco_with_market_category(TableFolder(spark, root).eco_prices)
 
 
 def eco_category_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily eco price statistics per item and outlet type."""
     return gold.eco_category_stats(TableFolder(spark, root).eco_prices)
 
 
 # -------------------------------------------------------------------- reports
 
 def channel_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per product and channel: mean of daily means, extreme prices, record total (all days, all categories)."""
     return reports.channel_stats(channel_daily_stats(spark, root))
 
 
 def channel_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold in both channels with rounded channel means and gap."""
     return reports.channel_comparison(channel_daily_stats(spark, root))
 
 
 def largest_channel_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """All compared products numbered by absolute gap, largest first."""
     return reports.largest_channel_gaps(channel_daily_stats(spark, root))
 
 
 def retail_cheaper_top3(spark: SparkSession, root: str) -> DataFrame:
+    """Three products most clearly cheaper at large retailers."""
     return reports.retail_cheaper_top3(channel_daily_stats(spark, root))
 
 
 def traditional_cheaper_top3(spark: SparkSession, root: str) -> DataFrame:
+    """Three products most clearly cheaper at traditional markets."""
     return reports.traditional_cheaper_top3(channel_daily_stats(spark, root))
 
 
 def channel_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: mean retail price, mean traditional price and mean gap over compared products."""
     return reports.channel_summary(channel_daily_stats(spark, root))
 
 
 def eco_latest_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Eco statistics of the newest survey day."""
     return reports.eco_latest_statistics(eco_category_stats(spark, root))
 
 
 def eco_spread_top5(spark: SparkSession, root: str) -> DataFrame:
+    """The five items of the newest eco day with the widest spread between outlet types."""
     return reports.eco_spread_top5(eco_latest_statistics(spark, root))
 
 
 def eco_outlet_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Outlet prices of the five widest-spread eco items, cheapest first."""
     return reports.eco_outlet_breakdown(eco_latest_statistics(spark, root))
 
 
 def eco_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row: newest eco day, statistic rows, distinct items, mean average price."""
     return reports.eco_summary(eco_latest_statistics(spark, root))
 
 
@@ -109,20 +127,24 @@ def region_movers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_card_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display texts of the rise and drop cards."""
     comparison = latest_price_comparison(spark, root)
     return reports.price_card_labels(gold.price_rise_top3(comparison),
                                      gold.price_drop_top3(comparison))
 
 
 def region_list(spark: SparkSession, root: str) -> DataFrame:
+    """Region names offered by the region selector (from the drop mart)."""
     return reports.region_list(price_drop_top3(spark, root))
 
 
 def region_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and product: rounded mean of daily means, rounded extremes, record total."""
     return reports.region_stats(region_daily_stats(spark, root))
 
 
 def region_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean price per wholesale city for products seen in at least two regions."""
     t = TableFolder(spark, root)
     return reports.region_comparison(gold.region_daily_stats(t.market_prices), t.region_points)
 
@@ -136,6 +158,7 @@ def item_region_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Map markers: each region's price banded against the product's cheapest and dearest region."""
     return reports.region_price_bands(region_stats(spark, root),
                                       TableFolder(spark, root).region_points)
 
@@ -143,27 +166,33 @@ def region_price_bands(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------- checks
 
 def mart_not_null_check(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs where the top-3 and seasonal marts promise values."""
     return quality.mart_not_null_check(_marts(spark, root))
 
 
 def top3_unique_rank_check(spark: SparkSession, root: str) -> DataFrame:
+    """Regions where a top-3 mart holds the same rank twice."""
     return quality.top3_unique_rank_check(_marts(spark, root))
 
 
 def season_month_check(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal rows whose snapshot month differs from the matched season month."""
     return quality.season_month_check(seasonal_region_prices(spark, root))
 
 
 def mart_not_empty_check(spark: SparkSession, root: str) -> DataFrame:
+    """Marts that came out empty."""
     return quality.mart_not_empty_check(_marts(spark, root))
 
 
 def latest_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Newest-snapshot row counts of silver and mart, when they differ."""
     t = TableFolder(spark, root)
     return quality.latest_count_check(t.region_prices, gold.latest_price_comparison(t.region_prices))
 
 
 def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Five rows: each check with its violation count and pass flag."""
     return quality.quality_report(TableFolder(spark, root).region_prices, _marts(spark, root))
 
 
@@ -175,34 +204,42 @@ def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def validate_category_response(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict and kept flag of every landed category document."""
     return raw.validate_category_response(TableFolder(spark, root).category_docs)
 
 
 def validate_region_response(spark: SparkSession, root: str) -> DataFrame:
+    """Kept flag of every landed region document."""
     return raw.validate_region_response(TableFolder(spark, root).region_docs)
 
 
 def validate_market_response(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict and entry count of every landed market document."""
     return raw.validate_market_response(TableFolder(spark, root).market_docs)
 
 
 def response_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """The request each category document echoes."""
     return raw.response_metadata(TableFolder(spark, root).category_docs).drop("object_key")
 
 
 def raw_object_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each category document's rebuilt store key and whether it matches."""
     return raw.raw_object_key(TableFolder(spark, root).category_docs)
 
 
 def split_market_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly backfill market documents split into one document per survey day."""
     return raw.split_market_backfill(TableFolder(spark, root).market_docs)
 
 
 def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and landing day: first landings and overwrites."""
     return raw.landing_audit(_logs(spark, root))
 
 
 def latest_raw_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The current raw store: latest landing of every key of all feeds."""
     return raw.latest_raw_documents(_logs(spark, root)).select(
         "feed", "object_key", "landing_id", "landed_at", "body")
 
@@ -210,46 +247,55 @@ def latest_raw_documents(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------- silver
 
 def silver_category_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned category price rows of all landed category documents."""
     t = TableFolder(spark, root)
     return silver.silver_category_prices(t.category_docs, t.price_codes)
 
 
 def silver_region_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned region price rows (main categories) of the newest landed day."""
     t = TableFolder(spark, root)
     return silver.silver_region_prices(t.region_docs, t.product_catalog)
 
 
 def region_price_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Retail rows of the newest region day with their route."""
     t = TableFolder(spark, root)
     return silver.region_price_routes(t.region_docs, t.product_catalog)
 
 
 def silver_market_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned market price rows of all landed daily market documents."""
     t = TableFolder(spark, root)
     return silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog)
 
 
 def conform_product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The product catalog with zero-filled class, kind and grade codes."""
     return silver.conform_product_dimension(TableFolder(spark, root).product_catalog)
 
 
 def upsert_market_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Market history with every survey day present in the landed documents replaced."""
     t = TableFolder(spark, root)
     fresh = silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog)
     return silver.upsert_market_prices(t.market_prices, fresh)
 
 
 def channel_daily_stats_refreshed(spark: SparkSession, root: str) -> DataFrame:
+    """Channel statistics over the merged market history."""
     return gold.channel_daily_stats(upsert_market_prices(spark, root))
 
 
 def movers_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Rise and drop top-3 lists straight from the newest landed region documents."""
     t = TableFolder(spark, root)
     rows = silver.silver_region_prices(t.region_docs, t.product_catalog)
     return gold.movers(rows)
 
 
 def item_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Category price rows per day, class and item for the latest month."""
     t = TableFolder(spark, root)
     return reports.item_record_counts(silver.silver_category_prices(t.category_docs, t.price_codes))
 
@@ -326,16 +372,19 @@ ECO_COMMON_PARAMS = {"p_productclscode": "01", "p_countrycode": "all", "p_conver
 
 
 def category_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Daily category price requests: categories x (wholesale cities + nationwide)."""
     t = TableFolder(spark, root)
     return collect.category_request_grid(t.price_codes, t.region_points)
 
 
 def region_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Daily all-product requests: one per coded region."""
     t = TableFolder(spark, root)
     return collect.region_request_grid(t.price_codes, t.region_points)
 
 
 def product_request_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market survey requests: retail products x wholesale cities."""
     t = TableFolder(spark, root)
     return collect.product_request_grid(t.product_catalog, t.price_codes, t.region_points, "daily")
 

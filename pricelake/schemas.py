@@ -14,14 +14,17 @@ DATE, TS_NTZ = T.DateType(), T.TimestampNTZType()
 
 
 def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A StructType of nullable fields."""
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
 def strings(*names: str) -> list[tuple[str, T.DataType]]:
+    """String fields."""
     return [(n, S) for n in names]
 
 
 def doubles(*names: str) -> list[tuple[str, T.DataType]]:
+    """Double fields."""
     return [(n, D) for n in names]
 
 

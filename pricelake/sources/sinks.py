@@ -29,6 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 

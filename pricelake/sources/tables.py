@@ -14,6 +14,7 @@ from pricelake import schemas
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` in folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
