@@ -189,13 +189,19 @@ FETCH_FIELDS = [T.StructField("status", T.IntegerType()), T.StructField("body",
 
 def fetch_responses(requests: DataFrame, transport: Transport, action: str,
                     timeout: float = DEFAULT_TIMEOUT, max_attempts: int = 3,
-                    retry_wait: float = 0.0, concurrency: int = 3) -> DataFrame:
+                    retry_wait: float = 0.0, concurrency: int = 3,
+                    backoff: str = "exponential") -> DataFrame:
     """Call the service once per request row, retrying ``retry`` outcomes.
 
-    Adds ``status, body, error, attempts, outcome``.  ``concurrency`` partitions
-    bound the simultaneous calls.  Spark may re-run a task, so write the result
-    (``sinks.stage``) before using it more than once.
+    Adds ``status, body, error, attempts, outcome``.  Between tries the call
+    waits ``retry_wait`` seconds, doubled after each try with ``backoff``
+    'exponential' or the same each time with 'constant'.  ``concurrency``
+    partitions bound the simultaneous calls.  Spark may re-run a task, so write
+    the result (``sinks.stage``) before using it more than once.
     """
+    if backoff not in ("exponential", "constant"):
+        raise ValueError("backoff must be 'exponential' or 'constant'")
+    growth = 2 if backoff == "exponential" else 1
     schema = T.StructType(requests.schema.fields + FETCH_FIELDS)
     ship_by_value(transport)
 
@@ -209,7 +215,7 @@ def fetch_responses(requests: DataFrame, transport: Transport, action: str,
             if outcome != "retry":
                 break
             if attempt < max_attempts and retry_wait:
-                time.sleep(retry_wait * 2 ** (attempt - 1))
+                time.sleep(retry_wait * growth ** (attempt - 1))
         return status, body, error, attempt, outcome
 
     def run(batches):
@@ -338,7 +344,7 @@ def collect_eco_prices(requests: DataFrame, transport: Transport, store_path: st
     """Weekly eco collection: three tries per request, every parsed response landed
     whole under its echoed request, with the audit of new and replaced keys."""
     fetched = fetch_responses(requests, transport, ECO_ACTION, ECO_TIMEOUT, max_attempts=3,
-                              retry_wait=3.0, concurrency=concurrency)
+                              retry_wait=3.0, concurrency=concurrency, backoff="constant")
     fetched = sinks.stage(fetched, f"{store_path}/_staging/eco-{landed_at:%Y%m%d%H%M%S%f}-f")
     ok = fetched.filter(F.col("outcome") == "ok")
     cond = J.field(J.parse("body"), "$.condition[0]")
