@@ -41,3 +41,21 @@ class TableFolder:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.read(name)
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Expose the folder's tables as temporary views for ``spark.sql``.
+
+    Views are lazy: each query still scans with the declared schema, and
+    Catalyst prunes columns and pushes filters as for the DataFrame API.
+    """
+    registered = []
+    for name in names or list(schemas.TABLES):
+        try:
+            read_table(spark, root, name).createOrReplaceTempView(name)
+        except Exception as error:  # a table the folder does not hold
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            continue
+        registered.append(name)
+    return registered
