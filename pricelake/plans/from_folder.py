@@ -447,3 +447,15 @@ def region_price_routes_written(spark: SparkSession, root: str) -> DataFrame:
 def eco_price_pivot(spark: SparkSession, root: str) -> DataFrame:
     """The newest eco survey day with one price column per outlet type and the spread."""
     return reports.eco_price_pivot(eco_latest_statistics(spark, root))
+
+
+def split_market_backfill_written(spark: SparkSession, root: str) -> DataFrame:
+    """Land every survey day of the yearly backfill documents as its own object in a
+    fresh raw store, and return the per-day summary."""
+    import datetime as dt
+
+    docs = TableFolder(spark, root).market_docs
+    store = f"{work_folder(spark, 'backfill')}/raw"
+    jobs.land_backfill_days(raw.market_backfill_day_documents(docs), store,
+                            dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return raw.split_market_backfill(docs)

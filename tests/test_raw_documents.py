@@ -93,3 +93,20 @@ def test_split_market_backfill(spark):
     assert rows == [(dt.date(2024, 1, 5), "dt=2024-01-05", 2), (dt.date(2024, 3, 1), "dt=2024-03-01", 1)]
     docs = {r.dt: r.body for r in raw.market_backfill_day_documents(df).collect()}
     assert docs["2024-03-01"] == '[{"regday":"3/1","yyyy":"2024"}]'
+
+
+def test_backfill_days_are_landed(spark, scratch_dir):
+    from pricelake import schemas
+    from pricelake.plans import jobs
+
+    t0 = dt.datetime(2025, 1, 1)
+    body = '[{"yyyy": "2024", "regday": "1/5"}, {"yyyy": "2024", "regday": "3/1"}]'
+    key = "raw/api-17/dt=2024/product_cls=01/country=1/category=100/item=1/kind=01/product_rank=04/data.json"
+    df = spark.createDataFrame([(1, key, "2024", "01", "1", "100", "1", "01", "04", body, t0)],
+                               schemas.MARKET_DOCS)
+    store = f"{scratch_dir}/raw"
+    jobs.land_backfill_days(raw.market_backfill_day_documents(df), store, t0)
+    jobs.land_backfill_days(raw.market_backfill_day_documents(df), store, t0)
+    landed = sorted((r.dt, r.object_key.split("/")[2]) for r in
+                    spark.read.schema(schemas.RAW_STORE).parquet(store).collect())
+    assert landed == [("2024-01-05", "dt=2024-01-05"), ("2024-03-01", "dt=2024-03-01")]
