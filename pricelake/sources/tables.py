@@ -14,17 +14,27 @@ from pricelake import schemas
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` in folder ``root``."""
+    """Location of table ``name`` in folder ``root``: ``<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root`` with its declared schema."""
+    """Read table ``name`` from folder ``root`` with its declared schema.
+
+    The table is ``<name>.parquet`` (a file or a folder) or, as the writing jobs
+    lay it out, a partitioned folder ``<name>``.
+    """
+    from pricelake.sources.sinks import path_exists
+
     reader = spark.read
     schema = schemas.TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    plain = f"{root.rstrip('/')}/{name}"
+    if not path_exists(spark, path) and path_exists(spark, plain):
+        path = plain
+    return reader.parquet(path)
 
 
 class TableFolder:

@@ -24,3 +24,14 @@ def test_views_and_command_line(spark, capsys, scratch_dir):
     assert main(["export", "--tables", table_dir("sf0.001"), "--mart", "price_rise_top3",
                  "--out", f"{scratch_dir}/rise"]) == 0
     assert capsys.readouterr().out.strip().isdigit()
+
+
+def test_tables_written_by_jobs_read_back(spark, scratch_dir):
+    from pricelake.sources import sinks
+    from pricelake.sources.tables import TableFolder
+    from tests.conftest import table_dir
+
+    src = TableFolder(spark, table_dir("sf0.001")).market_prices
+    sinks.write_days(src, f"{scratch_dir}/market_prices")
+    back = TableFolder(spark, scratch_dir).market_prices
+    assert back.count() == src.count() and back.columns == src.columns
