@@ -34,6 +34,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created earlier in the same run.
+
+    Only for folders a job made itself (never a path given by a caller).
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``; an empty table only when the path does not exist.
 

@@ -27,7 +27,9 @@ def batches(spark):
     second = [landing(3, 1, f"[{entry('C시장', '1,100', 1)}]", 3),  # later landing of day 1
               landing(4, 3, "[{", 4)]  # truncated on purpose for the test
     third = [landing(5, 2, f"{entry('D시장', '700', 2)}", 5)]
-    return [spark.createDataFrame(b, schemas.MARKET_DOCS) for b in (first, second, third)]
+    # Arrives last but landed before landing 3: it must not replace day 1's rows.
+    fourth = [landing(6, 1, f"[{entry('E시장', '999', 1)}]", 0)]
+    return [spark.createDataFrame(b, schemas.MARKET_DOCS) for b in (first, second, third, fourth)]
 
 
 def test_streams_resume_and_match_batch(spark, scratch_dir):
@@ -35,19 +37,19 @@ def test_streams_resume_and_match_batch(spark, scratch_dir):
     codes = spark.createDataFrame([("region", "1101", "서울")], schemas.PRICE_CODES)
     catalog = spark.createDataFrame([], schemas.PRODUCT_CATALOG)
     parts[0].coalesce(1).write.mode("append").parquet(land)
-    for run, new_part in enumerate([parts[1], parts[2], None]):
+    for run, new_part in enumerate([parts[1], parts[2], parts[3], None]):
         market.start_validation(spark, land, f"{scratch_dir}/verdicts", f"{scratch_dir}/cp1",
                                 files_per_batch=1).awaitTermination()
-        market.start_market_silver(spark, land, f"{scratch_dir}/versions", f"{scratch_dir}/cp2",
+        market.start_market_silver(spark, land, f"{scratch_dir}/table", f"{scratch_dir}/cp2",
                                    codes, catalog, files_per_batch=1).awaitTermination()
         if new_part is not None:
             new_part.coalesce(1).write.mode("append").parquet(land)
-    everything = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    everything = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     verdicts = sorted(tuple(r) for r in market.validation_results(spark, f"{scratch_dir}/verdicts").collect())
     expected = sorted(tuple(r) for r in raw.validate_market_response(everything).collect())
-    assert verdicts == expected and len(verdicts) == 5
+    assert verdicts == expected and len(verdicts) == 6
     current = sorted((str(r.res_dt), r.market_nm, r.price)
-                     for r in market.current_market_rows(spark, f"{scratch_dir}/versions").collect())
+                     for r in market.current_market_rows(spark, f"{scratch_dir}/table").collect())
     batch = sorted((str(r.res_dt), r.market_nm, r.price)
                    for r in silver.silver_market_prices(everything, codes, catalog).collect())
     assert current == batch == [("2025-01-01", "C시장", 1100.0), ("2025-01-02", "D시장", 700.0)]
