@@ -4,6 +4,10 @@ Every function takes ``(spark, root)``, where ``root`` holds the tables as
 ``<table>.parquet``, reads the tables it needs lazily and returns the result
 DataFrame without collecting it.  Parameters take their defaults: no day or
 category filter, the latest month, the wholesale cities.
+
+Functions ending in ``_written`` run the job's writes as well -- into a fresh
+folder below the session's checkpoint directory -- and return what was
+written, read back; their plain namesakes only compute the rows.
 """
 
 from __future__ import annotations
