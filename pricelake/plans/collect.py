@@ -260,8 +260,10 @@ def land(documents: DataFrame, feed: str, store_path: str, landed_at: _dt.dateti
     spark = documents.sparkSession
     docs = sinks.stage(documents.select("object_key", "dt", "body"),
                        f"{store_path}/_staging/{feed}-{landed_at:%Y%m%d%H%M%S%f}")
+    # A key contains its day, so only the batch's day folders can hold it.
+    days = [r[0] for r in docs.select("dt").distinct().collect()]
     existing = sinks.read_parquet_if_exists(spark, store_path, schemas.RAW_STORE) \
-        .filter(F.col("feed") == feed).select("object_key").distinct()
+        .filter((F.col("feed") == feed) & F.col("dt").isin(days)).select("object_key").distinct()
     audit = docs.join(existing.withColumn("_seen", F.lit(True)), "object_key", "left").agg(
         F.count_if(F.col("_seen").isNull()).alias("new_count"),
         F.count_if(F.col("_seen")).alias("overwrite_count")).withColumn("feed", F.lit(feed))
