@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.plans import gold, quality, silver
+from pricelake.operators import union_batches
 from pricelake.sources import sinks
 
 DAY_PARTITIONS = ("year", "month", "dt")
@@ -212,6 +213,29 @@ def compact_raw_store(current: DataFrame, path: str) -> None:
                      path, RAW_STORE_PARTITIONS, rebalance=True)
 
 
+def compact_raw_store_since(logs: dict[str, DataFrame], path: str,
+                            since: _dt.datetime) -> list[tuple[str, str]]:
+    """Recompact only the (feed, day) folders that received landings at or after
+    ``since``; every landing of those days takes part, so the latest still wins.
+
+    Returns the recompacted (feed, day) pairs (one small row per touched day).
+    """
+    from pricelake.plans import raw as raw_docs
+
+    touched = union_batches([docs.filter(F.col("landed_at") >= F.lit(since).cast("timestamp_ntz"))
+                             .select(F.lit(feed).alias("feed"), "dt").distinct()
+                             for feed, docs in logs.items()]).distinct()
+    pairs = sorted((r.feed, r.dt) for r in touched.collect())
+    if not pairs:
+        return []
+    days = sorted({d for _, d in pairs})
+    recent = {feed: docs.filter(F.col("dt").isin(days)) for feed, docs in logs.items()}
+    current = raw_docs.latest_raw_documents(recent).join(
+        F.broadcast(touched), ["feed", "dt"], "left_semi")
+    compact_raw_store(current, path)
+    return pairs
+
+
 def land_backfill_days(day_documents: DataFrame, path: str, landed_at: _dt.datetime) -> None:
     """Land each survey day of the yearly backfill as its own object in the raw store."""
     rows = day_documents.select(

@@ -110,3 +110,19 @@ def test_backfill_days_are_landed(spark, scratch_dir):
     landed = sorted((r.dt, r.object_key.split("/")[2]) for r in
                     spark.read.schema(schemas.RAW_STORE).parquet(store).collect())
     assert landed == [("2024-01-05", "dt=2024-01-05"), ("2024-03-01", "dt=2024-03-01")]
+
+
+def test_incremental_compaction_touches_only_new_days(spark, scratch_dir):
+    from pricelake import schemas
+    from pricelake.plans import jobs
+
+    d1, d2 = dt.datetime(2025, 1, 1, 5), dt.datetime(2025, 1, 3, 5)
+    docs = logs(spark, [(1, "a", "2025-01-01", "[1]", d1), (2, "b", "2025-01-02", "[2]", d1)])
+    store = f"{scratch_dir}/store"
+    jobs.compact_raw_store(raw.latest_raw_documents({"market": docs}), store)
+    more = docs.unionByName(logs(spark, [(3, "a", "2025-01-01", "[3]", d2)]))
+    pairs = jobs.compact_raw_store_since({"market": more}, store, d2)
+    assert pairs == [("market", "2025-01-01")]
+    got = sorted((r.object_key, r.landing_id) for r in
+                 spark.read.schema(schemas.RAW_STORE).parquet(store).collect())
+    assert got == [("a", 3), ("b", 2)]
