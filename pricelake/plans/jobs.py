@@ -268,7 +268,8 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     checks.
 
     With a ``transport`` every feed is fetched for ``run_day`` and landed in the
-    raw store, which the cleaners then read.  Without one, the landing logs in
+    raw store, which the cleaners then read.  With a ``run_day`` only that day's
+    window is cleaned; without one, every landed document is.  Without one, the landing logs in
     ``tables`` (``category_docs``, ``region_docs``, ``market_docs``) are compacted
     into the raw store and cleaned.  ``env_root`` holds the environment:
     ``raw/``, ``silver/<table>`` (the market, region and eco history tables are
@@ -282,8 +283,9 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     spark = tables["price_codes"].sparkSession
     steps: list[tuple[str, str, int]] = []
     store = f"{env_root}/raw"
+    if transport is not None and run_day is None:
+        run_day = _dt.date.today()
     if transport is not None:
-        run_day = run_day or _dt.date.today()
         audits = collect.collect_all_feeds(tables, transport, store, run_day,
                                            _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
         for feed, audit in audits.items():
@@ -303,14 +305,21 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     paths = {n: f"{silver_root}/{n}" for n in
              ("market_prices", "region_prices", "eco_prices", "category_prices")}
     staging = f"{env_root}/staging"
+    # With a run day, only that day's window is cleaned: category prices of the
+    # day before, market surveys from ten days back (late landings) to the day.
+    category_docs, market_docs = tables["category_docs"], tables["market_docs"]
+    if run_day is not None:
+        asked = run_day - _dt.timedelta(days=1)
+        category_docs = silver.within_days(category_docs, asked, asked)
+        market_docs = silver.within_days(market_docs, collect.silver_window(run_day), run_day)
     # The three feeds load into different tables, so their jobs run concurrently.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        category = pool.submit(load_category_prices, tables["category_docs"],
+        category = pool.submit(load_category_prices, category_docs,
                                tables["price_codes"], paths["category_prices"])
         region = pool.submit(load_region_prices, tables["region_docs"], tables["product_catalog"],
                              paths["region_prices"], f"{staging}/region")
         market = pool.submit(merge_market_history, silver.silver_market_prices(
-            tables["market_docs"], tables["price_codes"], tables["product_catalog"]),
+            market_docs, tables["price_codes"], tables["product_catalog"]),
             paths["market_prices"], f"{staging}/market")
         steps.append(("silver", "category_prices", category.result()["written"]))
         steps.append(("silver", "region_prices", region.result()["written"]))
