@@ -1,7 +1,7 @@
 """Command line for scheduled runs.
 
     python -m pricelake gold    --tables DIR --out DIR [--fail-on-check]
-    python -m pricelake refresh --tables DIR --env DIR
+    python -m pricelake refresh --tables DIR --env DIR [--run-day yyyy-MM-dd]
     python -m pricelake export  --tables DIR --mart NAME --out DIR
     python -m pricelake report  --tables DIR --name QUERY [--rows N]
 
@@ -12,6 +12,7 @@ settings come from the usual ``spark-submit`` / ``SPARK_CONF`` mechanisms.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 
 from pricelake.session import build_session
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     r = sub.add_parser("refresh", help="clean landed documents, merge silver, rebuild gold")
     r.add_argument("--tables", required=True)
     r.add_argument("--env", required=True)
+    r.add_argument("--run-day", help="yyyy-MM-dd; clean only this day's window")
     e = sub.add_parser("export", help="export one mart as CSV")
     e.add_argument("--tables", required=True)
     e.add_argument("--mart", required=True)
@@ -51,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         names = ("category_docs", "region_docs", "market_docs", "product_catalog", "price_codes",
                  "region_points", "season_calendar")
-        steps = jobs.run_daily_refresh({n: t.read(n) for n in names}, args.env)
+        run_day = dt.date.fromisoformat(args.run_day) if args.run_day else None
+        steps = jobs.run_daily_refresh({n: t.read(n) for n in names}, args.env, run_day=run_day)
         print(json.dumps(steps, ensure_ascii=False))
     elif args.command == "export":
         if args.mart not in gold.MART_NAMES:
