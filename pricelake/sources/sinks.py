@@ -71,7 +71,13 @@ def write_days(df: DataFrame, path: str, partitions: Sequence[str] = ("year", "m
 
 
 def write_full(df: DataFrame, path: str, partitions: Sequence[str] | None = None) -> None:
-    """Rebuild the table at ``path`` from scratch (static overwrite)."""
+    """Rebuild the table at ``path`` from scratch (static overwrite).
+
+    A partitioned table is clustered by its partition columns first (``rebalance``
+    hint), so each partition folder gets few, well-sized files.
+    """
+    if partitions:
+        df = df.hint("rebalance", *partitions)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partitions:
         writer = writer.partitionBy(*partitions)
