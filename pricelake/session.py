@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",
+    # JSON objects with a repeated key are valid JSON; the last value wins, as in
+    # other JSON readers, instead of the document being judged unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
