@@ -48,7 +48,8 @@ def read_raw_objects(spark: SparkSession, store_root: str, feed: str,
     files = (spark.read.schema(schema).option("basePath", base).option("recursiveFileLookup", "false")
              .text(pattern, wholetext=True))
     path = F.col("_metadata.file_path")
-    key = F.regexp_extract(path, r"(raw/api-[0-9]+/.*)$", 1)
+    # The object's folder names the key; the file may be data.json or a part file.
+    key = F.concat(F.regexp_extract(path, r"(raw/api-[0-9]+/.*)/[^/]+$", 1), F.lit("/data.json"))
     return files.select(
         F.xxhash64(path, F.col("_metadata.file_modification_time")).alias("landing_id"),
         key.alias("object_key"),

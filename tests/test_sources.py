@@ -21,9 +21,9 @@ def test_raw_objects_round_trip(spark, scratch_dir):
         "dt string, product_cls string, country string, category string, body string")
     raw_files.write_raw_objects(docs, scratch_dir, "api-1")
     back = raw_files.read_raw_objects(spark, scratch_dir, "api-1")
-    got = sorted((r.object_key.split("/part-")[0], r.product_cls, r.country, r.body) for r in back.collect())
-    assert got[0] == ("raw/api-1/dt=2025-01-02/product_cls=01/country=1101/category=100", "01",
-                      "1101", '{"a": 1}')
+    got = sorted((r.object_key, r.product_cls, r.country, r.body) for r in back.collect())
+    assert got[0] == ("raw/api-1/dt=2025-01-02/product_cls=01/country=1101/category=100/data.json",
+                      "01", "1101", '{"a": 1}')
     assert len(got) == 3
     one_day = raw_files.read_raw_objects(spark, scratch_dir, "api-1", day="2025-01-03")
     assert one_day.count() == 1
