@@ -59,8 +59,13 @@ def _one_row_list(df: DataFrame, col: str, with_null: bool = False) -> DataFrame
 
 
 def _expand(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Pair every row of ``df`` with every value of a one-row list (bounded code list)."""
-    return df.crossJoin(bounded_broadcast(values)).select(*df.columns, F.explode("_values").alias(name))
+    """Pair every row of ``df`` with every value of a one-row list.
+
+    Both sides are code lists of small dimensions (categories, regions), and the
+    request grid is by definition their product; the list side is one row.
+    """
+    paired = df.crossJoin(bounded_broadcast(values))
+    return paired.select(*df.columns, F.explode("_values").alias(name))
 
 
 def category_request_grid(price_codes: DataFrame, region_points: DataFrame) -> DataFrame:
