@@ -59,3 +59,30 @@ def test_survey_day_matches_python(spark, values):
     df = spark.createDataFrame(values, "y string, r string")
     got = [r[0] for r in df.select(parse_survey_day("y", "r")).collect()]
     assert got == [py_survey_day(y, r) for y, r in values]
+
+
+MARKET_TEXT = st.text(alphabet=["A", "B", "-", " ", "\t", "유", "통", "점", "생", "협"], max_size=8)
+
+
+def py_market_category(name):
+    if name is None:
+        return None
+    if "-" not in name:
+        return name
+    parts = name.split("-")
+    return parts[1].strip(WS)
+
+
+def py_channel(name):
+    return "유통" if name.endswith("-유통") else "전통"
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(MARKET_TEXT, min_size=1, max_size=60))
+def test_outlet_and_channel_rules_match_python(spark, values):
+    from pricelake.functions import channel_type, market_category
+
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    rows = df.select(market_category("x"), channel_type("x")).collect()
+    assert [r[0] for r in rows] == [py_market_category(v) for v in values]
+    assert [r[1] for r in rows] == [py_channel(v) for v in values]
