@@ -276,7 +276,8 @@ def land(documents: DataFrame, feed: str, store_path: str, landed_at: _dt.dateti
     rows = docs.select(F.lit(feed).alias("feed"), "object_key",
                        F.lit(None).cast("long").alias("landing_id"),
                        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.write_days(rows, store_path, ("feed", "dt"), rebalance=True)
+    sinks.merge_store_keys(rows, store_path,
+                           f"{store_path}/_staging/{feed}-{landed_at:%Y%m%d%H%M%S%f}-merge")
     return audit
 
 

@@ -237,12 +237,13 @@ def compact_raw_store_since(logs: dict[str, DataFrame], path: str,
 
 
 def land_backfill_days(day_documents: DataFrame, path: str, landed_at: _dt.datetime) -> None:
-    """Land each survey day of the yearly backfill as its own object in the raw store."""
+    """Land each survey day of the yearly backfill as its own object in the raw store,
+    replacing only the same keys (other objects of those days stay)."""
     rows = day_documents.select(
         F.lit("market").alias("feed"), "object_key",
         F.lit(None).cast("long").alias("landing_id"),
         F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.write_days(rows, path, RAW_STORE_PARTITIONS, rebalance=True)
+    sinks.merge_store_keys(rows, path, f"{path}/_staging/backfill-{landed_at:%Y%m%d%H%M%S%f}")
 
 
 def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:

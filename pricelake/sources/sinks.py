@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Largest export written as one CSV file; larger ones are written in parallel
@@ -90,6 +91,34 @@ def stage(df: DataFrame, staging_path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(staging_path)
 
 
+def merge_store_keys(rows: DataFrame, store_path: str, staging_path: str,
+                     partitions: Sequence[str] = ("feed", "dt")) -> None:
+    """Write raw documents into the store, replacing only the same keys.
+
+    ``rows`` holds the store's columns with one row per ``object_key``.  The day
+    partitions it touches are rewritten with their other keys kept, so landing
+    one key never drops its neighbours; re-landing the same rows changes nothing.
+    """
+    from pricelake import schemas
+
+    spark = rows.sparkSession
+    staged = stage(rows.select(*schemas.RAW_STORE.fieldNames()), f"{staging_path}/new")
+    touched = [tuple(r) for r in staged.select(*partitions).distinct().collect()]
+    if not touched:
+        return
+    existing = read_parquet_if_exists(spark, store_path, schemas.RAW_STORE)
+    match = None
+    for values in touched:
+        cond = None
+        for col, value in zip(partitions, values):
+            c = F.col(col) == F.lit(value)
+            cond = c if cond is None else cond & c
+        match = cond if match is None else match | cond
+    kept = existing.filter(match).join(staged.select("object_key"), "object_key", "left_anti")
+    merged = stage(kept.unionByName(staged), f"{staging_path}/merged")
+    write_days(merged, store_path, partitions, rebalance=True)
+
+
 def export_csv(df: DataFrame, path: str, single_file_limit: int = SINGLE_CSV_ROW_LIMIT) -> int:
     """Write ``df`` as CSV with a header and no index, replacing an earlier export.
 

@@ -123,3 +123,15 @@ def test_daily_refresh_with_collection(spark, scratch_dir):
     assert got[("collect", "market")] == 1
     assert got[("silver", "category_prices")] == 2 and got[("silver", "market_prices")] == 1
     assert got[("gold", "price_rise_top3")] == 1 and got[("gold", "channel_daily_stats")] == 1
+
+
+def test_landing_one_key_keeps_the_days_other_keys(spark, scratch_dir):
+    requests = spark.createDataFrame(
+        [("2025-01-02", "01", r, "100") for r in ("ok", "busy")],
+        "p_regday string, p_product_cls_code string, p_country_code string, p_category_code string")
+    store = f"{scratch_dir}/raw"
+    collect.collect_category_prices(requests, FakeService(), store, dt.datetime(2025, 1, 3))
+    collect.collect_category_prices(requests.limit(1), FakeService(), store, dt.datetime(2025, 1, 4))
+    rows = spark.read.schema(schemas.RAW_STORE).parquet(store).filter(F.col("feed") == "category")
+    assert rows.count() == 2
+    assert sorted(str(r.landed_at.date()) for r in rows.collect()) == ["2025-01-03", "2025-01-04"]
