@@ -476,3 +476,15 @@ LIMIT 100"""
 
 
 ITEM_RECORD_COUNTS_SQL = _item_record_counts_sql()
+
+_ECO_CELLS = (f"SELECT res_dt, item_cd, item_nm, market_category, avg_price "
+              f"FROM ({ECO_LATEST_STATISTICS_SQL}) WHERE market_category IS NOT NULL")
+
+ECO_PRICE_PIVOT_SQL = f"""
+SELECT p.*, s.spread
+FROM (PIVOT ({_ECO_CELLS}) ON market_category USING first(avg_price)
+      GROUP BY res_dt, item_cd, item_nm) p
+JOIN (SELECT res_dt, item_cd, item_nm, max(avg_price) - min(avg_price) AS spread
+      FROM ({_ECO_CELLS}) GROUP BY res_dt, item_cd, item_nm) s
+  ON p.res_dt IS NOT DISTINCT FROM s.res_dt AND p.item_cd IS NOT DISTINCT FROM s.item_cd
+ AND p.item_nm IS NOT DISTINCT FROM s.item_nm"""

@@ -26,6 +26,7 @@ CASES = {
     "eco_latest_statistics": reports.ECO_LATEST_STATISTICS_SQL,
     "eco_summary": reports.ECO_SUMMARY_SQL,
     "eco_spread_top5": reports.ECO_SPREAD_TOP5_SQL,
+    "eco_price_pivot": reports.ECO_PRICE_PIVOT_SQL,
     "eco_outlet_breakdown": reports.ECO_OUTLET_BREAKDOWN_SQL,
     "region_movers": reports.REGION_MOVERS_SQL,
     "price_card_labels": reports.PRICE_CARD_LABELS_SQL,
