@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.text_arrays import Words, split_words, steps, windows
+from pricelake.llm.text_arrays import Words, split_words, steps, text_bytes, windows
 
 WINDOW = 13
 PERIOD = 7
@@ -34,9 +34,35 @@ PERIOD = 7
 COVER = (1, 2, 4)
 ANCHOR = WINDOW - PERIOD + 1
 
-_SPOTS = "hash long, settled boolean, _id long, _text long, spots array<int>"
+#: Anchors only choose what is compared, so they may be shorter than a full hash.
+ANCHOR_BITS = np.uint64((1 << 48) - 1)
+#: A spot is a word position, with 16 bits of its text's hash above it, which
+#: tell apart texts that repeat a document id.
+TEXT_SHIFT = 40
+
+_SPOTS = "hash long, settled boolean, _id long, spots array<long>"
 _SPOT_SCHEMA = pa.schema([("hash", pa.int64()), ("settled", pa.bool_()), ("_id", pa.int64()),
-                          ("_text", pa.int64()), ("spots", pa.list_(pa.int32()))])
+                          ("spots", pa.list_(pa.int64()))])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed bytes: they cross the network once and are read twice."""
+    codec = pa.Codec("zstd")
+    for batch in steps(batches):
+        texts = batch.column("text")
+        data, at = text_bytes(texts)
+        bodies = [codec.compress(data[a:b], asbytes=True) for a, b in zip(at, at[1:])]
+        yield pa.record_batch([
+            *(batch.column(c) for c in ("doc_id", "_id", "_text")), pa.array(bodies, pa.binary()),
+            pa.compute.binary_length(texts)], names=["doc_id", "_id", "_text", "body", "size"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    codec = pa.Codec("zstd")
+    for batch in steps(batches, "body"):
+        sizes = batch.column("size").to_pylist()
+        yield batch, pa.array([None if n is None else codec.decompress(b.as_buffer(), n, asbytes=True)
+                               for b, n in zip(batch.column("body"), sizes)], pa.binary()).cast(pa.string())
 
 
 def _spot_rows(batch: pa.RecordBatch, row: np.ndarray, spot: np.ndarray, hashes: np.ndarray,
@@ -47,27 +73,25 @@ def _spot_rows(batch: pa.RecordBatch, row: np.ndarray, spot: np.ndarray, hashes:
     for ``owners_settled`` also the smallest document's own spot if another has it.
     """
     ids = batch.column("_id").to_numpy()
-    texts = batch.column("_text").to_numpy()
+    spot = spot + (batch.column("_text").to_numpy().astype(np.int64)[row] << TEXT_SHIFT)
     order = np.lexsort((spot, row, ids[row], hashes))
     row, spot, hashes = row[order], spot[order], hashes[order]
     begins = np.ones(len(hashes), bool)
     begins[1:] = hashes[1:] != hashes[:-1]
     group = np.cumsum(begins) - 1
-    head = np.flatnonzero(begins)
-    smallest = ids[row[head]][group]
-    own = ids[row] == smallest
-    # Repeats inside the smallest document follow their first spot, row by row.
-    starts = begins.copy()
-    starts[1:] |= row[1:] != row[:-1]
-    sent = np.flatnonzero(starts & own)
-    lengths = np.add.reduceat(own, sent) if len(sent) else np.zeros(0, np.int64)
+    own = ids[row] == ids[row[begins]][group]
+    sent = np.flatnonzero(begins)
+    lengths = np.add.reduceat(own.astype(np.int64), sent) if len(sent) else np.zeros(0, np.int64)
+    # In the documents' order, so that what repeats from row to row compresses well.
+    by_row = np.argsort(row[sent], kind="stable")
+    lists = _lists(spot[own], lengths).take(pa.array(by_row))
+    sent = sent[by_row]
     yield pa.record_batch([
         pa.array(hashes[sent].view(np.int64)), pa.array(np.zeros(len(sent), bool)),
-        pa.array(ids[row[sent]]), pa.array(texts[row[sent]]),
-        _lists(spot[own], lengths)], schema=_SPOT_SCHEMA)
+        pa.array(ids[row[sent]]), lists], schema=_SPOT_SCHEMA)
     done = ~own
     if owners_settled:
-        shared = np.zeros(len(head), bool)
+        shared = np.zeros(len(sent), bool)
         shared[group[done]] = True
         done = shared[group]
     if done.any():
@@ -75,14 +99,13 @@ def _spot_rows(batch: pa.RecordBatch, row: np.ndarray, spot: np.ndarray, hashes:
         order = np.argsort(row, kind="stable")
         row, spot = row[order], spot[order]
         docs, counts = np.unique(row, return_counts=True)
-        yield pa.record_batch([
-            pa.array(ids[docs]), pa.array(np.ones(len(docs), bool)), pa.array(ids[docs]),
-            pa.array(texts[docs]), _lists(spot, counts)], schema=_SPOT_SCHEMA)
+        yield pa.record_batch([pa.array(ids[docs]), pa.array(np.ones(len(docs), bool)), pa.array(ids[docs]),
+                               _lists(spot, counts)], schema=_SPOT_SCHEMA)
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,15 +114,16 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, hashes = windows(words.hashes(), words.first, ANCHOR)
         spot = words.position[at]
         keep = np.isin(spot % PERIOD, COVER)
-        yield from _spot_rows(batch, words.doc[at[keep]], spot[keep], hashes[keep], True)
+        yield from _spot_rows(batch, words.doc[at[keep]], spot[keep], hashes[keep] & ANCHOR_BITS, True)
 
 
-def _listed(batch: pa.RecordBatch, column: str, words: Words) -> np.ndarray:
-    """Word indexes in the batch of the positions that a list column holds."""
-    lists = batch.column(column)
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return values + np.repeat(words.first[:-1], counts)
+def _listed(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+    """Word indexes in the batch of the spots that belong to each row's text."""
+    lists = batch.column("spots")
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    mine = values >> TEXT_SHIFT == batch.column("_text").to_numpy()[row]
+    return (values & ((1 << TEXT_SHIFT) - 1))[mine] + words.first[row[mine]]
 
 
 def _covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
@@ -111,9 +135,10 @@ def _covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in steps(batches):
-        words = split_words(batch.column("text"))
-        anchors = _listed(batch, "spots", words)
+    shared = (batch.filter(batch.column("spots").is_valid()) for batch in batches)
+    for batch, texts in _unpacked(shared):
+        words = split_words(texts)
+        anchors = _listed(batch, words)
         at, hashes = windows(words.hashes(), words.first, WINDOW, seed=2)
         # A window starts at most WINDOW - ANCHOR words before an anchor inside it.
         reach = WINDOW - ANCHOR
@@ -123,10 +148,9 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in steps(batches):
-        texts = batch.column("text")
+    for batch, texts in _unpacked(batches):
         words = split_words(texts)
-        gone = _covered(_listed(batch, "spots", words), WINDOW, len(words.start))
+        gone = _covered(_listed(batch, words), WINDOW, len(words.start))
         removed = np.add.reduceat(np.append(gone, False), np.minimum(words.first[:-1], len(gone)))
         removed = np.where(words.counts > 0, removed, 0)
         # A removed word goes with the white space up to the next word or the text's end.
@@ -147,7 +171,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spots_by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("_id", "_text").agg(F.flatten(F.collect_list("spots")).alias("spots"))
+    return rows.groupBy("_id").agg(F.flatten(F.collect_list("spots")).alias("spots"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -161,19 +185,19 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     than any other.  Rows that repeat a ``doc_id`` don't remove each other's
     words.  Texts of fewer than 13 words lose nothing.
     """
+    kind = documents.schema["doc_id"].dataType.simpleString()
     keyed = documents.select(
         "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
-        F.xxhash64("text").alias("_text"))
+        F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("_text"))
+    packed = keyed.mapInArrow(_pack, f"doc_id {kind}, _id long, _text int, body binary, size int")
     by_hash = Window.partitionBy("settled", "hash")
     anchors = keyed.select("_id", "_text", "text").mapInArrow(_anchors, _SPOTS)
     shared = anchors.withColumn("n", F.count(F.lit(1)).over(by_hash)).filter("settled OR n > 1")
-    candidates = (keyed.join(_spots_by_document(shared), ["_id", "_text"])
-                  .select("_id", "_text", "text", "spots").mapInArrow(_extended, _SPOTS))
+    # A left join here too: both joins then read the same shuffled texts.
+    candidates = packed.join(_spots_by_document(shared), "_id", "left").mapInArrow(_extended, _SPOTS)
     repeated = (candidates.withColumn("owner", F.min("_id").over(by_hash))
                 .filter("settled OR _id > owner"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return (keyed.join(_spots_by_document(repeated), ["_id", "_text"], "left")
-            .select("doc_id", "text", "spots")
+    return (packed.join(_spots_by_document(repeated), "_id", "left")
             .mapInArrow(_cut, f"doc_id {kind}, text string, n_words long, n_removed long"))
 
 
