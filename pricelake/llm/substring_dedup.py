@@ -10,23 +10,25 @@ start, then hold the same anchor at an offset that is a cover position in both.
 So only windows around an anchor that a second document shares are extended to
 full windows and compared.
 
-Shuffles carry hashes and positions, never pairs.  Each task first settles what
-repeats among its own documents and sends one row per hash for it, so a passage
-held by a third of all documents gives a few rows per task, not one per
-document.  Two different windows are taken as equal only if their 64-bit hashes
+Shuffles carry hashes and positions, never pairs, in compressed bundles for as
+many buckets as the corpus needs.  Each task first settles what repeats among
+its own documents and sends each hash only for the smallest of them, so a
+passage held by a third of all documents gives one entry per step of a task,
+not one per document.  Two different windows are taken as equal only if their 64-bit hashes
 collide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm.text_arrays import Words, split_words, steps, text_bytes, windows
+from pricelake.llm.text_arrays import Words, mix, split_words, steps, text_bytes, windows
 
 WINDOW = 13
 PERIOD = 7
@@ -36,13 +38,11 @@ ANCHOR = WINDOW - PERIOD + 1
 
 #: Anchors only choose what is compared, so they may be shorter than a full hash.
 ANCHOR_BITS = np.uint64((1 << 48) - 1)
-#: A spot is a word position, with 16 bits of its text's hash above it, which
-#: tell apart texts that repeat a document id.
-TEXT_SHIFT = 40
+#: Bytes of text per bucket of hashes.
+BUCKET_BYTES = 16 << 20
 
-_SPOTS = "hash long, settled boolean, _id long, spots array<long>"
-_SPOT_SCHEMA = pa.schema([("hash", pa.int64()), ("settled", pa.bool_()), ("_id", pa.int64()),
-                          ("spots", pa.list_(pa.int64()))])
+_BUNDLES = "bucket int, settled boolean, n int, body binary"
+_SPOTS = "_id long, _text int, spots array<int>"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,65 +65,110 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
                                for b, n in zip(batch.column("body"), sizes)], pa.binary()).cast(pa.string())
 
 
-def _spot_rows(batch: pa.RecordBatch, row: np.ndarray, spot: np.ndarray, hashes: np.ndarray,
-               owners_settled: bool) -> Iterator[pa.RecordBatch]:
-    """One row per hash for its smallest document, and one per document for spots settled here.
+@dataclass
+class Spots:
+    """Word positions ``at`` in the texts of documents ``id``, with a hash of the words there.
 
-    A spot is settled if a smaller document of the same step has its hash, and
-    for ``owners_settled`` also the smallest document's own spot if another has it.
+    ``text`` holds 16 bits of the text's own hash; it tells apart texts that
+    repeat a document id.
     """
-    ids = batch.column("_id").to_numpy()
-    spot = spot + (batch.column("_text").to_numpy().astype(np.int64)[row] << TEXT_SHIFT)
-    order = np.lexsort((spot, row, ids[row], hashes))
-    row, spot, hashes = row[order], spot[order], hashes[order]
-    begins = np.ones(len(hashes), bool)
-    begins[1:] = hashes[1:] != hashes[:-1]
-    group = np.cumsum(begins) - 1
-    own = ids[row] == ids[row[begins]][group]
-    sent = np.flatnonzero(begins)
-    lengths = np.add.reduceat(own.astype(np.int64), sent) if len(sent) else np.zeros(0, np.int64)
-    # In the documents' order, so that what repeats from row to row compresses well.
-    by_row = np.argsort(row[sent], kind="stable")
-    lists = _lists(spot[own], lengths).take(pa.array(by_row))
-    sent = sent[by_row]
-    yield pa.record_batch([
-        pa.array(hashes[sent].view(np.int64)), pa.array(np.zeros(len(sent), bool)),
-        pa.array(ids[row[sent]]), lists], schema=_SPOT_SCHEMA)
-    done = ~own
-    if owners_settled:
-        shared = np.zeros(len(sent), bool)
-        shared[group[done]] = True
-        done = shared[group]
-    if done.any():
-        row, spot = row[done], spot[done]
-        order = np.argsort(row, kind="stable")
-        row, spot = row[order], spot[order]
-        docs, counts = np.unique(row, return_counts=True)
-        yield pa.record_batch([pa.array(ids[docs]), pa.array(np.ones(len(docs), bool)), pa.array(ids[docs]),
-                               _lists(spot, counts)], schema=_SPOT_SCHEMA)
-
-
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-
-
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in steps(batches):
-        words = split_words(batch.column("text"))
-        at, hashes = windows(words.hashes(), words.first, ANCHOR)
-        spot = words.position[at]
-        keep = np.isin(spot % PERIOD, COVER)
-        yield from _spot_rows(batch, words.doc[at[keep]], spot[keep], hashes[keep] & ANCHOR_BITS, True)
+
+    hash: np.ndarray
+    id: np.ndarray
+    text: np.ndarray
+    at: np.ndarray
+
+    def take(self, which: np.ndarray) -> Spots:
+        return Spots(self.hash[which], self.id[which], self.text[which], self.at[which])
+
+    def bundle(self) -> bytes:
+        # Equal bytes lie together, which compresses what documents have in common.
+        planes = self.hash.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+        steps_at = np.diff(self.at, prepend=0).astype(np.int32)
+        parts = (planes, self.id.astype(np.int64), self.text.astype(np.int32), steps_at)
+        return pa.compress(b"".join(x.tobytes() for x in parts), "zstd", asbytes=True)
+
+    @staticmethod
+    def unbundle(n: int, body: bytes) -> Spots:
+        raw = np.frombuffer(pa.decompress(body, n * 24, "zstd"), np.uint8)
+        planes = np.ascontiguousarray(raw[:8 * n].reshape(8, n).T)
+        return Spots(planes.view(np.uint64).ravel(), raw[8 * n:16 * n].view(np.int64),
+                     raw[16 * n:20 * n].view(np.int32), np.cumsum(raw[20 * n:].view(np.int32), dtype=np.int64))
+
+    def same_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Order by hash and document; in it, each spot's smallest and largest document of its hash."""
+        order = np.lexsort((self.id, self.hash))
+        hashes, ids = self.hash[order], self.id[order]
+        begins = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        sizes = np.diff(np.append(begins, len(hashes)))
+        return order, np.repeat(ids[begins], sizes), np.repeat(ids[begins + sizes - 1], sizes)
+
+
+def _repeated(spots: Spots, both: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Spots whose words a smaller document has, or with ``both`` any other; and those of the smallest."""
+    order, smallest, largest = spots.same_words()
+    ids = spots.id[order]
+    again = smallest != largest if both else ids != smallest
+    return order[again], np.sort(order[ids == smallest])
+
+
+def _bundles(batch: pa.RecordBatch, row: np.ndarray, at: np.ndarray, hashes: np.ndarray,
+             buckets: int, both: bool) -> Iterator[pa.RecordBatch]:
+    """What is settled among these documents, and per bucket of hashes what others must see."""
+    if not len(row):
+        return
+    spots = Spots(hashes, batch.column("_id").to_numpy()[row], batch.column("_text").to_numpy()[row], at)
+    settled, sent = _repeated(spots, both)
+    rows = []
+    if len(settled):
+        part = spots.take(np.sort(settled))
+        rows.append((int(mix(part.id[:1].view(np.uint64))[0] % np.uint64(buckets)), True, len(settled), part.bundle()))
+    bucket = (hashes[sent] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    for b, which in zip(found, np.split(sent[order], first[1:])):
+        rows.append((int(b), False, len(which), spots.take(which).bundle()))
+    yield pa.record_batch([pa.array(x, kind) for x, kind in
+                           zip(zip(*rows), (pa.int32(), pa.bool_(), pa.int32(), pa.binary()))],
+                          names=["bucket", "settled", "n", "body"])
+
+
+def _meet(both: bool):
+    """Per bucket: the repeated spots of each document."""
+    def run(table: pa.Table) -> pa.Table:
+        parts = {True: [], False: []}
+        for settled, n, body in zip(*(table.column(c).to_pylist() for c in ("settled", "n", "body"))):
+            parts[settled].append(Spots.unbundle(n, body))
+        parts = {k: Spots(*(np.concatenate([getattr(p, c) for p in v]) for c in ("hash", "id", "text", "at")))
+                 for k, v in parts.items() if v}
+        if False in parts:
+            parts[False] = parts[False].take(_repeated(parts[False], both)[0])
+        ids, texts, at = (np.concatenate([getattr(p, c) for p in parts.values()]) for c in ("id", "text", "at"))
+        order = np.lexsort((at, texts, ids))
+        ids, texts, at = ids[order], texts[order], at[order]
+        new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1]))[:len(ids)])
+        ends = np.append(new, len(ids)).astype(np.int32)
+        return pa.table({"_id": ids[new], "_text": texts[new].astype(np.int32),
+                         "spots": pa.ListArray.from_arrays(pa.array(ends), pa.array(at.astype(np.int32)))})
+    return run
+
+
+def _anchors(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            words = split_words(batch.column("text"))
+            first, hashes = windows(words.hashes(), words.first, ANCHOR)
+            at = words.position[first]
+            keep = np.isin(at % PERIOD, COVER)
+            yield from _bundles(batch, words.doc[first[keep]], at[keep], hashes[keep] & ANCHOR_BITS, buckets, True)
+    return run
 
 
 def _listed(batch: pa.RecordBatch, words: Words) -> np.ndarray:
-    """Word indexes in the batch of the spots that belong to each row's text."""
+    """Word indexes in the batch of each row's spots."""
     lists = batch.column("spots")
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    mine = values >> TEXT_SHIFT == batch.column("_text").to_numpy()[row]
-    return (values & ((1 << TEXT_SHIFT) - 1))[mine] + words.first[row[mine]]
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(words.first[:-1], counts)
 
 
 def _covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
@@ -134,17 +179,19 @@ def _covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
     return np.cumsum(edge)[:n] > 0
 
 
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shared = (batch.filter(batch.column("spots").is_valid()) for batch in batches)
-    for batch, texts in _unpacked(shared):
-        words = split_words(texts)
-        anchors = _listed(batch, words)
-        at, hashes = windows(words.hashes(), words.first, WINDOW, seed=2)
-        # A window starts at most WINDOW - ANCHOR words before an anchor inside it.
-        reach = WINDOW - ANCHOR
-        near = _covered(np.maximum(anchors - reach, 0), reach + 1, len(words.start) + 1)[at]
-        at, hashes = at[near], hashes[near]
-        yield from _spot_rows(batch, words.doc[at], words.position[at], hashes, False)
+def _extended(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = (batch.filter(batch.column("spots").is_valid()) for batch in batches)
+        for batch, texts in _unpacked(shared):
+            words = split_words(texts)
+            anchors = _listed(batch, words)
+            first, hashes = windows(words.hashes(), words.first, WINDOW, seed=2)
+            # A window starts at most WINDOW - ANCHOR words before an anchor inside it.
+            reach = WINDOW - ANCHOR
+            near = _covered(np.maximum(anchors - reach, 0), reach + 1, len(words.start) + 1)[first]
+            first, hashes = first[near], hashes[near]
+            yield from _bundles(batch, words.doc[first], words.position[first], hashes, buckets, False)
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +217,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "text", "n_words", "n_removed"])
 
 
-def _spots_by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("_id").agg(F.flatten(F.collect_list("spots")).alias("spots"))
+def _repeats(bundles: DataFrame, both: bool) -> DataFrame:
+    return (bundles.groupBy("bucket").applyInArrow(_meet(both), _SPOTS)
+            .groupBy("_id", "_text").agg(F.flatten(F.collect_list("spots")).alias("spots")))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -190,14 +238,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
         F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("_text"))
     packed = keyed.mapInArrow(_pack, f"doc_id {kind}, _id long, _text int, body binary, size int")
-    by_hash = Window.partitionBy("settled", "hash")
-    anchors = keyed.select("_id", "_text", "text").mapInArrow(_anchors, _SPOTS)
-    shared = anchors.withColumn("n", F.count(F.lit(1)).over(by_hash)).filter("settled OR n > 1")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    shared = _repeats(keyed.select("_id", "_text", "text").mapInArrow(_anchors(buckets), _BUNDLES), True)
     # A left join here too: both joins then read the same shuffled texts.
-    candidates = packed.join(_spots_by_document(shared), "_id", "left").mapInArrow(_extended, _SPOTS)
-    repeated = (candidates.withColumn("owner", F.min("_id").over(by_hash))
-                .filter("settled OR _id > owner"))
-    return (packed.join(_spots_by_document(repeated), "_id", "left")
+    near = packed.join(shared, ["_id", "_text"], "left")
+    repeated = _repeats(near.mapInArrow(_extended(buckets), _BUNDLES), False)
+    return (packed.join(repeated, ["_id", "_text"], "left")
             .mapInArrow(_cut, f"doc_id {kind}, text string, n_words long, n_removed long"))
 
 
