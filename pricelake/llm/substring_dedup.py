@@ -38,10 +38,11 @@ ANCHOR = WINDOW - PERIOD + 1
 
 #: Anchors only choose what is compared, so they may be shorter than a full hash.
 ANCHOR_BITS = np.uint64((1 << 48) - 1)
-#: Bytes of text per bucket of hashes.
-BUCKET_BYTES = 16 << 20
+#: Bytes of text per bucket of hashes or of documents.
+BUCKET_BYTES = 8 << 20
 
 _BUNDLES = "bucket int, settled boolean, n int, body binary"
+_BUNDLE_SCHEMA = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("n", pa.int32()), ("body", pa.binary())])
 _SPOTS = "_id long, _text int, spots array<int>"
 
 
@@ -119,40 +120,54 @@ def _bundles(batch: pa.RecordBatch, row: np.ndarray, at: np.ndarray, hashes: np.
         return
     spots = Spots(hashes, batch.column("_id").to_numpy()[row], batch.column("_text").to_numpy()[row], at)
     settled, sent = _repeated(spots, both)
-    rows = []
-    if len(settled):
-        part = spots.take(np.sort(settled))
-        rows.append((int(mix(part.id[:1].view(np.uint64))[0] % np.uint64(buckets)), True, len(settled), part.bundle()))
-    bucket = (hashes[sent] % np.uint64(buckets)).astype(np.int64)
+    done = spots.take(np.sort(settled))
+    yield from _dealt(done, mix(done.id[:1].view(np.uint64)) % np.uint64(buckets), True)
+    yield from _dealt(spots.take(sent), hashes[sent] % np.uint64(buckets), False)
+
+
+def _dealt(spots: Spots, bucket: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+    """The spots as one bundle per bucket; a single bucket holds them all."""
+    if not len(spots.at):
+        return
+    bucket = np.broadcast_to(bucket, len(spots.at)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
-    for b, which in zip(found, np.split(sent[order], first[1:])):
-        rows.append((int(b), False, len(which), spots.take(which).bundle()))
-    yield pa.record_batch([pa.array(x, kind) for x, kind in
-                           zip(zip(*rows), (pa.int32(), pa.bool_(), pa.int32(), pa.binary()))],
-                          names=["bucket", "settled", "n", "body"])
+    parts = [spots.take(which) for which in np.split(order, first[1:])]
+    yield pa.record_batch([
+        pa.array(found), pa.array([settled] * len(parts)), pa.array([len(p.at) for p in parts], pa.int32()),
+        pa.array([p.bundle() for p in parts], pa.binary())], names=["bucket", "settled", "n", "body"])
+
 
+def _opened(table: pa.Table, settled: bool) -> Spots:
+    some = table.filter(pa.compute.equal(table.column("settled"), settled))
+    parts = [Spots.unbundle(n, body) for n, body in
+             zip(some.column("n").to_pylist(), some.column("body").to_pylist())]
+    return Spots(*(np.concatenate([np.zeros(0, kind), *(getattr(p, c) for p in parts)]) for c, kind in
+                   (("hash", np.uint64), ("id", np.int64), ("text", np.int32), ("at", np.int64))))
 
-def _meet(both: bool):
-    """Per bucket: the repeated spots of each document."""
+
+def _meet(buckets: int, both: bool):
+    """Per bucket of hashes: the repeated spots, dealt out by document."""
     def run(table: pa.Table) -> pa.Table:
-        parts = {True: [], False: []}
-        for settled, n, body in zip(*(table.column(c).to_pylist() for c in ("settled", "n", "body"))):
-            parts[settled].append(Spots.unbundle(n, body))
-        parts = {k: Spots(*(np.concatenate([getattr(p, c) for p in v]) for c in ("hash", "id", "text", "at")))
-                 for k, v in parts.items() if v}
-        if False in parts:
-            parts[False] = parts[False].take(_repeated(parts[False], both)[0])
-        ids, texts, at = (np.concatenate([getattr(p, c) for p in parts.values()]) for c in ("id", "text", "at"))
-        order = np.lexsort((at, texts, ids))
-        ids, texts, at = ids[order], texts[order], at[order]
-        new = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1]))[:len(ids)])
-        ends = np.append(new, len(ids)).astype(np.int32)
-        return pa.table({"_id": ids[new], "_text": texts[new].astype(np.int32),
-                         "spots": pa.ListArray.from_arrays(pa.array(ends), pa.array(at.astype(np.int32)))})
+        met = _opened(table, False)
+        made = []
+        for spots in (_opened(table, True), met.take(np.sort(_repeated(met, both)[0]))):
+            spots.hash = np.zeros(len(spots.at), np.uint64)
+            made += _dealt(spots, mix(spots.id.view(np.uint64)) % np.uint64(buckets), True)
+        return pa.Table.from_batches(made, _BUNDLE_SCHEMA)
     return run
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """Per bucket of documents: each document's repeated spots."""
+    spots = _opened(table, True)
+    spots = spots.take(np.lexsort((spots.at, spots.text, spots.id)))
+    new = np.append(True, (spots.id[1:] != spots.id[:-1]) | (spots.text[1:] != spots.text[:-1]))
+    first = np.flatnonzero(new[:len(spots.at)])
+    return pa.table({"_id": spots.id[first], "_text": spots.text[first], "spots": pa.ListArray.from_arrays(
+        pa.array(np.append(first, len(spots.at)).astype(np.int32)), pa.array(spots.at.astype(np.int32)))})
+
+
 def _anchors(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
@@ -217,9 +232,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "text", "n_words", "n_removed"])
 
 
-def _repeats(bundles: DataFrame, both: bool) -> DataFrame:
-    return (bundles.groupBy("bucket").applyInArrow(_meet(both), _SPOTS)
-            .groupBy("_id", "_text").agg(F.flatten(F.collect_list("spots")).alias("spots")))
+def _repeats(bundles: DataFrame, buckets: int, both: bool) -> DataFrame:
+    return (bundles.groupBy("bucket").applyInArrow(_meet(buckets, both), _BUNDLES)
+            .groupBy("bucket").applyInArrow(_by_document, _SPOTS))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -240,10 +255,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     packed = keyed.mapInArrow(_pack, f"doc_id {kind}, _id long, _text int, body binary, size int")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    shared = _repeats(keyed.select("_id", "_text", "text").mapInArrow(_anchors(buckets), _BUNDLES), True)
+    shared = _repeats(keyed.select("_id", "_text", "text").mapInArrow(_anchors(buckets), _BUNDLES), buckets, True)
     # A left join here too: both joins then read the same shuffled texts.
     near = packed.join(shared, ["_id", "_text"], "left")
-    repeated = _repeats(near.mapInArrow(_extended(buckets), _BUNDLES), False)
+    repeated = _repeats(near.mapInArrow(_extended(buckets), _BUNDLES), buckets, False)
     return (packed.join(repeated, ["_id", "_text"], "left")
             .mapInArrow(_cut, f"doc_id {kind}, text string, n_words long, n_removed long"))
 
