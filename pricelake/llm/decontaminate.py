@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelake.session import checkpoint_root
+
 WINDOW = 10
 GRAM = 5
 GRAM_WINDOW = WINDOW - GRAM + 1
@@ -25,12 +27,12 @@ GRAM_WINDOW = WINDOW - GRAM + 1
 BROADCAST_ROWS = 1_000_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _words(text: str) -> Column:
     lower = F.translate(F.coalesce(F.col(text), F.lit("")), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(lower, F.lit(f"({_WORD})"), 1)
+    return F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
 
 
 def _sliding(table: DataFrame, column: str, width: int, join) -> DataFrame:
@@ -66,10 +68,19 @@ def _grams(table: DataFrame, width: int) -> DataFrame:
     return _sliding(table, "_h", width, lambda a, b: F.xxhash64(a, b))
 
 
+def _unnested(table: DataFrame) -> DataFrame:
+    """Rows of an outer explode without those of empty arrays.
+
+    An inner explode would have the optimiser test the array's size first, which
+    repeats the nested window expressions once per reference.
+    """
+    return table.filter("_f IS NOT NULL")
+
+
 def _fingerprints(table: DataFrame) -> DataFrame:
     """``_row`` with each winnowed fingerprint ``_f`` of its word hashes ``_h``."""
     grams = _sliding(_grams(table, GRAM), "_h", GRAM_WINDOW, lambda a, b: F.least(a, b))
-    return grams.select("_row", F.explode(F.array_distinct("_h")).alias("_f"))
+    return _unnested(grams.select("_row", F.explode_outer(F.array_distinct("_h")).alias("_f")))
 
 
 def _hashed(table: DataFrame, text: str) -> DataFrame:
@@ -95,14 +106,14 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = []
     for n in lengths:
         sized = items.filter(F.col("_n") == n)
-        windows = _grams(sized, n).select("item_id", F.explode("_h").alias("_f")).distinct()
+        windows = _unnested(_grams(sized, n).select("item_id", F.explode_outer("_h").alias("_f"))).distinct()
         found = _hashed(docs, "text").select("_row", "_h")
         if n == WINDOW:
             prints = _fingerprints(sized).select("_f").distinct()
             near = (_fingerprints(found).join(_sent(prints, prints.count()), "_f", "left_semi")
                     .select("_row").distinct())
             found = _hashed(docs.join(near, "_row", "left_semi"), "text").select("_row", "_h")
-        places = _grams(found, n).select("_row", F.posexplode("_h").alias("start", "_f"))
+        places = _unnested(_grams(found, n).select("_row", F.posexplode_outer("_h").alias("start", "_f")))
         hits.append(places.join(_sent(windows, windows.count()), "_f")
                     .select("_row", "start", (F.col("start") + n).alias("end"), "item_id"))
     out = hits[0]
@@ -120,15 +131,17 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     letters and other characters beyond ASCII, with A-Z read as a-z.  Null texts
     have no words; items without words are never found.
     """
-    hits = benchmark_hits(documents, benchmark)
+    spark = documents.sparkSession
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    hits = benchmark_hits(documents, benchmark).checkpoint()
     before = Window.partitionBy("_row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = hits.select("_row", "start", "end").distinct()
     covered = (spans.withColumn("_upto", F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0))))
                .groupBy("_row").agg(F.sum(F.greatest(F.col("end") - F.col("_upto"), F.lit(0))).alias("n_hit")))
     named = (hits.select("_row", F.col("item_id").cast("string").alias("item")).distinct()
              .groupBy("_row").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"), F.regexp_count(
-        F.translate(F.coalesce("text", F.lit("")), _UPPER, _UPPER.lower()), F.lit(_WORD)).cast("long").alias("n_words"))
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("_row"),
+                            F.size(_words("text")).cast("long").alias("n_words"))
     return (rows.join(covered.join(named, "_row"), "_row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),

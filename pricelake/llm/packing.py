@@ -69,7 +69,8 @@ def pack(documents: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCK
     """
     if batch_tokens < max_length:
         raise ValueError("a batch must hold one sequence of the largest length")
-    tokens = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")) + 1
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    tokens = F.size(words) + 1
     pieces = (documents.select("doc_id", tokens.alias("_all"), F.xxhash64("doc_id", "text").alias("_row"))
               .select("doc_id", "_row", "_all",
                       F.explode(F.sequence(F.lit(0), F.ceil(F.col("_all") / max_length).cast("int") - 1))
