@@ -148,6 +148,13 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     F.col("n_hit").isNotNull().alias("contaminated")))
 
 
+def uncontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any benchmark passage."""
+    hit = benchmark_hits(documents, benchmark).select(F.col("_row").alias("_hit")).distinct()
+    keyed = documents.withColumn("_hit", F.xxhash64("doc_id", "text"))
+    return keyed.join(hit, "_hit", "left_anti").drop("_hit")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Contamination of every document by the benchmark, with a digest of the items found."""
     found = contamination(spark.read.parquet(f"{sf_dir}/documents.parquet"),

@@ -153,8 +153,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Two documents are linked if the Jaccard similarity of their sets of 5-word
     shingles is at least 0.8.  Returns ``doc_id``, ``class_id`` (the smallest
     ``doc_id`` reachable over links), ``n_links`` (other documents linked to this
-    one, exact copies included) and ``kept`` (true for one row of each group),
-    one row per input row.
+    one, exact copies included), ``kept`` (true for one row of each group, and its
+    repeats) and ``row_hash`` (of ``doc_id`` and ``text``), one row per input row.
 
     Texts of one to four words are linked only to equal ones.  Null texts and
     texts without words are linked to nothing and kept.  A null ``doc_id`` is
@@ -203,9 +203,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = rows.join(first.select("root", "class_id", F.col("head._row").alias("head")), "root", "left")
     return rows.select("doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
                        .alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                       (F.col("root").isNull() | (F.col("head") == F.col("_row"))).alias("kept"))
+                       (F.col("root").isNull() | (F.col("head") == F.col("_row"))).alias("kept"),
+                       F.col("_row").alias("row_hash"))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each group, the row with the smallest ``doc_id``."""
+    first = near_duplicates(documents.select("doc_id", "text")).filter("kept").select(F.col("row_hash").alias("_kept"))
+    keyed = documents.withColumn("_kept", F.xxhash64("doc_id", "text"))
+    return keyed.join(first.distinct(), "_kept", "left_semi").dropDuplicates(["_kept"]).drop("_kept")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups and link counts of all documents."""
-    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("row_hash")

@@ -54,8 +54,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, at = text_bytes(texts)
         bodies = [codec.compress(data[a:b], asbytes=True) for a, b in zip(at, at[1:])]
         yield pa.record_batch([
-            *(batch.column(c) for c in ("doc_id", "_id", "_text")), pa.array(bodies, pa.binary()),
-            pa.compute.binary_length(texts)], names=["doc_id", "_id", "_text", "body", "size"])
+            *(batch.column(c) for c in ("doc_id", "others", "_id", "_text")), pa.array(bodies, pa.binary()),
+            pa.compute.binary_length(texts)], names=["doc_id", "others", "_id", "_text", "body", "size"])
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -228,8 +228,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if texts.null_count:
             left = pa.compute.if_else(texts.is_null(), pa.scalar(None, pa.string()), left)
         yield pa.record_batch([batch.column("doc_id"), left, pa.array(words.counts.astype(np.int64)),
-                               pa.array(removed.astype(np.int64))],
-                              names=["doc_id", "text", "n_words", "n_removed"])
+                               pa.array(removed.astype(np.int64)), batch.column("others")],
+                              names=["doc_id", "text", "n_words", "n_removed", "others"])
 
 
 def _repeats(bundles: DataFrame, buckets: int, both: bool) -> DataFrame:
@@ -242,17 +242,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     Takes any table with an integral ``doc_id`` and a ``text``; returns its
     ``doc_id`` and the columns ``text`` (what is left, other white space
-    unchanged), ``n_words`` and ``n_removed``, one row per input row.
+    unchanged), ``n_words``, ``n_removed`` and ``others`` (a struct with the
+    table's other columns), one row per input row.
 
     A null text stays null and has no words.  A null ``doc_id`` counts as larger
     than any other.  Rows that repeat a ``doc_id`` don't remove each other's
     words.  Texts of fewer than 13 words lose nothing.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    others = F.struct(F.lit(True).alias("_"), *(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")))
     keyed = documents.select(
-        "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
+        "doc_id", "text", others.alias("others"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
         F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("_text"))
-    packed = keyed.mapInArrow(_pack, f"doc_id {kind}, _id long, _text int, body binary, size int")
+    rest = keyed.schema["others"].dataType.simpleString()
+    packed = keyed.mapInArrow(_pack, f"doc_id {kind}, others {rest}, _id long, _text int, body binary, size int")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     shared = _repeats(keyed.select("_id", "_text", "text").mapInArrow(_anchors(buckets), _BUNDLES), buckets, True)
@@ -260,7 +263,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     near = packed.join(shared, ["_id", "_text"], "left")
     repeated = _repeats(near.mapInArrow(_extended(buckets), _BUNDLES), buckets, False)
     return (packed.join(repeated, ["_id", "_text"], "left")
-            .mapInArrow(_cut, f"doc_id {kind}, text string, n_words long, n_removed long"))
+            .mapInArrow(_cut, f"doc_id {kind}, text string, n_words long, n_removed long, others {rest}"))
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
