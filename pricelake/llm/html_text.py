@@ -28,7 +28,7 @@ MIN_IMPORTANCE = 0.2
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+    "a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 HIDDEN = frozenset("head script style noscript template iframe object svg math canvas audio video".split())
 LAYOUT_TAGS = frozenset("nav footer aside form button select textarea menu dialog".split())
 LAYOUT_NAMES = frozenset("""
@@ -64,10 +64,11 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self._flush()
-            while (last := self._block()[0]) == "p" or last in ENDS.get(tag, ()):
-                self._close(last)
         if tag in VOID:
             return
+        if tag not in INLINE:
+            while (last := self._block()[0]) == "p" or last in ENDS.get(tag, ()):
+                self._close(last)
         _, path, dropped, main = self._open[-1] if self._open else ("", "", False, False)
         values = dict(attrs)
         said = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
