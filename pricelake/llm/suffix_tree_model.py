@@ -5,9 +5,8 @@ bytes.  A context is a state if it makes up at least ``MIN_SHARE`` of the
 training text and its next-byte distribution diverges from that of the state one
 byte shorter.  Each state's distribution is smoothed with its parent's.  A byte
 is scored in the longest state that ends the text before it.  A token's
-probability is that of its spelling there, mixed with the token's own frequency
-in training; the tree's part is the share of tokens that training saw once, which
-estimates how often a new one comes.
+probability is the mean of that of its spelling there and of its smoothed
+frequency in training, where all words that training lacks are one class.
 
 ``MIN_SHARE`` bounds the tree whatever the corpus size (at most 1 / MIN_SHARE
 contexts per length), so it may go to every task.  Counts come from all training
@@ -163,14 +162,13 @@ def train_suffix_tree(texts: DataFrame) -> SuffixTree:
     return SuffixTree(levels)
 
 
-def _mixed(frequency: np.ndarray, spelled: np.ndarray, new: float) -> np.ndarray:
-    """Log10 of ``(1 - new) * frequency + new * 10 ** spelled``."""
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(np.log((1 - new) * frequency), np.log(new) + spelled * np.log(10)) / np.log(10)
+def _mixed(unigram: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    """Log10 of the mean of two probabilities given as log10."""
+    return np.logaddexp(unigram * np.log(10), spelled * np.log(10)) / np.log(10) - np.log10(2)
 
 
-def _score(tree, table, texts: int, tokens: int, new: float):
-    end_share = texts / max(tokens, 1)
+def _score(tree, table, end: float, scale: float):
+    """``end``: log10 unigram probability of a text's end; ``scale``: log10 of the unigram's total."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (known, counts) = tree.value, table.value
@@ -189,13 +187,13 @@ def _score(tree, table, texts: int, tokens: int, new: float):
             base, mixed = np.zeros(len(hashes)), np.zeros(len(hashes))
             times = counts[place[found]]
             base[found] = np.log10(times + 0.5)
-            mixed[found] = _mixed(times / max(tokens, 1), spelled[found], new)
+            mixed[found] = _mixed(base[found] - scale, spelled[found])
             sums = [np.concatenate([[0], np.cumsum(x)]) for x in (found, base, mixed)]
             n_known, base, mixed = (x[words.first[1:]] - x[words.first[:-1]] for x in sums)
             rest = pa.array(np.concatenate([[0], np.cumsum(~found)])[words.first].astype(np.int32))
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(n_known),
-                pa.array(base), pa.array(mixed + _mixed(np.full(len(ends), end_share), ends, new)),
+                pa.array(base), pa.array(mixed + _mixed(np.full(len(ends), end), ends)),
                 pa.ListArray.from_arrays(rest, pa.array(hashes[~found])),
                 pa.ListArray.from_arrays(rest, pa.array(spelled[~found]))],
                 names=["doc_id", "n_tokens", "n_known", "logs", "score", "rest", "spelled"])
@@ -220,7 +218,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     times = {r.n: r["count"] for r in vocabulary.groupBy("n").count().collect()}  # few counts differ
     n_train = sum(n * k for n, k in times.items()) + texts
     scale = np.log10(n_train + 0.5 * (sum(times.values()) + (texts > 0) + 1))
-    new = (times.get(1, 0) + 1) / (n_train + 2)
+    end = float(np.log10(texts + 0.5) - scale)
     least, room = 1, TABLE_WORDS
     for n in sorted(times, reverse=True):
         room -= times[n]
@@ -232,7 +230,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", "text").mapInArrow(
-        _score(spark.sparkContext.broadcast(tree), spark.sparkContext.broadcast(table), texts, n_train, new),
+        _score(spark.sparkContext.broadcast(tree), spark.sparkContext.broadcast(table), end, float(scale)),
         f"doc_id {kind}, n_tokens long, n_known long, logs double, score double, "
         "rest array<long>, spelled array<double>").checkpoint()
     scored = scored.withColumn("_row", F.monotonically_increasing_id())
@@ -242,12 +240,12 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
             .select("_row", F.col("word.rest").alias("key"), "word.spelled")
             .join(vocabulary.filter(F.col("n") < least), "key", "left").groupBy("_row")
             .agg(F.sum(F.log10(times + 0.5)).alias("more"), F.count("n").alias("seen"),
-                 F.sum(F.when(times == 0, F.col("spelled") + float(np.log10(new))).otherwise(
-                     F.log10(times * (1 - new) / max(n_train, 1) + F.pow(F.lit(10.0), "spelled") * new))).alias("mixed")))
+                 F.sum(F.log10(((times + 0.5) / float(10 ** scale) + F.pow(F.lit(10.0), "spelled")) / 2))
+                 .alias("mixed")))
     return scored.join(rare, "_row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("seen", zero) + int(texts > 0)).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more", zero) + float(np.log10(texts + 0.5)) - F.col("n_tokens") * float(scale))
+        (F.col("logs") + F.coalesce("more", zero) + end - (F.col("n_tokens") - 1) * float(scale))
         .alias("base_score"), (F.col("score") + F.coalesce("mixed", zero)).alias("score"))
 
 

@@ -14,8 +14,9 @@ from pricelake.llm import suffix_tree_model as sm
 def test_baseline_and_gain_over_it(spark, monkeypatch, table):
     monkeypatch.setattr(sm, "TABLE_WORDS", table)
     pick = random.Random(6)
-    word = lambda: "".join(pick.choices(["th", "er", "ing", "Re", "é"], k=pick.randrange(1, 5)))
-    rows = [(i, " ".join(word() for _ in range(pick.randrange(40)))) for i in range(200)]
+    # Made-up texts, each over the syllables of one of six languages.
+    word = lambda i: "".join(pick.choices([f"{'abcdfg'[i % 6]}{x}" for x in ("th", "er", "Re", "é")], k=pick.randrange(1, 4)))
+    rows = [(i, " ".join(word(i) for _ in range(pick.randrange(90)))) for i in range(200)]
     rows += [(300, None), (301, ""), (3, rows[3][1]), (3, rows[3][1]), (None, "unseen words THER")]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = sm.score_texts(df, df.filter("doc_id < 150")).collect()
@@ -48,4 +49,5 @@ def test_empty_tables(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert sm.score_texts(df.limit(0), df).collect() == []
     row = sm.score_texts(df, df.limit(0)).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and abs(row.score + 5 * math.log10(256) + 3 * math.log10(2)) < 1e-6
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and abs(
+        row.score - 2 * math.log10((1 + 256 ** -2) / 2) - math.log10((1 + 1 / 256) / 2)) < 1e-6
