@@ -38,7 +38,9 @@ PARENT_WEIGHT = 4.0
 MIN_PAIR_SHARE = MIN_SHARE / 50
 TABLE_WORDS = 1 << 20
 #: Distinct counts that a task holds before it sends them on.
-HELD = 1 << 20
+HELD = 1 << 19
+#: Text bytes that a task works on at once; every byte needs several numbers.
+STEP = 1 << 20
 
 _WORD_END, _TEXT_END = 0x20, 0x0A
 _BYTE = np.arange(256, dtype=np.uint8)
@@ -92,11 +94,11 @@ def _summed(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(_grams(split_words(b.column("text")))[0] for b in steps(batches))
+    return _summed(_grams(split_words(b.column("text")))[0] for b in steps(batches, size=STEP))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches))
+    return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches, size=STEP))
 
 
 class SuffixTree:
@@ -172,7 +174,7 @@ def _score(tree, table, end: float, scale: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (known, counts) = tree.value, table.value
-        for batch in steps(batches):
+        for batch in steps(batches, size=STEP):
             words = split_words(batch.column("text"))
             grams, first = _grams(words)
             some, at = np.unique(grams, return_inverse=True)

@@ -124,13 +124,14 @@ def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     return Words(data, rows, start, end, np.searchsorted(start, rows))
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``STEP_BYTES`` of text, so memory stays bounded."""
+def steps(batches: Iterator[pa.RecordBatch], column: str = "text",
+          size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``size`` bytes of text, so memory stays bounded."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes, dtype=np.int64) // STEP_BYTES
+        block = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             yield batch.slice(low, high - low)
