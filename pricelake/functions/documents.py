@@ -15,8 +15,21 @@ from pricelake.functions.text import _col
 
 
 def parse(body: Column | str) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The body as a VARIANT, NULL when it is not valid JSON.
+
+    The parser stops after the first value, so text after it would pass.  Inside
+    brackets and as a member of an object, only a single whole value parses.
+    """
+    text = _col(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    member = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
+    return F.when(single & member.isNotNull(), F.try_parse_json(text))
+
+
+def valid_text(body: Column | str) -> Column:
+    """The body itself, NULL when it is not valid JSON."""
+    return F.when(parse(body).isNotNull(), _col(body))
 
 
 def top_level_char(body: Column | str) -> Column:

@@ -12,6 +12,7 @@ key their echoed request decides.
 from __future__ import annotations
 
 import datetime as _dt
+import http.client
 import json
 import sys
 import time
@@ -173,6 +174,8 @@ class HttpTransport:
         except urllib.error.URLError as e:
             kind = "timeout" if "timed out" in str(e.reason) else "network"
             return None, None, kind
+        except (OSError, http.client.HTTPException):  # a connection dropped while reading
+            return None, None, "network"
 
 
 def ship_by_value(transport: Transport) -> None:
@@ -425,7 +428,7 @@ WHERE p.product_cls_cd = '01'
 
 ECO_REQUEST_GRID_SQL = """
 SELECT DISTINCT category_cd AS p_itemcategorycode, item_cd AS p_itemcode, kind_cd AS p_kindcode,
-       rank_cd AS p_productrankcode, '01' AS p_productclscode, 'all' AS p_countrycode,
+       rank_cd AS p_productrankcode, '01' AS p_product_cls_code, 'all' AS p_countrycode,
        'N' AS p_convert_kg_yn, (SELECT max(res_dt) FROM eco_prices) AS p_regday
 FROM eco_prices"""
 

@@ -130,6 +130,11 @@ def region_movers(spark: SparkSession, root: str) -> DataFrame:
     return reports.region_movers(price_rise_top3(spark, root), "rise")
 
 
+def region_movers_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Fallers of all regions in rank order."""
+    return reports.region_movers(price_drop_top3(spark, root), "drop")
+
+
 def price_card_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display texts of the rise and drop cards."""
     comparison = latest_price_comparison(spark, root)
@@ -372,7 +377,7 @@ def movers_from_raw_written(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ collection
 
 # Parameters every eco request shares unless a parameter set overrides them.
-ECO_COMMON_PARAMS = {"p_productclscode": "01", "p_countrycode": "all", "p_convert_kg_yn": "N"}
+ECO_COMMON_PARAMS = {"p_product_cls_code": "01", "p_countrycode": "all", "p_convert_kg_yn": "N"}
 
 
 def category_request_grid(spark: SparkSession, root: str) -> DataFrame:

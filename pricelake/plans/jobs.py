@@ -45,23 +45,24 @@ def load_region_prices(region_docs: DataFrame, product_catalog: DataFrame, path:
                        staging_path: str, day: str | None = None) -> dict:
     """Load the newest region day into ``path``.
 
-    Rows of the batch day replace that day's partition.  Rows dated earlier
-    (stale ``lastest_day``) replace only their own (country_cd, product_no,
-    res_dt) inside the existing older partitions, never the whole day.
+    Rows of the documents' day replace that day's partition.  Rows dated otherwise
+    (stale ``lastest_day``) or not at all replace only their own (country_cd,
+    product_no, res_dt) inside the existing partitions, never the whole day.
     """
     spark = region_docs.sparkSession
     rows = sinks.stage(silver.silver_region_prices(region_docs, product_catalog, day),
                        f"{staging_path}/batch")
-    batch_day = rows.agg(F.max("res_dt")).first()[0]
-    if batch_day is None:
+    newest = day or region_docs.agg(F.max("dt")).first()[0]
+    if newest is None:
         return {"written": 0}
-    current = rows.filter(F.col("res_dt") == F.lit(batch_day))
-    older = rows.filter(F.col("res_dt") < F.lit(batch_day))
+    batch_day = F.to_date(F.lit(str(newest).replace("-", "")), "yyyyMMdd")
+    current = rows.filter(F.col("res_dt") == batch_day)
+    older = rows.filter(~F.col("res_dt").eqNullSafe(batch_day))
     sinks.write_days(current, path, DAY_PARTITIONS)
     existing = sinks.read_parquet_if_exists(spark, path, schemas.REGION_PRICES)
     keys = ["country_cd", "product_no", "res_dt"]
-    old_days = older.select("dt").distinct()
-    touched = existing.join(old_days, "dt", "left_semi")
+    old_days = older.select(F.col("dt").alias("_day")).distinct()
+    touched = existing.join(old_days, existing["dt"].eqNullSafe(old_days["_day"]), "left_semi")
     replaced = older.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
     match = None
     for k in keys:
@@ -71,7 +72,7 @@ def load_region_prices(region_docs: DataFrame, product_catalog: DataFrame, path:
     merged = sinks.stage(kept.unionByName(older.select(*existing.columns)),
                          f"{staging_path}/older")
     sinks.write_days(merged, path, DAY_PARTITIONS)
-    return {"written": rows.count(), "batch_day": str(batch_day)}
+    return {"written": rows.count(), "batch_day": str(newest)}
 
 
 def load_region_routes(region_docs: DataFrame, product_catalog: DataFrame, root: str,

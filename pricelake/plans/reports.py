@@ -150,7 +150,7 @@ def eco_price_pivot(eco_latest: DataFrame) -> DataFrame:
     keys = ["res_dt", "item_cd", "item_nm"]
     cells = eco_latest.filter(F.col("market_category").isNotNull())
     pivoted = cells.groupBy(*keys).pivot("market_category").agg(F.first("avg_price"))
-    outlets = sorted(c for c in pivoted.columns if c not in keys)
+    outlets = [f"`{c}`" for c in sorted(pivoted.columns) if c not in keys]
     if len(outlets) > 1:
         spread = F.greatest(*outlets) - F.least(*outlets)
     else:

@@ -95,7 +95,7 @@ def category_price_rows(category_docs: DataFrame, price_codes: DataFrame,
     """
     docs = latest_landings(within_days(category_docs, first_day, last_day))
     # ``data`` comes out NULL unless it is an object; ``item`` stays raw JSON text.
-    item = F.from_json("body", "struct<data:struct<item:string>>")["data"]["item"]
+    item = F.from_json(J.valid_text("body"), "struct<data:struct<item:string>>")["data"]["item"]
     items = F.from_json(item, f"array<{_CATEGORY_ITEM}>")
     rows = docs.select(
         F.col("product_cls").alias("product_cls_cd"), F.col("country").alias("country_cd"),
@@ -226,7 +226,7 @@ def market_entries(docs: DataFrame) -> DataFrame:
     A body that is an array gives its elements; a lone object is one entry;
     invalid JSON gives nothing.  Values are read as text (numbers included).
     """
-    entries = F.from_json("body", f"array<{_MARKET_ENTRY}>")
+    entries = F.from_json(J.valid_text("body"), f"array<{_MARKET_ENTRY}>")
     keep = [c for c in docs.columns if c != "body"]
     rows = docs.select(*keep, F.explode(entries).alias("e"))
     county = F.col("e.countyname")

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest export written as one CSV file; larger ones are written in parallel
-# as several part files, each with its header.
-SINGLE_CSV_ROW_LIMIT = 5_000_000
+from pricelake.session import work_folder
 
 
 def _fs(spark: SparkSession, path: str):
@@ -107,25 +105,31 @@ def merge_store_keys(rows: DataFrame, store_path: str, staging_path: str,
     if not touched:
         return
     existing = read_parquet_if_exists(spark, store_path, schemas.RAW_STORE)
-    match = None
+    # One condition per feed with a list of its days: it prunes partitions, and
+    # its depth doesn't grow with the number of days.
+    *outer, day = partitions
+    days: dict[tuple, list] = {}
     for values in touched:
-        cond = None
-        for col, value in zip(partitions, values):
-            c = F.col(col) == F.lit(value)
-            cond = c if cond is None else cond & c
-        match = cond if match is None else match | cond
+        days.setdefault(values[:-1], []).append(values[-1])
+    match = F.lit(False)
+    for values, some in days.items():
+        cond = F.col(day).isin(some)
+        for col, value in zip(outer, values):
+            cond = cond & (F.col(col) == value)
+        match = match | cond
     kept = existing.filter(match).join(staged.select("object_key"), "object_key", "left_anti")
     merged = stage(kept.unionByName(staged), f"{staging_path}/merged")
     write_days(merged, store_path, partitions, rebalance=True)
 
 
-def export_csv(df: DataFrame, path: str, single_file_limit: int = SINGLE_CSV_ROW_LIMIT) -> int:
-    """Write ``df`` as CSV with a header and no index, replacing an earlier export.
+def export_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as one CSV file with a header and no index, replacing an earlier export.
 
-    Returns the number of data lines written.  Up to ``single_file_limit`` rows
-    go into one file; a larger export is written in parallel as part files.
+    The rows are computed in parallel and written to the work folder first; only
+    copying them into the file is a single task.  White space around values is
+    kept.  Returns the number of data lines.
     """
-    n = df.count()
-    out = df.coalesce(1) if n <= single_file_limit else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    return n
+    rows = stage(df, work_folder(df.sparkSession, "csv-export"))
+    (rows.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return rows.count()
