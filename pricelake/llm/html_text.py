@@ -8,7 +8,8 @@ names a menu, header, footer, sidebar, notice, advert, form or comment.
 
 Equal pages of a host count once, so copies of an article don't make it look
 like layout.  Node counts are summed before and after the shuffle; a page meets
-only its host's few low nodes, never other pages.
+only its host's few low nodes, never other pages.  The pages of every host are
+spread over ``SPREAD`` join keys, so one large host doesn't end up in one task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 MIN_PAGES = 8
 #: Entropy of a node's texts, relative to all different, below which it is layout.
 MIN_IMPORTANCE = 0.2
+#: Join keys over which the pages of a host are spread.
+SPREAD = 64
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
@@ -156,7 +159,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     hosted = pages.select("page_id", "url", "html", F.nullif(host, F.lit("")).alias("host"))
     low = low_importance_nodes(hosted.filter("host IS NOT NULL"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (hosted.join(low, "host", "left").select("page_id", "url", "html", "low")
+    spread = hosted.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
+    parts = low.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (spread.join(parts, ["host", "part"], "left").select("page_id", "url", "html", "low")
             .mapInArrow(_extract, f"page_id {kind}, url string, text string"))
 
 
