@@ -1,11 +1,14 @@
 """Command line for scheduled runs.
 
     python -m pricelake gold    --tables DIR --out DIR [--fail-on-check]
-    python -m pricelake refresh --tables DIR --env DIR [--run-day yyyy-MM-dd]
+    python -m pricelake refresh --tables DIR --env DIR [--run-day yyyy-MM-dd] [--service URL]
+                                [--fail-on-check]
     python -m pricelake export  --tables DIR --mart NAME --out DIR
     python -m pricelake report  --tables DIR --name QUERY [--rows N]
 
-``--tables`` is a folder of ``<table>.parquet`` datasets.  The Spark master and
+With ``--service`` the refresh first collects the day from the price service; the
+credentials come from the environment variables PRICELAKE_CERT_KEY and
+PRICELAKE_CERT_ID.  ``--tables`` is a folder of ``<table>.parquet`` datasets.  The Spark master and
 settings come from the usual ``spark-submit`` / ``SPARK_CONF`` mechanisms.
 """
 
@@ -14,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
+import os
 
 from pricelake.session import build_session
 
@@ -30,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--tables", required=True)
     r.add_argument("--env", required=True)
     r.add_argument("--run-day", help="yyyy-MM-dd; clean only this day's window")
+    r.add_argument("--service", help="address of the price service to collect from first")
+    r.add_argument("--fail-on-check", action="store_true")
     e = sub.add_parser("export", help="export one mart as CSV")
     e.add_argument("--tables", required=True)
     e.add_argument("--mart", required=True)
@@ -41,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    from pricelake.plans import from_folder, gold, jobs
+    from pricelake.plans import collect, from_folder, gold, jobs
     from pricelake.sources.tables import TableFolder
 
     t = TableFolder(spark, args.tables)
@@ -51,10 +57,16 @@ def main(argv: list[str] | None = None) -> int:
                                 fail_on_check=args.fail_on_check)
         print(json.dumps({"marts": build.row_counts, "checks": build.checks}, ensure_ascii=False))
     elif args.command == "refresh":
-        names = ("category_docs", "region_docs", "market_docs", "product_catalog", "price_codes",
-                 "region_points", "season_calendar")
+        names = ["product_catalog", "price_codes", "region_points", "season_calendar"]
+        transport = None
+        if args.service:
+            transport = collect.HttpTransport(args.service, os.environ["PRICELAKE_CERT_KEY"],
+                                              os.environ["PRICELAKE_CERT_ID"])
+        else:
+            names += ["category_docs", "region_docs", "market_docs"]
         run_day = dt.date.fromisoformat(args.run_day) if args.run_day else None
-        steps = jobs.run_daily_refresh({n: t.read(n) for n in names}, args.env, run_day=run_day)
+        steps = jobs.run_daily_refresh({n: t.read(n) for n in names}, args.env, run_day=run_day,
+                                      transport=transport, fail_on_check=args.fail_on_check)
         print(json.dumps(steps, ensure_ascii=False))
     elif args.command == "export":
         if args.mart not in gold.MART_NAMES:

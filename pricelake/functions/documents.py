@@ -14,22 +14,39 @@ from pyspark.sql import functions as F
 from pricelake.functions.text import _col
 
 
-def parse(body: Column | str) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON.
+#: What Spark's JSON reader accepts beyond JSON itself.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def valid_text(body: Column | str) -> Column:
+    """The body itself, NULL when it is not valid JSON.
 
-    The parser stops after the first value, so text after it would pass.  Inside
+    The reader stops after the first value, so text after it would pass.  Inside
     brackets and as a member of an object, only a single whole value parses.
+    Repeated keys are valid, whatever the session's settings.
     """
     text = _col(body)
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
-    member = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
-    return F.when(single & member.isNotNull(), F.try_parse_json(text))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"b":'), text, F.lit("}")), "b string, _bad string",
+                         {**_STRICT, "columnNameOfCorruptRecord": "_bad"})
+    return F.when((F.size(listed) == 1) & member["_bad"].isNull(), text)
 
 
-def valid_text(body: Column | str) -> Column:
-    """The body itself, NULL when it is not valid JSON."""
-    return F.when(parse(body).isNotNull(), _col(body))
+def parse(body: Column | str) -> Column:
+    """The body as a VARIANT, NULL when it is not valid JSON."""
+    return F.try_parse_json(valid_text(body))
+
+
+def objects_of(text: Column, entry_type: str) -> Column:
+    """The objects of a JSON array as structs of ``entry_type``; a lone object is one.
+
+    Elements of other kinds are left out.  The typed reader gives NULL for an
+    array that holds one, and only then is the array taken apart.
+    """
+    typed = F.from_json(text, f"array<{entry_type}>")
+    elements = F.filter(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"), is_object)
+    apart = F.transform(elements, lambda e: F.try_variant_get(e, "$", entry_type))
+    return F.filter(F.coalesce(typed, apart), lambda e: e.isNotNull())
 
 
 def top_level_char(body: Column | str) -> Column:
@@ -57,12 +74,6 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def array_of(v: Column, element_type: str) -> Column:
-    """An array (or a lone object wrapped as one element) cast to ``array<element_type>``."""
-    return F.when(is_array(v), F.try_variant_get(v, "$", f"array<{element_type}>")) \
-        .when(is_object(v), F.array(F.try_variant_get(v, "$", element_type)))
-
-
 def text_or_first(v: Column) -> Column:
     """A scalar as text; an array gives its first element as text, NULL when empty."""
     return F.when(is_array(v), F.try_variant_get(v, "$[0]", "string")) \

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.session import work_folder
+
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "ranking") -> DataFrame:
@@ -24,28 +26,29 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
-                limit: int | None = None) -> DataFrame:
-    """Number rows 1, 2, … in ``order`` (int column ``name``); keep the first ``limit``.
+                limit: int | None = None, kind: str = "int") -> DataFrame:
+    """Number rows 1, 2, … in ``order`` (column ``name`` of type ``kind``); keep the first ``limit``.
 
     With a limit, Spark's ordered top-k keeps only ``limit`` rows per partition
     before merging, and the few survivors are numbered in one small task.
     """
     if limit is not None:
         top = df.orderBy(*order).limit(limit)
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast(kind))
     # All columns follow the order as tie-breakers, so a re-run task numbers
     # tied rows the same way.
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order, *df.columns)
-    tagged = ranged.withColumns({
-        "_part": F.spark_partition_id(),
-        "_mono": F.monotonically_increasing_id(),
-    }).withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    part = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    # Range bounds are sampled anew each time the rows are computed, so both the
+    # counts and the numbers come from one written copy.
+    folder = work_folder(df.sparkSession, "numbered")
+    ranged.withColumns({"_part": part, "_local": local}).write.parquet(folder)
+    tagged = df.sparkSession.read.parquet(folder)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # One offset row per partition: bounded by the partition count.
-    return (tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-            .drop("_part", "_mono", "_local", "_offset"))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast(kind))
+            .drop("_part", "_local", "_offset"))

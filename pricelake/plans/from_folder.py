@@ -410,6 +410,43 @@ def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+def channel_comparison_for_day(spark: SparkSession, root: str) -> DataFrame:
+    """Retail against traditional prices on the newest survey day, overall and per category."""
+    return reports.channel_comparison_for_day(channel_daily_stats(spark, root))
+
+
+def market_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every survey day's mean price against the previous day, a month and a year earlier."""
+    return reports.market_price_changes(TableFolder(spark, root).market_prices)
+
+
+def ordered_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The five price reports of the dashboard in reading order."""
+    return reports.ordered_reports({
+        "eco_category_stats": eco_category_stats(spark, root),
+        "eco_latest_statistics": eco_latest_statistics(spark, root),
+        "channel_stats": channel_stats(spark, root), "region_stats": region_stats(spark, root),
+        "region_comparison": region_comparison(spark, root)})
+
+
+def silver_eco_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Load the eco documents into a fresh silver table and read it back."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "eco")
+    jobs.load_eco_prices(t.eco_docs, t.price_codes, f"{work}/eco_prices", f"{work}/staging")
+    return sinks.read_parquet_if_exists(spark, f"{work}/eco_prices", schemas.ECO_PRICES)
+
+
+def backfill_market_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the market history with the yearly backfill documents merged in, and read it back."""
+    t = TableFolder(spark, root)
+    path = f"{work_folder(spark, 'history')}/market_prices"
+    new = silver.backfilled_market_prices(t.market_docs, t.price_codes, t.product_catalog)
+    sinks.write_days(silver.backfill_market_history(t.market_prices, new), path,
+                     jobs.DAY_PARTITIONS, rebalance=True)
+    return sinks.read_parquet_if_exists(spark, path, schemas.MARKET_PRICES)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the listing and of the gold build's mart sizes.
 
@@ -438,7 +475,8 @@ def silver_region_prices_written(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     work = work_folder(spark, "silver")
     jobs.load_region_prices(t.region_docs, t.product_catalog, f"{work}/region_prices",
-                            f"{work}/staging")
+                            f"{work}/staging", other_paths={
+                                r: f"{work}/region_prices_{r}" for r in ("livestock", "grocery")})
     return sinks.read_parquet_if_exists(spark, f"{work}/region_prices", schemas.REGION_PRICES) \
         .select(*silver.REGION_COLUMNS)
 

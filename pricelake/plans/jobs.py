@@ -10,7 +10,7 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
@@ -19,8 +19,6 @@ from pricelake.operators import union_batches
 from pricelake.sources import sinks
 
 DAY_PARTITIONS = ("year", "month", "dt")
-# Largest number of replaced days handled as a literal filter list.
-MAX_LITERAL_DAYS = 5000
 
 
 # ------------------------------------------------------------------ silver loads
@@ -42,37 +40,40 @@ def load_category_prices(category_docs: DataFrame, price_codes: DataFrame, path:
 
 
 def load_region_prices(region_docs: DataFrame, product_catalog: DataFrame, path: str,
-                       staging_path: str, day: str | None = None) -> dict:
-    """Load the newest region day into ``path``.
+                       staging_path: str, day: str | None = None,
+                       other_paths: dict[str, str] | None = None) -> dict:
+    """Load the newest region day: main categories into ``path`` and, when
+    ``other_paths`` names them, livestock and grocery rows into their own tables.
 
     Rows of the documents' day replace that day's partition.  Rows dated otherwise
     (stale ``lastest_day``) or not at all replace only their own (country_cd,
-    product_no, res_dt) inside the existing partitions, never the whole day.
+    product_no, res_dt) inside the existing partitions, never the whole day.  A
+    table that gets no rows isn't touched.
     """
-    spark = region_docs.sparkSession
-    rows = sinks.stage(silver.silver_region_prices(region_docs, product_catalog, day),
+    newest = day or silver.latest_region_day(region_docs)
+    batch_day = F.try_to_date(F.lit(str(newest).replace("-", "")), "yyyyMMdd")
+    rows = sinks.stage(silver.region_price_routes(region_docs, product_catalog, newest),
                        f"{staging_path}/batch")
-    newest = day or region_docs.agg(F.max("dt")).first()[0]
-    if newest is None:
-        return {"written": 0}
-    batch_day = F.to_date(F.lit(str(newest).replace("-", "")), "yyyyMMdd")
-    current = rows.filter(F.col("res_dt") == batch_day)
-    older = rows.filter(~F.col("res_dt").eqNullSafe(batch_day))
-    sinks.write_days(current, path, DAY_PARTITIONS)
-    existing = sinks.read_parquet_if_exists(spark, path, schemas.REGION_PRICES)
-    keys = ["country_cd", "product_no", "res_dt"]
-    old_days = older.select(F.col("dt").alias("_day")).distinct()
-    touched = existing.join(old_days, existing["dt"].eqNullSafe(old_days["_day"]), "left_semi")
-    replaced = older.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
-    match = None
-    for k in keys:
-        cond = touched[k].eqNullSafe(replaced[f"_r_{k}"])
-        match = cond if match is None else match & cond
-    kept = touched.join(replaced, match, "left_anti")
-    merged = sinks.stage(kept.unionByName(older.select(*existing.columns)),
-                         f"{staging_path}/older")
+    written = {}
+    for route, target in {"main": path, **(other_paths or {})}.items():
+        written[route] = _merge_region_day(rows.filter(F.col("route") == route).drop("route"),
+                                           target, f"{staging_path}/{route}", batch_day)
+    return {"written": written["main"], "by_route": written, "batch_day": str(newest)}
+
+
+def _merge_region_day(rows: DataFrame, path: str, staging_path: str, batch_day: Column) -> int:
+    n = rows.count()
+    if not n:
+        return 0
+    current = F.coalesce(F.col("res_dt") == batch_day, F.lit(False))
+    sinks.write_days(rows.filter(current), path, DAY_PARTITIONS)
+    older = rows.filter(~current)
+    existing = sinks.read_parquet_if_exists(rows.sparkSession, path, schemas.REGION_PRICES)
+    touched = silver.without_matches(existing, older, ["dt"], "left_semi").select(*existing.columns)
+    kept = silver.without_matches(touched, older, ["country_cd", "product_no", "res_dt"])
+    merged = sinks.stage(kept.unionByName(older.select(*existing.columns)), f"{staging_path}/older")
     sinks.write_days(merged, path, DAY_PARTITIONS)
-    return {"written": rows.count(), "batch_day": str(newest)}
+    return n
 
 
 def load_region_routes(region_docs: DataFrame, product_catalog: DataFrame, root: str,
@@ -88,35 +89,39 @@ def load_region_routes(region_docs: DataFrame, product_catalog: DataFrame, root:
     return counts
 
 
-def merge_market_history(new_rows: DataFrame, path: str, staging_path: str) -> dict:
+def merge_market_history(new_rows: DataFrame, path: str, staging_path: str,
+                         window: tuple[_dt.date, _dt.date] | None = None) -> dict:
     """Merge cleaned market rows into the history at ``path``, replacing whole days.
 
-    Only the affected partitions are rewritten: those receiving new rows and
-    those holding old rows of a replaced day (stale rows filed under a later
-    partition included).  A partition left without rows is overwritten empty.
+    With a ``window`` (first and last day), only days inside it are replaced whole;
+    rows of other days, such as late or wrongly dated ones, replace the same
+    observation only.  Only the affected partitions are rewritten: those receiving
+    new rows and those holding old rows of a replaced day (stale rows filed under a
+    later partition included).  A partition left without rows is overwritten empty.
     Running the merge twice with the same input gives the same table.
     """
     spark = new_rows.sparkSession
     existing = sinks.read_parquet_if_exists(spark, path, schemas.MARKET_PRICES)
     fresh = sinks.stage(new_rows.filter(F.col("res_dt").isNotNull())
                         .select(*silver.MARKET_COLUMNS), f"{staging_path}/new")
-    days = fresh.select("res_dt").distinct()
-    # The replaced days are few (one batch); as a literal list the predicate is
-    # pushed into the history scan, where row-group statistics skip other days.
-    day_list = [r[0] for r in days.limit(MAX_LITERAL_DAYS + 1).collect()]
-    if len(day_list) <= MAX_LITERAL_DAYS:
-        of_replaced_days = existing.filter(F.col("res_dt").isin(day_list))
-    else:
-        of_replaced_days = existing.join(days, "res_dt", "left_semi")
-    stale_parts = of_replaced_days.select(*DAY_PARTITIONS).distinct()
-    new_parts = fresh.select(*DAY_PARTITIONS).distinct()
+    whole = F.lit(True) if window is None else F.col("res_dt").between(*window)
+    days = fresh.filter(whole).select("res_dt").distinct()
+    single = fresh.filter(~whole)
+    # The batch's day range reaches the history scan, where statistics skip files.
+    first, last = fresh.agg(F.min("res_dt"), F.max("res_dt")).first()
+    near = existing.filter(F.col("res_dt").between(F.lit(first), F.lit(last)))
+    replaced = near.join(days, "res_dt", "left_semi").select(*DAY_PARTITIONS)
+    if window is not None:
+        same = silver.without_matches(near, single, silver.OBSERVATION, "left_semi")
+        replaced = replaced.unionByName(same.select(*DAY_PARTITIONS))
     # One small row per touched partition; taken before the old files are replaced.
-    stale = {tuple(r) for r in stale_parts.collect()}
-    affected = stale_parts.unionByName(new_parts).distinct()
+    stale = {tuple(r) for r in replaced.distinct().collect()}
+    affected = replaced.unionByName(fresh.select(*DAY_PARTITIONS)).distinct()
     kept = existing.join(affected, list(DAY_PARTITIONS), "left_semi") \
-        .join(days, "res_dt", "left_anti")
-    merged = sinks.stage(kept.select(*silver.MARKET_COLUMNS).unionByName(fresh),
-                         f"{staging_path}/merged")
+        .join(days, "res_dt", "left_anti").select(*silver.MARKET_COLUMNS)
+    if window is not None:
+        kept = silver.without_matches(kept, single, silver.OBSERVATION)
+    merged = sinks.stage(kept.unionByName(fresh), f"{staging_path}/merged")
     sinks.write_days(merged, path, DAY_PARTITIONS, rebalance=True)
     filled = {tuple(r) for r in merged.select(*DAY_PARTITIONS).distinct().collect()}
     emptied = sorted(stale - filled)
@@ -127,6 +132,22 @@ def merge_market_history(new_rows: DataFrame, path: str, staging_path: str) -> d
             "emptied_partitions": len(emptied)}
 
 
+def load_eco_prices(eco_docs: DataFrame, price_codes: DataFrame, path: str, staging_path: str) -> int:
+    """Clean eco documents into ``path``, replacing only the survey days present.
+
+    The table is partitioned by month, so the other days of a touched month are
+    read and written again.  Returns the number of rows written.
+    """
+    parts = schemas.SILVER_PARTITIONS["eco_prices"]
+    rows = sinks.stage(silver.silver_eco_prices(eco_docs, price_codes), f"{staging_path}/new")
+    existing = sinks.read_parquet_if_exists(rows.sparkSession, path, schemas.ECO_PRICES)
+    touched = silver.without_matches(existing, rows, parts, "left_semi").select(*existing.columns)
+    kept = silver.without_matches(touched, rows, ["res_dt"])
+    merged = sinks.stage(kept.unionByName(rows), f"{staging_path}/merged")
+    sinks.write_days(merged, path, parts, rebalance=True)
+    return rows.count()
+
+
 # ---------------------------------------------------------------------- gold
 
 @dataclass
@@ -263,7 +284,8 @@ def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str = "silver",
                       built_at: str | None = None, transport=None,
-                      run_day: _dt.date | None = None) -> list[tuple[str, str, int]]:
+                      run_day: _dt.date | None = None,
+                      fail_on_check: bool = False) -> list[tuple[str, str, int]]:
     """The scheduled day, in order: collect, clean every feed into silver
     (category days replaced, newest region day loaded, market days merged into
     the history), register the silver tables, rebuild every mart and run the
@@ -276,7 +298,8 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     into the raw store and cleaned.  ``env_root`` holds the environment:
     ``raw/``, ``silver/<table>`` (the market, region and eco history tables are
     read and updated there) and ``gold/``.  ``tables`` also holds the dimensions.
-    Returns (step, target, rows) records.
+    With ``fail_on_check`` the run raises once every mart is built and all checks
+    have run, if any of them failed.  Returns (step, target, rows) records.
     """
     from pricelake.plans import collect
     from pricelake.plans import raw as raw_docs
@@ -310,19 +333,23 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     # With a run day, only that day's window is cleaned: category prices of the
     # day before, market surveys from ten days back (late landings) to the day.
     category_docs, market_docs = tables["category_docs"], tables["market_docs"]
+    window = None
     if run_day is not None:
         asked = run_day - _dt.timedelta(days=1)
         category_docs = silver.within_days(category_docs, asked, asked)
-        market_docs = silver.within_days(market_docs, collect.silver_window(run_day), run_day)
+        window = (_dt.date.fromisoformat(str(collect.silver_window(run_day))), run_day)
+        market_docs = silver.within_days(market_docs, *window)
     # The three feeds load into different tables, so their jobs run concurrently.
     with ThreadPoolExecutor(max_workers=3) as pool:
         category = pool.submit(load_category_prices, category_docs,
                                tables["price_codes"], paths["category_prices"])
         region = pool.submit(load_region_prices, tables["region_docs"], tables["product_catalog"],
-                             paths["region_prices"], f"{staging}/region")
+                             paths["region_prices"], f"{staging}/region",
+                             other_paths={r: f"{silver_root}/region_prices_{r}"
+                                          for r in ("livestock", "grocery")})
         market = pool.submit(merge_market_history, silver.silver_market_prices(
             market_docs, tables["price_codes"], tables["product_catalog"]),
-            paths["market_prices"], f"{staging}/market")
+            paths["market_prices"], f"{staging}/market", window)
         steps.append(("silver", "category_prices", category.result()["written"]))
         steps.append(("silver", "region_prices", region.result()["written"]))
         steps.append(("silver", "market_prices", market.result()["new_rows"]))
@@ -334,7 +361,8 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
     refresh_tables(spark, list(paths.values()))
     read = {n: sinks.read_parquet_if_exists(spark, p, schemas.TABLES[n]) for n, p in paths.items()}
     build = build_gold(read["region_prices"], tables["region_points"], tables["season_calendar"],
-                       read["market_prices"], read["eco_prices"], f"{env_root}/gold", built_at)
+                       read["market_prices"], read["eco_prices"], f"{env_root}/gold", built_at,
+                       fail_on_check)
     steps += [("gold", name, n) for name, n in build.row_counts.items()]
     steps += [("check", name, violations) for name, violations, _ in build.checks]
     return steps

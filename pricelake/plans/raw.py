@@ -83,18 +83,13 @@ def validate_region_response(docs: DataFrame) -> DataFrame:
 def market_verdict(body: Column | str) -> tuple[Column, Column]:
     """Verdict ('corrupt', 'empty', 'ok', 'skip') and entry count of a market document.
 
-    Arrays and objects are checked with streaming JSON functions, which read
-    the whole body without building a value (repeated keys are accepted, as a
-    JSON reader does); only the rare other bodies are parsed to tell a valid
-    scalar ('skip') from junk ('corrupt').
+    Entries are counted whatever they hold.  Repeated keys are valid.
     """
     first = J.top_level_char(body)
     n = F.json_array_length(body)
-    keys = F.json_object_keys(body)
-    verdict = (F.when(first == "[", F.when(n.isNull(), F.lit("corrupt"))
-                      .when(n == 0, F.lit("empty")).otherwise(F.lit("ok")))
-               .when(first == "{", F.when(keys.isNull(), F.lit("corrupt")).otherwise(F.lit("ok")))
-               .when(J.parse(body).isNull(), F.lit("corrupt"))
+    verdict = (F.when(J.valid_text(body).isNull(), F.lit("corrupt"))
+               .when((first == "[") & (n == 0), F.lit("empty"))
+               .when(first.isin("[", "{"), F.lit("ok"))
                .otherwise(F.lit("skip")))
     n_items = F.when(first == "[", n).when(first == "{", F.lit(1)).cast("long")
     return verdict, F.when(verdict.isin("ok", "empty"), n_items)
@@ -168,7 +163,7 @@ def market_backfill_entries(docs: DataFrame) -> DataFrame:
     v = J.parse("body")
     entries = F.when(J.top_level_char("body") == "[", F.try_variant_get(v, "$", "array<variant>")) \
         .when(J.top_level_char("body") == "{", F.array(v))
-    exploded = yearly.select("object_key", "dt", "country", "category", "item", "kind",
+    exploded = yearly.select("object_key", "dt", "product_cls", "country", "category", "item", "kind",
                              "product_rank",
                              F.posexplode(entries).alias("pos", "entry"))
     yyyy = J.string_value(J.field(F.col("entry"), "$.yyyy"))

@@ -8,7 +8,7 @@ the values are rounded half to even, after the means are taken.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pricelake import labels
 from pricelake.functions import price_change_text, product_label, round_whole, whole_price_text
 from pricelake.operators import (
     bounded_broadcast, filter_day_category, filter_region, latest_rows, number_rows,
+    union_batches,
 )
 from pricelake.plans import gold
 
@@ -40,16 +41,17 @@ def channel_stats(channel_daily: DataFrame, day: Day = None, category: str | Non
 
 
 def channel_comparison_unrounded(channel_daily: DataFrame, day: Day = None,
-                                 category: str | None = None) -> DataFrame:
+                                 category: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Products sold in both channels with the unrounded channel means and gap.
 
     One aggregation pass: conditional means and sums per channel, then the
-    products lacking either channel are dropped.
+    products lacking either channel are dropped.  Columns named in ``by`` split
+    the comparison and come first.
     """
     rows = filter_day_category(channel_daily, day, category).filter(F.col("item_nm").isNotNull())
     retail = F.col("channel_type") == labels.RETAIL_CHANNEL
     traditional = F.col("channel_type") == labels.TRADITIONAL_CHANNEL
-    grouped = rows.groupBy("item_nm", "kind_nm").agg(
+    grouped = rows.groupBy(*by, "item_nm", "kind_nm").agg(
         F.avg(F.when(retail, F.col("avg_price"))).alias("retail_avg_price"),
         F.avg(F.when(traditional, F.col("avg_price"))).alias("traditional_avg_price"),
         F.sum(F.when(retail, F.col("record_count"))).cast("long").alias("retail_records"),
@@ -60,7 +62,7 @@ def channel_comparison_unrounded(channel_daily: DataFrame, day: Day = None,
     both = grouped.filter((F.col("_retail_rows") > 0) & (F.col("_traditional_rows") > 0))
     return both.withColumn(
         "price_gap", F.col("retail_avg_price") - F.col("traditional_avg_price")
-    ).select(*COMPARISON_OUT)
+    ).select(*by, *COMPARISON_OUT)
 
 
 def round_comparison(df: DataFrame) -> DataFrame:
@@ -76,6 +78,16 @@ def channel_comparison(channel_daily: DataFrame, day: Day = None,
         .select(*COMPARISON_OUT)
 
 
+def channel_comparison_for_day(channel_daily: DataFrame, day: Day = None) -> DataFrame:
+    """The comparison on one survey day (default: the newest), once over all products
+    (category '전체') and once within each category."""
+    rows = latest_rows(channel_daily, "res_dt") if day is None else filter_day_category(channel_daily, day)
+    named = F.when(~F.col("category_nm").isin("", labels.ALL_CATEGORIES), F.col("category_nm"))
+    rows = rows.withColumn("category", F.explode(F.array_compact(
+        F.array(F.lit(labels.ALL_CATEGORIES), named))))
+    return round_comparison(channel_comparison_unrounded(rows, by=["category"]))
+
+
 def largest_channel_gaps(channel_daily: DataFrame, day: Day = None, category: str | None = None,
                          n: int | None = None) -> DataFrame:
     """Products by absolute unrounded gap, largest first; ``n`` None or 0 keeps all."""
@@ -217,6 +229,79 @@ def region_list(drop_mart: DataFrame) -> DataFrame:
     return drop_mart.select("country_nm").filter(F.col("country_nm").isNotNull()).distinct()
 
 
+# -------------------------------------------------------------- price history
+
+def market_price_changes(market_prices: DataFrame) -> DataFrame:
+    """Mean price per product, region and survey day, with the price of the previous
+    survey day and of the latest ones at least a month and a year earlier.
+
+    One shuffle on product and region; each group holds one row per survey day.
+    """
+    keys = ["product_no", "country_cd", "res_dt"]
+    priced = market_prices.dropna(subset=["price", "product_no", "res_dt"])
+    daily = priced.groupBy(*keys).agg(F.avg("price").alias("avg_price"))
+    columns = []
+    for name, step in (("prev_1d", "'1' DAY"), ("prev_1m", "'1' MONTH"), ("prev_1y", "'1' YEAR")):
+        daily = daily.withColumn(name, F.expr(
+            "last(struct(res_dt, avg_price)) OVER (PARTITION BY product_no, country_cd ORDER BY res_dt "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {step} PRECEDING)"))
+        price = F.col(name)["avg_price"]
+        columns += [F.col(name)["res_dt"].alias(f"{name}_on"), price.alias(f"{name}_pr"),
+                    (F.col("avg_price") / F.nullif(price, F.lit(0.0))).alias(f"{name}_ratio")]
+    return daily.select(*keys, "avg_price", *columns)
+
+
+MARKET_PRICE_CHANGES_SQL = """
+WITH d AS (SELECT product_no, country_cd, res_dt, avg(price) AS avg_price FROM market_prices
+           WHERE price IS NOT NULL AND product_no IS NOT NULL AND res_dt IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, (SELECT max(e.res_dt) FROM d e WHERE e.product_no = d.product_no
+                 AND e.country_cd IS NOT DISTINCT FROM d.country_cd AND e.res_dt < d.res_dt) AS d1,
+             (SELECT max(e.res_dt) FROM d e WHERE e.product_no = d.product_no
+                 AND e.country_cd IS NOT DISTINCT FROM d.country_cd
+                 AND e.res_dt <= d.res_dt - INTERVAL 1 MONTH) AS d2,
+             (SELECT max(e.res_dt) FROM d e WHERE e.product_no = d.product_no
+                 AND e.country_cd IS NOT DISTINCT FROM d.country_cd
+                 AND e.res_dt <= d.res_dt - INTERVAL 1 YEAR) AS d3 FROM d)
+SELECT p.product_no, p.country_cd, p.res_dt, p.avg_price,
+       d1 AS prev_1d_on, a.avg_price AS prev_1d_pr, p.avg_price / nullif(a.avg_price, 0) AS prev_1d_ratio,
+       d2 AS prev_1m_on, b.avg_price AS prev_1m_pr, p.avg_price / nullif(b.avg_price, 0) AS prev_1m_ratio,
+       d3 AS prev_1y_on, c.avg_price AS prev_1y_pr, p.avg_price / nullif(c.avg_price, 0) AS prev_1y_ratio
+FROM p
+LEFT JOIN d a ON a.product_no = p.product_no AND a.country_cd IS NOT DISTINCT FROM p.country_cd AND a.res_dt = d1
+LEFT JOIN d b ON b.product_no = p.product_no AND b.country_cd IS NOT DISTINCT FROM p.country_cd AND b.res_dt = d2
+LEFT JOIN d c ON c.product_no = p.product_no AND c.country_cd IS NOT DISTINCT FROM p.country_cd AND c.res_dt = d3"""
+
+
+# -------------------------------------------------------------- reading order
+
+#: Reading order of each report; a minus sign means descending.  NULLs come last.
+REPORT_ORDERS = {
+    "eco_category_stats": ("-res_dt", "item_nm", "avg_price", "item_cd", "market_category", "year", "month"),
+    "eco_latest_statistics": ("item_nm", "market_category", "avg_price", "item_cd"),
+    "channel_stats": ("item_nm", "kind_nm", "channel_type"),
+    "region_stats": ("country_nm", "item_nm", "kind_nm"),
+    "region_comparison": ("item_nm", "kind_nm", "country_nm"),
+}
+_GROUP_NAMES = ("market_category", "channel_type", "country_nm")
+
+
+def ordered_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The given reports stacked, every row numbered in its report's reading order."""
+    parts = []
+    for name, order in REPORT_ORDERS.items():
+        rows = reports[name]
+        by = [F.desc_nulls_last(c[1:]) if c[0] == "-" else F.asc_nulls_last(c) for c in order]
+        numbered = number_rows(rows, by, "position", kind="long")
+        group = next(c for c in _GROUP_NAMES if c in rows.columns)
+        text = {c: (F.col(c) if c in rows.columns else F.lit(None)).cast("string").alias(c)
+                for c in ("item_cd", "item_nm", "kind_nm")}
+        day = F.col("res_dt") if "res_dt" in rows.columns else F.lit(None)
+        parts.append(numbered.select(
+            F.lit(name).alias("report"), "position", day.cast("date").alias("res_dt"), *text.values(),
+            F.col(group).alias("group_nm"), F.col("avg_price").cast("double").alias("avg_price")))
+    return union_batches(parts)
+
+
 # ----------------------------------------------------------------- region page
 
 def region_stats(region_daily: DataFrame, day: Day = None, category: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ expressions.  Dimensions are joined with a size-checked broadcast.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +19,11 @@ from pyspark.sql import functions as F
 from pricelake import labels, schemas
 from pricelake.functions import (
     add_calendar_columns, add_partition_columns, clean_price, normalize_price, pad_code,
-    parse_survey_day, split_product_name, trim_text,
+    parse_survey_day, split_product_name, trim_text, trim_ws,
 )
 from pricelake.functions import documents as J
 from pricelake.operators import bounded_broadcast, label_codes
-from pricelake.plans.raw import latest_landings
+from pricelake.plans.raw import latest_landings, market_backfill_entries
 
 # ----------------------------------------------------------- product dimension
 
@@ -91,12 +93,13 @@ def category_price_rows(category_docs: DataFrame, price_codes: DataFrame,
 
     ``data`` and ``data.item`` are union-shaped: ``data`` is read as an object
     (a list gives no items) with ``item`` kept as raw JSON text, which is then
-    parsed as an array of items (a lone item object becomes one element).
+    parsed as an array of items (a lone item object becomes one element; elements
+    that are no objects are left out).
     """
     docs = latest_landings(within_days(category_docs, first_day, last_day))
     # ``data`` comes out NULL unless it is an object; ``item`` stays raw JSON text.
     item = F.from_json(J.valid_text("body"), "struct<data:struct<item:string>>")["data"]["item"]
-    items = F.from_json(item, f"array<{_CATEGORY_ITEM}>")
+    items = J.objects_of(item, _CATEGORY_ITEM)
     rows = docs.select(
         F.col("product_cls").alias("product_cls_cd"), F.col("country").alias("country_cd"),
         F.col("category").alias("category_cd"),
@@ -153,7 +156,8 @@ def region_price_rows(region_docs: DataFrame, day: str | None = None) -> DataFra
     docs = latest_landings(region_docs.filter((F.col("product_cls") == labels.RETAIL_CLASS)
                                               & (F.col("dt") == day)))
     v = J.parse("body")
-    entries = F.try_variant_get(v, "$.price", f"array<{_REGION_ENTRY}>")
+    elements = F.filter(F.try_variant_get(v, "$.price", "array<variant>"), J.is_object)
+    entries = F.transform(elements, lambda e: F.try_variant_get(e, "$", _REGION_ENTRY))
     rows = docs.select(F.explode(entries).alias("e"))
     rows = rows.select(*[J.text_or_first(F.col("e")[k]).alias(n) for k, n in _REGION_FIELDS.items()])
     item_nm, kind_nm = split_product_name("product_name")
@@ -206,6 +210,32 @@ def silver_region_prices(region_docs: DataFrame, product_catalog: DataFrame,
         .select(*REGION_COLUMNS)
 
 
+# ----------------------------------------------------------------- eco prices
+
+_ECO_TEXT = {"item_name": "item_nm", "kind_name": "kind_nm", "rank": "rank_nm", "unit": "product_cls_unit"}
+_ECO_ITEM = "struct<" + ",".join(f"{k}:string" for k in [*_ECO_TEXT, "market_name", "price"]) + ">"
+
+
+def silver_eco_prices(eco_docs: DataFrame, price_codes: DataFrame) -> DataFrame:
+    """Eco price table: one row per outlet price of the latest landed documents.
+
+    Documents that are invalid or hold no ``data`` object give nothing; a row whose
+    price can't be read stays with a NULL price.
+    """
+    item = F.from_json(J.valid_text("body"), "struct<data:struct<item:string>>")["data"]["item"]
+    rows = latest_landings(eco_docs).select(
+        F.col("dt").alias("res_dt"),
+        *[F.col(segment).alias(name) for segment, name in MARKET_KEY_SEGMENTS.items()],
+        F.explode(J.objects_of(item, _ECO_ITEM)).alias("it"))
+    given = F.when(F.col("res_dt").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                   F.try_to_date("res_dt", "yyyy-MM-dd"))
+    rows = rows.withColumns({
+        **{name: trim_ws(F.col("it")[field]) for field, name in _ECO_TEXT.items()},
+        "market_nm": F.col("it.market_name"), "price": normalize_price(F.col("it.price")), "_day": given})
+    rows = add_partition_columns(add_calendar_columns(_label_classes(rows, price_codes), "_day"), "_day")
+    return rows.select(*schemas.ECO_PRICES.fieldNames())
+
+
 # -------------------------------------------------------------- market prices
 
 _MARKET_FIELDS = ("countyname", "marketname", "yyyy", "regday", "price")
@@ -223,14 +253,18 @@ def market_entries(docs: DataFrame) -> DataFrame:
     """Market survey entries of the given documents, one row per entry with the
     document's key columns; pseudo-region summary entries removed.
 
-    A body that is an array gives its elements; a lone object is one entry;
+    A body that is an array gives its objects; a lone object is one entry;
     invalid JSON gives nothing.  Values are read as text (numbers included).
     """
-    entries = F.from_json(J.valid_text("body"), f"array<{_MARKET_ENTRY}>")
+    entries = J.objects_of(J.valid_text("body"), _MARKET_ENTRY)
     keep = [c for c in docs.columns if c != "body"]
     rows = docs.select(*keep, F.explode(entries).alias("e"))
+    return _without_summaries(rows)
+
+
+def _without_summaries(entries: DataFrame) -> DataFrame:
     county = F.col("e.countyname")
-    return rows.filter(county.isNull() | ~county.isin(*labels.PSEUDO_REGIONS))
+    return entries.filter(county.isNull() | ~county.isin(*labels.PSEUDO_REGIONS))
 
 
 def clean_market_entries(entries: DataFrame, price_codes: DataFrame, dimension: DataFrame,
@@ -266,6 +300,41 @@ def silver_market_prices(market_docs: DataFrame, price_codes: DataFrame,
         .select(*MARKET_COLUMNS)
 
 
+#: What one backfilled series covers on a day.
+SERIES_DAY = ("res_dt", "country_cd", *PRODUCT_CODES)
+#: What tells one market observation from another.
+OBSERVATION = (*SERIES_DAY, "market_nm")
+
+
+def backfilled_market_prices(market_docs: DataFrame, price_codes: DataFrame,
+                             product_catalog: DataFrame) -> DataFrame:
+    """Market price rows of the yearly backfill documents; entries without a full,
+    possible survey day are left out."""
+    entries = market_backfill_entries(market_docs).filter(F.col("day").isNotNull())
+    entries = entries.withColumn("e", F.try_variant_get("entry", "$", _MARKET_ENTRY))
+    return clean_market_entries(_without_summaries(entries), price_codes,
+                                conform_product_dimension(product_catalog))
+
+
+def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str],
+                    how: str = "left_anti") -> DataFrame:
+    """Rows whose ``keys`` no row of ``others`` has, NULLs being equal
+    (``left_semi``: rows whose keys one has)."""
+    taken = others.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+    same = [rows[k].eqNullSafe(taken[f"_r_{k}"]) for k in keys]
+    return rows.join(taken, reduce(lambda a, b: a & b, same), how)
+
+
+def backfill_market_history(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The history with backfilled rows merged in.
+
+    Old rows of a covered series day (product codes, region and day) go wherever
+    they were filed; other products and regions of that day stay.
+    """
+    kept = without_matches(existing.select(*MARKET_COLUMNS), new_rows, SERIES_DAY)
+    return kept.unionByName(new_rows.select(*MARKET_COLUMNS))
+
+
 def upsert_market_prices(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge cleaned rows into the history, replacing whole survey days.
 

@@ -72,6 +72,7 @@ _LANDED = [("body", S), ("landed_at", TS_NTZ)]
 
 MARKET_DOCS = struct(*_LANDING, *strings("dt", "product_cls", "country", "category", "item",
                                          "kind", "product_rank"), *_LANDED)
+ECO_DOCS = MARKET_DOCS
 CATEGORY_DOCS = struct(*_LANDING, *strings("dt", "product_cls", "country", "category"),
                        *_LANDED)
 REGION_DOCS = struct(*_LANDING, *strings("dt", "product_cls", "country"), *_LANDED)
@@ -86,6 +87,7 @@ TABLES: dict[str, T.StructType] = {
     "eco_prices": ECO_PRICES,
     "category_prices": CATEGORY_PRICES,
     "market_docs": MARKET_DOCS,
+    "eco_docs": ECO_DOCS,
     "category_docs": CATEGORY_DOCS,
     "region_docs": REGION_DOCS,
 }
