@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricelake import schemas
@@ -104,7 +105,7 @@ class DayService:
 
 
 def test_daily_refresh_with_collection(spark, scratch_dir):
-    from pricelake.plans import jobs
+    from pricelake.plans import jobs, quality
 
     codes = spark.createDataFrame([("product_cls", "01", "소매"), ("category", "100", "식량작물"),
                                    ("region", "1101", "서울")], schemas.PRICE_CODES)
@@ -123,6 +124,10 @@ def test_daily_refresh_with_collection(spark, scratch_dir):
     assert got[("collect", "market")] == 1
     assert got[("silver", "category_prices")] == 2 and got[("silver", "market_prices")] == 1
     assert got[("gold", "price_rise_top3")] == 1 and got[("gold", "channel_daily_stats")] == 1
+    # The eco mart is empty here, so a run that must fail on checks does.
+    with pytest.raises(quality.QualityCheckFailed, match="mart_not_empty"):
+        jobs.run_daily_refresh(tables, f"{scratch_dir}/env", transport=DayService(),
+                               run_day=dt.date(2025, 1, 3), built_at="t", fail_on_check=True)
 
 
 def test_landing_one_key_keeps_the_days_other_keys(spark, scratch_dir):
