@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import union_batches
-from pricelake.plans import collect, gold, jobs, quality, raw, reports, silver
+from pricelake.plans import collect, gold, jobs, quality, raw, recollect, reports, silver
 from pricelake.session import work_folder
 from pricelake.sources import sinks
 from pricelake.sources.tables import TableFolder, table_path
@@ -408,6 +408,10 @@ def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
     return collect.eco_request_grid(sets, ECO_COMMON_PARAMS, latest_day)
 
 
+def recollection_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Day ranges without a usable landed document, per feed and expected request."""
+    t = TableFolder(spark, root)
+    return recollect.recollection_plan(_logs(spark, root), t.price_codes, t.region_points, t.product_catalog)
 
 
 def channel_comparison_for_day(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricelake.plans import collect, from_folder, gold, quality, raw, reports, silver
+from pricelake.plans import collect, from_folder, gold, quality, raw, recollect, reports, silver
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, table_dir
 
@@ -64,6 +64,7 @@ CASES = {
     "eco_request_grid": collect.ECO_REQUEST_GRID_SQL,
     "silver_partition_listing": from_folder.SILVER_PARTITION_LISTING_SQL,
     "gold_build": from_folder.GOLD_BUILD_SQL,
+    "recollection_plan": recollect.RECOLLECTION_PLAN_SQL,
     "market_price_changes": reports.MARKET_PRICE_CHANGES_SQL,
 }
 
