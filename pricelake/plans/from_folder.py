@@ -326,6 +326,15 @@ def gold_build(spark: SparkSession, root: str) -> DataFrame:
     return _counts_frame(spark, build.row_counts)
 
 
+def publish_checked_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Build all marts, publish those that pass their checks, and report each one."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "publish")
+    marts = jobs.publish_checked_marts(t.region_prices, t.region_points, t.season_calendar, t.market_prices,
+                                       t.eco_prices, f"{work}/build", f"{work}/published")
+    return spark.createDataFrame(marts, "mart_name string, row_count long, violations long, published boolean")
+
+
 def export_mart_csv(spark: SparkSession, root: str, mart: str = "price_rise_top3") -> DataFrame:
     """Export one mart (default the rise top-3) as CSV into a fresh folder."""
     if mart not in gold.MART_NAMES:
@@ -470,6 +479,10 @@ GOLD_BUILD_SQL = "\nUNION ALL\n".join(
                       ("region_daily_stats", gold.REGION_DAILY_STATS_SQL),
                       ("seasonal_region_prices", gold.SEASONAL_REGION_PRICES_SQL)))
 
+PUBLISH_CHECKED_MARTS_SQL = f"""
+SELECT mart_name, row_count, coalesce(violations, 0) AS violations, coalesce(violations, 0) = 0 AS published
+FROM ({GOLD_BUILD_SQL}) LEFT JOIN ({quality.MART_VIOLATIONS_SQL}) USING (mart_name)"""
+
 EXPORT_RISE_TOP3_SQL = ("SELECT 'price_rise_top3' AS mart_name, CAST(count(*) AS BIGINT) AS row_count "
                         f"FROM ({gold.PRICE_RISE_TOP3_SQL})")
 

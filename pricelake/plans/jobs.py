@@ -168,27 +168,20 @@ def refresh_tables(spark: SparkSession, paths: list[str]) -> None:
         spark.catalog.refreshByPath(p)
 
 
-def build_gold(region_prices: DataFrame, region_points: DataFrame, season_calendar: DataFrame,
-               market_prices: DataFrame, eco_prices: DataFrame, out_root: str,
-               built_at: str | None = None, fail_on_check: bool = False,
-               parallelism: int = 4) -> GoldBuild:
-    """Rebuild every mart under ``out_root`` from scratch, then run all checks.
-
-    Independent marts are written concurrently (``parallelism`` Spark jobs at a
-    time).  The newest region snapshot is written once and read back for the
-    three marts that start from it.  Checks run after the build; with
-    ``fail_on_check`` a failed check raises once all of them have run.
-    """
+def _write_marts(region_prices: DataFrame, region_points: DataFrame, season_calendar: DataFrame,
+                 market_prices: DataFrame, eco_prices: DataFrame, out_root: str,
+                 built_at: str | None, parallelism: int) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write every mart under ``out_root`` and read it back; also the row counts."""
     spark = region_prices.sparkSession
-    result = GoldBuild(out_root)
     built_at = built_at or _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     marts: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{out_root}/{name}"
         sinks.write_full(df, path, gold.MART_PARTITIONS[name])
         written = spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        result.row_counts[name] = written.count()
+        counts[name] = written.count()
         marts[name] = written
         return written
 
@@ -208,15 +201,55 @@ def build_gold(region_prices: DataFrame, region_points: DataFrame, season_calend
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         for future in [pool.submit(task) for task in tasks]:
             future.result()
-    result.row_counts = {n: result.row_counts[n] for n in gold.MART_NAMES}
-    report = quality.quality_report(region_prices, {n: marts[n] for n in gold.MART_NAMES})
-    result.checks = [(r.check_name, r.violations, r.passed) for r in report.collect()]
+    return {n: marts[n] for n in gold.MART_NAMES}, {n: counts[n] for n in gold.MART_NAMES}
+
+
+def build_gold(region_prices: DataFrame, region_points: DataFrame, season_calendar: DataFrame,
+               market_prices: DataFrame, eco_prices: DataFrame, out_root: str,
+               built_at: str | None = None, fail_on_check: bool = False,
+               parallelism: int = 4) -> GoldBuild:
+    """Rebuild every mart under ``out_root`` from scratch, then run all checks.
+
+    Independent marts are written concurrently (``parallelism`` Spark jobs at a
+    time).  The newest region snapshot is written once and read back for the
+    three marts that start from it.  Checks run after the build; with
+    ``fail_on_check`` a failed check raises once all of them have run.
+    """
+    marts, counts = _write_marts(region_prices, region_points, season_calendar, market_prices,
+                                 eco_prices, out_root, built_at, parallelism)
+    report = quality.quality_report(region_prices, marts)
+    result = GoldBuild(out_root, counts, [(r.check_name, r.violations, r.passed) for r in report.collect()])
     if fail_on_check and not result.passed:
         failed = [n for n, _, ok in result.checks if not ok]
         raise quality.QualityCheckFailed(f"quality checks failed: {', '.join(failed)}")
     return result
 
 
+def publish_checked_marts(region_prices: DataFrame, region_points: DataFrame, season_calendar: DataFrame,
+                          market_prices: DataFrame, eco_prices: DataFrame, build_root: str,
+                          published_root: str, built_at: str | None = None, fail_on_check: bool = False,
+                          parallelism: int = 4) -> list[tuple[str, int, int, bool]]:
+    """Build every mart under ``build_root``, then replace the published copies of those that pass.
+
+    A mart with violations keeps its earlier copy below ``published_root``, or
+    stays absent there.  Returns (mart, rows built, violations, published) for
+    each.  With ``fail_on_check`` the run raises after publishing if any mart has
+    violations.
+    """
+    marts, counts = _write_marts(region_prices, region_points, season_calendar, market_prices,
+                                 eco_prices, build_root, built_at, parallelism)
+    violations = {r.mart_name: r.violations for r in quality.mart_violations(region_prices, marts).collect()}
+    passed = [n for n in marts if not violations.get(n)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(sinks.write_full, marts[n], f"{published_root}/{n}", gold.MART_PARTITIONS[n])
+                       for n in passed]:
+            future.result()
+    if fail_on_check and len(passed) < len(marts):
+        raise quality.QualityCheckFailed(
+            f"marts not published: {', '.join(n for n in marts if n not in passed)}")
+    return [(n, counts[n], violations.get(n, 0), n in passed) for n in marts]
+
+
 def export_mart(mart: DataFrame, path: str) -> int:
     """Export one mart as CSV (header, no index), replacing an earlier export."""
     return sinks.export_csv(mart, path)

@@ -90,17 +90,23 @@ def quality_report(region_prices: DataFrame, marts: Mapping[str, DataFrame]) ->
     return union_batches(checks).withColumn("passed", F.col("violations") == 0)
 
 
-class QualityCheckFailed(RuntimeError):
-    """Raised after all checks ran when at least one of them found violations."""
+def mart_violations(region_prices: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """``mart_name, violations`` of every mart that a check reports."""
+    one = F.lit(1).cast("long").alias("n")
+    found = union_batches([
+        mart_not_null_check(marts).select("mart_name", F.col("null_count").alias("n")),
+        top3_unique_rank_check(marts).select("mart_name", one),
+        season_month_check(marts["seasonal_region_prices"]).select(
+            F.lit("seasonal_region_prices").alias("mart_name"), one),
+        mart_not_empty_check(marts).select("mart_name", one),
+        latest_count_check(region_prices, marts["latest_price_comparison"]).select(
+            F.lit("latest_price_comparison").alias("mart_name"), one),
+    ])
+    return found.groupBy("mart_name").agg(F.sum("n").alias("violations"))
 
 
-def enforce(report: DataFrame) -> list[tuple[str, int, bool]]:
-    """Collect the five-row report and raise when any check failed."""
-    rows = [(r.check_name, r.violations, r.passed) for r in report.collect()]
-    failed = [name for name, _, ok in rows if not ok]
-    if failed:
-        raise QualityCheckFailed(f"quality checks failed: {', '.join(failed)}")
-    return rows
+class QualityCheckFailed(RuntimeError):
+    """Raised after all checks ran when at least one of them found violations."""
 
 
 # ---------------------------------------------------------------------------
@@ -162,3 +168,11 @@ SELECT check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS p
   UNION ALL SELECT 'season_month', (SELECT count(*) FROM ({SEASON_MONTH_CHECK_SQL}))
   UNION ALL SELECT 'mart_not_empty', (SELECT count(*) FROM ({MART_NOT_EMPTY_CHECK_SQL}))
   UNION ALL SELECT 'latest_count', (SELECT count(*) FROM ({LATEST_COUNT_CHECK_SQL})))"""
+
+MART_VIOLATIONS_SQL = f"""
+SELECT mart_name, CAST(sum(n) AS BIGINT) AS violations FROM (
+  SELECT mart_name, null_count AS n FROM ({MART_NOT_NULL_CHECK_SQL})
+  UNION ALL SELECT mart_name, 1 FROM ({TOP3_UNIQUE_RANK_CHECK_SQL})
+  UNION ALL SELECT 'seasonal_region_prices', 1 FROM ({SEASON_MONTH_CHECK_SQL})
+  UNION ALL SELECT mart_name, 1 FROM ({MART_NOT_EMPTY_CHECK_SQL})
+  UNION ALL SELECT 'latest_price_comparison', 1 FROM ({LATEST_COUNT_CHECK_SQL})) GROUP BY mart_name"""

@@ -3,7 +3,8 @@
 Schemas are created if missing; each table is dropped (files kept) and
 re-created as an external Parquet table over its folder with the declared
 columns and partitions, then its partitions are synchronised: ``add`` registers
-new partition folders, ``full`` also drops vanished ones.
+new partition folders, ``full`` also drops vanished ones.  A registered table can
+also be synchronised alone, which leaves its definition as it is.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import schemas
+from pricelake.operators import union_batches
+
+SYNC_ACTIONS = {"add": "ADD", "full": "SYNC"}
 
 
 def _ddl_columns(table: str) -> str:
@@ -25,7 +29,7 @@ def _ddl_columns(table: str) -> str:
 def register_table(spark: SparkSession, database: str, table: str, location: str,
                    mode: str = "add") -> None:
     """(Re-)create ``database.table`` over ``location`` and sync its partitions."""
-    if mode not in ("add", "full"):
+    if mode not in SYNC_ACTIONS:
         raise ValueError("mode must be 'add' or 'full'")
     partitions = schemas.SILVER_PARTITIONS.get(table, [])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -34,8 +38,45 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
     spark.sql(f"CREATE TABLE `{database}`.`{table}` ({_ddl_columns(table)}) USING parquet "
               f"{parted} LOCATION '{location}' COMMENT 'silver table {table}'")
     if partitions:
-        action = "ADD" if mode == "add" else "SYNC"
-        spark.sql(f"MSCK REPAIR TABLE `{database}`.`{table}` {action} PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE `{database}`.`{table}` {SYNC_ACTIONS[mode]} PARTITIONS")
+
+
+def sync_partitions(spark: SparkSession, database: str, table: str, mode: str = "full") -> DataFrame:
+    """Bring the partition list of a registered table in line with its folders.
+
+    ``full`` lists new folders and drops vanished ones, ``add`` only lists new
+    ones.  The table itself and its files stay as they are.  Returns one row per
+    partition listed before or after: ``table_name``, the partition columns,
+    ``action`` ('added', 'dropped' or 'kept') and ``row_count``, the rows that the
+    table now returns for it.
+    """
+    if mode not in SYNC_ACTIONS:
+        raise ValueError("mode must be 'add' or 'full'")
+    name = f"`{database}`.`{table}`"
+    columns = [(c.name, c.dataType) for c in spark.catalog.listColumns(name) if c.isPartition]
+    keys = [c for c, _ in columns]
+
+    def listed(state: str) -> DataFrame:
+        values = [F.nullif(F.regexp_extract("partition", f"(?:^|/){c}=([^/]*)", 1), F.lit("__HIVE_DEFAULT_PARTITION__"))
+                  .cast(kind).alias(c) for c, kind in columns]
+        return spark.sql(f"SHOW PARTITIONS {name}").select(*values, F.lit(state).alias("state"))
+
+    before = listed("before")
+    spark.sql(f"MSCK REPAIR TABLE {name} {SYNC_ACTIONS[mode]} PARTITIONS")
+    spark.catalog.refreshTable(name)
+    rows = spark.table(name).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    seen = before.unionByName(listed("after")).withColumn("row_count", F.lit(0).cast("long"))
+    states = F.array_sort(F.collect_set("state"))
+    action = (F.when(states == F.array(F.lit("after")), "added").when(states == F.array(F.lit("before")), "dropped")
+              .otherwise("kept"))
+    return (seen.unionByName(rows, allowMissingColumns=True).groupBy(*keys)
+            .agg(action.alias("action"), F.sum("row_count").alias("row_count"))
+            .select(F.lit(table).alias("table_name"), *keys, "action", "row_count"))
+
+
+def sync_tables(spark: SparkSession, database: str, tables: list[str], mode: str = "full") -> DataFrame:
+    """:func:`sync_partitions` of several tables; partition columns that a table lacks are NULL."""
+    return union_batches([sync_partitions(spark, database, t, mode) for t in tables])
 
 
 def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:

@@ -64,6 +64,7 @@ CASES = {
     "eco_request_grid": collect.ECO_REQUEST_GRID_SQL,
     "silver_partition_listing": from_folder.SILVER_PARTITION_LISTING_SQL,
     "gold_build": from_folder.GOLD_BUILD_SQL,
+    "publish_checked_marts": from_folder.PUBLISH_CHECKED_MARTS_SQL,
     "recollection_plan": recollect.RECOLLECTION_PLAN_SQL,
     "market_price_changes": reports.MARKET_PRICE_CHANGES_SQL,
 }
