@@ -37,20 +37,15 @@ def category_verdict(body: Column | str, allow_empty: bool = True,
     its ``error_code`` is the text '000'; a non-empty list is 'no_data' when its
     first element is the text '001', else 'other_list'; anything else 'skip'.
     """
-    v = J.parse(body)
-    data = J.field(v, "$.data")
-    obj = J.top_level_char(body) == "{"
-    code = J.string_value(J.field(data, "$.error_code"))
-    first = J.string_value(J.field(data, "$[0]"))
-    n = F.size(F.try_variant_get(data, "$", "array<variant>"))
-    verdict = (F.when(v.isNull() | ~obj, F.lit("corrupt"))
-               .when(data.isNull() | F.is_variant_null(data), F.lit("skip"))
-               .when(J.is_object(data),
-                     F.when(F.coalesce(code == "000", F.lit(False)), F.lit("ok"))
+    text = J.valid_text(body)
+    answer = F.from_json(text, "data struct<error_code:string>")["data"]
+    listed = F.from_json(text, "data array<string>")["data"]
+    verdict = (F.when(text.isNull() | (J.top_level_char(body) != "{"), F.lit("corrupt"))
+               .when(answer.isNotNull(),
+                     F.when(F.coalesce(answer["error_code"] == "000", F.lit(False)), F.lit("ok"))
                      .otherwise(F.lit("skip")))
-               .when(J.is_array(data),
-                     F.when(n == 0, F.lit("skip"))
-                     .when(F.coalesce(first == "001", F.lit(False)), F.lit("no_data"))
+               .when(F.size(listed) > 0,
+                     F.when(F.coalesce(F.get(listed, F.lit(0)) == "001", F.lit(False)), F.lit("no_data"))
                      .otherwise(F.lit("other_list")))
                .otherwise(F.lit("skip")))
     kept = (F.when(verdict == "ok", F.lit(True))
@@ -69,10 +64,8 @@ def validate_category_response(docs: DataFrame, allow_empty: bool = True,
 
 def region_kept(body: Column | str) -> Column:
     """True when the body is a JSON object whose ``price`` is a non-empty array."""
-    v = J.parse(body)
-    prices = F.try_variant_get(v, "$.price", "array<variant>")
-    ok = v.isNotNull() & (J.top_level_char(body) == "{") & (F.size(prices) > 0)
-    return F.coalesce(ok, F.lit(False))
+    prices = F.from_json(J.valid_text(body), "price array<string>")["price"]
+    return F.coalesce((J.top_level_char(body) == "{") & (F.size(prices) > 0), F.lit(False))
 
 
 def validate_region_response(docs: DataFrame) -> DataFrame:
@@ -114,12 +107,11 @@ def echoed_request(body: Column | str) -> tuple[Column, dict[str, Column]]:
     Non-empty strings are trimmed; any other value becomes ''; a blank country
     means the nationwide request 'all'.
     """
-    v = J.parse(body)
-    cond = J.field(v, "$.condition")
-    first = J.field(v, "$.condition[0]")
-    has = F.coalesce(v.isNotNull() & J.is_array(cond) & J.is_object(first)
-                     & (J.top_level_char(body) == "{"), F.lit(False))
-    cols = {name: F.coalesce(trim_ws(J.string_value(J.field(first, f"$.{key}"))), F.lit(""))
+    conditions = F.from_json(J.valid_text(body), "condition array<string>")["condition"]
+    first = F.get(conditions, F.lit(0))
+    has = F.coalesce((J.top_level_char(body) == "{") & (J.top_level_char(first) == "{"), F.lit(False))
+    values = F.from_json(first, ", ".join(f"{key} variant" for key in ECHO_FIELDS.values()))
+    cols = {name: F.coalesce(trim_ws(J.string_value(values[key])), F.lit(""))
             for name, key in ECHO_FIELDS.items()}
     cols["country"] = blank_region_to_all(cols["country"])
     return has, cols
@@ -153,9 +145,6 @@ def raw_object_key(docs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ yearly backfill split
 
-_ENTRY_TEXT = "struct<yyyy:variant,regday:variant>"
-
-
 def market_backfill_entries(docs: DataFrame) -> DataFrame:
     """Entries of the current yearly backfill objects (``dt`` is a year), one row each,
     with their survey day (NULL when malformed or impossible) and position."""

@@ -126,3 +126,30 @@ def test_incremental_compaction_touches_only_new_days(spark, scratch_dir):
     got = sorted((r.object_key, r.landing_id) for r in
                  spark.read.schema(schemas.RAW_STORE).parquet(store).collect())
     assert got == [("a", 3), ("b", 2)]
+
+
+def test_verdicts_with_repeated_keys_in_any_session(spark):
+    # Bodies made up for the test; the last of a repeated key counts.
+    category = {'{"data": {"error_code": "900", "error_code": "000"}}': "ok",
+                '{"data": ["900"], "data": ["001"]}': "no_data", '{"a": {"b": 1, "b": 2}, "data": ["900"]}': "other_list",
+                '{"data": "000"}': "skip", '{"data": {}}': "skip", '{"data": []}': "skip", '{"data": null}': "skip",
+                '{"data": {"error_code": 0}}': "skip", '{"data": [1], "x": 1': "corrupt", '[{"data": ["001"]}]': "corrupt"}
+    region = {'{"price": [{"a": 1, "a": 2}]}': True, '{"price": [[]]}': True, '{"price": "[1]"}': False,
+              '{"price": {"0": 1}}': False, '{"price": []}': False, '[{"price": [1]}]': False}
+    echo = {'{"condition": [{"p_regday": "x", "p_regday": " 2025-01-02 ", "p_country_code": 1101}]}': ("2025-01-02", "all"),
+            '{"condition": [["20250102"]]}': None, '{"condition": [{}, 5]}': ("", "all"), '{"condition": {}}': None}
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    try:
+        for allowed in ("true", "false"):
+            spark.conf.set(setting, allowed)
+            for bodies, found in ((category, raw.category_verdict("body")[0]), (region, raw.region_kept("body"))):
+                df = spark.createDataFrame([(b,) for b in bodies], "body string")
+                assert {r.body: r.found for r in df.select("body", found.alias("found")).collect()} == bodies
+            has, cols = raw.echoed_request("body")
+            df = spark.createDataFrame([(b,) for b in echo], "body string")
+            got = {r.body: (r.regday, r.country) if r.has else None for r in
+                   df.select("body", has.alias("has"), *[c.alias(n) for n, c in cols.items()]).collect()}
+            assert got == echo
+    finally:
+        spark.conf.set(setting, before)
