@@ -450,6 +450,22 @@ def silver_eco_prices(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_parquet_if_exists(spark, f"{work}/eco_prices", schemas.ECO_PRICES)
 
 
+def upsert_market_prices_written(spark: SparkSession, root: str) -> DataFrame:
+    """Write the market history with every landed survey day replaced, and read it back."""
+    t = TableFolder(spark, root)
+    work = work_folder(spark, "upsert")
+    fresh = sinks.stage(silver.silver_market_prices(t.market_docs, t.price_codes, t.product_catalog), f"{work}/new")
+    sinks.write_days(silver.upsert_market_prices(t.market_prices, fresh), f"{work}/market_prices",
+                     jobs.DAY_PARTITIONS, rebalance=True)
+    return sinks.read_parquet_if_exists(spark, f"{work}/market_prices", schemas.MARKET_PRICES) \
+        .select(*silver.MARKET_COLUMNS)
+
+
+def channel_daily_stats_refreshed_written(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the landed documents into the written history, then compute the channel statistics over it."""
+    return gold.channel_daily_stats(upsert_market_prices_written(spark, root))
+
+
 def backfill_market_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the market history with the yearly backfill documents merged in, and read it back."""
     t = TableFolder(spark, root)
