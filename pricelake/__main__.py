@@ -1,6 +1,7 @@
 """Command line for scheduled runs.
 
     python -m pricelake gold    --tables DIR --out DIR [--fail-on-check]
+    python -m pricelake publish --tables DIR --build DIR --out DIR [--fail-on-check]
     python -m pricelake refresh --tables DIR --env DIR [--run-day yyyy-MM-dd] [--service URL]
                                 [--fail-on-check]
     python -m pricelake export  --tables DIR --mart NAME --out DIR
@@ -30,6 +31,11 @@ def main(argv: list[str] | None = None) -> int:
     g.add_argument("--tables", required=True)
     g.add_argument("--out", required=True)
     g.add_argument("--fail-on-check", action="store_true")
+    p = sub.add_parser("publish", help="build every mart aside, publish those that pass their checks")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--build", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--fail-on-check", action="store_true")
     r = sub.add_parser("refresh", help="clean landed documents, merge silver, rebuild gold")
     r.add_argument("--tables", required=True)
     r.add_argument("--env", required=True)
@@ -56,6 +62,11 @@ def main(argv: list[str] | None = None) -> int:
                                 t.market_prices, t.eco_prices, args.out,
                                 fail_on_check=args.fail_on_check)
         print(json.dumps({"marts": build.row_counts, "checks": build.checks}, ensure_ascii=False))
+    elif args.command == "publish":
+        marts = jobs.publish_checked_marts(t.region_prices, t.region_points, t.season_calendar,
+                                           t.market_prices, t.eco_prices, args.build, args.out,
+                                           fail_on_check=args.fail_on_check)
+        print(json.dumps(marts, ensure_ascii=False))
     elif args.command == "refresh":
         names = ["product_catalog", "price_codes", "region_points", "season_calendar"]
         transport = None
