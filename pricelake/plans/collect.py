@@ -149,7 +149,7 @@ def fetch_outcome(status: Column, error: Column, body: Column) -> Column:
     return (F.when(error.isin("timeout", "network") | status.isNull(), F.lit("retry"))
             .when((status == 429) | (status >= 500), F.lit("retry"))
             .when((status >= 400) & (status < 500), F.lit("skip"))
-            .when(J.parse(body).isNull(), F.lit("retry"))
+            .when(J.valid_text(body).isNull(), F.lit("retry"))
             .otherwise(F.lit("ok")))
 
 

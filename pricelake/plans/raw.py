@@ -146,17 +146,18 @@ def raw_object_key(docs: DataFrame) -> DataFrame:
 # ------------------------------------------------------ yearly backfill split
 
 def market_backfill_entries(docs: DataFrame) -> DataFrame:
-    """Entries of the current yearly backfill objects (``dt`` is a year), one row each,
-    with their survey day (NULL when malformed or impossible) and position."""
+    """Entries of the current yearly backfill objects (``dt`` is a year) as JSON text, one
+    row each, with their survey day (NULL when malformed or impossible) and position."""
     yearly = latest_landings(docs.filter(F.col("dt").rlike(r"^[0-9]{4}$")))
-    v = J.parse("body")
-    entries = F.when(J.top_level_char("body") == "[", F.try_variant_get(v, "$", "array<variant>")) \
-        .when(J.top_level_char("body") == "{", F.array(v))
+    text = J.valid_text("body")
+    entries = F.when(J.top_level_char("body") == "[", F.from_json(text, "array<string>")) \
+        .when(J.top_level_char("body") == "{", F.array(text))
     exploded = yearly.select("object_key", "dt", "product_cls", "country", "category", "item", "kind",
                              "product_rank",
                              F.posexplode(entries).alias("pos", "entry"))
-    yyyy = J.string_value(J.field(F.col("entry"), "$.yyyy"))
-    regday = J.string_value(J.field(F.col("entry"), "$.regday"))
+    exploded = exploded.filter(J.top_level_char("entry") == "{").withColumn(
+        "said", F.from_json("entry", "yyyy variant, regday variant"))
+    yyyy, regday = J.string_value(F.col("said.yyyy")), J.string_value(F.col("said.regday"))
     usable = (yyyy != "") & (regday != "")
     return exploded.withColumn("day", F.when(usable, parse_survey_day(yyyy, regday)))
 
@@ -175,14 +176,14 @@ def split_market_backfill(docs: DataFrame) -> DataFrame:
 
 def market_backfill_day_documents(docs: DataFrame) -> DataFrame:
     """The per-day documents to land: key, day and the day's entries as a JSON array
-    (entries in their original order, serialised compactly)."""
+    (entries as received, in their original order)."""
     entries = market_backfill_entries(docs).filter(F.col("day").isNotNull())
     day_text = F.date_format("day", "yyyy-MM-dd")
     day_key = F.replace(F.col("object_key"), F.concat(F.lit("dt="), F.col("dt")),
                         F.concat(F.lit("dt="), day_text))
     grouped = entries.groupBy(day_key.alias("object_key"), day_text.alias("dt"), "country",
                               "category", "item", "kind", "product_rank").agg(
-        F.array_sort(F.collect_list(F.struct("pos", F.to_json("entry").alias("json"))))
+        F.array_sort(F.collect_list(F.struct("pos", F.col("entry").alias("json"))))
         .alias("items"))
     body = F.concat(F.lit("["), F.array_join(F.transform("items", lambda e: e["json"]), ","),
                     F.lit("]"))

@@ -155,10 +155,11 @@ def region_price_rows(region_docs: DataFrame, day: str | None = None) -> DataFra
         day = latest_region_day(region_docs)
     docs = latest_landings(region_docs.filter((F.col("product_cls") == labels.RETAIL_CLASS)
                                               & (F.col("dt") == day)))
-    v = J.parse("body")
-    elements = F.filter(F.try_variant_get(v, "$.price", "array<variant>"), J.is_object)
-    entries = F.transform(elements, lambda e: F.try_variant_get(e, "$", _REGION_ENTRY))
-    rows = docs.select(F.explode(entries).alias("e"))
+    # Entries as JSON text first, so that one odd element costs only itself.
+    prices = F.when(J.top_level_char("body") == "{",
+                    F.from_json(J.valid_text("body"), "price array<string>")["price"])
+    rows = (docs.select(F.explode(prices).alias("e")).filter(J.top_level_char("e") == "{")
+            .select(F.from_json("e", _REGION_ENTRY).alias("e")))
     rows = rows.select(*[J.text_or_first(F.col("e")[k]).alias(n) for k, n in _REGION_FIELDS.items()])
     item_nm, kind_nm = split_product_name("product_name")
     rows = rows.withColumns({
@@ -311,7 +312,7 @@ def backfilled_market_prices(market_docs: DataFrame, price_codes: DataFrame,
     """Market price rows of the yearly backfill documents; entries without a full,
     possible survey day are left out."""
     entries = market_backfill_entries(market_docs).filter(F.col("day").isNotNull())
-    entries = entries.withColumn("e", F.try_variant_get("entry", "$", _MARKET_ENTRY))
+    entries = entries.withColumn("e", F.from_json("entry", _MARKET_ENTRY))
     return clean_market_entries(_without_summaries(entries), price_codes,
                                 conform_product_dimension(product_catalog))
 

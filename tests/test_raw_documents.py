@@ -92,7 +92,7 @@ def test_split_market_backfill(spark):
                   for r in raw.split_market_backfill(df).collect())
     assert rows == [(dt.date(2024, 1, 5), "dt=2024-01-05", 2), (dt.date(2024, 3, 1), "dt=2024-03-01", 1)]
     docs = {r.dt: r.body for r in raw.market_backfill_day_documents(df).collect()}
-    assert docs["2024-03-01"] == '[{"regday":"3/1","yyyy":"2024"}]'
+    assert docs["2024-03-01"] == '[{"yyyy":"2024","regday":"3/1"}]'  # keys in the order received
 
 
 def test_backfill_days_are_landed(spark, scratch_dir):
