@@ -34,8 +34,6 @@ MIN_SHARE = 1e-5
 MIN_DIVERGENCE = 0.005
 #: Weight of the parent's distribution, in occurrences.
 PARENT_WEIGHT = 4.0
-#: A next byte is counted in a state if context and byte make up this share.
-MIN_PAIR_SHARE = MIN_SHARE / 50
 TABLE_WORDS = 1 << 20
 #: Distinct counts that a task holds before it sends them on.
 HELD = 1 << 19
@@ -158,7 +156,7 @@ def train_suffix_tree(texts: DataFrame) -> SuffixTree:
         pairs = counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("pair")).agg(F.sum("n").alias("n"))
         frequent = (pairs.groupBy(F.shiftright("pair", 8).alias("context")).agg(F.sum("n").alias("all"))
                     .filter(F.col("all") >= MIN_SHARE * total).select("context"))
-        kept = (pairs.filter(F.col("n") >= MIN_PAIR_SHARE * total).withColumn("context", F.shiftright("pair", 8))
+        kept = (pairs.withColumn("context", F.shiftright("pair", 8))
                 .join(frequent, "context", "left_semi").select("pair", "n").toArrow())
         levels.append((kept.column("pair").to_numpy(), kept.column("n").to_numpy()))
     return SuffixTree(levels)

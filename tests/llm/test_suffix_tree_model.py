@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricelake.llm import suffix_tree_model as sm
 
@@ -45,6 +46,15 @@ def test_next_bytes_sum_to_one():
         assert abs(np.sum(10 ** tree.log10(grams)) - 1) < 1e-4
 
 
+def test_rare_next_byte_of_a_frequent_context_counts(spark):
+    # Made-up texts: among 7 million symbols, "ab" is followed by "z" once and never by "y".
+    training = spark.range(60).select(F.concat(F.repeat(F.lit("ab "), 40000), F.when(F.col("id") == 7, "kabz")
+                                               .otherwise("")).alias("text"))
+    asked = spark.createDataFrame([("seen", "mabz"), ("unseen", "maby")], "doc_id string, text string")
+    scores = {r.doc_id: r.score for r in sm.score_texts(asked, training).collect()}
+    assert scores["seen"] > scores["unseen"]
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert sm.score_texts(df.limit(0), df).collect() == []
