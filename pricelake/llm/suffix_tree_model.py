@@ -1,16 +1,17 @@
 """Language model scores from a probabilistic suffix tree.
 
 The tree predicts the next byte of a text from a context of up to ``DEPTH``
-bytes.  A context is a state if it makes up at least ``MIN_SHARE`` of the
-training text and its next-byte distribution diverges from that of the state one
-byte shorter.  Each state's distribution is smoothed with its parent's.  A byte
-is scored in the longest state that ends the text before it.  A token's
-probability is the mean of that of its spelling there and of its smoothed
-frequency in training, where all words that training lacks are one class.
-
-``MIN_SHARE`` bounds the tree whatever the corpus size (at most 1 / MIN_SHARE
-contexts per length), so it may go to every task.  Counts come from all training
-texts; they are summed in the tasks, then by shuffle.
+bytes.  A context is a state if training has it at least ``MIN_COUNT`` times and
+its next-byte distribution diverges from that of its longest shorter state.  Each
+state's distribution is smoothed with that parent's.  A byte is scored in the
+longest state that ends the text before it.  A token's probability is the mean of
+that of its spelling there and of its smoothed frequency in training, where all
+words that training lacks are one class.
+
+The tree grows with the training text, so it stays a Spark table: one row for each
+distinct context and next byte of the texts.  Texts are scored in chunks.  The most
+frequent rows, at most ``TABLE_GRAMS``, go to every task; the others are joined to
+the chunks that have them.
 
 A unigram baseline over whole words stands beside it.  Frequent words are looked
 up in the tasks in a table of at most ``TABLE_WORDS``, all others by a join.
@@ -22,23 +23,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from pricelake.llm.text_arrays import Words, split_words, steps
 from pricelake.session import checkpoint_root
 
 DEPTH = 5
-MIN_SHARE = 1e-5
+#: Least occurrences of a state in training.
+MIN_COUNT = 16
 #: Least information gain over the parent state, in nats per occurrence.
 MIN_DIVERGENCE = 0.005
 #: Weight of the parent's distribution, in occurrences.
 PARENT_WEIGHT = 4.0
 TABLE_WORDS = 1 << 20
+TABLE_GRAMS = 1 << 20
 #: Distinct counts that a task holds before it sends them on.
 HELD = 1 << 19
 #: Text bytes that a task works on at once; every byte needs several numbers.
 STEP = 1 << 20
+#: Text bytes of a chunk, whose distinct contexts are looked up together.
+CHUNK = 8 << 20
 
 _WORD_END, _TEXT_END = 0x20, 0x0A
 _BYTE = np.arange(256, dtype=np.uint8)
@@ -99,67 +105,73 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches, size=STEP))
 
 
-class SuffixTree:
-    """States by context length, each with log10 probabilities of the next byte."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels[k]``: numbers of k context bytes and a next one, with their counts."""
-        root = np.full(256, 0.5)
-        pairs, counts = levels[0]
-        root[pairs & 255] += counts
-        self.states, self.tables = [np.zeros(1, np.int64)], [root[None, :] / root.sum()]
-        for k in range(1, len(levels)):
-            pairs, counts = levels[k]
-            contexts, at = np.unique(pairs >> 8, return_inverse=True)
-            table = np.zeros((len(contexts), 256), np.float32)
-            table[at, pairs & 255] = counts
-            total = table.sum(axis=1, keepdims=True)
-            parent = np.empty_like(table)
-            left = np.ones(len(contexts), bool)
-            for j in range(k - 1, -1, -1):
-                place, found = self._find(j, contexts)
-                parent[left & found] = self.tables[j][place[left & found]]
-                left &= ~found
-            share = table / np.maximum(total, 1)
-            gain = np.sum(np.where(share > 0, share * np.log(np.maximum(share, 1e-12) / parent), 0), axis=1)
-            keep = gain >= MIN_DIVERGENCE
-            self.states.append(contexts[keep])
-            self.tables.append(((table + PARENT_WEIGHT * parent) / (total + PARENT_WEIGHT))[keep].astype(np.float32))
-
-    def _find(self, k: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        states, wanted = self.states[k], contexts & ((1 << 8 * k) - 1)
-        if not len(states):
-            return np.zeros(len(contexts), np.int64), np.zeros(len(contexts), bool)
-        at = np.minimum(np.searchsorted(states, wanted), len(states) - 1)
-        return at, states[at] == wanted
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each number's last byte after the ones before it."""
-        out, left = np.zeros(len(grams)), np.arange(len(grams))
-        for k in range(len(self.states) - 1, -1, -1):
-            at, found = self._find(k, grams[left] >> 8)
-            hit = left[found]
-            out[hit] = np.log10(self.tables[k][at[found], grams[hit] & 255])
-            left = left[~found]
-        return out
-
-
-def train_suffix_tree(texts: DataFrame) -> SuffixTree:
-    """A tree over the column ``text``; without texts every byte is as likely."""
-    counts = texts.select("text").mapInArrow(_count_grams, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    spark = texts.sparkSession
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    counts = counts.checkpoint()
+def _chunks(kind: pa.DataType):
+    """Texts in chunks, each with its distinct numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, size=CHUNK):
+            grams = np.zeros(0, np.int64)
+            for part in steps(iter([batch]), size=STEP):
+                grams = np.union1d(grams, _grams(split_words(part.column("text")))[0])
+            rows = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.record_batch([
+                pa.ListArray.from_arrays(rows, batch.column("doc_id").cast(kind)),
+                pa.ListArray.from_arrays(rows, batch.column("text").cast(pa.string())),
+                pa.ListArray.from_arrays(pa.array([0, len(grams)], pa.int32()), pa.array(grams))],
+                names=["doc_ids", "texts", "grams"])
+    return run
+
+
+def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of all chunks, as counted no times."""
+    found = (b.column("grams").slice(i, 1).flatten().to_numpy() for b in batches for i in range(b.num_rows))
+    for batch in _summed(found):
+        yield pa.record_batch([batch.column("key"), pa.array(np.zeros(batch.num_rows, np.int64))], names=["key", "n"])
+
+
+def next_byte_logs(counts: DataFrame) -> DataFrame:
+    """The log10 probability of each number's last byte after the ones before it.
+
+    ``counts`` has ``key`` and ``n``, its occurrences in training, none for numbers
+    that are only asked for.  Returns ``key, n, log``.  Without training every byte
+    is as likely.
+    """
     total = counts.agg(F.sum("n")).first()[0] or 0
-    levels = []
+    known = None
     for k in range(DEPTH + 1):
-        pairs = counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("pair")).agg(F.sum("n").alias("n"))
-        frequent = (pairs.groupBy(F.shiftright("pair", 8).alias("context")).agg(F.sum("n").alias("all"))
-                    .filter(F.col("all") >= MIN_SHARE * total).select("context"))
-        kept = (pairs.withColumn("context", F.shiftright("pair", 8))
-                .join(frequent, "context", "left_semi").select("pair", "n").toArrow())
-        levels.append((kept.column("pair").to_numpy(), kept.column("n").to_numpy()))
-    return SuffixTree(levels)
+        level = (counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("pair")).agg(F.sum("n").alias("n")))
+        if known is None:
+            known = level.select("pair", "n", ((F.col("n") + 0.5) / (total + 128.0)).alias("p"))
+            continue
+        parents = known.select(F.col("pair").alias("shorter"), F.col("p").alias("parent"))
+        state = Window.partitionBy(F.shiftright("pair", 8))
+        n, parent, times = F.col("n"), F.col("parent"), F.col("times")
+        gain = F.when(n > 0, n / times * F.log(n / times / parent)).otherwise(0.0)
+        known = (level.withColumn("shorter", F.col("pair").bitwiseAND((1 << 8 * k) - 1)).join(parents, "shorter")
+                 .withColumn("times", F.sum("n").over(state)).withColumn("gain", F.sum(gain).over(state))
+                 .select("pair", "n", F.when(
+                     (times >= MIN_COUNT) & (F.col("gain") >= MIN_DIVERGENCE),
+                     (n + PARENT_WEIGHT * parent) / (times + PARENT_WEIGHT)).otherwise(parent).alias("p")))
+    return known.select(F.col("pair").alias("key"), "n", F.log10("p").alias("log"))
+
+
+def _least_count(times: dict[int, int], room: int) -> int:
+    """The least count, 1 or more, from which at most ``room`` keys have it; ``times``: keys by count."""
+    for n in sorted(times, reverse=True):
+        room -= times[n]
+        if room < 0:
+            return n + 1
+    return 1
+
+
+def _by_count(counts: DataFrame) -> dict[int, int]:
+    return {r.n: r["count"] for r in counts.groupBy("n").count().collect()}  # few counts differ
+
+
+def _table(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order, with their values."""
+    table = rows.select("key", value).orderBy("key").toArrow()
+    return table.column("key").to_numpy(), table.column(value).to_numpy()
 
 
 def _mixed(unigram: np.ndarray, spelled: np.ndarray) -> np.ndarray:
@@ -167,16 +179,41 @@ def _mixed(unigram: np.ndarray, spelled: np.ndarray) -> np.ndarray:
     return np.logaddexp(unigram * np.log(10), spelled * np.log(10)) / np.log(10) - np.log10(2)
 
 
-def _score(tree, table, end: float, scale: float):
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Steps of each chunk's texts, with the chunk's own numbers in order and their logs."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            ids, texts, keys, logs = (batch.column(c).slice(i, 1).flatten() for c in ("doc_ids", "texts", "keys", "logs"))
+            keys, logs = keys.to_numpy(zero_copy_only=False), logs.to_numpy(zero_copy_only=False)
+            order = np.argsort(keys)
+            for part in steps(iter([pa.record_batch([ids, texts], names=["doc_id", "text"])]), size=STEP):
+                yield part, keys[order], logs[order]
+
+
+def _look_up(wanted: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Values of keys that are each in one of the tables."""
+    out, missing = np.zeros(len(wanted)), np.ones(len(wanted), bool)
+    for keys, values in tables:
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found = keys[at] == wanted
+            out[found] = values[at[found]]
+            missing &= ~found
+    if missing.any():
+        raise ValueError(f"{missing.sum()} contexts of a text have no probability")
+    return out
+
+
+def _score(frequent, table, end: float, scale: float):
     """``end``: log10 unigram probability of a text's end; ``scale``: log10 of the unigram's total."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (known, counts) = tree.value, table.value
-        for batch in steps(batches, size=STEP):
+        known, counts = table.value
+        for batch, keys, logs in _texts(batches):
             words = split_words(batch.column("text"))
             grams, first = _grams(words)
             some, at = np.unique(grams, return_inverse=True)
-            symbols = np.concatenate([[0.0], np.cumsum(model.log10(some)[at])])
+            symbols = np.concatenate([[0.0], np.cumsum(_look_up(some, frequent.value, (keys, logs))[at])])
             begin = np.concatenate([[0], np.cumsum(words.end - words.start + 1)])[:-1] + words.doc
             spelled = symbols[begin + words.end - words.start + 1] - symbols[begin]
             ends = symbols[first[1:]] - symbols[first[1:] - 1]
@@ -211,27 +248,38 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     training = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    tree = train_suffix_tree(training)
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    kind = documents.schema["doc_id"].dataType
+    name = kind.simpleString()
+    chunks = (documents.select("doc_id", "text")
+              .mapInArrow(_chunks(to_arrow_type(kind)), f"doc_ids array<{name}>, texts array<string>, grams array<long>")
+              .withColumn("chunk", F.monotonically_increasing_id()).checkpoint())
+    grams = (training.mapInArrow(_count_grams, "key long, n long")
+             .unionAll(chunks.select("grams").mapInArrow(_distinct_grams, "key long, n long"))
+             .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
+    grams = next_byte_logs(grams).checkpoint()
+    least = _least_count(_by_count(grams), TABLE_GRAMS)
+    common = _table(grams.filter(F.col("n") >= least), "log")
+    others = (chunks.select("chunk", F.explode("grams").alias("key")).join(grams.filter(F.col("n") < least), "key")
+              .groupBy("chunk").agg(F.collect_list(F.struct("key", "log")).alias("found")))
+    empty = F.array()
+    chunks = chunks.join(others, "chunk", "left").select(
+        "doc_ids", "texts", F.coalesce("found.key", empty.cast("array<long>")).alias("keys"),
+        F.coalesce("found.log", empty.cast("array<double>")).alias("logs"))
+
     vocabulary = (training.mapInArrow(_count_words, "key long, n long")
                   .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
     texts = training.count()
-    times = {r.n: r["count"] for r in vocabulary.groupBy("n").count().collect()}  # few counts differ
+    times = _by_count(vocabulary)
     n_train = sum(n * k for n, k in times.items()) + texts
     scale = np.log10(n_train + 0.5 * (sum(times.values()) + (texts > 0) + 1))
     end = float(np.log10(texts + 0.5) - scale)
-    least, room = 1, TABLE_WORDS
-    for n in sorted(times, reverse=True):
-        room -= times[n]
-        if room < 0:
-            least = n + 1
-            break
-    frequent = vocabulary.filter(F.col("n") >= least).orderBy("key").toArrow()
-    table = tuple(frequent.column(c).to_numpy() for c in ("key", "n"))
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", "text").mapInArrow(
-        _score(spark.sparkContext.broadcast(tree), spark.sparkContext.broadcast(table), end, float(scale)),
-        f"doc_id {kind}, n_tokens long, n_known long, logs double, score double, "
+    least = _least_count(times, TABLE_WORDS)
+    table = _table(vocabulary.filter(F.col("n") >= least), "n")
+
+    scored = chunks.mapInArrow(
+        _score(spark.sparkContext.broadcast(common), spark.sparkContext.broadcast(table), end, float(scale)),
+        f"doc_id {name}, n_tokens long, n_known long, logs double, score double, "
         "rest array<long>, spelled array<double>").checkpoint()
     scored = scored.withColumn("_row", F.monotonically_increasing_id())
     zero = F.lit(0)

@@ -14,6 +14,7 @@ from pricelake.llm import suffix_tree_model as sm
 @pytest.mark.parametrize("table", [sm.TABLE_WORDS, 20])
 def test_baseline_and_gain_over_it(spark, monkeypatch, table):
     monkeypatch.setattr(sm, "TABLE_WORDS", table)
+    monkeypatch.setattr(sm, "TABLE_GRAMS", table)
     pick = random.Random(6)
     # Made-up texts, each over the syllables of one of six languages.
     word = lambda i: "".join(pick.choices([f"{'abcdfg'[i % 6]}{x}" for x in ("th", "er", "Re", "é")], k=pick.randrange(1, 4)))
@@ -33,17 +34,26 @@ def test_baseline_and_gain_over_it(spark, monkeypatch, table):
     assert sum(s for s, _ in held_out) > sum(b for _, b in held_out) and max(scores.values()) < (0, 0)
 
 
-def test_next_bytes_sum_to_one():
+def test_next_bytes_sum_to_one(spark):
     rng = np.random.default_rng(0)
-    levels = []
-    for k in range(4):
-        pairs = np.unique(rng.integers(97, 101, (300, k + 1)) @ (1 << 8 * np.arange(k, -1, -1)))
-        levels.append((pairs, rng.integers(1, 900, len(pairs))))
-    tree = sm.SuffixTree(levels)
-    assert sum(map(len, tree.states)) > 20
-    for context in (b"abc", b"zzz", b"zab", b"ddd"):
-        grams = (int.from_bytes(context) << 8) + np.arange(256)
-        assert abs(np.sum(10 ** tree.log10(grams)) - 1) < 1e-4
+    grams = np.unique(rng.integers(97, 101, (900, 6)) @ (1 << 8 * np.arange(5, -1, -1)))
+    counts = [(int(g), int(n)) for g, n in zip(grams, rng.integers(1, 900, len(grams)))]
+    contexts = [int.from_bytes(c) for c in (b"ababc", b"zzzzz", b"zzzab", b"ddddd", b"zbcda")]
+    asked = [((c << 8) + i, 0) for c in contexts for i in range(256)]
+    df = spark.createDataFrame(counts + asked, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    rows = sm.next_byte_logs(df).collect()
+    for context in contexts:
+        chances = [10 ** r.log for r in rows if r.key >> 8 == context]
+        assert len(chances) == 256 and abs(sum(chances) - 1) < 1e-9
+    assert len({round(r.log, 9) for r in rows if r.key >> 8 in contexts and r.key & 255 == 97}) == len(contexts)
+
+
+def test_rare_context_of_a_large_corpus_is_a_state(spark):
+    # Made-up texts: among 7 million symbols, "xyz" stands 60 times, always before "q".
+    training = spark.range(60).select(F.concat(F.repeat(F.lit("ab "), 40000), F.lit("kxyzq")).alias("text"))
+    asked = spark.createDataFrame([("q", "mxyzq"), ("a", "mxyza")], "doc_id string, text string")
+    scores = {r.doc_id: r.score for r in sm.score_texts(asked, training).collect()}
+    assert scores["q"] > scores["a"]
 
 
 def test_rare_next_byte_of_a_frequent_context_counts(spark):
