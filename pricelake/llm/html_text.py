@@ -3,8 +3,9 @@
 Pages of one host share a layout.  Merging their element trees gives, for every
 style node (a path of tags and classes), the texts that pages put there.  A node
 whose text hardly differs from page to page has low entropy, so it is no content
-of any one page.  Branches of such nodes go, and so do those whose tag or class
-names a menu, header, footer, sidebar, notice, advert, form or comment.
+of any one page.  Branches of such nodes go, and so do those whose tag or whole
+class name says menu, header, footer, sidebar, notice, advert, form or comment.
+Such a name doesn't remove the article or main element, on it or around it.
 
 Equal pages of a host count once, so copies of an article don't make it look
 like layout.  Node counts are summed before and after the shuffle; a page meets
@@ -14,7 +15,6 @@ spread over ``SPREAD`` join keys, so one large host doesn't end up in one task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +40,8 @@ LAYOUT_NAMES = frozenset("""
     notification pagination popup promo related replies respond search share sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split())
 MAIN = frozenset(("article", "main"))
+#: What becomes of an element's text: kept, kept though layout surrounds its article, or dropped.
+KEPT, SURROUNDED, LAYOUT, UNSEEN = range(4)
 #: Open elements that the start of another one ends, besides a paragraph.
 ENDS = {"li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"},
         "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -51,18 +53,18 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str, bool]] = []
-        self._open: list[tuple[str, str, bool, bool]] = []  # tag, path, dropped, main
+        self._open: list[tuple[str, str, int, bool]] = []  # tag, path, state, main
         self._text: list[str] = []
 
     def _flush(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text.clear()
         if text:
-            _, path, _, main = self._block()
-            self.blocks.append((path, text, main))
+            _, path, state, main = self._block()
+            self.blocks.append((path, text, main and state == KEPT))
 
-    def _block(self) -> tuple[str, str, bool, bool]:
-        return next((x for x in reversed(self._open) if x[0] not in INLINE), ("", "", False, False))
+    def _block(self) -> tuple[str, str, int, bool]:
+        return next((x for x in reversed(self._open) if x[0] not in INLINE), ("", "", KEPT, False))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -72,17 +74,22 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             while (last := self._block()[0]) == "p" or last in ENDS.get(tag, ()):
                 self._close(last)
-        _, path, dropped, main = self._open[-1] if self._open else ("", "", False, False)
+        _, path, state, main = self._open[-1] if self._open else ("", "", KEPT, False)
         values = dict(attrs)
-        said = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        names = set(re.findall(r"[a-z]+", said))
-        layout = tag in HIDDEN or tag in LAYOUT_TAGS or (tag == "header" and not main) or (
-            tag not in ("html", "body") and bool(names & LAYOUT_NAMES))
-        if layout:
+        names = set(" ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().split())
+        before = state
+        if tag in HIDDEN or state == UNSEEN:
+            state = UNSEEN
+        elif tag in MAIN and not main:
+            state = SURROUNDED if state == LAYOUT else state
+        elif tag in LAYOUT_TAGS or tag == "header" and not main or (
+                tag not in ("html", "body") and names & (LAYOUT_NAMES - {"header"} if main else LAYOUT_NAMES)):
+            state = LAYOUT
+        if state != before:
             self._flush()
         if tag not in INLINE:
             path = f"{path}/{tag}.{values.get('class') or ''}"
-        self._open.append((tag, path, dropped or layout, main or tag in MAIN))
+        self._open.append((tag, path, state, main or tag in MAIN))
 
     def _close(self, tag: str) -> None:
         for k in range(len(self._open) - 1, -1, -1):
@@ -96,14 +103,15 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
+        if not self._open or self._open[-1][2] < LAYOUT:
             self._text.append(data)
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
     """Style path and text of each block that isn't layout by name, in page order.
 
-    If the page has an ``article`` or ``main`` element with text, only blocks inside count.
+    If the page has an ``article`` or ``main`` element with text, only blocks inside
+    count.  One that stands in layout counts as any other block, as it may be a teaser.
     """
     page = _Page()
     page.feed(html or "")

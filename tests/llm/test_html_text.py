@@ -1,5 +1,7 @@
 """Main text of made-up pages, with layout known by name and layout known by repetition."""
 
+import pytest
+
 from pricelake.llm.html_text import main_text, page_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -16,6 +18,18 @@ def test_blocks_of_one_page():
     assert page_blocks(None) == page_blocks("") == page_blocks("<p>") == []
 
 
+@pytest.mark.parametrize("html, want", [
+    ('<div class="content-sidebar-wrap"><article class="post no-sidebar"><div class="entry-header"><h1>Head</h1></div>'
+     '<p>Body</article></div>', ["Head", "Body"]),
+    ('<article class="post search"><div class="header">Head</div><p>Body<div class="share">no</div></article>', ["Head", "Body"]),
+    ('<form id="form"><nav>no</nav><main>Body</main>no</form>', ["Body"]),
+    ('<article>Body</article><div class="related"><article>no</article></div>', ["Body"]),
+    ('<main>Body<div id="comments"><article>no</article></div></main>', ["Body"]),
+    ('<p>Body</p><div class="Sidebar left">no</div><noscript><article>no</article></noscript>', ["Body"])])
+def test_layout_names_leave_the_article(html, want):
+    assert [t for _, t in page_blocks(html)] == want
+
+
 def test_repeated_branches_go_unless_pages_are_copies(spark):
     rows = [(i, f"http://a.example/{i}", PAGE.format(i)) for i in range(12)]
     rows += [(100 + i, "https://b.example/x", PAGE.format(7)) for i in range(12)]
