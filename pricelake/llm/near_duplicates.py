@@ -1,13 +1,13 @@
-"""Near-duplicate documents: a Jaccard join on word shingles through a MinHash LSH forest.
+"""Near-duplicate documents: a Jaccard join on word shingles through banded MinHash.
 
-Each text becomes the set of its 5-word shingles.  ``TREES`` prefix tries hold
-MinHash signatures of ``FULL_DEPTH`` values; two texts are compared if they share
-a prefix in any trie.  The prefix is shortened from its full length until a pair
-at the threshold similarity is found with probability ``TARGET_RECALL``.  Found
+Each text becomes the set of its 5-word shingles.  Two texts are compared if all
+MinHash values of any of ``TREES`` bands are equal.  Every band has the same number
+of values, set before any data is read: the most, up to ``FULL_DEPTH``, with which a
+pair at the threshold similarity is found with probability ``TARGET_RECALL``.  Found
 pairs are verified on their whole shingle sets.
 
 Texts with equal shingle sets are one node, counted once and weighted by their
-number, so exact copies cost nothing beyond a count.  A trie node's documents
+number, so exact copies cost nothing beyond a count.  A bucket's documents
 are compared inside tasks, in blocks of bounded size, and a task returns counts
 and a spanning forest, never all pairs.
 """
@@ -41,7 +41,7 @@ _LINKS = "a long, b long, links long"
 
 def prefix_depth(threshold: float = THRESHOLD, trees: int = TREES, target: float = TARGET_RECALL,
                  depth: int = FULL_DEPTH) -> int:
-    """The longest signature prefix that still reaches the target recall at the threshold."""
+    """The most MinHash values of a band that still reach the target recall at the threshold."""
     while depth > 1 and 1 - (1 - threshold ** depth) ** trees < target:
         depth -= 1
     return depth
@@ -105,9 +105,9 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(table: pa.Table) -> pa.Table:
-    """Verified links between the documents of two blocks of one trie node.
+    """Verified links between the documents of two blocks of one bucket.
 
-    A pair counts in the first trie in which it shares a prefix, and only where
+    A pair counts in the first band that it shares, and only where
     its two blocks meet.  Returns each linked node's number of linked documents,
     with an edge to the first node of its group in this comparison.
     """
@@ -171,7 +171,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("weight"), F.min(F.struct("_row", "prefixes")).alias("first"))
     sets = sets.select("node", "weight", "first._row", "first.prefixes").checkpoint()
     entries = sets.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
-    # Trie nodes with the same documents in several tries are compared once, in the first.
+    # Buckets with the same documents in several bands are compared once, in the first.
     shared = (entries.groupBy("tree", "prefix")
               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"))
               .filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("tree", "prefix")).alias("at"))
