@@ -41,12 +41,16 @@ def objects_of(text: Column, entry_type: str) -> Column:
     """The objects of a JSON array as structs of ``entry_type``; a lone object is one.
 
     Elements of other kinds are left out.  The typed reader gives NULL for an
-    array that holds one, and only then is the array taken apart.
+    array that holds one, and only then is the array taken apart.  A VARIANT tells
+    objects from texts that look like one, but may refuse repeated keys; then each
+    element is read by itself.
     """
     typed = F.from_json(text, f"array<{entry_type}>")
     elements = F.filter(F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"), is_object)
     apart = F.transform(elements, lambda e: F.try_variant_get(e, "$", entry_type))
-    return F.filter(F.coalesce(typed, apart), lambda e: e.isNotNull())
+    listed = F.when(top_level_char(text) == "[", F.from_json(text, "array<string>"))
+    one_by_one = F.transform(F.filter(listed, lambda e: top_level_char(e) == "{"), lambda e: F.from_json(e, entry_type))
+    return F.filter(F.coalesce(typed, apart, one_by_one), lambda e: e.isNotNull())
 
 
 def top_level_char(body: Column | str) -> Column:

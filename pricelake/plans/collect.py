@@ -30,8 +30,9 @@ from pyspark.sql import types as T
 from pricelake import labels, schemas
 from pricelake.functions import documents as J
 from pricelake.functions import parse_survey_day
-from pricelake.operators import bounded_broadcast
+from pricelake.operators import bounded_broadcast, latest_per_key
 from pricelake.plans import raw, silver
+from pricelake.session import work_folder
 from pricelake.sources import sinks
 
 # Service actions of the four feeds.
@@ -46,6 +47,9 @@ CATEGORY_BACKFILL_TIMEOUT = 60.0
 MARKET_TIMEOUT = 30.0
 ECO_TIMEOUT = 10.0
 
+# Seconds before the second try of a request; each further wait is twice as long.
+RETRY_WAIT = 1.0
+
 Transport = Callable[[Mapping[str, object], str, float], tuple]
 
 
@@ -138,12 +142,16 @@ def classify_outcome(status: int | None, error: str | None, body: str | None) ->
     if 400 <= status < 500:
         return "skip"
     try:
-        json.loads(body or "")
+        json.loads(body or "", parse_constant=_no_json)
     except ValueError:
         return "retry"
     return "ok"
 
 
+def _no_json(constant: str):
+    raise ValueError(f"{constant} is no JSON")
+
+
 def fetch_outcome(status: Column, error: Column, body: Column) -> Column:
     """Column form of ``classify_outcome`` for recorded responses."""
     return (F.when(error.isin("timeout", "network") | status.isNull(), F.lit("retry"))
@@ -264,10 +272,15 @@ def eco_object_key(day: Column, req: dict[str, Column]) -> Column:
 
 def land(documents: DataFrame, feed: str, store_path: str, landed_at: _dt.datetime) -> DataFrame:
     """Land documents (``object_key, dt, body``) in the raw store partition of
-    ``feed``; returns the audit of new and replaced keys, computed before writing."""
+    ``feed``; returns the audit of new and replaced keys, computed before writing.
+
+    Of several documents with one key the longest stays, of equally long ones the
+    last in text order.
+    """
     spark = documents.sparkSession
-    docs = sinks.stage(documents.select("object_key", "dt", "body"),
-                       f"{store_path}/_staging/{feed}-{landed_at:%Y%m%d%H%M%S%f}")
+    work = work_folder(spark, f"land-{feed}")
+    docs = sinks.stage(latest_per_key(documents.select("object_key", "dt", "body"), ["object_key"],
+                                      [F.length("body").desc(), F.col("body").desc()]), f"{work}/documents")
     # A key contains its day, so only the batch's day folders can hold it.
     days = [r[0] for r in docs.select("dt").distinct().collect()]
     existing = sinks.read_parquet_if_exists(spark, store_path, schemas.RAW_STORE) \
@@ -275,24 +288,24 @@ def land(documents: DataFrame, feed: str, store_path: str, landed_at: _dt.dateti
     audit = docs.join(existing.withColumn("_seen", F.lit(True)), "object_key", "left").agg(
         F.count_if(F.col("_seen").isNull()).alias("new_count"),
         F.count_if(F.col("_seen")).alias("overwrite_count")).withColumn("feed", F.lit(feed))
-    audit = sinks.stage(audit, f"{store_path}/_staging/{feed}-{landed_at:%Y%m%d%H%M%S%f}-audit")
+    audit = sinks.stage(audit, f"{work}/audit")
     rows = docs.select(F.lit(feed).alias("feed"), "object_key",
                        F.lit(None).cast("long").alias("landing_id"),
                        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.merge_store_keys(rows, store_path,
-                           f"{store_path}/_staging/{feed}-{landed_at:%Y%m%d%H%M%S%f}-merge")
+    sinks.merge_store_keys(rows, store_path, f"{work}/merge")
     return audit
 
 
 def collect_category_prices(requests: DataFrame, transport: Transport, store_path: str,
                             landed_at: _dt.datetime, backfill: bool = False,
-                            allow_empty: bool = True, concurrency: int = 3) -> DataFrame:
+                            allow_empty: bool = True, concurrency: int = 3,
+                            retry_wait: float = RETRY_WAIT) -> DataFrame:
     """Fetch category prices for requests with ``p_regday``, keep the responses
     the validation accepts and land each under the key its echoed request gives."""
     fetched = fetch_responses(requests, transport, CATEGORY_ACTION,
                               CATEGORY_BACKFILL_TIMEOUT if backfill else DEFAULT_TIMEOUT,
-                              concurrency=concurrency)
-    fetched = sinks.stage(fetched, f"{store_path}/_staging/category-{landed_at:%Y%m%d%H%M%S%f}-f")
+                              concurrency=concurrency, retry_wait=retry_wait)
+    fetched = sinks.stage(fetched, work_folder(fetched.sparkSession, "fetch-category"))
     ok = fetched.filter(F.col("outcome") == "ok")
     _, kept = raw.category_verdict("body", allow_empty, strict=backfill)
     has_echo, echo = raw.echoed_request("body")
@@ -304,11 +317,12 @@ def collect_category_prices(requests: DataFrame, transport: Transport, store_pat
 
 
 def collect_region_prices(requests: DataFrame, transport: Transport, store_path: str,
-                          landed_at: _dt.datetime, concurrency: int = 3) -> DataFrame:
+                          landed_at: _dt.datetime, concurrency: int = 3,
+                          retry_wait: float = RETRY_WAIT) -> DataFrame:
     """Fetch all-product prices per region; land responses with a non-empty price array."""
     fetched = fetch_responses(requests.withColumn("p_countycode", F.col("country_cd")), transport,
-                              REGION_ACTION, concurrency=concurrency)
-    fetched = sinks.stage(fetched, f"{store_path}/_staging/region-{landed_at:%Y%m%d%H%M%S%f}-f")
+                              REGION_ACTION, concurrency=concurrency, retry_wait=retry_wait)
+    fetched = sinks.stage(fetched, work_folder(fetched.sparkSession, "fetch-region"))
     ok = fetched.filter((F.col("outcome") == "ok") & raw.region_kept("body"))
     key = region_object_key(F.col("body"), F.lit(labels.RETAIL_CLASS), F.col("country_cd"))
     docs = ok.select(key.alias("object_key"),
@@ -320,13 +334,14 @@ _MARKET_ITEM = "array<variant>"
 
 
 def collect_market_prices(requests: DataFrame, transport: Transport, store_path: str,
-                          landed_at: _dt.datetime, concurrency: int = 3) -> DataFrame:
+                          landed_at: _dt.datetime, concurrency: int = 3,
+                          retry_wait: float = RETRY_WAIT) -> DataFrame:
     """Fetch market survey prices (``p_startday``..``p_endday`` per request), keep
     responses whose ``data.error_code`` is '000', split the items by survey day and
     land one document per request and day (yearly backfills included)."""
     fetched = fetch_responses(requests, transport, MARKET_ACTION, MARKET_TIMEOUT,
-                              concurrency=concurrency)
-    fetched = sinks.stage(fetched, f"{store_path}/_staging/market-{landed_at:%Y%m%d%H%M%S%f}-f")
+                              concurrency=concurrency, retry_wait=retry_wait)
+    fetched = sinks.stage(fetched, work_folder(fetched.sparkSession, "fetch-market"))
     v = J.parse("body")
     code = J.string_value(J.field(v, "$.data.error_code"))
     ok = fetched.filter((F.col("outcome") == "ok") & F.coalesce(code == "000", F.lit(False)))
@@ -356,7 +371,7 @@ def collect_eco_prices(requests: DataFrame, transport: Transport, store_path: st
     whole under its echoed request, with the audit of new and replaced keys."""
     fetched = fetch_responses(requests, transport, ECO_ACTION, ECO_TIMEOUT, max_attempts=3,
                               retry_wait=3.0, concurrency=concurrency, backoff="constant")
-    fetched = sinks.stage(fetched, f"{store_path}/_staging/eco-{landed_at:%Y%m%d%H%M%S%f}-f")
+    fetched = sinks.stage(fetched, work_folder(fetched.sparkSession, "fetch-eco"))
     ok = fetched.filter(F.col("outcome") == "ok")
     cond = J.field(J.parse("body"), "$.condition[0]")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.plans import gold, quality, silver
 from pricelake.operators import union_batches
+from pricelake.session import work_folder
 from pricelake.sources import sinks
 
 DAY_PARTITIONS = ("year", "month", "dt")
@@ -68,9 +69,12 @@ def _merge_region_day(rows: DataFrame, path: str, staging_path: str, batch_day:
     current = F.coalesce(F.col("res_dt") == batch_day, F.lit(False))
     sinks.write_days(rows.filter(current), path, DAY_PARTITIONS)
     older = rows.filter(~current)
+    touched = sinks.partitions_of(older, DAY_PARTITIONS)
+    if not touched:
+        return n
     existing = sinks.read_parquet_if_exists(rows.sparkSession, path, schemas.REGION_PRICES)
-    touched = silver.without_matches(existing, older, ["dt"], "left_semi").select(*existing.columns)
-    kept = silver.without_matches(touched, older, ["country_cd", "product_no", "res_dt"])
+    kept = silver.without_matches(existing.filter(sinks.in_partitions(DAY_PARTITIONS, touched)), older,
+                                  ["country_cd", "product_no", "res_dt"])
     merged = sinks.stage(kept.unionByName(older.select(*existing.columns)), f"{staging_path}/older")
     sinks.write_days(merged, path, DAY_PARTITIONS)
     return n
@@ -115,16 +119,15 @@ def merge_market_history(new_rows: DataFrame, path: str, staging_path: str,
         same = silver.without_matches(near, single, silver.OBSERVATION, "left_semi")
         replaced = replaced.unionByName(same.select(*DAY_PARTITIONS))
     # One small row per touched partition; taken before the old files are replaced.
-    stale = {tuple(r) for r in replaced.distinct().collect()}
-    affected = replaced.unionByName(fresh.select(*DAY_PARTITIONS)).distinct()
-    kept = existing.join(affected, list(DAY_PARTITIONS), "left_semi") \
+    stale = set(sinks.partitions_of(replaced, DAY_PARTITIONS))
+    affected = stale.union(sinks.partitions_of(fresh, DAY_PARTITIONS))
+    kept = existing.filter(sinks.in_partitions(DAY_PARTITIONS, affected)) \
         .join(days, "res_dt", "left_anti").select(*silver.MARKET_COLUMNS)
     if window is not None:
         kept = silver.without_matches(kept, single, silver.OBSERVATION)
     merged = sinks.stage(kept.unionByName(fresh), f"{staging_path}/merged")
     sinks.write_days(merged, path, DAY_PARTITIONS, rebalance=True)
-    filled = {tuple(r) for r in merged.select(*DAY_PARTITIONS).distinct().collect()}
-    emptied = sorted(stale - filled)
+    emptied = sorted(stale.difference(sinks.partitions_of(merged, DAY_PARTITIONS)))
     empty = spark.createDataFrame([], merged.drop(*DAY_PARTITIONS).schema)
     for year, month, dt in emptied:
         empty.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}/dt={dt}")
@@ -141,7 +144,7 @@ def load_eco_prices(eco_docs: DataFrame, price_codes: DataFrame, path: str, stag
     parts = schemas.SILVER_PARTITIONS["eco_prices"]
     rows = sinks.stage(silver.silver_eco_prices(eco_docs, price_codes), f"{staging_path}/new")
     existing = sinks.read_parquet_if_exists(rows.sparkSession, path, schemas.ECO_PRICES)
-    touched = silver.without_matches(existing, rows, parts, "left_semi").select(*existing.columns)
+    touched = existing.filter(sinks.in_partitions(parts, sinks.partitions_of(rows, parts)))
     kept = silver.without_matches(touched, rows, ["res_dt"])
     merged = sinks.stage(kept.unionByName(rows), f"{staging_path}/merged")
     sinks.write_days(merged, path, parts, rebalance=True)
@@ -298,7 +301,7 @@ def land_backfill_days(day_documents: DataFrame, path: str, landed_at: _dt.datet
         F.lit("market").alias("feed"), "object_key",
         F.lit(None).cast("long").alias("landing_id"),
         F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.merge_store_keys(rows, path, f"{path}/_staging/backfill-{landed_at:%Y%m%d%H%M%S%f}")
+    sinks.merge_store_keys(rows, path, work_folder(rows.sparkSession, "land-backfill"))
 
 
 def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:

@@ -5,7 +5,7 @@ The raw store of a deployment may hold one JSON object per key as a file
 (optionally one day) into landing-log rows: each file is read whole (the line
 end a text writer adds after the object is dropped), its key is its path below
 the store root, and the Hive-style path segments become
-string columns (an explicit schema keeps ``product_cls=01`` as text).
+string columns (``product_cls=01`` stays text).
 ``write_raw_objects`` writes documents back in the same layout, one object
 per key folder, replacing only the keys present.
 """
@@ -39,14 +39,11 @@ def read_raw_objects(spark: SparkSession, store_root: str, feed: str,
     segments = FEED_SEGMENTS[feed]
     base = f"{store_root.rstrip('/')}/raw/{feed}"
     pattern = f"{base}/dt={day}" if day else base
-    schema = T.StructType([T.StructField("value", T.StringType())]
-                          + [T.StructField(s, T.StringType()) for s in segments
-                             if day is None or s != "dt"])
     from pricelake.sources.sinks import path_exists
     if not path_exists(spark, pattern):
         return spark.createDataFrame([], _landing_schema(segments))
-    files = (spark.read.schema(schema).option("basePath", base).option("recursiveFileLookup", "false")
-             .text(pattern, wholetext=True))
+    # Keys may differ in depth, so the segments are read from the key, not found as partitions.
+    files = spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     # The object's folder names the key; the file may be data.json or a part file.
     key = F.concat(F.regexp_extract(path, r"(raw/api-[0-9]+/.*)/[^/]+$", 1), F.lit("/data.json"))

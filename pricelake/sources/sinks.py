@@ -11,9 +11,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, hidden ones left out; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def remove_own_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the calling job created earlier in the same run.
 
@@ -83,6 +90,32 @@ def write_full(df: DataFrame, path: str, partitions: Sequence[str] | None = None
     writer.parquet(path)
 
 
+def partitions_of(df: DataFrame, partitions: Sequence[str]) -> list[tuple]:
+    """The partitions that rows of ``df`` belong to: one small value each."""
+    return [tuple(r) for r in df.select(*partitions).distinct().collect()]
+
+
+def in_partitions(partitions: Sequence[str], values: Iterable[tuple]) -> Column:
+    """Whether a row lies in one of the given partitions; a scan then opens only those.
+
+    There is one condition per outer value, with a list of its inner ones, so its
+    depth doesn't grow with the number of days.
+    """
+    *outer, inner = partitions
+    lists: dict[tuple, list] = {}
+    for *head, last in values:
+        lists.setdefault(tuple(head), []).append(last)
+    match = F.lit(False)
+    for head, some in lists.items():
+        condition = F.col(inner).isin([v for v in some if v is not None])
+        if None in some:
+            condition = condition | F.col(inner).isNull()
+        for name, value in zip(outer, head):
+            condition = condition & F.col(name).eqNullSafe(F.lit(value))
+        match = match | condition
+    return F.coalesce(match, F.lit(False))
+
+
 def stage(df: DataFrame, staging_path: str) -> DataFrame:
     """Write ``df`` to ``staging_path`` and return the written copy (cuts lineage)."""
     df.write.mode("overwrite").parquet(staging_path)
@@ -101,23 +134,11 @@ def merge_store_keys(rows: DataFrame, store_path: str, staging_path: str,
 
     spark = rows.sparkSession
     staged = stage(rows.select(*schemas.RAW_STORE.fieldNames()), f"{staging_path}/new")
-    touched = [tuple(r) for r in staged.select(*partitions).distinct().collect()]
+    touched = partitions_of(staged, partitions)
     if not touched:
         return
     existing = read_parquet_if_exists(spark, store_path, schemas.RAW_STORE)
-    # One condition per feed with a list of its days: it prunes partitions, and
-    # its depth doesn't grow with the number of days.
-    *outer, day = partitions
-    days: dict[tuple, list] = {}
-    for values in touched:
-        days.setdefault(values[:-1], []).append(values[-1])
-    match = F.lit(False)
-    for values, some in days.items():
-        cond = F.col(day).isin(some)
-        for col, value in zip(outer, values):
-            cond = cond & (F.col(col) == value)
-        match = match | cond
-    kept = existing.filter(match).join(staged.select("object_key"), "object_key", "left_anti")
+    kept = existing.filter(in_partitions(partitions, touched)).join(staged.select("object_key"), "object_key", "left_anti")
     merged = stage(kept.unionByName(staged), f"{staging_path}/merged")
     write_days(merged, store_path, partitions, rebalance=True)
 
