@@ -206,26 +206,32 @@ FETCH_FIELDS = [T.StructField("status", T.IntegerType()), T.StructField("body",
 def fetch_responses(requests: DataFrame, transport: Transport, action: str,
                     timeout: float = DEFAULT_TIMEOUT, max_attempts: int = 3,
                     retry_wait: float = 0.0, concurrency: int = 3,
-                    backoff: str = "exponential") -> DataFrame:
+                    backoff: str = "exponential", calls_per_second: float | None = None) -> DataFrame:
     """Call the service once per request row, retrying ``retry`` outcomes.
 
     Adds ``status, body, error, attempts, outcome``.  Between tries the call
     waits ``retry_wait`` seconds, doubled after each try with ``backoff``
     'exponential' or the same each time with 'constant'.  ``concurrency``
-    partitions bound the simultaneous calls.  Spark may re-run a task, so write
-    the result (``sinks.stage``) before using it more than once.
+    partitions bound the simultaneous calls, and share ``calls_per_second`` if
+    given.  Spark may re-run a task, so write the result (``sinks.stage``) before
+    using it more than once.
     """
     if backoff not in ("exponential", "constant"):
         raise ValueError("backoff must be 'exponential' or 'constant'")
     growth = 2 if backoff == "exponential" else 1
     schema = T.StructType(requests.schema.fields + FETCH_FIELDS)
     ship_by_value(transport)
+    pace = concurrency / calls_per_second if calls_per_second else 0.0
 
-    def call(rec: dict) -> tuple:
+    def call(rec: dict, slots: list[float]) -> tuple:
         status = body = error = None
         outcome, attempt = "retry", 0
         while attempt < max_attempts:
             attempt += 1
+            if pace:  # the next call of this partition may start one pace after this one
+                now = time.monotonic()
+                time.sleep(max(slots[0] - now, 0.0))
+                slots[0] = max(slots[0], now) + pace
             status, body, error = transport(rec, action, timeout)
             outcome = classify_outcome(status, error, body)
             if outcome != "retry":
@@ -235,8 +241,9 @@ def fetch_responses(requests: DataFrame, transport: Transport, action: str,
         return status, body, error, attempt, outcome
 
     def run(batches):
+        slots = [0.0]
         for pdf in batches:
-            results = [call(rec) for rec in pdf.to_dict("records")]
+            results = [call(rec, slots) for rec in pdf.to_dict("records")]
             out = pdf.copy()
             for i, name in enumerate(("status", "body", "error", "attempts", "outcome")):
                 out[name] = pd.Series([r[i] for r in results], index=pdf.index, dtype=object)
@@ -366,17 +373,17 @@ def collect_market_prices(requests: DataFrame, transport: Transport, store_path:
 
 
 def collect_eco_prices(requests: DataFrame, transport: Transport, store_path: str,
-                       landed_at: _dt.datetime, concurrency: int = 3) -> DataFrame:
+                       landed_at: _dt.datetime, concurrency: int = 3, retry_wait: float = 3.0) -> DataFrame:
     """Weekly eco collection: three tries per request, every parsed response landed
     whole under its echoed request, with the audit of new and replaced keys."""
     fetched = fetch_responses(requests, transport, ECO_ACTION, ECO_TIMEOUT, max_attempts=3,
-                              retry_wait=3.0, concurrency=concurrency, backoff="constant")
+                              retry_wait=retry_wait, concurrency=concurrency, backoff="constant")
     fetched = sinks.stage(fetched, work_folder(fetched.sparkSession, "fetch-eco"))
     ok = fetched.filter(F.col("outcome") == "ok")
-    cond = J.field(J.parse("body"), "$.condition[0]")
+    said = F.from_json("body", "struct<condition:array<map<string,string>>>")["condition"]
 
     def echoed(key: str, fallback: str) -> Column:
-        return F.coalesce(J.string_value(J.field(cond, f"$.{key}")), F.col(fallback))
+        return F.coalesce(F.get(said, F.lit(0))[key], F.col(fallback))
     req = {"product_cls": F.lit(labels.RETAIL_CLASS),
            "category": echoed("p_itemcategorycode", "p_itemcategorycode"),
            "item": echoed("p_itemcode", "p_itemcode"), "kind": echoed("p_kindcode", "p_kindcode"),
@@ -494,12 +501,12 @@ def collect_all_feeds(tables: Mapping[str, DataFrame], transport: Transport, sto
 
 
 def store_landing_logs(spark, store_path: str) -> dict[str, DataFrame]:
-    """The raw store's category, region and market documents as landing logs
-    (key segments as columns), ready for the cleaners."""
+    """The raw store's documents of every feed as landing logs (key segments as
+    columns), ready for the cleaners."""
     from pricelake.functions.documents import key_segment
     from pricelake.sources.raw_files import FEED_SEGMENTS
     store = sinks.read_parquet_if_exists(spark, store_path, schemas.RAW_STORE)
-    feeds = {"category": "api-1", "region": "api-10", "market": "api-17"}
+    feeds = {"category": "api-1", "region": "api-10", "market": "api-17", "eco": "api-13"}
     logs = {}
     for feed, api in feeds.items():
         rows = store.filter(F.col("feed") == feed)

@@ -308,13 +308,13 @@ OBSERVATION = (*SERIES_DAY, "market_nm")
 
 
 def backfilled_market_prices(market_docs: DataFrame, price_codes: DataFrame,
-                             product_catalog: DataFrame) -> DataFrame:
+                             product_catalog: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Market price rows of the yearly backfill documents; entries without a full,
-    possible survey day are left out."""
+    possible survey day are left out.  ``carry`` passes document columns through."""
     entries = market_backfill_entries(market_docs).filter(F.col("day").isNotNull())
     entries = entries.withColumn("e", F.from_json("entry", _MARKET_ENTRY))
     return clean_market_entries(_without_summaries(entries), price_codes,
-                                conform_product_dimension(product_catalog))
+                                conform_product_dimension(product_catalog), carry)
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str],
