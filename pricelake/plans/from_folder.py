@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import union_batches
-from pricelake.plans import collect, gold, jobs, quality, raw, recollect, reports, silver
+from pricelake.plans import collect, gold, history, jobs, quality, raw, recollect, reports, silver
 from pricelake.session import work_folder
 from pricelake.sources import sinks
 from pricelake.sources.tables import TableFolder, table_path
+from pricelake.sources.versions import VersionedTable
 
 
 def _marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -476,6 +477,20 @@ def backfill_market_history(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_parquet_if_exists(spark, path, schemas.MARKET_PRICES)
 
 
+def repair_market_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the repaired market history as a versioned table, and report on each partition."""
+    t = TableFolder(spark, root)
+    table = VersionedTable(spark, f"{work_folder(spark, 'repair')}/market_prices", schemas.MARKET_PRICES)
+    return history.repair_market_history(t.market_prices, t.price_codes, table)
+
+
+def incremental_market_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the landed market documents, each day's new and changed ones only, and report on each day."""
+    t = TableFolder(spark, root)
+    refresh = history.MarketRefresh(spark, work_folder(spark, "market-refresh"))
+    return refresh.refresh(t.market_docs, t.price_codes, t.product_catalog)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the listing and of the gold build's mart sizes.
 

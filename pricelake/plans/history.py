@@ -10,6 +10,8 @@ from pricelake import labels, schemas
 from pricelake.functions import add_partition_columns
 from pricelake.operators import bounded_broadcast, union_batches
 from pricelake.plans import silver
+from pricelake.session import work_folder
+from pricelake.sources.sinks import stage
 from pricelake.sources.versions import VersionedTable
 
 DAY = ("year", "month", "dt")
@@ -100,9 +102,6 @@ class MarketRefresh:
         spark = self.rows.spark
         landings = landings.filter(F.col("dt").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
         total = sum(e.row_count for e in self.rows.index())
-        from pricelake.session import work_folder
-        from pricelake.sources.sinks import stage
-
         work = work_folder(spark, "market-refresh")
         compared = stage(self._compared(landings), f"{work}/compared")
         differs = F.col("before").isNull() | (F.col("before") != F.col("digest"))
@@ -140,3 +139,27 @@ class MarketRefresh:
         return counted.join(grown, "run_day", "left").select(
             "run_day", "new_documents", "changed_documents", "unchanged_documents", "days_cleaned",
             (F.lit(total) + F.coalesce(F.sum("grown").over(so_far), F.lit(0))).cast("long").alias("total_rows"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the repair's report.
+
+REPAIR_MARKET_HISTORY_SQL = """
+WITH r AS (SELECT m.* REPLACE (CASE WHEN m.country_nm = '기타' THEN coalesce(c.name, m.country_nm) ELSE m.country_nm END
+                               AS country_nm, year(res_dt) AS year, month(res_dt) AS month,
+                               year(res_dt) * 10000 + month(res_dt) * 100 + day(res_dt) AS dt),
+                  m.year AS y, m.month AS m, m.dt AS d, m.country_nm = '기타' AND c.name <> '기타' AS restored
+           FROM market_prices m LEFT JOIN (SELECT code, min(name) AS name FROM price_codes
+                                           WHERE code_type = 'region' GROUP BY code) c ON c.code = m.country_cd),
+u AS (SELECT year, month, dt, count(*) AS n
+      FROM (SELECT DISTINCT * EXCLUDE (y, m, d, restored) FROM r) GROUP BY ALL),
+p AS (SELECT y AS year, m AS month, d AS dt, count(*) AS rows_before, 0 AS rows_after,
+             count(*) FILTER (WHERE restored) AS names_restored,
+             count(*) FILTER (WHERE (y, m, d) <> (year, month, dt)) AS moved_out, 0 AS moved_in FROM r GROUP BY y, m, d
+      UNION ALL SELECT year, month, dt, 0, n, 0, 0, 0 FROM u
+      UNION ALL SELECT year, month, dt, 0, 0, 0, 0, count(*) FROM r WHERE (y, m, d) <> (year, month, dt) GROUP BY year, month, dt)
+SELECT year, month, dt, CAST(sum(rows_before) AS BIGINT) AS rows_before, CAST(sum(rows_after) AS BIGINT) AS rows_after,
+       CAST(sum(names_restored) AS BIGINT) AS names_restored, CAST(sum(moved_out) AS BIGINT) AS moved_out,
+       CAST(sum(moved_in) AS BIGINT) AS moved_in,
+       CAST(sum(rows_before - moved_out + moved_in - rows_after) AS BIGINT) AS repeats_removed
+FROM p GROUP BY year, month, dt"""
