@@ -47,6 +47,9 @@ CATEGORY_BACKFILL_TIMEOUT = 60.0
 MARKET_TIMEOUT = 30.0
 ECO_TIMEOUT = 10.0
 
+# Parameters every eco request shares unless a parameter set overrides them.
+ECO_COMMON_PARAMS = {"p_product_cls_code": "01", "p_countrycode": "all", "p_convert_kg_yn": "N"}
+
 # Seconds before the second try of a request; each further wait is twice as long.
 RETRY_WAIT = 1.0
 
@@ -474,12 +477,12 @@ def market_parameters(grid: DataFrame) -> DataFrame:
 
 def collect_all_feeds(tables: Mapping[str, DataFrame], transport: Transport, store_path: str,
                       run_day: _dt.date, landed_at: _dt.datetime,
-                      eco_param_sets: DataFrame | None = None,
-                      eco_common: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+                      eco_products: DataFrame | None = None) -> dict[str, DataFrame]:
     """Collect every feed for ``run_day`` into the raw store; returns each feed's audit.
 
     ``tables`` holds the dimensions ``price_codes``, ``region_points`` and
-    ``product_catalog``.  Eco requests are made only when parameter sets are given.
+    ``product_catalog``.  Eco requests are made only when ``eco_products``, their
+    parameter sets, are given.
     """
     codes, points = tables["price_codes"], tables["region_points"]
     audits = {
@@ -494,8 +497,8 @@ def collect_all_feeds(tables: Mapping[str, DataFrame], transport: Transport, sto
                 tables["product_catalog"], codes, points, "daily")), "market", run_day),
             transport, store_path, landed_at),
     }
-    if eco_param_sets is not None:
-        requests = eco_request_grid(eco_param_sets, eco_common or {}, run_day.isoformat())
+    if eco_products is not None:
+        requests = eco_request_grid(eco_products, ECO_COMMON_PARAMS, run_day.isoformat())
         audits["eco"] = collect_eco_prices(requests, transport, store_path, landed_at)
     return audits
 

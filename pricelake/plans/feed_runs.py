@@ -19,7 +19,7 @@ from pricelake.functions import documents as J
 from pricelake.plans import collect, gold, silver
 from pricelake.session import work_folder
 from pricelake.sources import sinks
-from pricelake.sources.versions import VersionedTable, merge_rows
+from pricelake.sources.versions import DayFolder, VersionedTable, merge_rows
 
 REQUEST_CODES = ("product_cls_cd", "country_cd", "category_cd", "item_cd", "kind_cd", "rank_cd")
 #: Key segments in the order of REQUEST_CODES.
@@ -29,7 +29,7 @@ SEGMENTS = ("product_cls", "country", "category", "item", "kind", "product_rank"
 # ------------------------------------------------------------------ weekly eco run
 
 def run_eco_week(requests: DataFrame, transport: collect.Transport, price_codes: DataFrame, store_path: str,
-                 prices: VersionedTable, stats_path: str, landed_at: _dt.datetime, concurrency: int = 3,
+                 prices: VersionedTable | DayFolder, stats_path: str, landed_at: _dt.datetime, concurrency: int = 3,
                  retry_wait: float = 3.0) -> dict[str, int]:
     """Collect eco documents, load their survey days into ``prices``, rebuild the eco statistics.
 
@@ -66,7 +66,7 @@ def backfill_requests(product_catalog: DataFrame, price_codes: DataFrame, years:
 
 
 def run_market_backfill(requests: DataFrame, transport: collect.Transport, price_codes: DataFrame,
-                        product_catalog: DataFrame, store_path: str, history: VersionedTable,
+                        product_catalog: DataFrame, store_path: str, history: VersionedTable | DayFolder,
                         landed_at: _dt.datetime, concurrency: int = 3,
                         retry_wait: float = collect.RETRY_WAIT) -> DataFrame:
     """Ask for whole years of the market survey and merge the answers into ``history``.

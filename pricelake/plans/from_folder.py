@@ -175,14 +175,20 @@ def region_price_bands(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- checks
 
+def _marts_to_check(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = TableFolder(spark, root)
+    comparison = sinks.stage(gold.latest_price_comparison(t.region_prices), work_folder(spark, "checks"))
+    return gold.marts_to_check(comparison, t.region_points, t.season_calendar, t.market_prices, t.eco_prices)
+
+
 def mart_not_null_check(spark: SparkSession, root: str) -> DataFrame:
     """NULLs where the top-3 and seasonal marts promise values."""
-    return quality.mart_not_null_check(_marts(spark, root))
+    return quality.mart_not_null_check(_marts_to_check(spark, root))
 
 
 def top3_unique_rank_check(spark: SparkSession, root: str) -> DataFrame:
     """Regions where a top-3 mart holds the same rank twice."""
-    return quality.top3_unique_rank_check(_marts(spark, root))
+    return quality.top3_unique_rank_check(_marts_to_check(spark, root))
 
 
 def season_month_check(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +198,7 @@ def season_month_check(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_not_empty_check(spark: SparkSession, root: str) -> DataFrame:
     """Marts that came out empty."""
-    return quality.mart_not_empty_check(_marts(spark, root))
+    return quality.mart_not_empty_check(_marts_to_check(spark, root))
 
 
 def latest_count_check(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +209,7 @@ def latest_count_check(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Five rows: each check with its violation count and pass flag."""
-    return quality.quality_report(TableFolder(spark, root).region_prices, _marts(spark, root))
+    return quality.quality_report(TableFolder(spark, root).region_prices, _marts_to_check(spark, root))
 
 
 # --------------------------------------------------------------- raw documents
@@ -386,10 +392,6 @@ def movers_from_raw_written(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ collection
 
-# Parameters every eco request shares unless a parameter set overrides them.
-ECO_COMMON_PARAMS = {"p_product_cls_code": "01", "p_countrycode": "all", "p_convert_kg_yn": "N"}
-
-
 def category_request_grid(spark: SparkSession, root: str) -> DataFrame:
     """Daily category price requests: categories x (wholesale cities + nationwide)."""
     t = TableFolder(spark, root)
@@ -415,7 +417,7 @@ def eco_request_grid(spark: SparkSession, root: str) -> DataFrame:
                       F.col("item_cd").alias("p_itemcode"), F.col("kind_cd").alias("p_kindcode"),
                       F.col("rank_cd").alias("p_productrankcode")).distinct()
     latest_day = eco.agg(F.max("res_dt")).scalar()
-    return collect.eco_request_grid(sets, ECO_COMMON_PARAMS, latest_day)
+    return collect.eco_request_grid(sets, collect.ECO_COMMON_PARAMS, latest_day)
 
 
 def recollection_plan(spark: SparkSession, root: str) -> DataFrame:

@@ -114,18 +114,24 @@ def channel_daily_stats(market_prices: DataFrame, built_at: str | None = None) -
     Rows need a price and a market name; ``year`` and ``month`` are the stored
     partition values.  ``market_count`` is the exact number of distinct names.
     """
-    rows = (market_prices.filter(F.col("price").isNotNull() & F.col("market_nm").isNotNull())
-            .withColumn("channel_type", channel_type("market_nm")))
+    rows = _channel_rows(market_prices).withColumn("channel_type", channel_type("market_nm"))
     return _daily_stats(rows, ["channel_type"], F.col("market_nm"), built_at)
 
 
+def _channel_rows(market_prices: DataFrame) -> DataFrame:
+    return market_prices.filter(F.col("price").isNotNull() & F.col("market_nm").isNotNull())
+
+
+def _region_rows(market_prices: DataFrame) -> DataFrame:
+    return market_prices.filter(F.col("price").isNotNull() & F.col("country_nm").isNotNull())
+
+
 def region_daily_stats(market_prices: DataFrame, built_at: str | None = None) -> DataFrame:
     """Daily price statistics per product and region (code and name as stored).
 
     Rows with a NULL market count as records but not as markets.
     """
-    rows = market_prices.filter(F.col("price").isNotNull() & F.col("country_nm").isNotNull())
-    return _daily_stats(rows, ["country_cd", "country_nm"], F.col("market_nm"), built_at)
+    return _daily_stats(_region_rows(market_prices), ["country_cd", "country_nm"], F.col("market_nm"), built_at)
 
 
 ECO_COLUMNS = [
@@ -187,10 +193,28 @@ def all_marts(region_prices: DataFrame, region_points: DataFrame, season_calenda
     }
 
 
+def marts_to_check(comparison: DataFrame, region_points: DataFrame, season_calendar: DataFrame,
+                   market_prices: DataFrame, eco_prices: DataFrame) -> dict[str, DataFrame]:
+    """What the mart checks need of every mart, without building the statistics.
+
+    A mart of statistics is empty exactly when the rows it groups are, so those rows
+    stand for it.  ``comparison`` is read several times, so pass a written one.
+    """
+    return {
+        "latest_price_comparison": comparison,
+        "price_rise_top3": price_rise_top3(comparison),
+        "price_drop_top3": price_drop_top3(comparison),
+        "seasonal_region_prices": seasonal_region_prices(comparison, region_points, season_calendar),
+        "channel_daily_stats": _channel_rows(market_prices),
+        "region_daily_stats": _region_rows(market_prices),
+        "eco_category_stats": eco_prices.filter(F.col("price").isNotNull()),
+    }
+
+
 __all__ = [
     "latest_price_comparison", "price_rise_top3", "price_drop_top3", "seasonal_region_prices",
     "channel_daily_stats", "region_daily_stats", "eco_with_market_category",
-    "eco_category_stats", "all_marts", "MART_NAMES", "MART_PARTITIONS",
+    "eco_category_stats", "all_marts", "marts_to_check", "MART_NAMES", "MART_PARTITIONS",
 ]
 
 

@@ -320,17 +320,18 @@ def publish_silver(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
 
 def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str = "silver",
                       built_at: str | None = None, transport=None,
-                      run_day: _dt.date | None = None,
-                      fail_on_check: bool = False) -> list[tuple[str, str, int]]:
+                      run_day: _dt.date | None = None, fail_on_check: bool = False,
+                      eco_products: DataFrame | None = None) -> list[tuple[str, str, int]]:
     """The scheduled day, in order: collect, clean every feed into silver
     (category days replaced, newest region day loaded, market days merged into
-    the history), register the silver tables, rebuild every mart and run the
+    the history, eco survey days replaced), register the silver tables, rebuild every mart and run the
     checks.
 
     With a ``transport`` every feed is fetched for ``run_day`` and landed in the
-    raw store, which the cleaners then read.  With a ``run_day`` only that day's
+    raw store, which the cleaners then read; the weekly eco feed only when
+    ``eco_products`` lists the parameters of its requests.  With a ``run_day`` only that day's
     window is cleaned; without one, every landed document is.  Without one, the landing logs in
-    ``tables`` (``category_docs``, ``region_docs``, ``market_docs``) are compacted
+    ``tables`` (``category_docs``, ``region_docs``, ``market_docs``, ``eco_docs`` if given) are compacted
     into the raw store and cleaned.  ``env_root`` holds the environment:
     ``raw/``, ``silver/<table>`` (the market, region and eco history tables are
     read and updated there) and ``gold/``.  ``tables`` also holds the dimensions.
@@ -348,16 +349,18 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
         run_day = _dt.date.today()
     if transport is not None:
         audits = collect.collect_all_feeds(tables, transport, store, run_day,
-                                           _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+                                           _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), eco_products)
         for feed, audit in audits.items():
             a = audit.first()
             steps.append(("collect", feed, int(a.new_count + a.overwrite_count)))
         logs = collect.store_landing_logs(spark, store)
         tables = {**tables, "category_docs": logs["category"], "region_docs": logs["region"],
-                  "market_docs": logs["market"]}
+                  "market_docs": logs["market"], "eco_docs": logs["eco"]}
     else:
         logs = {"category": tables["category_docs"], "region": tables["region_docs"],
                 "market": tables["market_docs"]}
+        if "eco_docs" in tables:
+            logs["eco"] = tables["eco_docs"]
         compact_raw_store(raw_docs.latest_raw_documents(logs), store)
         steps.append(("collect", "raw_store",
                       spark.read.schema(schemas.RAW_STORE).parquet(store).count()))
@@ -375,8 +378,13 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
         category_docs = silver.within_days(category_docs, asked, asked)
         window = (_dt.date.fromisoformat(str(collect.silver_window(run_day))), run_day)
         market_docs = silver.within_days(market_docs, *window)
-    # The three feeds load into different tables, so their jobs run concurrently.
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    eco_docs = tables.get("eco_docs")
+    if eco_docs is not None and run_day is not None:
+        eco_docs = silver.within_days(eco_docs, run_day - _dt.timedelta(days=6), run_day)
+    # The feeds load into different tables, so their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        eco = eco_docs is not None and pool.submit(
+            load_eco_prices, eco_docs, tables["price_codes"], paths["eco_prices"], f"{staging}/eco")
         category = pool.submit(load_category_prices, category_docs,
                                tables["price_codes"], paths["category_prices"])
         region = pool.submit(load_region_prices, tables["region_docs"], tables["product_catalog"],
@@ -389,6 +397,8 @@ def run_daily_refresh(tables: dict[str, DataFrame], env_root: str, database: str
         steps.append(("silver", "category_prices", category.result()["written"]))
         steps.append(("silver", "region_prices", region.result()["written"]))
         steps.append(("silver", "market_prices", market.result()["new_rows"]))
+        if eco:
+            steps.append(("silver", "eco_prices", eco.result()))
 
     for name, path in paths.items():
         catalog.register_table(spark, database, name, path, "full")

@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelake.sources.sinks import file_names, partitions_of, path_exists
+from pricelake.session import work_folder
+from pricelake.sources.sinks import (
+    file_names, in_partitions, partitions_of, path_exists, read_parquet_if_exists, stage, write_days)
 
-_UNSET = "__HIVE_DEFAULT_PARTITION__"
+
+def _folder(partitions: Sequence[str], values: Sequence) -> str:
+    return "/".join(f"{p}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for p, v in zip(partitions, values))
 
 
 class VersionedTable:
@@ -50,8 +54,8 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/index/{version}").collect() if version else []
 
     def _open(self, entries: Iterable[Row]) -> DataFrame:
-        folders = ["/".join([f"{self.root}/rows/version={e.version}", *(
-            f"{p}={_UNSET if e[p] is None else e[p]}" for p in self.partitions)]) for e in entries]
+        folders = [f"{self.root}/rows/version={e.version}/{_folder(self.partitions, [e[p] for p in self.partitions])}"
+                   for e in entries]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return (self.spark.read.schema(self.schema).option("basePath", f"{self.root}/rows").parquet(*folders)
@@ -91,20 +95,53 @@ class VersionedTable:
         return version
 
 
-def merge_rows(table: VersionedTable, new_rows: DataFrame, covers: Sequence[str]) -> int:
+class DayFolder:
+    """A plain partitioned folder with the methods that a merge needs, changed in place.
+
+    It keeps no versions and no index: to find the partitions that hold a day, the
+    column of survey days is scanned, where statistics skip most files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partitions: Sequence[str] = ("year", "month", "dt"), day: str = "res_dt"):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.partitions, self.day = tuple(partitions), day
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_parquet_if_exists(self.spark, self.path, self.schema)
+
+    def holding(self, days: Iterable, partitions: Iterable[tuple] = ()) -> tuple[DataFrame, list[tuple]]:
+        """Rows of the partitions that hold one of ``days``, and of the ``partitions`` named; also their list."""
+        rows = self.read()
+        found = {*partitions, *partitions_of(rows.filter(F.col(self.day).isin(list(days))), self.partitions)}
+        return rows.filter(in_partitions(self.partitions, found)), list(found)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[tuple] = ()) -> None:
+        """Put ``rows`` in place of their own and the named ``partitions``, through a written copy."""
+        staged = stage(rows.select(*self.schema.fieldNames()), work_folder(self.spark, "replace"))
+        write_days(staged, self.path, self.partitions, rebalance=True)
+        empty = self.spark.createDataFrame([], staged.drop(*self.partitions).schema)
+        for gone in set(partitions).difference(partitions_of(staged, self.partitions)):
+            folder = f"{self.path}/{_folder(self.partitions, gone)}"
+            if path_exists(self.spark, folder):
+                empty.write.mode("overwrite").parquet(folder)
+
+
+def merge_rows(table: VersionedTable | DayFolder, new_rows: DataFrame, covers: Sequence[str]) -> None:
     """Put ``new_rows`` in place of the rows that agree with one of them in ``covers``, NULLs being equal.
 
     ``covers`` contains the survey day.  Only partitions that hold a new row's day, or
     get one, are opened and written.  ``new_rows`` is read several times, so pass a
-    written table.  Without new rows nothing happens.  Returns the newest version.
+    written table.  Without new rows nothing happens.
     """
     from pricelake.plans.silver import without_matches
 
     targets = partitions_of(new_rows, table.partitions)
     if not targets:
-        return table.versions()[-1] if table.versions() else 0
+        return
     days = [d for (d,) in partitions_of(new_rows, (table.day,))]
     held, partitions = table.holding(days, targets)
-    return table.replace(without_matches(held, new_rows, covers).unionByName(
+    table.replace(without_matches(held, new_rows, covers).unionByName(
         new_rows.select(*table.schema.fieldNames())), partitions)
 

@@ -101,7 +101,8 @@ class DayService:
             return 200, ('{"data": {"error_code": "000", "item": [{"countyname": "서울", '
                          '"marketname": "A-유통", "yyyy": "2025", "regday": "' + regday + '", '
                          '"price": "2,000"}]}}'), None
-        return 404, None, "http 404"
+        return 200, ('{"condition": [{"p_regday": "' + request["p_regday"] + '"}], "data": {"error_code": "000", '
+                     '"item": [{"item_name": "쌀", "market_name": "A-생협", "price": "3,000"}]}}'), None
 
 
 def test_daily_refresh_with_collection(spark, scratch_dir):
@@ -124,10 +125,16 @@ def test_daily_refresh_with_collection(spark, scratch_dir):
     assert got[("collect", "market")] == 1
     assert got[("silver", "category_prices")] == 2 and got[("silver", "market_prices")] == 1
     assert got[("gold", "price_rise_top3")] == 1 and got[("gold", "channel_daily_stats")] == 1
-    # The eco mart is empty here, so a run that must fail on checks does.
+    # The mart of price drops is empty here, so a run that must fail on checks does.
     with pytest.raises(quality.QualityCheckFailed, match="mart_not_empty"):
         jobs.run_daily_refresh(tables, f"{scratch_dir}/env", transport=DayService(),
                                run_day=dt.date(2025, 1, 3), built_at="t", fail_on_check=True)
+    products = spark.createDataFrame([("100", "111", "01", "04")], "p_itemcategorycode string, p_itemcode string, "
+                                     "p_kindcode string, p_productrankcode string")
+    steps = jobs.run_daily_refresh(tables, f"{scratch_dir}/env", transport=DayService(), run_day=dt.date(2025, 1, 3),
+                                   built_at="t", eco_products=products)
+    got = {(s, t): n for s, t, n in steps}
+    assert got[("collect", "eco")] == got[("silver", "eco_prices")] == got[("gold", "eco_category_stats")] == 1
 
 
 def test_landing_one_key_keeps_the_days_other_keys(spark, scratch_dir):

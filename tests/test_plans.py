@@ -52,3 +52,10 @@ def test_market_scan_reads_only_needed_columns(spark):
     plan = executed_plan(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "product_no" not in scan and "kind_cd" not in scan and "price" in scan
+
+
+def test_checks_read_prices_without_grouping_them(spark):
+    plan = from_folder.mart_not_empty_check(spark, table_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("market_nm") and "avg(price" not in plan and "count(distinct" not in plan
+    report = from_folder.gold_quality_report(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert report.count("region_prices.parquet") <= 4

@@ -8,7 +8,7 @@ import pytest
 
 from pricelake import schemas
 from pricelake.sources import sinks
-from pricelake.sources.versions import VersionedTable, merge_rows
+from pricelake.sources.versions import DayFolder, VersionedTable, merge_rows
 from tests.test_history_and_orders import market, table
 
 
@@ -31,12 +31,24 @@ def test_merge_opens_only_partitions_that_hold_the_day(spark, scratch_dir):
     assert len(held.inputFiles()) == 2
 
     for version in (2, 3):  # the second merge changes nothing
-        assert merge_rows(prices, new, ["res_dt"]) == version
+        merge_rows(prices, new, ["res_dt"])
+        assert prices.versions()[-1] == version
         got = rows_of(prices.read())
         assert len(got) == 20 and [r for r in got if r[0] == "2025-01-03"] == [("2025-01-03", 20250103, "new", 2.0)]
     assert {e.version for e in prices.index() if e.dt not in (20250103, 20250113)} == {1}
     assert prices.read(1).count() == 21
-    assert merge_rows(prices, new.limit(0), ["res_dt"]) == 3
+    merge_rows(prices, new.limit(0), ["res_dt"])
+    assert prices.versions() == [1, 2, 3]
+
+
+def test_merge_into_a_plain_folder(spark, scratch_dir):
+    prices = DayFolder(spark, f"{scratch_dir}/prices", schemas.MARKET_PRICES)
+    stale = {**market(days(3)[0], "stale"), "dt": 20250113}
+    prices.replace(table(spark, schemas.MARKET_PRICES, [market(days(3)[0], "old"), market(days(4)[0], "old"), stale]))
+    new = sinks.stage(table(spark, schemas.MARKET_PRICES, [market(days(3)[0], "new")]), f"{scratch_dir}/new")
+    for _ in range(2):
+        merge_rows(prices, new, ["res_dt"])
+        assert [r[1:3] for r in rows_of(prices.read())] == [(20250103, "new"), (20250104, "old")]
 
 
 def test_partition_that_loses_all_rows_is_gone(spark, scratch_dir):
