@@ -105,6 +105,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches, size=STEP))
 
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """Ids and texts in a compressed form, since they are stored and shuffled once."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
 def _chunks(kind: pa.DataType):
     """Texts in chunks, each with its distinct numbers."""
 
@@ -113,12 +121,12 @@ def _chunks(kind: pa.DataType):
             grams = np.zeros(0, np.int64)
             for part in steps(iter([batch]), size=STEP):
                 grams = np.union1d(grams, _grams(split_words(part.column("text")))[0])
-            rows = pa.array([0, batch.num_rows], pa.int32())
+            texts = pa.record_batch([batch.column("doc_id").cast(kind), batch.column("text").cast(pa.string())],
+                                    names=["doc_id", "text"])
             yield pa.record_batch([
-                pa.ListArray.from_arrays(rows, batch.column("doc_id").cast(kind)),
-                pa.ListArray.from_arrays(rows, batch.column("text").cast(pa.string())),
+                pa.array([_packed(texts)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array([0, len(grams)], pa.int32()), pa.array(grams))],
-                names=["doc_ids", "texts", "grams"])
+                names=["texts", "grams"])
     return run
 
 
@@ -183,10 +191,10 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     """Steps of each chunk's texts, with the chunk's own numbers in order and their logs."""
     for batch in batches:
         for i in range(batch.num_rows):
-            ids, texts, keys, logs = (batch.column(c).slice(i, 1).flatten() for c in ("doc_ids", "texts", "keys", "logs"))
+            keys, logs = (batch.column(c).slice(i, 1).flatten() for c in ("keys", "logs"))
             keys, logs = keys.to_numpy(zero_copy_only=False), logs.to_numpy(zero_copy_only=False)
             order = np.argsort(keys)
-            for part in steps(iter([pa.record_batch([ids, texts], names=["doc_id", "text"])]), size=STEP):
+            for part in steps(pa.ipc.open_stream(batch.column("texts")[i].as_buffer()), size=STEP):
                 yield part, keys[order], logs[order]
 
 
@@ -252,7 +260,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType
     name = kind.simpleString()
     chunks = (documents.select("doc_id", "text")
-              .mapInArrow(_chunks(to_arrow_type(kind)), f"doc_ids array<{name}>, texts array<string>, grams array<long>")
+              .mapInArrow(_chunks(to_arrow_type(kind)), "texts binary, grams array<long>")
               .withColumn("chunk", F.monotonically_increasing_id()).checkpoint())
     grams = (training.mapInArrow(_count_grams, "key long, n long")
              .unionAll(chunks.select("grams").mapInArrow(_distinct_grams, "key long, n long"))
@@ -264,7 +272,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
               .groupBy("chunk").agg(F.collect_list(F.struct("key", "log")).alias("found")))
     empty = F.array()
     chunks = chunks.join(others, "chunk", "left").select(
-        "doc_ids", "texts", F.coalesce("found.key", empty.cast("array<long>")).alias("keys"),
+        "texts", F.coalesce("found.key", empty.cast("array<long>")).alias("keys"),
         F.coalesce("found.log", empty.cast("array<double>")).alias("logs"))
 
     vocabulary = (training.mapInArrow(_count_words, "key long, n long")
