@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pricelake import schemas
 from pricelake.operators import union_batches
-from pricelake.plans import collect, gold, history, jobs, quality, raw, recollect, reports, silver
+from pricelake.plans import (
+    collect, gold, history, jobs, price_levels, products, quality, raw, recollect, rejected, reports, silver)
 from pricelake.session import work_folder
 from pricelake.sources import sinks
 from pricelake.sources.tables import TableFolder, table_path
@@ -493,6 +494,45 @@ def incremental_market_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh(t.market_docs, t.price_codes, t.product_catalog)
 
 
+def product_label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Names and sales unit of every product with the period they were valid."""
+    return products.product_label_history(TableFolder(spark, root).region_prices)
+
+
+def labelled_market_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The market history with the product names and units of each row's own day."""
+    return products.with_labels_of_their_day(TableFolder(spark, root).market_prices, product_label_history(spark, root))
+
+
+def audit_product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Where every product number occurs, and what the catalog lacks."""
+    t = TableFolder(spark, root)
+    return products.audit_product_catalog(t.product_catalog, t.season_calendar, t.market_prices, t.region_prices,
+                                          region_price_routes(spark, root))
+
+
+def compare_price_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Published regional prices against the prices surveyed in the markets."""
+    t = TableFolder(spark, root)
+    return price_levels.compare_price_feeds(t.market_prices, t.region_prices)
+
+
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly like-for-like price index of every food category."""
+    return price_levels.category_price_index(TableFolder(spark, root).market_prices)
+
+
+def market_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Markets of every region from cheap to dear."""
+    return price_levels.market_price_levels(TableFolder(spark, root).market_prices)
+
+
+def rejected_market_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Faults of the landed market documents and their entries."""
+    t = TableFolder(spark, root)
+    return rejected.rejected_market_entries(t.market_docs, t.product_catalog)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the listing and of the gold build's mart sizes.
 

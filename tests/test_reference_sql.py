@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from pricelake.plans import collect, from_folder, gold, quality, raw, recollect, reports, silver
+from pricelake.plans import (
+    collect, from_folder, gold, history, price_levels, products, quality, raw, recollect, rejected, reports, silver)
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, table_dir
 
 CASES = {
+    "repair_market_history": history.REPAIR_MARKET_HISTORY_SQL,
+    "product_label_history": products.PRODUCT_LABEL_HISTORY_SQL,
+    "labelled_market_prices": products.LABELLED_MARKET_PRICES_SQL,
+    "audit_product_catalog": products.audit_product_catalog_sql(silver.REGION_PRICE_ROUTES_SQL),
+    "compare_price_feeds": price_levels.COMPARE_PRICE_FEEDS_SQL,
+    "category_price_index": price_levels.CATEGORY_PRICE_INDEX_SQL,
+    "market_price_levels": price_levels.MARKET_PRICE_LEVELS_SQL,
+    "rejected_market_entries": rejected.REJECTED_MARKET_ENTRIES_SQL,
     "latest_price_comparison": gold.LATEST_PRICE_COMPARISON_SQL,
     "price_rise_top3": gold.PRICE_RISE_TOP3_SQL,
     "price_drop_top3": gold.PRICE_DROP_TOP3_SQL,
