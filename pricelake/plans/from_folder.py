@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pricelake import schemas
 from pricelake.operators import union_batches
 from pricelake.plans import (
-    collect, gold, history, jobs, price_levels, products, quality, raw, recollect, rejected, reports, silver)
+    collect, gold, history, jobs, price_levels, products, quality, raw, recollect, rejected, reports, silver,
+    stored_statistics)
 from pricelake.session import work_folder
 from pricelake.sources import sinks
 from pricelake.sources.tables import TableFolder, table_path
@@ -494,6 +495,14 @@ def incremental_market_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh(t.market_docs, t.price_codes, t.product_catalog)
 
 
+def channel_filter_choices(spark: SparkSession, root: str) -> DataFrame:
+    """Write the channel statistics of every choice of day and category, and read them back."""
+    path = f"{work_folder(spark, 'choices')}/channel"
+    table = stored_statistics.filter_choices(channel_daily_stats(spark, root), "channel")
+    sinks.write_full(table, path, ["every_day", "every_category"])
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def product_label_history(spark: SparkSession, root: str) -> DataFrame:
     """Names and sales unit of every product with the period they were valid."""
     return products.product_label_history(TableFolder(spark, root).region_prices)

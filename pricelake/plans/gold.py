@@ -114,15 +114,17 @@ def channel_daily_stats(market_prices: DataFrame, built_at: str | None = None) -
     Rows need a price and a market name; ``year`` and ``month`` are the stored
     partition values.  ``market_count`` is the exact number of distinct names.
     """
-    rows = _channel_rows(market_prices).withColumn("channel_type", channel_type("market_nm"))
+    rows = channel_rows(market_prices).withColumn("channel_type", channel_type("market_nm"))
     return _daily_stats(rows, ["channel_type"], F.col("market_nm"), built_at)
 
 
-def _channel_rows(market_prices: DataFrame) -> DataFrame:
+def channel_rows(market_prices: DataFrame) -> DataFrame:
+    """The price rows that the channel statistics group."""
     return market_prices.filter(F.col("price").isNotNull() & F.col("market_nm").isNotNull())
 
 
-def _region_rows(market_prices: DataFrame) -> DataFrame:
+def region_rows(market_prices: DataFrame) -> DataFrame:
+    """The price rows that the region statistics group."""
     return market_prices.filter(F.col("price").isNotNull() & F.col("country_nm").isNotNull())
 
 
@@ -131,7 +133,7 @@ def region_daily_stats(market_prices: DataFrame, built_at: str | None = None) ->
 
     Rows with a NULL market count as records but not as markets.
     """
-    return _daily_stats(_region_rows(market_prices), ["country_cd", "country_nm"], F.col("market_nm"), built_at)
+    return _daily_stats(region_rows(market_prices), ["country_cd", "country_nm"], F.col("market_nm"), built_at)
 
 
 ECO_COLUMNS = [
@@ -205,8 +207,8 @@ def marts_to_check(comparison: DataFrame, region_points: DataFrame, season_calen
         "price_rise_top3": price_rise_top3(comparison),
         "price_drop_top3": price_drop_top3(comparison),
         "seasonal_region_prices": seasonal_region_prices(comparison, region_points, season_calendar),
-        "channel_daily_stats": _channel_rows(market_prices),
-        "region_daily_stats": _region_rows(market_prices),
+        "channel_daily_stats": channel_rows(market_prices),
+        "region_daily_stats": region_rows(market_prices),
         "eco_category_stats": eco_prices.filter(F.col("price").isNotNull()),
     }
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from pricelake.plans import (
-    collect, from_folder, gold, history, price_levels, products, quality, raw, recollect, rejected, reports, silver)
+    collect, from_folder, gold, history, price_levels, products, quality, raw, recollect, rejected, reports, silver,
+    stored_statistics)
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, table_dir
 
 CASES = {
+    "channel_filter_choices": stored_statistics.CHANNEL_FILTER_CHOICES_SQL,
     "repair_market_history": history.REPAIR_MARKET_HISTORY_SQL,
     "product_label_history": products.PRODUCT_LABEL_HISTORY_SQL,
     "labelled_market_prices": products.LABELLED_MARKET_PRICES_SQL,
