@@ -43,7 +43,7 @@ BUCKET_BYTES = 8 << 20
 
 _BUNDLES = "bucket int, settled boolean, n int, body binary"
 _BUNDLE_SCHEMA = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("n", pa.int32()), ("body", pa.binary())])
-_SPOTS = "_id long, _text int, spots array<int>"
+_SPOTS = "_id long, _text long, spots array<int>"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +70,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 class Spots:
     """Word positions ``at`` in the texts of documents ``id``, with a hash of the words there.
 
-    ``text`` holds 16 bits of the text's own hash; it tells apart texts that
-    repeat a document id.
+    ``text`` holds the text's own hash; it tells apart texts that repeat a
+    document id.
     """
 
     hash: np.ndarray
@@ -86,15 +86,15 @@ class Spots:
         # Equal bytes lie together, which compresses what documents have in common.
         planes = self.hash.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
         steps_at = np.diff(self.at, prepend=0).astype(np.int32)
-        parts = (planes, self.id.astype(np.int64), self.text.astype(np.int32), steps_at)
+        parts = (planes, self.id.astype(np.int64), self.text.astype(np.int64), steps_at)
         return pa.compress(b"".join(x.tobytes() for x in parts), "zstd", asbytes=True)
 
     @staticmethod
     def unbundle(n: int, body: bytes) -> Spots:
-        raw = np.frombuffer(pa.decompress(body, n * 24, "zstd"), np.uint8)
+        raw = np.frombuffer(pa.decompress(body, n * 28, "zstd"), np.uint8)
         planes = np.ascontiguousarray(raw[:8 * n].reshape(8, n).T)
         return Spots(planes.view(np.uint64).ravel(), raw[8 * n:16 * n].view(np.int64),
-                     raw[16 * n:20 * n].view(np.int32), np.cumsum(raw[20 * n:].view(np.int32), dtype=np.int64))
+                     raw[16 * n:24 * n].view(np.int64), np.cumsum(raw[24 * n:].view(np.int32), dtype=np.int64))
 
     def same_words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Order by hash and document; in it, each spot's smallest and largest document of its hash."""
@@ -143,7 +143,7 @@ def _opened(table: pa.Table, settled: bool) -> Spots:
     parts = [Spots.unbundle(n, body) for n, body in
              zip(some.column("n").to_pylist(), some.column("body").to_pylist())]
     return Spots(*(np.concatenate([np.zeros(0, kind), *(getattr(p, c) for p in parts)]) for c, kind in
-                   (("hash", np.uint64), ("id", np.int64), ("text", np.int32), ("at", np.int64))))
+                   (("hash", np.uint64), ("id", np.int64), ("text", np.int64), ("at", np.int64))))
 
 
 def _meet(buckets: int, both: bool):
@@ -253,9 +253,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     others = F.struct(F.lit(True).alias("_"), *(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")))
     keyed = documents.select(
         "doc_id", "text", others.alias("others"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
-        F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("_text"))
+        F.xxhash64("text").alias("_text"))
     rest = keyed.schema["others"].dataType.simpleString()
-    packed = keyed.mapInArrow(_pack, f"doc_id {kind}, others {rest}, _id long, _text int, body binary, size int")
+    packed = keyed.mapInArrow(_pack, f"doc_id {kind}, others {rest}, _id long, _text long, body binary, size int")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     shared = _repeats(keyed.select("_id", "_text", "text").mapInArrow(_anchors(buckets), _BUNDLES), buckets, True)

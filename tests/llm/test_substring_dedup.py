@@ -63,3 +63,15 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert got == {(5, 0), (None, 20)}
     assert remove_repeated_passages(df).count() == 3
     assert remove_repeated_passages(df.limit(0)).collect() == []
+
+
+def test_many_rows_without_an_id_keep_their_own_words(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    rows = [(None, f"own{i} {shared if i % 3 else ''} " + " ".join(f"w{i}-{k}" for k in range(i % 17))) for i in range(3000)]
+    df = spark.createDataFrame([(1, f"first {shared}"), *rows], "doc_id long, text string").repartition(5)
+    for row in remove_repeated_passages(df).collect():
+        if row.doc_id is None:
+            own = int(row.text.split()[0][3:])
+            assert (row.n_removed, len(row.text.split())) == (20 if own % 3 else 0, 1 + own % 17)
+        else:
+            assert row.n_removed == 0
