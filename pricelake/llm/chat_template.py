@@ -19,10 +19,12 @@ import hashlib
 import operator
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Marks every turn; the text under the loss mask is what the assistant says.
 TURN_TEMPLATE = (
@@ -204,7 +206,7 @@ _ROWS = "conv_id {}, part int, text string, loss array<struct<start:int,end:int>
 _LOSS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _format(source: str):
+def _format(source: str, kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = Template(source)
         rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist()
@@ -214,10 +216,9 @@ def _format(source: str):
             part, text, size, loss = 0, [], 0, []
 
             def row():
-                return pa.record_batch([pa.array([conv], batch_type), pa.array([part], pa.int32()),
+                return pa.record_batch([pa.array([conv], kind), pa.array([part], pa.int32()),
                                         pa.array(["".join(text)]), pa.array([loss], _LOSS)],
                                        names=["conv_id", "part", "text", "loss"])
-            batch_type = pa.int64() if conv is None or isinstance(conv, int) else None
             for piece, generated in template.render(messages=messages):
                 if size >= ROW_CHARS and not generated:
                     yield row()
@@ -239,16 +240,16 @@ def format_conversations(conversations: DataFrame, template: str = TURN_TEMPLATE
     row, or several parts in order if it is long; the rows of a partition are in
     order too.  Null roles and texts count as empty, repeated turns are kept.
     """
-    kind = conversations.schema["conv_id"].dataType.simpleString()
+    kind = conversations.schema["conv_id"].dataType
     return (conversations.select("conv_id", "turn", "role", "text").repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "role", "text")
-            .mapInArrow(_format(template), _ROWS.format(kind)))
+            .mapInArrow(_format(template, to_arrow_type(kind)), _ROWS.format(kind.simpleString())))
 
 
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.S)
 
 
-def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digest(kind: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "text", "loss"))))
     for conv, parts in groupby(rows, key=lambda row: row[0]):
         turns, loss, n, said, chars, rest = hashlib.sha256(), hashlib.sha256(), 0, 0, 0, ""
@@ -263,14 +264,14 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 turns.update(f"{_unlabel(turn[1])}\n{unescape(turn[2])}\n".encode())
                 n, end = n + 1, turn.end()
             rest = rest[end:]
-        yield pa.record_batch([pa.array([x]) if x is not None else pa.array([x], pa.int64()) for x in (
-            conv, n, turns.hexdigest(), said, loss.hexdigest(), chars)], names=[
+        yield pa.record_batch([pa.array([conv], kind), *(pa.array([x]) for x in (
+            n, turns.hexdigest(), said, loss.hexdigest(), chars))], names=[
                 "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """What can be read back from each formatted conversation: its turns and the text to train on."""
     formatted = format_conversations(conversations)
-    kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.mapInArrow(_digest, f"conv_id {kind}, n_turns long, turns_sha256 string, "
+    kind = formatted.schema["conv_id"].dataType
+    return formatted.mapInArrow(partial(_digest, to_arrow_type(kind)), f"conv_id {kind.simpleString()}, n_turns long, turns_sha256 string, "
                                          "loss_chars long, loss_sha256 string, formatted_chars long")

@@ -47,3 +47,6 @@ def test_round_trip(spark, monkeypatch):
     assert sum(len(r.text) for r in rows if r.conv_id == 9) == got[9].formatted_chars
     assert not any(re.search(r"<\|im_end\|>(?!\n)", r.text) for r in rows)
     assert ct.conversation_digests(df.limit(0)).collect() == []
+    for kind in ("int", "string"):  # ids of other types
+        other = {str(r.conv_id): r[1:] for r in ct.conversation_digests(df.withColumn("conv_id", df.conv_id.cast(kind))).collect()}
+        assert other == {str(c): r[1:] for c, r in got.items()}
