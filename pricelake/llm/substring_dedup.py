@@ -70,8 +70,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
 class Spots:
     """Word positions ``at`` in the texts of documents ``id``, with a hash of the words there.
 
-    ``text`` holds the text's own hash; it tells apart texts that repeat a
-    document id.
+    ``text`` holds the text's own hash if ids are null or repeated, to tell such
+    texts apart, and nothing otherwise.
     """
 
     hash: np.ndarray
@@ -250,10 +250,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     words.  Texts of fewer than 13 words lose nothing.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
+    ids = documents.filter("doc_id IS NOT NULL").groupBy("doc_id").count()
+    repeated_ids = not ids.filter("count > 1").isEmpty()
     others = F.struct(F.lit(True).alias("_"), *(F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")))
     keyed = documents.select(
         "doc_id", "text", others.alias("others"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
-        F.xxhash64("text").alias("_text"))
+        F.when(F.col("doc_id").isNull() | F.lit(repeated_ids), F.xxhash64("text")).otherwise(0).alias("_text"))
     rest = keyed.schema["others"].dataType.simpleString()
     packed = keyed.mapInArrow(_pack, f"doc_id {kind}, others {rest}, _id long, _text long, body binary, size int")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
