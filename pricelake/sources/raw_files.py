@@ -12,9 +12,10 @@ per key folder, replacing only the keys present.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,23 +37,38 @@ def read_raw_objects(spark: SparkSession, store_root: str, feed: str,
     With ``day`` only that ``dt=`` folder is listed.  A feed without files gives
     an empty result.  ``landed_at`` is the file's modification time.
     """
-    segments = FEED_SEGMENTS[feed]
     base = f"{store_root.rstrip('/')}/raw/{feed}"
     pattern = f"{base}/dt={day}" if day else base
     from pricelake.sources.sinks import path_exists
     if not path_exists(spark, pattern):
-        return spark.createDataFrame([], _landing_schema(segments))
+        return spark.createDataFrame([], _landing_schema(FEED_SEGMENTS[feed]))
+    return read_object_files(spark, [pattern], feed)
+
+
+def object_key() -> Column:
+    """The key of the object that a file holds: its folder below the store root.
+
+    The file itself may be called data.json or be a part file.
+    """
+    return F.concat(F.regexp_extract("_metadata.file_path", r"(raw/api-[0-9]+/.*)/[^/]+$", 1), F.lit("/data.json"))
+
+
+def read_object_files(spark: SparkSession, folders: Sequence[str], feed: str,
+                      modified: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """Landing-log rows of the object files below ``folders``.
+
+    With ``modified`` (earliest and latest time) no other file is opened.
+    """
     # Keys may differ in depth, so the segments are read from the key, not found as partitions.
-    files = spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    # The object's folder names the key; the file may be data.json or a part file.
-    key = F.concat(F.regexp_extract(path, r"(raw/api-[0-9]+/.*)/[^/]+$", 1), F.lit("/data.json"))
+    files = spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
+    time = F.col("_metadata.file_modification_time")
+    if modified:
+        files = files.filter(time.between(*(F.lit(t) for t in modified)))
+    key = object_key()
     return files.select(
-        F.xxhash64(path, F.col("_metadata.file_modification_time")).alias("landing_id"),
-        key.alias("object_key"),
-        *[key_segment(key, s).alias(s) for s in segments],
-        F.regexp_replace("value", r"\n\z", "").alias("body"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"))
+        F.xxhash64("_metadata.file_path", time).alias("landing_id"), key.alias("object_key"),
+        *[key_segment(key, s).alias(s) for s in FEED_SEGMENTS[feed]],
+        F.regexp_replace("value", r"\n\z", "").alias("body"), time.cast("timestamp_ntz").alias("landed_at"))
 
 
 def _landing_schema(segments: Sequence[str]) -> T.StructType:
