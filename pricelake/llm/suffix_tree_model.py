@@ -1,84 +1,86 @@
-"""Language model scores from a probabilistic suffix tree.
-
-The tree predicts the next byte of a text from a context of up to ``DEPTH``
-bytes.  A context is a state if training has it at least ``MIN_COUNT`` times and
-its next-byte distribution diverges from that of its longest shorter state.  Each
-state's distribution is smoothed with that parent's.  A byte is scored in the
-longest state that ends the text before it.  A token's probability is the mean of
-that of its spelling there and of its smoothed frequency in training, where all
-words that training lacks are one class.
-
-The tree grows with the training text, so it stays a Spark table: one row for each
-distinct context and next byte of the texts.  Texts are scored in chunks.  The most
-frequent rows, at most ``TABLE_GRAMS``, go to every task; the others are joined to
-the chunks that have them.
-
-A unigram baseline over whole words stands beside it.  Frequent words are looked
-up in the tasks in a table of at most ``TABLE_WORDS``, all others by a join.
+"""Language model scores from a probabilistic suffix tree over words.
+
+The tree predicts a text's next word from the words before it.  Its root is the word
+frequency of the training texts.  A context of one or two words is a state if training
+has it at least ``MIN_COUNT`` times and it predicts its own next words better than the
+shorter state does, by ``MIN_DIVERGENCE``.  A longer context is counted only where the
+shorter one is frequent enough.  A state gives each word that followed it ``MIN_PAIR``
+times or more its share, and spreads the rest as the shorter state would::
+
+    p(word | state) = share(state, word) + rest(state) * p(word | shorter state)
+
+Symbols are the ``TABLE_WORDS`` most frequent words, the end of a text and one class for
+all other words, which have their frequency's share of the class.  Words that training
+lacks are together one member of it, so the probabilities of all known words, the end
+and "an unknown word" add up to 1.
+
+The tree grows with the training text, so it stays a Spark table.  Texts are scored in
+chunks.  The rows seen most often, at most ``TABLE_GRAMS``, go to every task; the others
+are joined to the chunks that have them.  Bit maps of a fixed size spare most look-ups
+of what isn't there; they never hide a row that is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from pricelake.llm.text_arrays import Words, split_words, steps
+from pricelake.llm.text_arrays import Words, mix, split_words, steps
 from pricelake.session import checkpoint_root
 
-DEPTH = 5
 #: Least occurrences of a state in training.
 MIN_COUNT = 16
-#: Least information gain over the parent state, in nats per occurrence.
+#: Least occurrences of a word after a state for a share of its own.
+MIN_PAIR = 2
+#: Least gain over the shorter state, in nats per occurrence in training.
 MIN_DIVERGENCE = 0.005
-#: Weight of the parent's distribution, in occurrences.
-PARENT_WEIGHT = 4.0
-TABLE_WORDS = 1 << 20
+#: Bits of a symbol; three fit into one number.
+BITS = 20
+TABLE_WORDS = (1 << BITS) - 3
 TABLE_GRAMS = 1 << 20
 #: Distinct counts that a task holds before it sends them on.
-HELD = 1 << 19
-#: Text bytes that a task works on at once; every byte needs several numbers.
-STEP = 1 << 20
-#: Text bytes of a chunk, whose distinct contexts are looked up together.
+HELD = 1 << 21
+#: Text bytes that a task works on at once; every word needs several numbers.
+STEP = 4 << 20
+#: Text bytes of a chunk, whose rows of the tree are looked up together.
 CHUNK = 8 << 20
+#: Bits of a cell's number in a bit map.
+CELLS = 27
 
-_WORD_END, _TEXT_END = 0x20, 0x0A
-_BYTE = np.arange(256, dtype=np.uint8)
-_LOWER = np.where((_BYTE >= 0x41) & (_BYTE <= 0x5A), _BYTE + 32, _BYTE).astype(np.uint8)
+_REST, _END = 0, 1
+_WORD = (1 << BITS) - 1
 
 
-def _grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol with the ``DEPTH`` before it as one number, and where each text's symbols begin.
+@dataclass
+class Root:
+    """The words with a symbol of their own, by hash, and what is known of each symbol.
 
-    Symbols are the bytes of a text's words in lower case, an end after each word
-    and an end of the text.  Before a text stand ends of text.
+    Symbols: 0 stands for a state itself, 1 for a text's end, then the words, then the
+    class of all others.  ``rest`` is what a state of that one symbol leaves to the root.
     """
-    counts = words.counts
-    lengths = words.end - words.start
-    before = np.concatenate([[0], np.cumsum(lengths + 1)])
-    first = before[words.first] + np.arange(len(counts) + 1) * (DEPTH + 1)
-    out = np.full(first[-1], _TEXT_END, np.uint8)
-    at = before[:-1] + words.doc * (DEPTH + 1) + DEPTH
-    target = np.repeat(at - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-    inside = np.zeros(len(words.data) + 1, np.int8)
-    inside[words.start] += 1
-    np.subtract.at(inside, words.end, 1)
-    out[target] = _LOWER[words.data[np.cumsum(inside[:-1], dtype=np.int8) > 0]]
-    out[at + lengths] = _WORD_END
-    grams = np.zeros(max(len(out) - DEPTH, 0), np.int64)
-    for k in range(DEPTH + 1):
-        grams <<= 8
-        grams |= out[k:k + len(grams)]
-    # A text's first symbol follows DEPTH ends of text; those themselves aren't scored.
-    own = np.ones(len(grams) + DEPTH, bool)
-    for k in range(DEPTH):
-        own[first[1:-1] - DEPTH + k] = False
-    lengths = first[1:] - first[:-1] - DEPTH
-    return grams[own[:len(grams)]], np.concatenate([[0], np.cumsum(lengths)])
+
+    hashes: np.ndarray
+    n: np.ndarray
+    p: np.ndarray
+    rest: np.ndarray
+
+    def symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of all texts, each text's end included, the two before each, and the words' hashes."""
+        hashes = words.hashes(lower=True).view(np.int64)
+        ids = np.full(len(hashes) + len(words.counts), _END, np.int64)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        found = self.hashes[place] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        ids[np.arange(len(hashes)) + words.doc] = np.where(found, place + 2, len(self.p) - 1)
+        last = np.concatenate([[_END], ids[:-1]])
+        before = np.concatenate([[_END], last[:-1]])
+        before[words.first[:-1] + np.arange(len(words.counts))] = _END
+        return ids, last, before, hashes
 
 
 def _summed(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -97,14 +99,95 @@ def _summed(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(_grams(split_words(b.column("text")))[0] for b in steps(batches, size=STEP))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches, size=STEP))
 
 
+def _count_grams(root, frequent=None):
+    """Counts of each symbol after one word, or after two where ``frequent`` may have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def grams():
+            for batch in steps(batches, size=STEP):
+                ids, last, before, _ = root.value.symbols(split_words(batch.column("text")))
+                if frequent is None:
+                    yield (last << BITS | ids)[root.value.n[last] >= MIN_COUNT]
+                else:
+                    context = before << BITS | last
+                    yield (context << BITS | ids)[_may_have(frequent.value, context)]
+        return _summed(grams())
+    return run
+
+
+def _cells(keys: np.ndarray) -> np.ndarray:
+    return mix(keys.view(np.uint64)) >> np.uint64(64 - CELLS)
+
+
+def _may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False only for keys that aren't in the bit map."""
+    cells = _cells(keys)
+    return (bits[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cells = np.unique(_cells(batch.column("key").to_numpy()))
+        place, first = np.unique(cells >> np.uint64(6), return_index=True)
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (cells & np.uint64(63)), first) if len(first) else cells
+        yield pa.record_batch([pa.array(place.view(np.int64)), pa.array(bits.view(np.int64))], names=["place", "bits"])
+
+
+def _bit_map(keys: DataFrame) -> np.ndarray:
+    """A map of ``2 ** CELLS`` bits with that of each key set."""
+    found = (keys.select("key").mapInArrow(_mark, "place long, bits long")
+             .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
+    out = np.zeros(1 << CELLS - 6, np.uint64)
+    out[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _root_chances(root):
+    """Add what the root gives a row's last symbol, and what the symbol before it leaves to the root."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            yield (batch.append_column("p", pa.array(root.value.p[keys & _WORD]))
+                   .append_column("left", pa.array(root.value.rest[keys >> BITS & _WORD])))
+    return run
+
+
+def grow(counts: DataFrame, root, shorter: DataFrame | None = None) -> DataFrame:
+    """The states of one length: ``key, n, value``.
+
+    ``counts`` has the occurrences ``n`` of each ``key``, a context and its next symbol.
+    ``shorter`` are the states one word shorter; without them the root is the parent.
+    A row's value is the symbol's share, or, where the next symbol is 0, what the state
+    leaves to its parent.
+    """
+    state = F.shiftright("key", BITS).alias("state")
+    kept = F.col("n") >= MIN_PAIR
+    states = (counts.groupBy(state).agg(F.sum("n").alias("times"), F.count("n").alias("kinds"),
+                                        F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("own"))
+              .filter(F.col("times") >= MIN_COUNT)
+              .withColumn("rest", 1 - F.col("own") / (F.col("times") + F.col("kinds"))))
+    rows = (counts.filter(kept).mapInArrow(_root_chances(root), "key long, n long, p double, left double")
+            .withColumn("state", state))
+    if shorter is None:
+        rows = rows.withColumn("parent", F.col("p"))
+    else:
+        shares = shorter.select(F.col("key").alias("_key"), "value")
+        rows = (rows.join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
+                .withColumn("parent", F.coalesce("value", F.lit(0.0)) + F.col("left") * F.col("p")))
+    rows = (rows.join(states, "state")
+            .select("state", "key", "n", "parent", "rest", (F.col("n") / (F.col("times") + F.col("kinds"))).alias("value")))
+    gain = F.col("n") * F.log(F.col("value") / F.col("parent") + F.col("rest"))
+    good = (rows.groupBy("state").agg(F.sum(gain).alias("gain")).join(states, "state")
+            .filter(F.col("gain") + (F.col("times") - F.col("own")) * F.log("rest") >= MIN_DIVERGENCE * F.col("times")))
+    return rows.join(good.select("state"), "state", "left_semi").select("key", "n", "value").unionAll(
+        good.select(F.shiftleft("state", BITS).alias("key"), F.col("times").alias("n"), F.col("rest").alias("value")))
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
     """Ids and texts in a compressed form, since they are stored and shuffled once."""
     out = pa.BufferOutputStream()
@@ -113,196 +196,187 @@ def _packed(batch: pa.RecordBatch) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _chunks(kind: pa.DataType):
-    """Texts in chunks, each with its distinct numbers."""
+def _keys(ids: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tree's rows that decide a symbol: after one word, after two, and the state of two."""
+    one = last << BITS | ids
+    two = before << 2 * BITS | one
+    return one, two, two - ids
+
+
+def _chunks(kind: pa.DataType, root, frequent, others):
+    """Texts in chunks, each with the keys that ``others`` may have and ``frequent`` hasn't."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, size=CHUNK):
-            grams = np.zeros(0, np.int64)
+            wanted = np.zeros(0, np.int64)
             for part in steps(iter([batch]), size=STEP):
-                grams = np.union1d(grams, _grams(split_words(part.column("text")))[0])
+                ids, last, before, _ = root.value.symbols(split_words(part.column("text")))
+                keys = np.unique(np.concatenate(_keys(ids, last, before)))
+                wanted = np.union1d(wanted, keys[_may_have(others.value, keys)])
+            wanted = np.setdiff1d(wanted, frequent.value[0], assume_unique=True)
             texts = pa.record_batch([batch.column("doc_id").cast(kind), batch.column("text").cast(pa.string())],
                                     names=["doc_id", "text"])
             yield pa.record_batch([
                 pa.array([_packed(texts)], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, len(grams)], pa.int32()), pa.array(grams))],
-                names=["texts", "grams"])
+                pa.ListArray.from_arrays(pa.array([0, len(wanted)], pa.int32()), pa.array(wanted))],
+                names=["texts", "wanted"])
     return run
 
 
-def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The numbers of all chunks, as counted no times."""
-    found = (b.column("grams").slice(i, 1).flatten().to_numpy() for b in batches for i in range(b.num_rows))
-    for batch in _summed(found):
-        yield pa.record_batch([batch.column("key"), pa.array(np.zeros(batch.num_rows, np.int64))], names=["key", "n"])
+def _least_count(rows: DataFrame, room: int) -> int:
+    """The least ``n`` from which at most ``room`` rows have it, or a little more.
 
-
-def next_byte_logs(counts: DataFrame) -> DataFrame:
-    """The log10 probability of each number's last byte after the ones before it.
-
-    ``counts`` has ``key`` and ``n``, its occurrences in training, none for numbers
-    that are only asked for.  Returns ``key, n, log``.  Without training every byte
-    is as likely.
+    Counts are looked at in ranges an eighth wide or less, so the driver gets a few hundred rows.
     """
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = None
-    for k in range(DEPTH + 1):
-        level = (counts.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("pair")).agg(F.sum("n").alias("n")))
-        if known is None:
-            known = level.select("pair", "n", ((F.col("n") + 0.5) / (total + 128.0)).alias("p"))
-            continue
-        parents = known.select(F.col("pair").alias("shorter"), F.col("p").alias("parent"))
-        state = Window.partitionBy(F.shiftright("pair", 8))
-        n, parent, times = F.col("n"), F.col("parent"), F.col("times")
-        gain = F.when(n > 0, n / times * F.log(n / times / parent)).otherwise(0.0)
-        known = (level.withColumn("shorter", F.col("pair").bitwiseAND((1 << 8 * k) - 1)).join(parents, "shorter")
-                 .withColumn("times", F.sum("n").over(state)).withColumn("gain", F.sum(gain).over(state))
-                 .select("pair", "n", F.when(
-                     (times >= MIN_COUNT) & (F.col("gain") >= MIN_DIVERGENCE),
-                     (n + PARENT_WEIGHT * parent) / (times + PARENT_WEIGHT)).otherwise(parent).alias("p")))
-    return known.select(F.col("pair").alias("key"), "n", F.log10("p").alias("log"))
-
-
-def _least_count(times: dict[int, int], room: int) -> int:
-    """The least count, 1 or more, from which at most ``room`` keys have it; ``times``: keys by count."""
-    for n in sorted(times, reverse=True):
-        room -= times[n]
+    width = F.greatest(F.floor(F.log2("n")) - 3, F.lit(0)).cast("int")
+    low = F.floor(F.col("n") / F.pow(F.lit(2.0), width)) * F.pow(F.lit(2.0), width)
+    least = 1 << 62
+    for r in sorted(rows.groupBy(low.cast("long").alias("low")).count().collect(), reverse=True):
+        room -= r["count"]
         if room < 0:
-            return n + 1
+            return least
+        least = r.low
     return 1
 
 
-def _by_count(counts: DataFrame) -> dict[int, int]:
-    return {r.n: r["count"] for r in counts.groupBy("n").count().collect()}  # few counts differ
-
-
 def _table(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
     """Keys in order, with their values."""
-    table = rows.select("key", value).orderBy("key").toArrow()
-    return table.column("key").to_numpy(), table.column(value).to_numpy()
-
-
-def _mixed(unigram: np.ndarray, spelled: np.ndarray) -> np.ndarray:
-    """Log10 of the mean of two probabilities given as log10."""
-    return np.logaddexp(unigram * np.log(10), spelled * np.log(10)) / np.log(10) - np.log10(2)
+    table = rows.select("key", value).toArrow()
+    keys = table.column("key").to_numpy()
+    order = np.argsort(keys)
+    return keys[order], table.column(value).to_numpy()[order]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Steps of each chunk's texts, with the chunk's own numbers in order and their logs."""
+    """Steps of each chunk's texts, with the chunk's own keys in order and their values."""
     for batch in batches:
         for i in range(batch.num_rows):
-            keys, logs = (batch.column(c).slice(i, 1).flatten() for c in ("keys", "logs"))
-            keys, logs = keys.to_numpy(zero_copy_only=False), logs.to_numpy(zero_copy_only=False)
+            keys, values = (batch.column(c).slice(i, 1).flatten() for c in ("keys", "values"))
+            keys, values = keys.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False)
             order = np.argsort(keys)
             for part in steps(pa.ipc.open_stream(batch.column("texts")[i].as_buffer()), size=STEP):
-                yield part, keys[order], logs[order]
+                yield part, keys[order], values[order]
 
 
-def _look_up(wanted: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Values of keys that are each in one of the tables."""
-    out, missing = np.zeros(len(wanted)), np.ones(len(wanted), bool)
+def _look_up(wanted: np.ndarray, default: float, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Values of keys, ``default`` where no table has one."""
+    out = np.full(len(wanted), default)
     for keys, values in tables:
         if len(keys):
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             found = keys[at] == wanted
             out[found] = values[at[found]]
-            missing &= ~found
-    if missing.any():
-        raise ValueError(f"{missing.sum()} contexts of a text have no probability")
     return out
 
 
-def _score(frequent, table, end: float, scale: float):
-    """``end``: log10 unigram probability of a text's end; ``scale``: log10 of the unigram's total."""
+def _score(root, frequent, total: float):
+    """``total``: the sum of all smoothed word counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = table.value
-        for batch, keys, logs in _texts(batches):
+        r = root.value
+        for batch, keys, values in _texts(batches):
             words = split_words(batch.column("text"))
-            grams, first = _grams(words)
-            some, at = np.unique(grams, return_inverse=True)
-            symbols = np.concatenate([[0.0], np.cumsum(_look_up(some, frequent.value, (keys, logs))[at])])
-            begin = np.concatenate([[0], np.cumsum(words.end - words.start + 1)])[:-1] + words.doc
-            spelled = symbols[begin + words.end - words.start + 1] - symbols[begin]
-            ends = symbols[first[1:]] - symbols[first[1:] - 1]
-
-            hashes = words.hashes(lower=True).view(np.int64)
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            found = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            base, mixed = np.zeros(len(hashes)), np.zeros(len(hashes))
-            times = counts[place[found]]
-            base[found] = np.log10(times + 0.5)
-            mixed[found] = _mixed(base[found] - scale, spelled[found])
-            sums = [np.concatenate([[0], np.cumsum(x)]) for x in (found, base, mixed)]
-            n_known, base, mixed = (x[words.first[1:]] - x[words.first[:-1]] for x in sums)
-            rest = pa.array(np.concatenate([[0], np.cumsum(~found)])[words.first].astype(np.int32))
+            ids, last, before, hashes = r.symbols(words)
+            one, two, state = _keys(ids, last, before)
+            tables = (frequent.value, (keys, values))
+            p = _look_up(one, 0.0, *tables) + r.rest[last] * r.p[ids]
+            p = _look_up(two, 0.0, *tables) + _look_up(state, 1.0, *tables) * p
+            other = ids == len(r.p) - 1
+            # A word of the class has its share of it; its own count is joined later.
+            score = np.log10(p) - np.where(other, np.log10(r.p[-1] * total), 0.0)
+            base = np.where(other, 0.0, np.log10(r.p[ids] * total)) - np.log10(total)
+            first = words.first + np.arange(len(words.first))
+            known, score, base, rest = (np.concatenate([[0], np.cumsum(x)])[first]
+                                        for x in (~other & (r.n[ids] > 0), score, base, other))
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(n_known),
-                pa.array(base), pa.array(mixed + _mixed(np.full(len(ends), end), ends)),
-                pa.ListArray.from_arrays(rest, pa.array(hashes[~found])),
-                pa.ListArray.from_arrays(rest, pa.array(spelled[~found]))],
-                names=["doc_id", "n_tokens", "n_known", "logs", "score", "rest", "spelled"])
+                batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(np.diff(known)),
+                pa.array(np.diff(base)), pa.array(np.diff(score)),
+                pa.ListArray.from_arrays(pa.array(rest.astype(np.int32)), pa.array(
+                    hashes[np.delete(other, first[1:] - 1)]))],
+                names=["doc_id", "n_tokens", "n_known", "base", "score", "others"])
     return run
 
 
+def learn_root(vocabulary: DataFrame, texts: int) -> tuple[Root, int, int, float]:
+    """The root from the words' counts, the least count of its words, all tokens and all smoothed counts."""
+    words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    least = _least_count(vocabulary, TABLE_WORDS)
+    hashes, n = _table(vocabulary.filter(F.col("n") >= least), "n")
+    total = words + texts + 0.5 * (kinds + (texts > 0) + 1)
+    n = np.concatenate([[0, texts], n, [words - n.sum()]]).astype(np.int64)
+    p = (n + 0.5) / total
+    p[-1] = (n[-1] + 0.5 * (kinds - len(hashes) + 1)) / total
+    return Root(hashes, n, p, np.ones(len(n))), least, int(words + texts), float(total)
+
+
+def learn_tree(training: DataFrame, root: Root) -> DataFrame:
+    """All states, ``key, n, value``; also sets what the states of one word leave to ``root``."""
+    context = training.sparkSession.sparkContext
+    schema = "key long, n long"
+
+    def counted(run) -> DataFrame:
+        return training.mapInArrow(run, schema).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    sent = context.broadcast(root)
+    pairs = counted(_count_grams(sent))
+    one = grow(pairs, sent).checkpoint()
+    symbol = F.col("key").bitwiseAND(_WORD)
+    states, rest = _table(one.filter(symbol == _REST), "value")  # one a symbol at most
+    root.rest[states >> BITS] = rest
+    sent = context.broadcast(root)
+    frequent = context.broadcast(_bit_map(pairs.filter((F.col("n") >= MIN_COUNT) & (symbol != _END))))
+    shares = one.filter(symbol != _REST)
+    return shares.unionAll(grow(counted(_count_grams(sent, frequent)), sent, shares)).checkpoint()
+
+
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probabilities of whole texts under the tree and under a word unigram.
+    """Log10 probabilities of whole texts under the tree and under its root alone.
 
     Both learn from ``training`` (``text``).  Tokens are words in lower case (A-Z
     only) and one end per text.  Returns ``doc_id``, ``n_tokens``, ``n_known``
-    (tokens seen in training), ``train_tokens``, ``base_score`` (unigram, half an
+    (tokens seen in training), ``train_tokens``, ``base_score`` (word frequency, half an
     occurrence added to each known word and to all others together) and
-    ``score``, one row per input row.  Null texts count as empty: one end.
+    ``score``, one row per input row.  Null texts count as empty: one end.  Long texts are
+    scored whole, each by one task.  Without training every token is unknown and scores 0.
+    Other columns are ignored.
     """
     spark = documents.sparkSession
+    context = spark.sparkContext
     training = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    kind = documents.schema["doc_id"].dataType
-    name = kind.simpleString()
-    chunks = (documents.select("doc_id", "text")
-              .mapInArrow(_chunks(to_arrow_type(kind)), "texts binary, grams array<long>")
-              .withColumn("chunk", F.monotonically_increasing_id()).checkpoint())
-    grams = (training.mapInArrow(_count_grams, "key long, n long")
-             .unionAll(chunks.select("grams").mapInArrow(_distinct_grams, "key long, n long"))
-             .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
-    grams = next_byte_logs(grams).checkpoint()
-    least = _least_count(_by_count(grams), TABLE_GRAMS)
-    common = _table(grams.filter(F.col("n") >= least), "log")
-    others = (chunks.select("chunk", F.explode("grams").alias("key")).join(grams.filter(F.col("n") < least), "key")
-              .groupBy("chunk").agg(F.collect_list(F.struct("key", "log")).alias("found")))
-    empty = F.array()
-    chunks = chunks.join(others, "chunk", "left").select(
-        "texts", F.coalesce("found.key", empty.cast("array<long>")).alias("keys"),
-        F.coalesce("found.log", empty.cast("array<double>")).alias("logs"))
-
+    context.setCheckpointDir(checkpoint_root(spark))
     vocabulary = (training.mapInArrow(_count_words, "key long, n long")
                   .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
     texts = training.count()
-    times = _by_count(vocabulary)
-    n_train = sum(n * k for n, k in times.items()) + texts
-    scale = np.log10(n_train + 0.5 * (sum(times.values()) + (texts > 0) + 1))
-    end = float(np.log10(texts + 0.5) - scale)
-    least = _least_count(times, TABLE_WORDS)
-    table = _table(vocabulary.filter(F.col("n") >= least), "n")
+    root, least_word, n_train, total = learn_root(vocabulary, texts)
+    tree = learn_tree(training, root)
+    least = _least_count(tree, TABLE_GRAMS)
+    frequent = context.broadcast(_table(tree.filter(F.col("n") >= least), "value"))
+    rare = tree.filter(F.col("n") < least)
+    sent = context.broadcast(root)
 
+    kind = documents.schema["doc_id"].dataType
+    chunks = (documents.select("doc_id", "text")
+              .mapInArrow(_chunks(to_arrow_type(kind), sent, frequent, context.broadcast(_bit_map(rare))),
+                          "texts binary, wanted array<long>")
+              .withColumn("chunk", F.monotonically_increasing_id()).checkpoint())
+    found = (chunks.select("chunk", F.explode("wanted").alias("key")).join(rare, "key")
+             .groupBy("chunk").agg(F.collect_list(F.struct("key", "value")).alias("found")))
+    chunks = chunks.join(found, "chunk", "left").select(
+        "texts", F.coalesce("found.key", F.array().cast("array<long>")).alias("keys"),
+        F.coalesce("found.value", F.array().cast("array<double>")).alias("values"))
     scored = chunks.mapInArrow(
-        _score(spark.sparkContext.broadcast(common), spark.sparkContext.broadcast(table), end, float(scale)),
-        f"doc_id {name}, n_tokens long, n_known long, logs double, score double, "
-        "rest array<long>, spelled array<double>").checkpoint()
+        _score(sent, frequent, total), f"doc_id {kind.simpleString()}, n_tokens long, n_known long, "
+        "base double, score double, others array<long>").checkpoint()
+
     scored = scored.withColumn("_row", F.monotonically_increasing_id())
     zero = F.lit(0)
-    times = F.coalesce("n", zero)
-    rare = (scored.select("_row", F.explode(F.arrays_zip("rest", "spelled")).alias("word"))
-            .select("_row", F.col("word.rest").alias("key"), "word.spelled")
-            .join(vocabulary.filter(F.col("n") < least), "key", "left").groupBy("_row")
-            .agg(F.sum(F.log10(times + 0.5)).alias("more"), F.count("n").alias("seen"),
-                 F.sum(F.log10(((times + 0.5) / float(10 ** scale) + F.pow(F.lit(10.0), "spelled")) / 2))
-                 .alias("mixed")))
-    return scored.join(rare, "_row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("seen", zero) + int(texts > 0)).alias("n_known"),
+    others = (scored.select("_row", F.explode("others").alias("key"))
+              .join(vocabulary.filter(F.col("n") < least_word), "key", "left").groupBy("_row")
+              .agg(F.sum(F.log10(F.coalesce("n", zero) + 0.5)).alias("more"), F.count("n").alias("seen")))
+    more = F.coalesce("more", zero)
+    return scored.join(others, "_row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("seen", zero)).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more", zero) + end - (F.col("n_tokens") - 1) * float(scale))
-        .alias("base_score"), (F.col("score") + F.coalesce("mixed", zero)).alias("score"))
+        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

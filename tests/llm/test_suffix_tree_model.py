@@ -1,73 +1,107 @@
-"""The unigram baseline in plain Python, and the tree as a probability distribution."""
+"""Scores against a suffix tree and word frequencies in plain Python."""
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pricelake.llm import suffix_tree_model as sm
 
 
-@pytest.mark.parametrize("table", [sm.TABLE_WORDS, 20])
-def test_baseline_and_gain_over_it(spark, monkeypatch, table):
-    monkeypatch.setattr(sm, "TABLE_WORDS", table)
-    monkeypatch.setattr(sm, "TABLE_GRAMS", table)
+def _tokens(text):
+    """Words with only A-Z in lower case, and an end."""
+    return ["".join(c.lower() if c.isascii() else c for c in w) for w in (text or "").split()] + ["\n"]
+
+
+class PlainTree:
+    """The tree over symbols; words below ``least`` occurrences share one."""
+
+    def __init__(self, texts, least):
+        self.n = Counter(t for text in texts for t in _tokens(text))
+        self.size = sum(self.n.values())
+        self.total = self.size + 0.5 * (len(self.n) + 1)
+        self.own = {w for w in self.n if self.n[w] >= least} | {"\n"}
+        self.root = defaultdict(float, {None: 0.5 / self.total})
+        for w, n in self.n.items():
+            self.root[self.symbol(w)] += (n + 0.5) / self.total
+        self.states = {}
+        for length in (1, 2):
+            follow = defaultdict(Counter)
+            for text in texts:
+                for context, symbol in self.places(text):
+                    if length == 1 or context[0] != context[1] or context[1] != "\n":
+                        follow[context[2 - length:]][symbol] += 1
+            grown = {}
+            for context, found in follow.items():
+                times = found.total()
+                shares = {s: n / (times + len(found)) for s, n in found.items() if n >= sm.MIN_PAIR}
+                state = shares, 1 - sum(shares.values())
+                gain = sum(n * math.log((shares.get(s, 0) + state[1] * self.p(context[1:], s)) / self.p(context[1:], s))
+                           for s, n in found.items())
+                if times >= sm.MIN_COUNT and gain >= sm.MIN_DIVERGENCE * times:
+                    grown[context] = state
+            self.states |= grown
+
+    def symbol(self, word):
+        return word if word in self.own else None
+
+    def places(self, text):
+        before = ("\n", "\n")
+        for symbol in map(self.symbol, _tokens(text)):
+            yield before, symbol
+            before = before[1], symbol
+
+    def p(self, context, symbol):
+        if not context:
+            return self.root[symbol]
+        shares, rest = self.states.get(context, ({}, 1.0))
+        return shares.get(symbol, 0.0) + rest * self.p(context[1:], symbol)
+
+    def scores(self, text):
+        tokens = _tokens(text)
+        base = sum(math.log10((self.n[t] + 0.5) / self.total) for t in tokens)
+        score = sum(math.log10(self.p(c, s) * (1 if s else (self.n[t] + 0.5) / self.total / self.root[None]))
+                    for t, (c, s) in zip(tokens, self.places(text)))
+        return len(tokens), sum(self.n[t] > 0 for t in tokens), self.size, round(base, 6), round(score, 6)
+
+
+def _rows():
     pick = random.Random(6)
-    # Made-up texts, each over the syllables of one of six languages.
-    word = lambda i: "".join(pick.choices([f"{'abcdfg'[i % 6]}{x}" for x in ("th", "er", "Re", "é")], k=pick.randrange(1, 4)))
-    rows = [(i, " ".join(word(i) for _ in range(pick.randrange(90)))) for i in range(200)]
-    rows += [(300, None), (301, ""), (3, rows[3][1]), (3, rows[3][1]), (None, "unseen words THER")]
-    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = sm.score_texts(df, df.filter("doc_id < 150")).collect()
-    lower = lambda t: (t or "").replace("R", "r").replace("T", "t").replace("H", "h").replace("E", "e").split()
-    tokens = lambda t: [*lower(t), "\n"]
-    counts = Counter(t for i, text in rows if i is not None and i < 150 for t in tokens(text))
-    n = sum(counts.values())
-    want = sorted((str(i), len(tokens(t)), sum(counts[x] > 0 for x in tokens(t)), n, round(sum(
-        math.log10((counts[x] + 0.5) / (n + 0.5 * (len(counts) + 1))) for x in tokens(t)), 6)) for i, t in rows)
-    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in got) == want
-    scores = {r.doc_id: (r.score, r.base_score) for r in got}
-    held_out = [scores[i] for i in range(150, 200)]
-    assert sum(s for s, _ in held_out) > sum(b for _, b in held_out) and max(scores.values()) < (0, 0)
-
-
-def test_next_bytes_sum_to_one(spark):
-    rng = np.random.default_rng(0)
-    grams = np.unique(rng.integers(97, 101, (900, 6)) @ (1 << 8 * np.arange(5, -1, -1)))
-    counts = [(int(g), int(n)) for g, n in zip(grams, rng.integers(1, 900, len(grams)))]
-    contexts = [int.from_bytes(c) for c in (b"ababc", b"zzzzz", b"zzzab", b"ddddd", b"zbcda")]
-    asked = [((c << 8) + i, 0) for c in contexts for i in range(256)]
-    df = spark.createDataFrame(counts + asked, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    rows = sm.next_byte_logs(df).collect()
-    for context in contexts:
-        chances = [10 ** r.log for r in rows if r.key >> 8 == context]
-        assert len(chances) == 256 and abs(sum(chances) - 1) < 1e-9
-    assert len({round(r.log, 9) for r in rows if r.key >> 8 in contexts and r.key & 255 == 97}) == len(contexts)
-
-
-def test_rare_context_of_a_large_corpus_is_a_state(spark):
-    # Made-up texts: among 7 million symbols, "xyz" stands 60 times, always before "q".
-    training = spark.range(60).select(F.concat(F.repeat(F.lit("ab "), 40000), F.lit("kxyzq")).alias("text"))
-    asked = spark.createDataFrame([("q", "mxyzq"), ("a", "mxyza")], "doc_id string, text string")
-    scores = {r.doc_id: r.score for r in sm.score_texts(asked, training).collect()}
-    assert scores["q"] > scores["a"]
-
-
-def test_rare_next_byte_of_a_frequent_context_counts(spark):
-    # Made-up texts: among 7 million symbols, "ab" is followed by "z" once and never by "y".
-    training = spark.range(60).select(F.concat(F.repeat(F.lit("ab "), 40000), F.when(F.col("id") == 7, "kabz")
-                                               .otherwise("")).alias("text"))
-    asked = spark.createDataFrame([("seen", "mabz"), ("unseen", "maby")], "doc_id string, text string")
-    scores = {r.doc_id: r.score for r in sm.score_texts(asked, training).collect()}
-    assert scores["seen"] > scores["unseen"]
+    # Made-up texts, each over the words of one of six languages, with a phrase that often returns.
+    word = lambda i: f"{'abcdfg'[i % 6]}{pick.choice(['th', 'er', 'Re', 'é'])}{pick.choice(['', 'É', 'X', pick.randrange(99)])}"
+    text = lambda i: " ".join(pick.choice([word(i), word(i), "one Two three"]) for _ in range(pick.randrange(90)))
+    rows = [(i, text(i)) for i in range(200)]
+    return rows + [(300, None), (301, ""), (302, "one two " * 9000), (3, rows[3][1]), (3, rows[3][1]), (None, "unseen words THER")]
+
+
+@pytest.mark.parametrize("least", [1, 12])
+def test_scores_equal_the_plain_tree(spark, monkeypatch, least):
+    monkeypatch.setattr(sm, "_least_count", lambda rows, room: least)
+    rows = _rows()
+    df = spark.createDataFrame([(*r, 1.5, "x") for r in rows], "doc_id long, text string, score double, chunk string")
+    got = sm.score_texts(df.repartition(3), df.filter("doc_id < 150")).collect()
+    tree = PlainTree([t for i, t in rows if i is not None and i < 150], least)
+    assert {len(c) for c in tree.states} == {1, 2}
+    for context in tree.states:
+        assert abs(sum(tree.p(context, s) for s in [*tree.own, None]) - 1) < 1e-9
+    assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6))
+                  for r in got) == sorted((str(i), *tree.scores(t)) for i, t in rows)
+    held_out = [r for r in got if r.doc_id is not None and 150 <= r.doc_id < 200]
+    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_least_count_fits_the_room(spark):
+    counts = [1] * 50 + [2] * 9 + [40, 41, 1000, 1001, 70000]
+    rows = spark.createDataFrame([(n,) for n in counts], "n long")
+    for room in (0, 1, 2, 3, 4, 5, 13, 14, 63, 64):
+        least = sm._least_count(rows, room)
+        assert sum(n >= least for n in counts) <= room
+    assert [sm._least_count(rows, room) for room in (5, 14, 64)] == [40, 2, 1]
 
 
 def test_empty_tables(spark):
     df = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert sm.score_texts(df.limit(0), df).collect() == []
     row = sm.score_texts(df, df.limit(0)).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and abs(
-        row.score - 2 * math.log10((1 + 256 ** -2) / 2) - math.log10((1 + 1 / 256) / 2)) < 1e-6
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
