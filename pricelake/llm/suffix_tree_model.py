@@ -5,7 +5,7 @@ frequency of the training texts.  A context of one or two words is a state if tr
 has it at least ``MIN_COUNT`` times and it predicts its own next words better than the
 shorter state does, by ``MIN_DIVERGENCE``.  A longer context is counted only where the
 shorter one is frequent enough.  A state gives each word that followed it ``MIN_PAIR``
-times or more its share, and spreads the rest as the shorter state would::
+times or more its share, less a discount, and spreads the rest as the shorter state would::
 
     p(word | state) = share(state, word) + rest(state) * p(word | shorter state)
 
@@ -38,6 +38,8 @@ from pricelake.session import checkpoint_root
 MIN_COUNT = 16
 #: Least occurrences of a word after a state for a share of its own.
 MIN_PAIR = 2
+#: Occurrences taken from each such share for words not seen there.
+DISCOUNT = 0.75
 #: Least gain over the shorter state, in nats per occurrence in training.
 MIN_DIVERGENCE = 0.005
 #: Bits of a symbol; three fit into one number.
@@ -46,6 +48,8 @@ TABLE_WORDS = (1 << BITS) - 3
 TABLE_GRAMS = 1 << 20
 #: Distinct counts that a task holds before it sends them on.
 HELD = 1 << 21
+#: Training tokens for each group of numbers that are counted together.
+GROUP = 1 << 21
 #: Text bytes that a task works on at once; every word needs several numbers.
 STEP = 4 << 20
 #: Text bytes of a chunk, whose rows of the tree are looked up together.
@@ -103,8 +107,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches, size=STEP))
 
 
-def _count_grams(root, frequent=None):
-    """Counts of each symbol after one word, or after two where ``frequent`` may have them."""
+def _count_grams(root, groups: int, frequent=None):
+    """Counts of each symbol after one word, or after two where ``frequent`` may have them.
+
+    Most numbers occur once, so they travel in sorted blocks, which take half the room of rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def grams():
@@ -115,10 +122,39 @@ def _count_grams(root, frequent=None):
                 else:
                     context = before << BITS | last
                     yield (context << BITS | ids)[_may_have(frequent.value, context)]
-        return _summed(grams())
+        for batch in _summed(grams()):
+            keys, n = (c.to_numpy() for c in batch.columns)
+            group = (mix(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            some, first = np.unique(group[order], return_index=True)
+            parts = np.split(order, first[1:]) if len(some) else []
+            yield pa.record_batch([
+                pa.array(some), pa.array([len(x) for x in parts], pa.int64()),
+                pa.array([_block(np.diff(keys[x], prepend=0)) for x in parts], pa.binary()),
+                pa.array([_block(n[x]) for x in parts], pa.binary())], names=["group", "size", "steps", "counts"])
     return run
 
 
+def _block(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte place, as their high bytes are alike."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unblock(block: bytes, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(block, size * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, size).T).view(np.int64).ravel()
+
+
+def _merge_grams(blocks: pa.Table) -> pa.Table:
+    """The numbers of one group that occur ``MIN_PAIR`` times or more, with their counts."""
+    sizes = blocks.column("size").to_pylist()
+    keys = np.concatenate([np.cumsum(_unblock(b.as_py(), k)) for b, k in zip(blocks.column("steps"), sizes)])
+    n = np.concatenate([_unblock(b.as_py(), k) for b, k in zip(blocks.column("counts"), sizes)])
+    keys, at = np.unique(keys, return_inverse=True)
+    n = np.bincount(at, n, len(keys)).astype(np.int64)
+    return pa.table({"key": keys[n >= MIN_PAIR], "n": n[n >= MIN_PAIR]})
+
+
 def _cells(keys: np.ndarray) -> np.ndarray:
     return mix(keys.view(np.uint64)) >> np.uint64(64 - CELLS)
 
@@ -147,45 +183,46 @@ def _bit_map(keys: DataFrame) -> np.ndarray:
 
 
 def _root_chances(root):
-    """Add what the root gives a row's last symbol, and what the symbol before it leaves to the root."""
+    """Add what the root gives a row's last symbol, and of the symbol before it the count and what it leaves to the root."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            yield (batch.append_column("p", pa.array(root.value.p[keys & _WORD]))
-                   .append_column("left", pa.array(root.value.rest[keys >> BITS & _WORD])))
+            last = keys >> BITS & _WORD
+            yield pa.record_batch([*batch.columns, pa.array(root.value.p[keys & _WORD]), pa.array(root.value.n[last]),
+                                   pa.array(root.value.rest[last])], names=["key", "n", "p", "times", "left"])
     return run
 
 
-def grow(counts: DataFrame, root, shorter: DataFrame | None = None) -> DataFrame:
+def grow(counts: DataFrame, root, shorter: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The states of one length: ``key, n, value``.
 
     ``counts`` has the occurrences ``n`` of each ``key``, a context and its next symbol.
-    ``shorter`` are the states one word shorter; without them the root is the parent.
-    A row's value is the symbol's share, or, where the next symbol is 0, what the state
-    leaves to its parent.
+    ``shorter`` are the counts and the shares one word shorter; without them the root is
+    the parent.  A row's value is the symbol's share, or, where the next symbol is 0, what
+    the state leaves to its parent.
     """
-    state = F.shiftright("key", BITS).alias("state")
-    kept = F.col("n") >= MIN_PAIR
-    states = (counts.groupBy(state).agg(F.sum("n").alias("times"), F.count("n").alias("kinds"),
-                                        F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("own"))
-              .filter(F.col("times") >= MIN_COUNT)
-              .withColumn("rest", 1 - F.col("own") / (F.col("times") + F.col("kinds"))))
-    rows = (counts.filter(kept).mapInArrow(_root_chances(root), "key long, n long, p double, left double")
-            .withColumn("state", state))
+    rows = (counts.mapInArrow(_root_chances(root), "key long, n long, p double, times long, left double")
+            .withColumn("state", F.shiftright("key", BITS)))
     if shorter is None:
         rows = rows.withColumn("parent", F.col("p"))
     else:
-        shares = shorter.select(F.col("key").alias("_key"), "value")
-        rows = (rows.join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
+        pairs, shares = shorter
+        contexts = pairs.select(F.col("key").alias("state"), F.col("n").alias("times"))
+        shares = shares.select(F.col("key").alias("_key"), "value")
+        rows = (rows.drop("times").join(contexts, "state")
+                .join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
                 .withColumn("parent", F.coalesce("value", F.lit(0.0)) + F.col("left") * F.col("p")))
-    rows = (rows.join(states, "state")
-            .select("state", "key", "n", "parent", "rest", (F.col("n") / (F.col("times") + F.col("kinds"))).alias("value")))
-    gain = F.col("n") * F.log(F.col("value") / F.col("parent") + F.col("rest"))
-    good = (rows.groupBy("state").agg(F.sum(gain).alias("gain")).join(states, "state")
-            .filter(F.col("gain") + (F.col("times") - F.col("own")) * F.log("rest") >= MIN_DIVERGENCE * F.col("times")))
+    rows = (rows.filter(F.col("times") >= MIN_COUNT)
+            .select("state", "key", "n", "times", "parent", ((F.col("n") - DISCOUNT) / F.col("times")).alias("value")))
+    states = rows.groupBy("state").agg((1 - F.sum("value")).alias("rest"))
+    rows = rows.join(states, "state")
+    gain = F.sum(F.col("n") * F.log(F.col("value") / F.col("parent") + F.col("rest")))
+    unseen = F.first("times") - F.sum("n")
+    good = (rows.groupBy("state", "rest").agg(F.first("times").alias("n"), (gain + unseen * F.log("rest")).alias("gain"))
+            .filter(F.col("gain") >= MIN_DIVERGENCE * F.col("n")))
     return rows.join(good.select("state"), "state", "left_semi").select("key", "n", "value").unionAll(
-        good.select(F.shiftleft("state", BITS).alias("key"), F.col("times").alias("n"), F.col("rest").alias("value")))
+        good.select(F.shiftleft("state", BITS).alias("key"), "n", F.col("rest").alias("value")))
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
@@ -312,20 +349,21 @@ def learn_root(vocabulary: DataFrame, texts: int) -> tuple[Root, int, int, float
 def learn_tree(training: DataFrame, root: Root) -> DataFrame:
     """All states, ``key, n, value``; also sets what the states of one word leave to ``root``."""
     context = training.sparkSession.sparkContext
-    schema = "key long, n long"
+    groups = int(root.n.sum()) // GROUP + 16
 
-    def counted(run) -> DataFrame:
-        return training.mapInArrow(run, schema).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    def counted(sent, frequent=None) -> DataFrame:
+        blocks = training.mapInArrow(_count_grams(sent, groups, frequent), "group long, size long, steps binary, counts binary")
+        return blocks.groupBy("group").applyInArrow(_merge_grams, "key long, n long").checkpoint()
     sent = context.broadcast(root)
-    pairs = counted(_count_grams(sent))
+    pairs = counted(sent)
     one = grow(pairs, sent).checkpoint()
     symbol = F.col("key").bitwiseAND(_WORD)
     states, rest = _table(one.filter(symbol == _REST), "value")  # one a symbol at most
     root.rest[states >> BITS] = rest
     sent = context.broadcast(root)
-    frequent = context.broadcast(_bit_map(pairs.filter((F.col("n") >= MIN_COUNT) & (symbol != _END))))
-    shares = one.filter(symbol != _REST)
-    return shares.unionAll(grow(counted(_count_grams(sent, frequent)), sent, shares)).checkpoint()
+    pairs = pairs.filter((F.col("n") >= MIN_COUNT) & (symbol != _END))
+    two = counted(sent, context.broadcast(_bit_map(pairs)))
+    return one.filter(symbol != _REST).unionAll(grow(two, sent, (pairs, one.filter(symbol != _REST)))).checkpoint()
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ class PlainTree:
             grown = {}
             for context, found in follow.items():
                 times = found.total()
-                shares = {s: n / (times + len(found)) for s, n in found.items() if n >= sm.MIN_PAIR}
+                shares = {s: (n - sm.DISCOUNT) / times for s, n in found.items() if n >= sm.MIN_PAIR}
                 state = shares, 1 - sum(shares.values())
                 gain = sum(n * math.log((shares.get(s, 0) + state[1] * self.p(context[1:], s)) / self.p(context[1:], s))
                            for s, n in found.items())
