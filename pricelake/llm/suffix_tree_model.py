@@ -27,12 +27,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from pricelake.llm.text_arrays import Words, mix, split_words, steps
-from pricelake.session import checkpoint_root
+from pricelake.session import checkpoint_root, work_folder
+from pricelake.sources.sinks import stage
 
 #: Least occurrences of a state in training.
 MIN_COUNT = 16
@@ -210,19 +211,22 @@ def grow(counts: DataFrame, root, shorter: tuple[DataFrame, DataFrame] | None =
         pairs, shares = shorter
         contexts = pairs.select(F.col("key").alias("state"), F.col("n").alias("times"))
         shares = shares.select(F.col("key").alias("_key"), "value")
-        rows = (rows.drop("times").join(contexts, "state")
-                .join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
-                .withColumn("parent", F.coalesce("value", F.lit(0.0)) + F.col("left") * F.col("p")))
-    rows = (rows.filter(F.col("times") >= MIN_COUNT)
-            .select("state", "key", "n", "times", "parent", ((F.col("n") - DISCOUNT) / F.col("times")).alias("value")))
-    states = rows.groupBy("state").agg((1 - F.sum("value")).alias("rest"))
-    rows = rows.join(states, "state")
-    gain = F.sum(F.col("n") * F.log(F.col("value") / F.col("parent") + F.col("rest")))
-    unseen = F.first("times") - F.sum("n")
-    good = (rows.groupBy("state", "rest").agg(F.first("times").alias("n"), (gain + unseen * F.log("rest")).alias("gain"))
-            .filter(F.col("gain") >= MIN_DIVERGENCE * F.col("n")))
-    return rows.join(good.select("state"), "state", "left_semi").select("key", "n", "value").unionAll(
-        good.select(F.shiftleft("state", BITS).alias("key"), "n", F.col("rest").alias("value")))
+        rows = (rows.drop("times").join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
+                .select("state", "key", "n", (F.coalesce("value", F.lit(0.0)) + F.col("left") * F.col("p")).alias("parent"))
+                .join(contexts, "state"))
+    # After one state come at most as many rows as there are symbols.
+    state = Window.partitionBy("state")
+    times, rest = F.col("times"), F.col("rest")
+    gain = F.sum(F.col("n") * F.log(F.col("value") / F.col("parent") + rest)).over(state)
+    row = F.struct("key", "n", "value")
+    own = F.struct(F.shiftleft("state", BITS).alias("key"), times.alias("n"), rest.alias("value"))
+    return (rows.filter(times >= MIN_COUNT).select("state", "key", "n", "times", "parent")
+            .withColumn("value", (F.col("n") - DISCOUNT) / times)
+            .withColumn("rest", 1 - F.sum("value").over(state))
+            .withColumn("gain", gain + (times - F.sum("n").over(state)) * F.log(rest))
+            .withColumn("first", F.min("key").over(state)).filter(F.col("gain") >= MIN_DIVERGENCE * times)
+            .select(F.explode(F.when(F.col("key") == F.col("first"), F.array(row, own)).otherwise(F.array(row))).alias("row"))
+            .select("row.*"))
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
@@ -351,19 +355,23 @@ def learn_tree(training: DataFrame, root: Root) -> DataFrame:
     context = training.sparkSession.sparkContext
     groups = int(root.n.sum()) // GROUP + 16
 
+    def stored(rows: DataFrame) -> DataFrame:
+        return stage(rows, work_folder(training.sparkSession, "suffix-tree"))
+
     def counted(sent, frequent=None) -> DataFrame:
         blocks = training.mapInArrow(_count_grams(sent, groups, frequent), "group long, size long, steps binary, counts binary")
-        return blocks.groupBy("group").applyInArrow(_merge_grams, "key long, n long").checkpoint()
+        return stored(blocks.groupBy("group").applyInArrow(_merge_grams, "key long, n long"))
     sent = context.broadcast(root)
     pairs = counted(sent)
-    one = grow(pairs, sent).checkpoint()
+    one = stored(grow(pairs, sent))
     symbol = F.col("key").bitwiseAND(_WORD)
     states, rest = _table(one.filter(symbol == _REST), "value")  # one a symbol at most
     root.rest[states >> BITS] = rest
     sent = context.broadcast(root)
     pairs = pairs.filter((F.col("n") >= MIN_COUNT) & (symbol != _END))
     two = counted(sent, context.broadcast(_bit_map(pairs)))
-    return one.filter(symbol != _REST).unionAll(grow(two, sent, (pairs, one.filter(symbol != _REST)))).checkpoint()
+    shares = one.filter(symbol != _REST)
+    return shares.unionAll(stored(grow(two, sent, (pairs, shares))))
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
