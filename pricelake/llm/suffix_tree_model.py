@@ -125,17 +125,26 @@ def _count_grams(root, groups: int, frequent=None):
                     yield (context << BITS | ids)[_may_have(frequent.value, context)]
         for batch in _summed(grams()):
             keys, n = (c.to_numpy() for c in batch.columns)
-            group = (mix(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-            order = np.argsort(group, kind="stable")
-            some, first = np.unique(group[order], return_index=True)
-            parts = np.split(order, first[1:]) if len(some) else []
+            parts = _grouped(keys, groups)
             yield pa.record_batch([
-                pa.array(some), pa.array([len(x) for x in parts], pa.int64()),
-                pa.array([_block(np.diff(keys[x], prepend=0)) for x in parts], pa.binary()),
-                pa.array([_block(n[x]) for x in parts], pa.binary())], names=["group", "size", "steps", "counts"])
+                pa.array([g for g, _ in parts], pa.int64()), pa.array([len(x) for _, x in parts], pa.int64()),
+                pa.array([_block(np.diff(keys[x], prepend=0)) for _, x in parts], pa.binary()),
+                pa.array([_block(n[x]) for _, x in parts], pa.binary())], names=["group", "size", "steps", "counts"])
     return run
 
 
+def _groups_of(keys: np.ndarray, groups: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+
+
+def _grouped(keys: np.ndarray, groups: int) -> list[tuple[int, np.ndarray]]:
+    """Each group with the places of its keys, in order."""
+    group = _groups_of(keys, groups)
+    order = np.argsort(group, kind="stable")
+    some, first = np.unique(group[order], return_index=True)
+    return list(zip(some.tolist(), np.split(order, first[1:]))) if len(some) else []
+
+
 def _block(numbers: np.ndarray) -> bytes:
     """Numbers compressed byte by byte place, as their high bytes are alike."""
     return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
@@ -244,7 +253,7 @@ def _keys(ids: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.nda
     return one, two, two - ids
 
 
-def _chunks(kind: pa.DataType, root, frequent, others):
+def _chunks(kind: pa.DataType, root, frequent, others, groups: int):
     """Texts in chunks, each with the keys that ``others`` may have and ``frequent`` hasn't."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,18 +261,42 @@ def _chunks(kind: pa.DataType, root, frequent, others):
             wanted = np.zeros(0, np.int64)
             for part in steps(iter([batch]), size=STEP):
                 ids, last, before, _ = root.value.symbols(split_words(part.column("text")))
-                keys = np.unique(np.concatenate(_keys(ids, last, before)))
-                wanted = np.union1d(wanted, keys[_may_have(others.value, keys)])
+                found = [keys[_may_have(others.value, keys)] for keys in _keys(ids, last, before)]
+                wanted = np.unique(np.concatenate([wanted, *found]))
             wanted = np.setdiff1d(wanted, frequent.value[0], assume_unique=True)
             texts = pa.record_batch([batch.column("doc_id").cast(kind), batch.column("text").cast(pa.string())],
                                     names=["doc_id", "text"])
-            yield pa.record_batch([
-                pa.array([_packed(texts)], pa.binary()),
-                pa.ListArray.from_arrays(pa.array([0, len(wanted)], pa.int32()), pa.array(wanted))],
-                names=["texts", "wanted"])
+            blocks = [{"group": g, "size": len(x), "steps": _block(np.diff(wanted[x], prepend=0))}
+                      for g, x in _grouped(wanted, groups)]
+            kind_of = pa.list_(pa.struct([("group", pa.int64()), ("size", pa.int64()), ("steps", pa.binary())]))
+            yield pa.record_batch([pa.array([_packed(texts)], pa.binary()), pa.array([blocks], kind_of)],
+                                  names=["texts", "wanted"])
+    return run
+
+
+def _add_group(groups: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("group", pa.array(_groups_of(batch.column("key").to_numpy(), groups)))
     return run
 
 
+def _find(wanted: pa.Table, rows: pa.Table) -> pa.Table:
+    """The keys of each chunk's block that the tree has, with their values."""
+    order = np.argsort(rows.column("key").to_numpy())
+    keys, values = (rows.column(c).to_numpy()[order] for c in ("key", "value"))
+    out = []
+    for chunk, size, block in zip(*(wanted.column(c).to_pylist() for c in ("chunk", "size", "steps"))):
+        asked = np.cumsum(_unblock(block, size))
+        at = np.minimum(np.searchsorted(keys, asked), max(len(keys) - 1, 0))
+        at = at[keys[at] == asked] if len(keys) else at[:0]
+        if len(at):
+            out.append((chunk, len(at), _block(np.diff(keys[at], prepend=0)), _block(values[at])))
+    names = ["chunk", "size", "steps", "values"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.table([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds)], names=names)
+
+
 def _least_count(rows: DataFrame, room: int) -> int:
     """The least ``n`` from which at most ``room`` rows have it, or a little more.
 
@@ -292,8 +325,9 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     """Steps of each chunk's texts, with the chunk's own keys in order and their values."""
     for batch in batches:
         for i in range(batch.num_rows):
-            keys, values = (batch.column(c).slice(i, 1).flatten() for c in ("keys", "values"))
-            keys, values = keys.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False)
+            found = batch.column("found")[i].as_py() or []
+            keys = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unblock(x["steps"], x["size"])) for x in found)])
+            values = np.concatenate([np.zeros(0), *(_unblock(x["values"], x["size"]).view(np.float64) for x in found)])
             order = np.argsort(keys)
             for part in steps(pa.ipc.open_stream(batch.column("texts")[i].as_buffer()), size=STEP):
                 yield part, keys[order], values[order]
@@ -400,18 +434,20 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     sent = context.broadcast(root)
 
     kind = documents.schema["doc_id"].dataType
-    chunks = (documents.select("doc_id", "text")
-              .mapInArrow(_chunks(to_arrow_type(kind), sent, frequent, context.broadcast(_bit_map(rare))),
-                          "texts binary, wanted array<long>")
-              .withColumn("chunk", F.monotonically_increasing_id()).checkpoint())
-    found = (chunks.select("chunk", F.explode("wanted").alias("key")).join(rare, "key")
-             .groupBy("chunk").agg(F.collect_list(F.struct("key", "value")).alias("found")))
-    chunks = chunks.join(found, "chunk", "left").select(
-        "texts", F.coalesce("found.key", F.array().cast("array<long>")).alias("keys"),
-        F.coalesce("found.value", F.array().cast("array<double>")).alias("values"))
-    scored = chunks.mapInArrow(
+    groups = n_train // GROUP + 16
+    block = "size:long,steps:binary"
+    folder = work_folder(spark, "text-scores")
+    chunks = stage(documents.select("doc_id", "text").mapInArrow(
+        _chunks(to_arrow_type(kind), sent, frequent, context.broadcast(_bit_map(rare)), groups),
+        f"texts binary, wanted array<struct<group:long,{block}>>")
+        .withColumn("chunk", F.monotonically_increasing_id()), f"{folder}/chunks")
+    rare = rare.select("key", "value").mapInArrow(_add_group(groups), "key long, value double, group long")
+    found = (chunks.select("chunk", F.inline("wanted")).groupBy("group").cogroup(rare.groupBy("group"))
+             .applyInArrow(_find, "chunk long, size long, steps binary, values binary")
+             .groupBy("chunk").agg(F.collect_list(F.struct("size", "steps", "values")).alias("found")))
+    scored = stage(chunks.select("chunk", "texts").join(found, "chunk", "left").select("texts", "found").mapInArrow(
         _score(sent, frequent, total), f"doc_id {kind.simpleString()}, n_tokens long, n_known long, "
-        "base double, score double, others array<long>").checkpoint()
+        "base double, score double, others array<long>"), f"{folder}/scored")
 
     scored = scored.withColumn("_row", F.monotonically_increasing_id())
     zero = F.lit(0)
