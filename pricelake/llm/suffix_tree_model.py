@@ -58,6 +58,8 @@ CHUNK = 8 << 20
 #: Bits of a cell's number in a bit map.
 CELLS = 27
 
+#: Set in the keys of words of the class, which are looked up beside the tree's rows.
+_OTHER_WORD = np.int64(-1 << 63)
 _REST, _END = 0, 1
 _WORD = (1 << BITS) - 1
 
@@ -87,6 +89,11 @@ class Root:
         before[words.first[:-1] + np.arange(len(words.counts))] = _END
         return ids, last, before, hashes
 
+    def others(self, hashes: np.ndarray) -> np.ndarray:
+        """Keys of the words without a symbol of their own."""
+        place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        return (hashes[self.hashes[place] != hashes] if len(self.hashes) else hashes) | _OTHER_WORD
+
 
 def _summed(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts of equal numbers, merged as long as they fit."""
@@ -260,9 +267,9 @@ def _chunks(kind: pa.DataType, root, frequent, others, groups: int):
         for batch in steps(batches, size=CHUNK):
             wanted = np.zeros(0, np.int64)
             for part in steps(iter([batch]), size=STEP):
-                ids, last, before, _ = root.value.symbols(split_words(part.column("text")))
+                ids, last, before, hashes = root.value.symbols(split_words(part.column("text")))
                 found = [keys[_may_have(others.value, keys)] for keys in _keys(ids, last, before)]
-                wanted = np.unique(np.concatenate([wanted, *found]))
+                wanted = np.unique(np.concatenate([wanted, *found, root.value.others(hashes)]))
             wanted = np.setdiff1d(wanted, frequent.value[0], assume_unique=True)
             texts = pa.record_batch([batch.column("doc_id").cast(kind), batch.column("text").cast(pa.string())],
                                     names=["doc_id", "text"])
@@ -357,18 +364,16 @@ def _score(root, frequent, total: float):
             p = _look_up(one, 0.0, *tables) + r.rest[last] * r.p[ids]
             p = _look_up(two, 0.0, *tables) + _look_up(state, 1.0, *tables) * p
             other = ids == len(r.p) - 1
-            # A word of the class has its share of it; its own count is joined later.
-            score = np.log10(p) - np.where(other, np.log10(r.p[-1] * total), 0.0)
-            base = np.where(other, 0.0, np.log10(r.p[ids] * total)) - np.log10(total)
+            # A word of the class has its own count's share of it.
+            n = r.n[ids] + 0.0
+            n[other] = _look_up(r.others(hashes), 0.0, (keys, values))
+            share = np.log10(n + 0.5) - np.log10(total)
+            score = np.log10(p) + np.where(other, share - np.log10(r.p[-1]), 0.0)
             first = words.first + np.arange(len(words.first))
-            known, score, base, rest = (np.concatenate([[0], np.cumsum(x)])[first]
-                                        for x in (~other & (r.n[ids] > 0), score, base, other))
+            known, base, score = (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (n > 0, share, score))
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(np.diff(known)),
-                pa.array(np.diff(base)), pa.array(np.diff(score)),
-                pa.ListArray.from_arrays(pa.array(rest.astype(np.int32)), pa.array(
-                    hashes[np.delete(other, first[1:] - 1)]))],
-                names=["doc_id", "n_tokens", "n_known", "base", "score", "others"])
+                batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(known), pa.array(base),
+                pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
@@ -436,29 +441,20 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType
     groups = n_train // GROUP + 16
     block = "size:long,steps:binary"
-    folder = work_folder(spark, "text-scores")
     chunks = stage(documents.select("doc_id", "text").mapInArrow(
         _chunks(to_arrow_type(kind), sent, frequent, context.broadcast(_bit_map(rare)), groups),
         f"texts binary, wanted array<struct<group:long,{block}>>")
-        .withColumn("chunk", F.monotonically_increasing_id()), f"{folder}/chunks")
-    rare = rare.select("key", "value").mapInArrow(_add_group(groups), "key long, value double, group long")
+        .withColumn("chunk", F.monotonically_increasing_id()), work_folder(spark, "text-chunks"))
+    others = vocabulary.filter(F.col("n") < least_word).select(
+        F.col("key").bitwiseOR(F.lit(int(_OTHER_WORD))).alias("key"), F.col("n").cast("double").alias("value"))
+    rare = rare.select("key", "value").unionAll(others).mapInArrow(_add_group(groups), "key long, value double, group long")
     found = (chunks.select("chunk", F.inline("wanted")).groupBy("group").cogroup(rare.groupBy("group"))
              .applyInArrow(_find, "chunk long, size long, steps binary, values binary")
              .groupBy("chunk").agg(F.collect_list(F.struct("size", "steps", "values")).alias("found")))
-    scored = stage(chunks.select("chunk", "texts").join(found, "chunk", "left").select("texts", "found").mapInArrow(
+    return chunks.select("chunk", "texts").join(found, "chunk", "left").select("texts", "found").mapInArrow(
         _score(sent, frequent, total), f"doc_id {kind.simpleString()}, n_tokens long, n_known long, "
-        "base double, score double, others array<long>"), f"{folder}/scored")
-
-    scored = scored.withColumn("_row", F.monotonically_increasing_id())
-    zero = F.lit(0)
-    others = (scored.select("_row", F.explode("others").alias("key"))
-              .join(vocabulary.filter(F.col("n") < least_word), "key", "left").groupBy("_row")
-              .agg(F.sum(F.log10(F.coalesce("n", zero) + 0.5)).alias("more"), F.count("n").alias("seen")))
-    more = F.coalesce("more", zero)
-    return scored.join(others, "_row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("seen", zero)).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        "base_score double, score double").select(
+        "doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
