@@ -22,17 +22,20 @@ of what isn't there; they never hide a row that is.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from pricelake.llm.text_arrays import Words, mix, split_words, steps
-from pricelake.session import checkpoint_root, work_folder
+from pricelake.session import work_folder
 from pricelake.sources.sinks import stage
 
 #: Least occurrences of a state in training.
@@ -95,6 +98,22 @@ class Root:
         return (hashes[self.hashes[place] != hashes] if len(self.hashes) else hashes) | _OTHER_WORD
 
 
+class _Sent:
+    """A value for every task, compressed, as each executor keeps a copy of it on its disk."""
+
+    def __init__(self, context: SparkContext, value: object):
+        plain = pickle.dumps(value, 5)
+        self._size = len(plain)
+        self._packed = context.broadcast(pa.compress(plain, "zstd", asbytes=True))
+
+    @cached_property
+    def value(self):
+        return pickle.loads(pa.decompress(self._packed.value, self._size, "zstd", asbytes=True))
+
+    def destroy(self) -> None:
+        self._packed.destroy()
+
+
 def _summed(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts of equal numbers, merged as long as they fit."""
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -328,41 +347,46 @@ def _table(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], table.column(value).to_numpy()[order]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Steps of each chunk's texts, with the chunk's own keys in order and their values."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            found = batch.column("found")[i].as_py() or []
-            keys = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_unblock(x["steps"], x["size"])) for x in found)])
-            values = np.concatenate([np.zeros(0), *(_unblock(x["values"], x["size"]).view(np.float64) for x in found)])
-            order = np.argsort(keys)
-            for part in steps(pa.ipc.open_stream(batch.column("texts")[i].as_buffer()), size=STEP):
-                yield part, keys[order], values[order]
+def _texts(chunk: pa.Table, found: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Steps of a chunk's texts, with the chunk's own keys in order and their values."""
+    sizes = found.column("size").to_pylist()
+    keys = [np.cumsum(_unblock(b.as_py(), n)) for b, n in zip(found.column("steps"), sizes)]
+    values = [_unblock(b.as_py(), n).view(np.float64) for b, n in zip(found.column("values"), sizes)]
+    keys, values = np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0), *values])
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    for texts in chunk.column("texts"):
+        for part in steps(pa.ipc.open_stream(texts.as_buffer()), size=STEP):
+            yield part, keys, values
 
 
 def _look_up(wanted: np.ndarray, default: float, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Values of keys, ``default`` where no table has one."""
-    out = np.full(len(wanted), default)
+    out, left = np.full(len(wanted), default), np.arange(len(wanted))
     for keys, values in tables:
         if len(keys):
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found = keys[at] == wanted
-            out[found] = values[at[found]]
+            asked = wanted[left]
+            at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+            found = keys[at] == asked
+            out[left[found]] = values[at[found]]
+            left = left[~found]
     return out
 
 
 def _score(root, frequent, total: float):
     """``total``: the sum of all smoothed word counts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        r = root.value
-        for batch, keys, values in _texts(batches):
+    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        r, out = root.value, []
+        for batch, keys, values in _texts(chunk, found):
             words = split_words(batch.column("text"))
             ids, last, before, hashes = r.symbols(words)
             one, two, state = _keys(ids, last, before)
             tables = (frequent.value, (keys, values))
             p = _look_up(one, 0.0, *tables) + r.rest[last] * r.p[ids]
-            p = _look_up(two, 0.0, *tables) + _look_up(state, 1.0, *tables) * p
+            rest = _look_up(state, 1.0, *tables)
+            p, longer = rest * p, np.flatnonzero(rest < 1)  # only a state has shares, and they leave less than 1
+            p[longer] += _look_up(two[longer], 0.0, *tables)
             other = ids == len(r.p) - 1
             # A word of the class has its own count's share of it.
             n = r.n[ids] + 0.0
@@ -371,9 +395,10 @@ def _score(root, frequent, total: float):
             score = np.log10(p) + np.where(other, share - np.log10(r.p[-1]), 0.0)
             first = words.first + np.arange(len(words.first))
             known, base, score = (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (n > 0, share, score))
-            yield pa.record_batch([
+            out.append(pa.record_batch([
                 batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(known), pa.array(base),
-                pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"]))
+        return pa.Table.from_batches(out)
     return run
 
 
@@ -400,17 +425,22 @@ def learn_tree(training: DataFrame, root: Root) -> DataFrame:
     def counted(sent, frequent=None) -> DataFrame:
         blocks = training.mapInArrow(_count_grams(sent, groups, frequent), "group long, size long, steps binary, counts binary")
         return stored(blocks.groupBy("group").applyInArrow(_merge_grams, "key long, n long"))
-    sent = context.broadcast(root)
+    sent = _Sent(context, root)
     pairs = counted(sent)
     one = stored(grow(pairs, sent))
+    sent.destroy()
     symbol = F.col("key").bitwiseAND(_WORD)
     states, rest = _table(one.filter(symbol == _REST), "value")  # one a symbol at most
     root.rest[states >> BITS] = rest
-    sent = context.broadcast(root)
+    sent = _Sent(context, root)
     pairs = pairs.filter((F.col("n") >= MIN_COUNT) & (symbol != _END))
-    two = counted(sent, context.broadcast(_bit_map(pairs)))
+    contexts = _Sent(context, _bit_map(pairs))
+    two = counted(sent, contexts)
+    contexts.destroy()
     shares = one.filter(symbol != _REST)
-    return shares.unionAll(stored(grow(two, sent, (pairs, shares))))
+    longer = stored(grow(two, sent, (pairs, shares)))
+    sent.destroy()
+    return shares.unionAll(longer)
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -427,31 +457,31 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     context = spark.sparkContext
     training = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    context.setCheckpointDir(checkpoint_root(spark))
-    vocabulary = (training.mapInArrow(_count_words, "key long, n long")
-                  .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
+    vocabulary = stage(training.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
+                       work_folder(spark, "vocabulary"))
     texts = training.count()
     root, least_word, n_train, total = learn_root(vocabulary, texts)
     tree = learn_tree(training, root)
     least = _least_count(tree, TABLE_GRAMS)
-    frequent = context.broadcast(_table(tree.filter(F.col("n") >= least), "value"))
+    frequent = _Sent(context, _table(tree.filter(F.col("n") >= least), "value"))
     rare = tree.filter(F.col("n") < least)
-    sent = context.broadcast(root)
+    sent, rare_keys = _Sent(context, root), _Sent(context, _bit_map(rare))
 
     kind = documents.schema["doc_id"].dataType
     groups = n_train // GROUP + 16
     block = "size:long,steps:binary"
     chunks = stage(documents.select("doc_id", "text").mapInArrow(
-        _chunks(to_arrow_type(kind), sent, frequent, context.broadcast(_bit_map(rare)), groups),
+        _chunks(to_arrow_type(kind), sent, frequent, rare_keys, groups),
         f"texts binary, wanted array<struct<group:long,{block}>>")
         .withColumn("chunk", F.monotonically_increasing_id()), work_folder(spark, "text-chunks"))
+    rare_keys.destroy()
     others = vocabulary.filter(F.col("n") < least_word).select(
         F.col("key").bitwiseOR(F.lit(int(_OTHER_WORD))).alias("key"), F.col("n").cast("double").alias("value"))
     rare = rare.select("key", "value").unionAll(others).mapInArrow(_add_group(groups), "key long, value double, group long")
     found = (chunks.select("chunk", F.inline("wanted")).groupBy("group").cogroup(rare.groupBy("group"))
-             .applyInArrow(_find, "chunk long, size long, steps binary, values binary")
-             .groupBy("chunk").agg(F.collect_list(F.struct("size", "steps", "values")).alias("found")))
-    return chunks.select("chunk", "texts").join(found, "chunk", "left").select("texts", "found").mapInArrow(
+             .applyInArrow(_find, "chunk long, size long, steps binary, values binary"))
+    # One chunk and its rows are in memory at a time, however many chunks a task has.
+    return chunks.select("chunk", "texts").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         _score(sent, frequent, total), f"doc_id {kind.simpleString()}, n_tokens long, n_known long, "
         "base_score double, score double").select(
         "doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")

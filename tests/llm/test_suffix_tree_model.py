@@ -105,3 +105,10 @@ def test_empty_tables(spark):
     assert sm.score_texts(df.limit(0), df).collect() == []
     row = sm.score_texts(df, df.limit(0)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+
+
+def test_a_task_holds_one_chunk_at_a_time(spark):
+    """No aggregation gathers the rows found for many chunks in memory."""
+    texts = spark.createDataFrame([(1, "a b a b"), (2, None)], "doc_id long, text string")
+    plan = sm.score_texts(texts, texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan
