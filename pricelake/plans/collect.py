@@ -2,7 +2,7 @@
 
 Requests are rows of a DataFrame whose ``p_*`` columns are the service's
 query parameters (other columns are carried along).  ``fetch_responses`` calls
-the service from the executors with ``mapInPandas``: the request table is
+the service from the executors with ``mapInArrow``: the request table is
 spread over a fixed number of partitions, which bounds the number of
 concurrent calls, and each call is retried by the outcome rules.  Responses are
 validated with the raw-document checks and landed in the raw store under the
@@ -21,7 +21,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,9 @@ ECO_COMMON_PARAMS = {"p_product_cls_code": "01", "p_countrycode": "all", "p_conv
 # Seconds before the second try of a request; each further wait is twice as long.
 RETRY_WAIT = 1.0
 
+# Bytes of requests that a task turns into Python objects at once.
+FETCH_BYTES = 8 << 20
+
 Transport = Callable[[Mapping[str, object], str, float], tuple]
 
 
@@ -245,14 +248,16 @@ def fetch_responses(requests: DataFrame, transport: Transport, action: str,
 
     def run(batches):
         slots = [0.0]
-        for pdf in batches:
-            results = [call(rec, slots) for rec in pdf.to_dict("records")]
-            out = pdf.copy()
-            for i, name in enumerate(("status", "body", "error", "attempts", "outcome")):
-                out[name] = pd.Series([r[i] for r in results], index=pdf.index, dtype=object)
-            yield out
-
-    return requests.repartition(concurrency).mapInPandas(run, schema)
+        kinds = (pa.int32(), pa.string(), pa.string(), pa.int32(), pa.string())
+        for batch in batches:
+            size = max(batch.num_rows * FETCH_BYTES // max(batch.nbytes, 1), 1)
+            for at in range(0, batch.num_rows, size):
+                part = batch.slice(at, size)
+                results = [call(rec, slots) for rec in part.to_pylist()]
+                answers = [pa.array([r[i] for r in results], kind) for i, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *answers], names=schema.fieldNames())
+
+    return requests.repartition(concurrency).mapInArrow(run, schema)
 
 
 # ------------------------------------------------------------------- landing

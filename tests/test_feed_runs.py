@@ -96,3 +96,13 @@ def test_eco_week_lands_under_the_echoed_day(spark, scratch_dir):
         assert sorted((r.res_dt, r.price) for r in prices.read().collect()) == [("2025-01-03", 1000.0), ("2025-01-10", 5.0)]
     assert spark.read.parquet(f"{scratch_dir}/stats").count() == 2
     assert sinks.file_names(spark, f"{scratch_dir}/raw/feed=eco") == ["dt=2025-01-03"]
+
+
+def test_long_requests_reach_the_service_in_small_steps(spark, monkeypatch):
+    """Answers leave a task before all of its requests are in memory as Python objects."""
+    monkeypatch.setattr(collect, "FETCH_BYTES", 4_000)
+    requests = spark.range(40).selectExpr("concat('k', id) AS object_key", "1 AS call", "repeat('x', 1000) AS note")
+    steps = []
+    monkeypatch.setattr(type(requests), "mapInArrow", lambda self, run, schema: steps.extend(run(iter(self.toArrow().to_batches()))))
+    collect.fetch_responses(requests, flaky, "a", concurrency=1)
+    assert sum(s.num_rows for s in steps) == 40 and max(s.num_rows for s in steps) <= 4
