@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pricelake import schemas
 from pricelake.functions import documents as J
+from pricelake.operators import number_rows
 from pricelake.plans import collect, gold, silver
 from pricelake.session import work_folder
 from pricelake.sources import sinks
@@ -146,7 +147,11 @@ def run_with_ledger(requests: DataFrame, transport: collect.Transport, action: s
         if due.isEmpty():
             break
         wave, done, path = wave + 1, done + 1, f"{ledger_path}/wave={wave + 1}"
-        due = due.orderBy("call", "object_key").limit(wave_calls)  # first calls come before repeated ones
+        # First calls come before repeated ones.  Only keys are put in order, not the requests.
+        last = number_rows(due.select("call", "object_key"), [F.col("call"), F.col("object_key")], kind="long") \
+            .filter(F.col("position") == wave_calls).first()
+        if last:
+            due = due.filter((F.col("call") < last.call) | (F.col("call") == last.call) & (F.col("object_key") <= last.object_key))
         fetched = collect.fetch_responses(due, transport, action, max_attempts=1, concurrency=concurrency,
                                           calls_per_second=calls_per_second)
         answered = F.col("outcome") == "ok"

@@ -106,3 +106,17 @@ def test_long_requests_reach_the_service_in_small_steps(spark, monkeypatch):
     monkeypatch.setattr(type(requests), "mapInArrow", lambda self, run, schema: steps.extend(run(iter(self.toArrow().to_batches()))))
     collect.fetch_responses(requests, flaky, "a", concurrency=1)
     assert sum(s.num_rows for s in steps) == 40 and max(s.num_rows for s in steps) <= 4
+
+
+def test_a_wave_is_cut_without_gathering_its_requests(spark, scratch_dir, monkeypatch):
+    """The requests themselves never pass through the one task of a global limit."""
+    plans, fetch = [], collect.fetch_responses
+
+    def seen(due, *args, **options):
+        plans.append(due._jdf.queryExecution().optimizedPlan().toString())
+        return fetch(due, *args, **options)
+    monkeypatch.setattr(collect, "fetch_responses", seen)
+    requests = spark.range(1, 6).selectExpr("concat('k', id) AS object_key", "'2025-01-01' AS dt")
+    made = feed_runs.run_with_ledger(requests, flaky, "a", "market", f"{scratch_dir}/ledger", f"{scratch_dir}/raw", T0, 1000,
+                                     wave_calls=2, waves=1)
+    assert made == 2 and plans and not any("Limit" in p for p in plans)
