@@ -307,7 +307,7 @@ def land(documents: DataFrame, feed: str, store_path: str, landed_at: _dt.dateti
     rows = docs.select(F.lit(feed).alias("feed"), "object_key",
                        F.lit(None).cast("long").alias("landing_id"),
                        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "body", "dt")
-    sinks.merge_store_keys(rows, store_path, f"{work}/merge")
+    sinks.merge_store_keys(rows, store_path, f"{work}/merge", written=True)
     return audit
 
 
