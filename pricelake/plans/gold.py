@@ -99,7 +99,9 @@ def seasonal_region_prices(comparison: DataFrame, region_points: DataFrame,
 def _daily_stats(rows: DataFrame, middle_keys: list[str], distinct_markets: Column,
                  built_at: str | None) -> DataFrame:
     keys = DAILY_KEYS_HEAD + middle_keys + DAILY_KEYS_TAIL
-    return rows.groupBy(*keys).agg(
+    # Nearly every row is a market of its own, so grouping before the exchange would only hold and send more.
+    # A product's day lies in one partition, which serves both steps of the distinct count.
+    return rows.repartition("res_dt", "item_nm", "kind_nm", "rank_nm").groupBy(*keys).agg(
         F.avg("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

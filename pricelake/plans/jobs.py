@@ -75,7 +75,8 @@ def _merge_region_day(rows: DataFrame, path: str, staging_path: str, batch_day:
     existing = sinks.read_parquet_if_exists(rows.sparkSession, path, schemas.REGION_PRICES)
     kept = silver.without_matches(existing.filter(sinks.in_partitions(DAY_PARTITIONS, touched)), older,
                                   ["country_cd", "product_no", "res_dt"])
-    merged = sinks.stage(kept.unionByName(older.select(*existing.columns)), f"{staging_path}/older")
+    kept = sinks.stage(kept, f"{staging_path}/kept")
+    merged = kept.unionByName(older.select(*existing.columns))
     sinks.write_days(merged, path, DAY_PARTITIONS)
     return n
 
@@ -125,7 +126,7 @@ def merge_market_history(new_rows: DataFrame, path: str, staging_path: str,
         .join(days, "res_dt", "left_anti").select(*silver.MARKET_COLUMNS)
     if window is not None:
         kept = silver.without_matches(kept, single, silver.OBSERVATION)
-    merged = sinks.stage(kept.unionByName(fresh), f"{staging_path}/merged")
+    merged = sinks.stage(kept, f"{staging_path}/kept").unionByName(fresh)
     sinks.write_days(merged, path, DAY_PARTITIONS, rebalance=True)
     emptied = sorted(stale.difference(sinks.partitions_of(merged, DAY_PARTITIONS)))
     empty = spark.createDataFrame([], merged.drop(*DAY_PARTITIONS).schema)
@@ -146,7 +147,7 @@ def load_eco_prices(eco_docs: DataFrame, price_codes: DataFrame, path: str, stag
     existing = sinks.read_parquet_if_exists(rows.sparkSession, path, schemas.ECO_PRICES)
     touched = existing.filter(sinks.in_partitions(parts, sinks.partitions_of(rows, parts)))
     kept = silver.without_matches(touched, rows, ["res_dt"])
-    merged = sinks.stage(kept.unionByName(rows), f"{staging_path}/merged")
+    merged = sinks.stage(kept, f"{staging_path}/kept").unionByName(rows)
     sinks.write_days(merged, path, parts, rebalance=True)
     return rows.count()
 

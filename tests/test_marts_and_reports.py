@@ -113,3 +113,11 @@ def test_eco_pivot_spread_agrees_with_top5(spark):
     top = from_folder.eco_spread_top5(spark, root).collect()
     assert top and all(abs(pivot[(r.item_cd, r.item_nm)] - r.spread) < 1e-6 for r in top)
     assert sorted(pivot.values(), reverse=True)[:len(top)] == [r.spread for r in top]
+
+
+def test_daily_statistics_move_price_rows_once(spark):
+    from pricelake import schemas
+
+    stats = gold.channel_daily_stats(spark.createDataFrame([], schemas.MARKET_PRICES).repartition(2))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
