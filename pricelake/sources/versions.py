@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from pricelake.session import work_folder
 from pricelake.sources.sinks import (
-    file_names, in_partitions, partitions_of, path_exists, read_parquet_if_exists, stage, write_days)
+    file_names, in_partitions, partitions_of, path_exists, read_parquet_if_exists, stage, write_days,
+    write_unsorted)
 
 
 def _folder(partitions: Sequence[str], values: Sequence) -> str:
@@ -81,6 +82,7 @@ class VersionedTable:
         begun += [int(n.split("=")[1]) for n in file_names(self.spark, f"{self.root}/rows")]
         version = max(begun, default=0) + 1
         path = f"{self.root}/rows/version={version}"
+        write_unsorted(self.spark)
         (rows.select(*self.schema.fieldNames()).hint("rebalance", *self.partitions)
          .write.partitionBy(*self.partitions).parquet(path))
         written = self.spark.read.schema(self.schema).parquet(path).groupBy(*self.partitions).agg(

@@ -123,3 +123,15 @@ def test_category_load_counts_dropped_rows(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 1
     job_module.load_category_prices(docs.limit(0), codes, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_partitioned_writes_need_no_sort(spark, scratch_dir):
+    """Sorting by folder would hold all rows of a task in memory."""
+    session = spark.newSession()
+    days = session.range(6).selectExpr("id", "CAST(id % 3 AS INT) AS dt")
+    sinks.write_days(days, f"{scratch_dir}/days", ("dt",), rebalance=True)
+    assert sorted(map(tuple, session.read.parquet(f"{scratch_dir}/days").collect())) == [(i, i % 3) for i in range(6)]
+    session.sql(f"CREATE TABLE unsorted_days (id LONG, dt INT) USING parquet PARTITIONED BY (dt) LOCATION '{scratch_dir}/table'")
+    plan = session.sql("EXPLAIN INSERT INTO unsorted_days SELECT id, CAST(id % 3 AS INT) FROM range(6)").first()[0]
+    session.sql("DROP TABLE unsorted_days")
+    assert "Insert" in plan and "Sort" not in plan
