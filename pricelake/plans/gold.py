@@ -101,7 +101,10 @@ def _daily_stats(rows: DataFrame, middle_keys: list[str], distinct_markets: Colu
     keys = DAILY_KEYS_HEAD + middle_keys + DAILY_KEYS_TAIL
     # Nearly every row is a market of its own, so grouping before the exchange would only hold and send more.
     # A product's day lies in one partition, which serves both steps of the distinct count.
-    return rows.repartition("res_dt", "item_nm", "kind_nm", "rank_nm").groupBy(*keys).agg(
+    # The number is given, as adaptive execution would merge partitions by their compressed size,
+    # and a task keeps its rows twice in a much larger form.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, "res_dt", "item_nm", "kind_nm", "rank_nm").groupBy(*keys).agg(
         F.avg("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

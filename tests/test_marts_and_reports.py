@@ -121,3 +121,12 @@ def test_daily_statistics_move_price_rows_once(spark):
     stats = gold.channel_daily_stats(spark.createDataFrame([], schemas.MARKET_PRICES).repartition(2))
     plan = stats._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_daily_statistics_keep_their_partitions_small(spark):
+    """Partitions merged by compressed size would take many times that in memory."""
+    from pricelake import schemas
+
+    stats = gold.channel_daily_stats(spark.createDataFrame([], schemas.MARKET_PRICES).repartition(2))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
