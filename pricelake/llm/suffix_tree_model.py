@@ -14,15 +14,22 @@ all other words, which have their frequency's share of the class.  Words that tr
 lacks are together one member of it, so the probabilities of all known words, the end
 and "an unknown word" add up to 1.
 
-The tree grows with the training text, so it stays a Spark table.  Texts are scored in
-chunks.  The rows seen most often, at most ``TABLE_GRAMS``, go to every task; the others
-are joined to the chunks that have them.  Bit maps of a fixed size spare most look-ups
-of what isn't there; they never hide a row that is.
+The logarithm of that is a sum with one term for each row of the tree that the place has,
+so a text's score can be added up row by row, in any order and by several tasks::
+
+    log p(word | state) = log p(word | shorter state) + log rest(state) + gain(state, word)
+
+The tree grows with the training text, so it stays a Spark table.  The rows seen most
+often, at most ``TABLE_GRAMS``, go to every task, which adds up what they give its texts.
+The keys of other rows are sent to the tasks that hold these, without the texts, and
+sums for each text come back.  Bit maps of a fixed size spare most look-ups of what isn't
+there; they never hide a row that is.
 """
 
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -51,13 +58,15 @@ BITS = 20
 TABLE_WORDS = (1 << BITS) - 3
 TABLE_GRAMS = 1 << 20
 #: Distinct counts that a task holds before it sends them on.
-HELD = 1 << 21
+HELD = 1 << 20
 #: Training tokens for each group of numbers that are counted together.
 GROUP = 1 << 21
+#: Training tokens for each group of rare rows that are looked up together.
+RARE_GROUP = 1 << 22
 #: Text bytes that a task works on at once; every word needs several numbers.
-STEP = 4 << 20
-#: Text bytes of a chunk, whose rows of the tree are looked up together.
-CHUNK = 8 << 20
+STEP = 1 << 19
+#: Text bytes of a chunk, whose rare rows of the tree are looked up together.
+CHUNK = 4 << 20
 #: Bits of a cell's number in a bit map.
 CELLS = 27
 
@@ -80,53 +89,69 @@ class Root:
     p: np.ndarray
     rest: np.ndarray
 
-    def symbols(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols of all texts, each text's end included, the two before each, and the words' hashes."""
-        hashes = words.hashes(lower=True).view(np.int64)
-        ids = np.full(len(hashes) + len(words.counts), _END, np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
-        found = self.hashes[place] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
-        ids[np.arange(len(hashes)) + words.doc] = np.where(found, place + 2, len(self.p) - 1)
-        last = np.concatenate([[_END], ids[:-1]])
-        before = np.concatenate([[_END], last[:-1]])
-        before[words.first[:-1] + np.arange(len(words.counts))] = _END
-        return ids, last, before, hashes
 
-    def others(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys of the words without a symbol of their own."""
-        place = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
-        return (hashes[self.hashes[place] != hashes] if len(self.hashes) else hashes) | _OTHER_WORD
+def _symbols(own: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of all texts, each text's end included, the two before each, and the words' hashes.
+
+    ``own`` has the hashes of the words with a symbol of their own.
+    """
+    hashes = words.hashes(lower=True).view(np.int64)
+    ids = np.full(len(hashes) + len(words.counts), _END, np.int64)
+    place = np.minimum(np.searchsorted(own, hashes), max(len(own) - 1, 0))
+    found = own[place] == hashes if len(own) else np.zeros(len(hashes), bool)
+    ids[np.arange(len(hashes)) + words.doc] = np.where(found, place, len(own)) + 2
+    last = np.concatenate([[_END], ids[:-1]])
+    before = np.concatenate([[_END], last[:-1]])
+    before[words.first[:-1] + np.arange(len(words.counts))] = _END
+    return ids, last, before, hashes
 
 
 class _Sent:
-    """A value for every task, compressed, as each executor keeps a copy of it on its disk."""
+    """Numpy arrays for every task, compressed, as each executor keeps a copy of them on its disk.
+
+    A task unpacks each array in place, so it never holds a second plain copy.
+    """
 
     def __init__(self, context: SparkContext, value: object):
-        plain = pickle.dumps(value, 5)
-        self._size = len(plain)
-        self._packed = context.broadcast(pa.compress(plain, "zstd", asbytes=True))
+        arrays: list[pickle.PickleBuffer] = []
+        frame = pickle.dumps(value, 5, buffer_callback=arrays.append)
+        plain = [pa.py_buffer(x.raw()) for x in arrays]
+        self._sizes = [x.size for x in plain]
+        self._packed = context.broadcast((frame, [pa.compress(x, "zstd", asbytes=True) for x in plain]))
 
     @cached_property
     def value(self):
-        return pickle.loads(pa.decompress(self._packed.value, self._size, "zstd", asbytes=True))
+        frame, packed = self._packed.value
+        return pickle.loads(frame, buffers=[pa.decompress(x, n, "zstd") for x, n in zip(packed, self._sizes)])
 
     def destroy(self) -> None:
         self._packed.destroy()
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers in order, with the sums of their counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 def _summed(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Counts of equal numbers, merged as long as they fit."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    parts, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
 
     def rows():
-        return pa.record_batch([pa.array(keys), pa.array(counts)], names=["key", "n"])
+        return pa.record_batch([pa.array(x) for x in _merged(parts)], names=["key", "n"])
     for values in found:
-        new, n = np.unique(values, return_counts=True)
-        keys, at = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-        if len(keys) > HELD:
-            yield rows()
-            keys, counts = keys[:0], counts[:0]
+        parts.append(np.unique(values, return_counts=True))
+        held += len(parts[-1][0])
+        if held > HELD:
+            parts = [_merged(parts)]
+            held = len(parts[0][0])
+            if held > HELD // 2:
+                yield rows()
+                parts, held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     yield rows()
 
 
@@ -134,8 +159,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _summed(split_words(b.column("text")).hashes(lower=True).view(np.int64) for b in steps(batches, size=STEP))
 
 
-def _count_grams(root, groups: int, frequent=None):
-    """Counts of each symbol after one word, or after two where ``frequent`` may have them.
+def _count_grams(own, groups: int, frequent, length: int):
+    """Counts of each symbol after the one or two before it, where ``frequent`` has or may have these.
 
     Most numbers occur once, so they travel in sorted blocks, which take half the room of rows.
     """
@@ -143,9 +168,9 @@ def _count_grams(root, groups: int, frequent=None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def grams():
             for batch in steps(batches, size=STEP):
-                ids, last, before, _ = root.value.symbols(split_words(batch.column("text")))
-                if frequent is None:
-                    yield (last << BITS | ids)[root.value.n[last] >= MIN_COUNT]
+                ids, last, before, _ = _symbols(own.value, split_words(batch.column("text")))
+                if length == 1:
+                    yield (last << BITS | ids)[frequent.value[last]]
                 else:
                     context = before << BITS | last
                     yield (context << BITS | ids)[_may_have(frequent.value, context)]
@@ -184,10 +209,8 @@ def _unblock(block: bytes, size: int) -> np.ndarray:
 def _merge_grams(blocks: pa.Table) -> pa.Table:
     """The numbers of one group that occur ``MIN_PAIR`` times or more, with their counts."""
     sizes = blocks.column("size").to_pylist()
-    keys = np.concatenate([np.cumsum(_unblock(b.as_py(), k)) for b, k in zip(blocks.column("steps"), sizes)])
-    n = np.concatenate([_unblock(b.as_py(), k) for b, k in zip(blocks.column("counts"), sizes)])
-    keys, at = np.unique(keys, return_inverse=True)
-    n = np.bincount(at, n, len(keys)).astype(np.int64)
+    keys, n = _merged([(np.cumsum(_unblock(steps.as_py(), size)), _unblock(counts.as_py(), size))
+                       for steps, counts, size in zip(blocks.column("steps"), blocks.column("counts"), sizes)])
     return pa.table({"key": keys[n >= MIN_PAIR], "n": n[n >= MIN_PAIR]})
 
 
@@ -218,27 +241,28 @@ def _bit_map(keys: DataFrame) -> np.ndarray:
     return out
 
 
-def _root_chances(root):
+def _root_chances(symbols):
     """Add what the root gives a row's last symbol, and of the symbol before it the count and what it leaves to the root."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, p, rest = symbols.value
         for batch in batches:
             keys = batch.column("key").to_numpy()
             last = keys >> BITS & _WORD
-            yield pa.record_batch([*batch.columns, pa.array(root.value.p[keys & _WORD]), pa.array(root.value.n[last]),
-                                   pa.array(root.value.rest[last])], names=["key", "n", "p", "times", "left"])
+            yield pa.record_batch([*batch.columns, pa.array(p[keys & _WORD]), pa.array(n[last]), pa.array(rest[last])],
+                                  names=["key", "n", "p", "times", "left"])
     return run
 
 
-def grow(counts: DataFrame, root, shorter: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def grow(counts: DataFrame, symbols, shorter: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The states of one length: ``key, n, value``.
 
-    ``counts`` has the occurrences ``n`` of each ``key``, a context and its next symbol.
+    ``symbols`` has each symbol's count, chance and rest in the root, and ``counts`` the occurrences ``n`` of each ``key``, a context and its next symbol.
     ``shorter`` are the counts and the shares one word shorter; without them the root is
-    the parent.  A row's value is the symbol's share, or, where the next symbol is 0, what
-    the state leaves to its parent.
+    the parent.  Values are logarithms to base 10: where the next symbol is 0, of what the
+    state leaves to its parent; else of how many times likelier the symbol is than that.
     """
-    rows = (counts.mapInArrow(_root_chances(root), "key long, n long, p double, times long, left double")
+    rows = (counts.mapInArrow(_root_chances(symbols), "key long, n long, p double, times long, left double")
             .withColumn("state", F.shiftright("key", BITS)))
     if shorter is None:
         rows = rows.withColumn("parent", F.col("p"))
@@ -247,56 +271,102 @@ def grow(counts: DataFrame, root, shorter: tuple[DataFrame, DataFrame] | None =
         contexts = pairs.select(F.col("key").alias("state"), F.col("n").alias("times"))
         shares = shares.select(F.col("key").alias("_key"), "value")
         rows = (rows.drop("times").join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
-                .select("state", "key", "n", (F.coalesce("value", F.lit(0.0)) + F.col("left") * F.col("p")).alias("parent"))
+                .select("state", "key", "n", (F.col("left") * F.col("p") * F.pow(F.lit(10.0), F.coalesce("value", F.lit(0.0)))).alias("parent"))
                 .join(contexts, "state"))
     # After one state come at most as many rows as there are symbols.
     state = Window.partitionBy("state")
     times, rest = F.col("times"), F.col("rest")
-    gain = F.sum(F.col("n") * F.log(F.col("value") / F.col("parent") + rest)).over(state)
-    row = F.struct("key", "n", "value")
-    own = F.struct(F.shiftleft("state", BITS).alias("key"), times.alias("n"), rest.alias("value"))
+    gain = F.sum(F.col("n") * F.log(F.col("share") / F.col("parent") + rest)).over(state)
+    row = F.struct("key", "n", F.log10(F.col("share") / F.col("parent") / rest + 1).alias("value"))
+    own = F.struct(F.shiftleft("state", BITS).alias("key"), times.alias("n"), F.log10(rest).alias("value"))
     return (rows.filter(times >= MIN_COUNT).select("state", "key", "n", "times", "parent")
-            .withColumn("value", (F.col("n") - DISCOUNT) / times)
-            .withColumn("rest", 1 - F.sum("value").over(state))
+            .withColumn("share", (F.col("n") - DISCOUNT) / times)
+            .withColumn("rest", 1 - F.sum("share").over(state))
             .withColumn("gain", gain + (times - F.sum("n").over(state)) * F.log(rest))
             .withColumn("first", F.min("key").over(state)).filter(F.col("gain") >= MIN_DIVERGENCE * times)
             .select(F.explode(F.when(F.col("key") == F.col("first"), F.array(row, own)).otherwise(F.array(row))).alias("row"))
             .select("row.*"))
 
 
+def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether ordered ``keys`` have each wanted one, and its value or 0."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[at] == wanted
+    return found, np.where(found, values[at], 0.0)
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
-    """Ids and texts in a compressed form, since they are stored and shuffled once."""
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(batch)
     return out.getvalue().to_pybytes()
 
 
-def _keys(ids: np.ndarray, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tree's rows that decide a symbol: after one word, after two, and the state of two."""
-    one = last << BITS | ids
-    two = before << 2 * BITS | one
-    return one, two, two - ids
-
+def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int):
+    """What the root and frequent rows of the tree give each text, and the keys that ``rare`` may have.
 
-def _chunks(kind: pa.DataType, root, frequent, others, groups: int):
-    """Texts in chunks, each with the keys that ``others`` may have and ``frequent`` hasn't."""
+    A chunk of texts becomes a list of blocks: its scores so far, and for each group of
+    rare rows the keys to look up there, each with its text's place in the chunk.
+    ``symbols`` has the logarithms of each symbol's chance and rest in the root.
+    """
+    block_type = pa.list_(pa.struct([("group", pa.int64()), ("size", pa.int64()), ("steps", pa.binary()),
+                                     ("places", pa.binary()), ("scores", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base, left = symbols.value
+        states, shares = frequent.value
+        known = base > base[-1]  # the last one is a word that training lacks
+
+        def score(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+            words = split_words(texts)
+            ids, last, before, hashes = _symbols(own.value, words)
+            begin = words.first[:-1] + np.arange(len(texts))
+            place = np.repeat(np.arange(len(texts)), words.counts + 1)
+            out = base[ids] + left[last]
+            # A word of the class counts as unknown until its own count is found.
+            other = np.flatnonzero(ids == len(base) - 1)
+            wanted, places = [hashes[other - place[other]] | _OTHER_WORD], [place[other]]
+
+            def add(keys: np.ndarray, at: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+                """Add the rows' values at these tokens; True where there is or may be a row."""
+                found, value = _look_up(keys, *table)
+                out[at] += value
+                asked = np.flatnonzero(~found)
+                asked = asked[_may_have(rare.value, keys[asked])]
+                wanted.append(keys[asked])
+                places.append(place[at[asked]])
+                found[asked] = True
+                return found
+            # Only a state has shares, and they leave less than 1.
+            one = np.flatnonzero(left[last] < 0)
+            add(last[one] << BITS | ids[one], one, shares)
+            context = before << 2 * BITS | last << BITS
+            two = np.flatnonzero(add(context, np.arange(len(ids)), states))
+            add(context[two] | ids[two], two, shares)
+            sums = [words.counts.astype(np.int64) + 1, *(np.add.reduceat(x, begin) for x in (
+                known[ids].astype(np.int64), base[ids], out))]
+            return sums, np.concatenate(wanted), np.concatenate(places)
+
         for batch in steps(batches, size=CHUNK):
-            wanted = np.zeros(0, np.int64)
+            sums, wanted, places, at = [], [], [], 0
             for part in steps(iter([batch]), size=STEP):
-                ids, last, before, hashes = root.value.symbols(split_words(part.column("text")))
-                found = [keys[_may_have(others.value, keys)] for keys in _keys(ids, last, before)]
-                wanted = np.unique(np.concatenate([wanted, *found, root.value.others(hashes)]))
-            wanted = np.setdiff1d(wanted, frequent.value[0], assume_unique=True)
-            texts = pa.record_batch([batch.column("doc_id").cast(kind), batch.column("text").cast(pa.string())],
-                                    names=["doc_id", "text"])
-            blocks = [{"group": g, "size": len(x), "steps": _block(np.diff(wanted[x], prepend=0))}
-                      for g, x in _grouped(wanted, groups)]
-            kind_of = pa.list_(pa.struct([("group", pa.int64()), ("size", pa.int64()), ("steps", pa.binary())]))
-            yield pa.record_batch([pa.array([_packed(texts)], pa.binary()), pa.array([blocks], kind_of)],
-                                  names=["texts", "wanted"])
+                found, asked, place = score(part.column("text"))
+                sums.append(found)
+                wanted.append(asked)
+                places.append(place + at)
+                at += part.num_rows
+            scores = pa.record_batch([batch.column("doc_id").cast(kind), *(pa.array(np.concatenate(x)) for x in zip(*sums))],
+                                     names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+            wanted, places = np.concatenate(wanted), np.concatenate(places)
+            order = np.argsort(wanted)
+            wanted, places = wanted[order], places[order]
+            packed = _packed(scores)
+            blocks = [{"group": zlib.crc32(packed) % groups, "scores": packed}]
+            blocks += [{"group": g, "size": len(x), "steps": _block(np.diff(wanted[x], prepend=0)), "places": _block(places[x])}
+                       for g, x in _grouped(wanted, groups)]
+            yield pa.record_batch([pa.array([blocks], block_type)], names=["blocks"])
     return run
 
 
@@ -307,20 +377,48 @@ def _add_group(groups: int):
     return run
 
 
-def _find(wanted: pa.Table, rows: pa.Table) -> pa.Table:
-    """The keys of each chunk's block that the tree has, with their values."""
+def _score_rare(blocks: pa.Table, rows: pa.Table) -> pa.Table:
+    """For each chunk, what one group of rare rows gives its texts; scores so far pass through.
+
+    An even number is twice a text's place, with the sum of its rows' values; an odd one
+    is one more than that, with the count of one of its words.
+    """
     order = np.argsort(rows.column("key").to_numpy())
     keys, values = (rows.column(c).to_numpy()[order] for c in ("key", "value"))
     out = []
-    for chunk, size, block in zip(*(wanted.column(c).to_pylist() for c in ("chunk", "size", "steps"))):
-        asked = np.cumsum(_unblock(block, size))
-        at = np.minimum(np.searchsorted(keys, asked), max(len(keys) - 1, 0))
-        at = at[keys[at] == asked] if len(keys) else at[:0]
-        if len(at):
-            out.append((chunk, len(at), _block(np.diff(keys[at], prepend=0)), _block(values[at])))
-    names = ["chunk", "size", "steps", "values"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.table([pa.array([x[i] for x in out], k) for i, k in enumerate(kinds)], names=names)
+    for chunk, size, steps_, places, scores in zip(*(blocks.column(c) for c in ("chunk", "size", "steps", "places", "scores"))):
+        if scores.is_valid:
+            out.append((chunk.as_py(), None, None, None, scores.as_py()))
+            continue
+        asked, place = np.cumsum(_unblock(steps_.as_py(), size.as_py())), _unblock(places.as_py(), size.as_py())
+        found, value = _look_up(asked, keys, values)
+        word, row = found & (asked < 0), found & (asked >= 0)
+        texts, at = np.unique(place[row], return_inverse=True)
+        numbers = np.concatenate([2 * texts, 2 * np.sort(place[word]) + 1])
+        if len(numbers):
+            sums = np.concatenate([np.bincount(at, value[row], len(texts)), value[word][np.argsort(place[word], kind="stable")]])
+            out.append((chunk.as_py(), len(numbers), _block(np.diff(numbers, prepend=0)), _block(sums), None))
+    kinds = {"chunk": pa.int64(), "size": pa.int64(), "steps": pa.binary(), "sums": pa.binary(), "scores": pa.binary()}
+    return pa.table({name: pa.array([x[i] for x in out], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def _add_up(blocks: pa.Table) -> pa.Table:
+    """The whole scores of one chunk's texts."""
+    numbers, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for size, steps_, values, packed in zip(*(blocks.column(c) for c in ("size", "steps", "sums", "scores"))):
+        if packed.is_valid:
+            scores = pa.ipc.open_stream(packed.as_buffer()).read_all()
+        else:
+            numbers.append(np.cumsum(_unblock(steps_.as_py(), size.as_py())))
+            sums.append(_unblock(values.as_py(), size.as_py()).view(np.float64))
+    numbers, sums = np.concatenate(numbers), np.concatenate(sums)
+    word, place = numbers & 1 == 1, numbers >> 1
+    known, base, score = (scores.column(c).to_numpy() for c in ("n_known", "base_score", "score"))
+    more = np.bincount(place[word], np.log10(2 * sums[word] + 1), len(scores))  # against a count of 0
+    known = known + np.bincount(place[word], minlength=len(scores))
+    score = score + more + np.bincount(place[~word], sums[~word], len(scores))
+    return pa.table([scores.column("doc_id"), scores.column("n_tokens"), pa.array(known), pa.array(base + more), pa.array(score)],
+                    names=scores.column_names)
 
 
 def _least_count(rows: DataFrame, room: int) -> int:
@@ -347,61 +445,6 @@ def _table(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], table.column(value).to_numpy()[order]
 
 
-def _texts(chunk: pa.Table, found: pa.Table) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Steps of a chunk's texts, with the chunk's own keys in order and their values."""
-    sizes = found.column("size").to_pylist()
-    keys = [np.cumsum(_unblock(b.as_py(), n)) for b, n in zip(found.column("steps"), sizes)]
-    values = [_unblock(b.as_py(), n).view(np.float64) for b, n in zip(found.column("values"), sizes)]
-    keys, values = np.concatenate([np.zeros(0, np.int64), *keys]), np.concatenate([np.zeros(0), *values])
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    for texts in chunk.column("texts"):
-        for part in steps(pa.ipc.open_stream(texts.as_buffer()), size=STEP):
-            yield part, keys, values
-
-
-def _look_up(wanted: np.ndarray, default: float, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Values of keys, ``default`` where no table has one."""
-    out, left = np.full(len(wanted), default), np.arange(len(wanted))
-    for keys, values in tables:
-        if len(keys):
-            asked = wanted[left]
-            at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-            found = keys[at] == asked
-            out[left[found]] = values[at[found]]
-            left = left[~found]
-    return out
-
-
-def _score(root, frequent, total: float):
-    """``total``: the sum of all smoothed word counts."""
-
-    def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        r, out = root.value, []
-        for batch, keys, values in _texts(chunk, found):
-            words = split_words(batch.column("text"))
-            ids, last, before, hashes = r.symbols(words)
-            one, two, state = _keys(ids, last, before)
-            tables = (frequent.value, (keys, values))
-            p = _look_up(one, 0.0, *tables) + r.rest[last] * r.p[ids]
-            rest = _look_up(state, 1.0, *tables)
-            p, longer = rest * p, np.flatnonzero(rest < 1)  # only a state has shares, and they leave less than 1
-            p[longer] += _look_up(two[longer], 0.0, *tables)
-            other = ids == len(r.p) - 1
-            # A word of the class has its own count's share of it.
-            n = r.n[ids] + 0.0
-            n[other] = _look_up(r.others(hashes), 0.0, (keys, values))
-            share = np.log10(n + 0.5) - np.log10(total)
-            score = np.log10(p) + np.where(other, share - np.log10(r.p[-1]), 0.0)
-            first = words.first + np.arange(len(words.first))
-            known, base, score = (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (n > 0, share, score))
-            out.append(pa.record_batch([
-                batch.column("doc_id"), pa.array(words.counts.astype(np.int64) + 1), pa.array(known), pa.array(base),
-                pa.array(score)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"]))
-        return pa.Table.from_batches(out)
-    return run
-
-
 def learn_root(vocabulary: DataFrame, texts: int) -> tuple[Root, int, int, float]:
     """The root from the words' counts, the least count of its words, all tokens and all smoothed counts."""
     words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -418,29 +461,33 @@ def learn_tree(training: DataFrame, root: Root) -> DataFrame:
     """All states, ``key, n, value``; also sets what the states of one word leave to ``root``."""
     context = training.sparkSession.sparkContext
     groups = int(root.n.sum()) // GROUP + 16
+    own = _Sent(context, root.hashes)
 
     def stored(rows: DataFrame) -> DataFrame:
         return stage(rows, work_folder(training.sparkSession, "suffix-tree"))
 
-    def counted(sent, frequent=None) -> DataFrame:
-        blocks = training.mapInArrow(_count_grams(sent, groups, frequent), "group long, size long, steps binary, counts binary")
-        return stored(blocks.groupBy("group").applyInArrow(_merge_grams, "key long, n long"))
-    sent = _Sent(context, root)
-    pairs = counted(sent)
-    one = stored(grow(pairs, sent))
-    sent.destroy()
+    def counted(frequent: np.ndarray, length: int) -> DataFrame:
+        sent = _Sent(context, frequent)
+        blocks = training.mapInArrow(_count_grams(own, groups, sent, length), "group long, size long, steps binary, counts binary")
+        out = stored(blocks.groupBy("group").applyInArrow(_merge_grams, "key long, n long"))
+        sent.destroy()
+        return out
+
+    def grown(counts: DataFrame, *shorter: tuple[DataFrame, DataFrame]) -> DataFrame:
+        sent = _Sent(context, (root.n, root.p, root.rest))
+        out = stored(grow(counts, sent, *shorter))
+        sent.destroy()
+        return out
+    pairs = counted(root.n >= MIN_COUNT, 1)
+    one = grown(pairs)
     symbol = F.col("key").bitwiseAND(_WORD)
     states, rest = _table(one.filter(symbol == _REST), "value")  # one a symbol at most
-    root.rest[states >> BITS] = rest
-    sent = _Sent(context, root)
+    root.rest[states >> BITS] = 10 ** rest
     pairs = pairs.filter((F.col("n") >= MIN_COUNT) & (symbol != _END))
-    contexts = _Sent(context, _bit_map(pairs))
-    two = counted(sent, contexts)
-    contexts.destroy()
+    two = counted(_bit_map(pairs), 2)
+    own.destroy()
     shares = one.filter(symbol != _REST)
-    longer = stored(grow(two, sent, (pairs, shares)))
-    sent.destroy()
-    return shares.unionAll(longer)
+    return shares.unionAll(grown(two, (pairs, shares)))
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -463,27 +510,27 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     root, least_word, n_train, total = learn_root(vocabulary, texts)
     tree = learn_tree(training, root)
     least = _least_count(tree, TABLE_GRAMS)
-    frequent = _Sent(context, _table(tree.filter(F.col("n") >= least), "value"))
+    is_state = F.col("key").bitwiseAND(_WORD) == _REST
+    frequent = _Sent(context, tuple(_table(tree.filter((F.col("n") >= least) & kind), "value") for kind in (is_state, ~is_state)))
     rare = tree.filter(F.col("n") < least)
-    sent, rare_keys = _Sent(context, root), _Sent(context, _bit_map(rare))
+    n = root.n.copy()
+    n[-1] = 0
+    own, rare_keys = _Sent(context, root.hashes), _Sent(context, _bit_map(rare))
+    symbols = _Sent(context, (np.log10(n + 0.5) - np.log10(total), np.log10(root.rest)))
 
     kind = documents.schema["doc_id"].dataType
-    groups = n_train // GROUP + 16
-    block = "size:long,steps:binary"
-    chunks = stage(documents.select("doc_id", "text").mapInArrow(
-        _chunks(to_arrow_type(kind), sent, frequent, rare_keys, groups),
-        f"texts binary, wanted array<struct<group:long,{block}>>")
-        .withColumn("chunk", F.monotonically_increasing_id()), work_folder(spark, "text-chunks"))
-    rare_keys.destroy()
+    groups = n_train // RARE_GROUP + 16
     others = vocabulary.filter(F.col("n") < least_word).select(
         F.col("key").bitwiseOR(F.lit(int(_OTHER_WORD))).alias("key"), F.col("n").cast("double").alias("value"))
     rare = rare.select("key", "value").unionAll(others).mapInArrow(_add_group(groups), "key long, value double, group long")
-    found = (chunks.select("chunk", F.inline("wanted")).groupBy("group").cogroup(rare.groupBy("group"))
-             .applyInArrow(_find, "chunk long, size long, steps binary, values binary"))
-    # One chunk and its rows are in memory at a time, however many chunks a task has.
-    return chunks.select("chunk", "texts").groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
-        _score(sent, frequent, total), f"doc_id {kind.simpleString()}, n_tokens long, n_known long, "
-        "base_score double, score double").select(
+    blocks = documents.select("doc_id", "text").mapInArrow(
+        _score_frequent(to_arrow_type(kind), own, symbols, frequent, rare_keys, groups),
+        "blocks array<struct<group:long,size:long,steps:binary,places:binary,scores:binary>>").select(
+        F.monotonically_increasing_id().alias("chunk"), "blocks").select("chunk", F.inline("blocks"))
+    sums = blocks.groupBy("group").cogroup(rare.groupBy("group")).applyInArrow(
+        _score_rare, "chunk long, size long, steps binary, sums binary, scores binary")
+    return sums.groupBy("chunk").applyInArrow(
+        _add_up, f"doc_id {kind.simpleString()}, n_tokens long, n_known long, base_score double, score double").select(
         "doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -112,3 +112,12 @@ def test_a_task_holds_one_chunk_at_a_time(spark):
     texts = spark.createDataFrame([(1, "a b a b"), (2, None)], "doc_id long, text string")
     plan = sm.score_texts(texts, texts)._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_list" not in plan
+
+
+def test_texts_are_not_stored_for_look_ups(spark, monkeypatch):
+    """Tasks that look up rare rows get keys, so none holds texts beside them."""
+    kinds, stage = set(), sm.stage
+    monkeypatch.setattr(sm, "stage", lambda rows, path: kinds.update(kind for _, kind in rows.dtypes) or stage(rows, path))
+    texts = spark.createDataFrame([(1, "a b a b"), (2, None)], "doc_id long, text string")
+    assert sm.score_texts(texts, texts).count() == 2
+    assert kinds == {"bigint", "double"}
