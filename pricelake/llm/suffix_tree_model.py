@@ -37,7 +37,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -80,26 +80,30 @@ _WORD = (1 << BITS) - 1
 class Root:
     """The words with a symbol of their own, by hash, and what is known of each symbol.
 
-    Symbols: 0 stands for a state itself, 1 for a text's end, then the words, then the
-    class of all others.  ``rest`` is what a state of that one symbol leaves to the root.
+    Symbols: 0 stands for a state itself, 1 for a text's end, then the words from the most
+    frequent on, as small numbers compress well, then the class of all others.  ``words``
+    has their hashes in order and their symbols.  ``rest`` is what a state of that one
+    symbol leaves to the root.
     """
 
-    hashes: np.ndarray
+    words: tuple[np.ndarray, np.ndarray]
     n: np.ndarray
     p: np.ndarray
     rest: np.ndarray
 
 
-def _symbols(own: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _symbols(own: tuple[np.ndarray, np.ndarray], words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Symbols of all texts, each text's end included, the two before each, and the words' hashes.
 
-    ``own`` has the hashes of the words with a symbol of their own.
+    ``own`` has the words with a symbol of their own.
     """
     hashes = words.hashes(lower=True).view(np.int64)
     ids = np.full(len(hashes) + len(words.counts), _END, np.int64)
-    place = np.minimum(np.searchsorted(own, hashes), max(len(own) - 1, 0))
-    found = own[place] == hashes if len(own) else np.zeros(len(hashes), bool)
-    ids[np.arange(len(hashes)) + words.doc] = np.where(found, place, len(own)) + 2
+    symbols = np.full(len(hashes), len(own[0]) + 2)
+    if len(own[0]):
+        place = np.minimum(np.searchsorted(own[0], hashes), len(own[0]) - 1)
+        symbols = np.where(own[0][place] == hashes, own[1][place], symbols)
+    ids[np.arange(len(hashes)) + words.doc] = symbols
     last = np.concatenate([[_END], ids[:-1]])
     before = np.concatenate([[_END], last[:-1]])
     before[words.first[:-1] + np.arange(len(words.counts))] = _END
@@ -241,51 +245,56 @@ def _bit_map(keys: DataFrame) -> np.ndarray:
     return out
 
 
-def _root_chances(symbols):
-    """Add what the root gives a row's last symbol, and of the symbol before it the count and what it leaves to the root."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, p, rest = symbols.value
-        for batch in batches:
-            keys = batch.column("key").to_numpy()
-            last = keys >> BITS & _WORD
-            yield pa.record_batch([*batch.columns, pa.array(p[keys & _WORD]), pa.array(n[last]), pa.array(rest[last])],
-                                  names=["key", "n", "p", "times", "left"])
-    return run
-
-
-def grow(counts: DataFrame, symbols, shorter: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def _grow_group(symbols, counts: pa.Table, contexts: pa.Table | None) -> pa.Table:
+    """The states among some contexts, of which ``counts`` has all rows."""
+    times, p, rest = symbols.value
+    order = np.argsort(counts.column("key").to_numpy())
+    keys, n, above = (counts.column(c).to_numpy()[order] for c in ("key", "n", "above"))
+    if contexts is None:
+        times = times[keys >> BITS]
+    else:
+        order = np.argsort(contexts.column("key").to_numpy())
+        times = _look_up(keys >> BITS, *(contexts.column(c).to_numpy()[order] for c in ("key", "n")))[1]
+    keys, n, above, times = (x[times >= MIN_COUNT] for x in (keys, n, above, times))
+    state = keys >> BITS
+    first = np.flatnonzero(np.diff(state, prepend=-1))
+    if not len(first):
+        return pa.table({"key": keys, "n": n, "value": above})
+    of = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+    parent = rest[state & _WORD] * p[keys & _WORD] * 10 ** above
+    share = (n - DISCOUNT) / times
+    left = 1 - np.add.reduceat(share, first)
+    gain = np.add.reduceat(n * np.log(share / parent + left[of]), first)
+    gain += (times[first] - np.add.reduceat(n, first)) * np.log(left)
+    good = gain >= MIN_DIVERGENCE * times[first]
+    rows, own = good[of], first[good]
+    return pa.table({"key": np.concatenate([keys[rows], state[own] << BITS]),
+                     "n": np.concatenate([n[rows], times[own].astype(np.int64)]),
+                     "value": np.concatenate([np.log10(share / parent / left[of] + 1)[rows], np.log10(left[good])])})
+
+
+def grow(counts: DataFrame, symbols, groups: int, shorter: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The states of one length: ``key, n, value``.
 
-    ``symbols`` has each symbol's count, chance and rest in the root, and ``counts`` the occurrences ``n`` of each ``key``, a context and its next symbol.
-    ``shorter`` are the counts and the shares one word shorter; without them the root is
-    the parent.  Values are logarithms to base 10: where the next symbol is 0, of what the
-    state leaves to its parent; else of how many times likelier the symbol is than that.
+    ``symbols`` has each symbol's count, chance and rest in the root, and ``counts`` the
+    occurrences ``n`` of each ``key``, a context and its next symbol.  ``shorter`` are the
+    counts and the shares one word shorter; without them the root is the parent.  Values
+    are logarithms to base 10: where the next symbol is 0, of what the state leaves to its
+    parent; else of how many times likelier the symbol is than that.  After one state come
+    at most as many rows as there are symbols, so a group of states fits into a task.
     """
-    rows = (counts.mapInArrow(_root_chances(symbols), "key long, n long, p double, times long, left double")
-            .withColumn("state", F.shiftright("key", BITS)))
+    def by_state(rows: DataFrame, state) -> DataFrame:
+        return rows.withColumn("part", F.pmod(F.xxhash64(state), F.lit(groups)).cast("int")).groupBy("part")
+    state, kind = F.shiftright("key", BITS), "key long, n long, value double"
     if shorter is None:
-        rows = rows.withColumn("parent", F.col("p"))
-    else:
-        pairs, shares = shorter
-        contexts = pairs.select(F.col("key").alias("state"), F.col("n").alias("times"))
-        shares = shares.select(F.col("key").alias("_key"), "value")
-        rows = (rows.drop("times").join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left")
-                .select("state", "key", "n", (F.col("left") * F.col("p") * F.pow(F.lit(10.0), F.coalesce("value", F.lit(0.0)))).alias("parent"))
-                .join(contexts, "state"))
-    # After one state come at most as many rows as there are symbols.
-    state = Window.partitionBy("state")
-    times, rest = F.col("times"), F.col("rest")
-    gain = F.sum(F.col("n") * F.log(F.col("share") / F.col("parent") + rest)).over(state)
-    row = F.struct("key", "n", F.log10(F.col("share") / F.col("parent") / rest + 1).alias("value"))
-    own = F.struct(F.shiftleft("state", BITS).alias("key"), times.alias("n"), F.log10(rest).alias("value"))
-    return (rows.filter(times >= MIN_COUNT).select("state", "key", "n", "times", "parent")
-            .withColumn("share", (F.col("n") - DISCOUNT) / times)
-            .withColumn("rest", 1 - F.sum("share").over(state))
-            .withColumn("gain", gain + (times - F.sum("n").over(state)) * F.log(rest))
-            .withColumn("first", F.min("key").over(state)).filter(F.col("gain") >= MIN_DIVERGENCE * times)
-            .select(F.explode(F.when(F.col("key") == F.col("first"), F.array(row, own)).otherwise(F.array(row))).alias("row"))
-            .select("row.*"))
+        return by_state(counts.withColumn("above", F.lit(0.0)), state).applyInArrow(
+            lambda rows: _grow_group(symbols, rows, None), kind)
+    pairs, shares = shorter
+    shares = shares.select(F.col("key").alias("_key"), "value")
+    rows = counts.join(shares, F.col("key").bitwiseAND((1 << 2 * BITS) - 1) == F.col("_key"), "left").select(
+        "key", "n", F.coalesce("value", F.lit(0.0)).alias("above"))
+    return by_state(rows, state).cogroup(by_state(pairs, F.col("key"))).applyInArrow(
+        lambda rows, contexts: _grow_group(symbols, rows, contexts), kind)
 
 
 def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -304,12 +313,13 @@ def _packed(batch: pa.RecordBatch) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int):
+def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int, rare_states: bool):
     """What the root and frequent rows of the tree give each text, and the keys that ``rare`` may have.
 
     A chunk of texts becomes a list of blocks: its scores so far, and for each group of
     rare rows the keys to look up there, each with its text's place in the chunk.
-    ``symbols`` has the logarithms of each symbol's chance and rest in the root.
+    ``symbols`` has the logarithms of each symbol's chance and rest in the root.  Without
+    ``rare_states`` every state is a frequent row.
     """
     block_type = pa.list_(pa.struct([("group", pa.int64()), ("size", pa.int64()), ("steps", pa.binary()),
                                      ("places", pa.binary()), ("scores", pa.binary())]))
@@ -329,10 +339,12 @@ def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int
             other = np.flatnonzero(ids == len(base) - 1)
             wanted, places = [hashes[other - place[other]] | _OTHER_WORD], [place[other]]
 
-            def add(keys: np.ndarray, at: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+            def add(keys: np.ndarray, at: np.ndarray, table: tuple[np.ndarray, np.ndarray], ask: bool = True) -> np.ndarray:
                 """Add the rows' values at these tokens; True where there is or may be a row."""
                 found, value = _look_up(keys, *table)
                 out[at] += value
+                if not ask:
+                    return found
                 asked = np.flatnonzero(~found)
                 asked = asked[_may_have(rare.value, keys[asked])]
                 wanted.append(keys[asked])
@@ -343,7 +355,7 @@ def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int
             one = np.flatnonzero(left[last] < 0)
             add(last[one] << BITS | ids[one], one, shares)
             context = before << 2 * BITS | last << BITS
-            two = np.flatnonzero(add(context, np.arange(len(ids)), states))
+            two = np.flatnonzero(add(context, np.arange(len(ids)), states, rare_states))
             add(context[two] | ids[two], two, shares)
             sums = [words.counts.astype(np.int64) + 1, *(np.add.reduceat(x, begin) for x in (
                 known[ids].astype(np.int64), base[ids], out))]
@@ -370,10 +382,29 @@ def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int
     return run
 
 
-def _add_group(groups: int):
+def _rare_blocks(groups: int):
+    """Rows of the tree in sorted blocks, one or more for each group."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+
+        def blocks():
+            keys, values = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(keys)
+            keys, values = keys[order], values[order]
+            found = _grouped(keys, groups)
+            return pa.record_batch([
+                pa.array([g for g, _ in found], pa.int64()), pa.array([len(x) for _, x in found], pa.int64()),
+                pa.array([_block(np.diff(keys[x], prepend=0)) for _, x in found], pa.binary()),
+                pa.array([_block(values[x]) for _, x in found], pa.binary())], names=["group", "size", "steps", "values"])
         for batch in batches:
-            yield batch.append_column("group", pa.array(_groups_of(batch.column("key").to_numpy(), groups)))
+            parts.append(tuple(batch.column(c).to_numpy() for c in ("key", "value")))
+            held += batch.num_rows
+            if held > HELD:
+                yield blocks()
+                parts, held = [], 0
+        if parts:
+            yield blocks()
     return run
 
 
@@ -383,9 +414,13 @@ def _score_rare(blocks: pa.Table, rows: pa.Table) -> pa.Table:
     An even number is twice a text's place, with the sum of its rows' values; an odd one
     is one more than that, with the count of one of its words.
     """
-    order = np.argsort(rows.column("key").to_numpy())
-    keys, values = (rows.column(c).to_numpy()[order] for c in ("key", "value"))
-    out = []
+    keys, values = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for size, steps_, found in zip(*(rows.column(c) for c in ("size", "steps", "values"))):
+        keys.append(np.cumsum(_unblock(steps_.as_py(), size.as_py())))
+        values.append(_unblock(found.as_py(), size.as_py()).view(np.float64))
+    keys, values = np.concatenate(keys), np.concatenate(values)
+    order = np.argsort(keys)
+    keys, values, out = keys[order], values[order], []
     for chunk, size, steps_, places, scores in zip(*(blocks.column(c) for c in ("chunk", "size", "steps", "places", "scores"))):
         if scores.is_valid:
             out.append((chunk.as_py(), None, None, None, scores.as_py()))
@@ -451,17 +486,20 @@ def learn_root(vocabulary: DataFrame, texts: int) -> tuple[Root, int, int, float
     least = _least_count(vocabulary, TABLE_WORDS)
     hashes, n = _table(vocabulary.filter(F.col("n") >= least), "n")
     total = words + texts + 0.5 * (kinds + (texts > 0) + 1)
-    n = np.concatenate([[0, texts], n, [words - n.sum()]]).astype(np.int64)
+    order = np.argsort(-n, kind="stable")
+    symbols = np.empty(len(n), np.int32)
+    symbols[order] = np.arange(2, len(n) + 2)
+    n = np.concatenate([[0, texts], n[order], [words - n.sum()]]).astype(np.int64)
     p = (n + 0.5) / total
     p[-1] = (n[-1] + 0.5 * (kinds - len(hashes) + 1)) / total
-    return Root(hashes, n, p, np.ones(len(n))), least, int(words + texts), float(total)
+    return Root((hashes, symbols), n, p, np.ones(len(n))), least, int(words + texts), float(total)
 
 
 def learn_tree(training: DataFrame, root: Root) -> DataFrame:
     """All states, ``key, n, value``; also sets what the states of one word leave to ``root``."""
     context = training.sparkSession.sparkContext
     groups = int(root.n.sum()) // GROUP + 16
-    own = _Sent(context, root.hashes)
+    own = _Sent(context, root.words)
 
     def stored(rows: DataFrame) -> DataFrame:
         return stage(rows, work_folder(training.sparkSession, "suffix-tree"))
@@ -475,7 +513,7 @@ def learn_tree(training: DataFrame, root: Root) -> DataFrame:
 
     def grown(counts: DataFrame, *shorter: tuple[DataFrame, DataFrame]) -> DataFrame:
         sent = _Sent(context, (root.n, root.p, root.rest))
-        out = stored(grow(counts, sent, *shorter))
+        out = stored(grow(counts, sent, groups, *shorter))
         sent.destroy()
         return out
     pairs = counted(root.n >= MIN_COUNT, 1)
@@ -515,16 +553,17 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     rare = tree.filter(F.col("n") < least)
     n = root.n.copy()
     n[-1] = 0
-    own, rare_keys = _Sent(context, root.hashes), _Sent(context, _bit_map(rare))
+    own, rare_keys = _Sent(context, root.words), _Sent(context, _bit_map(rare))
     symbols = _Sent(context, (np.log10(n + 0.5) - np.log10(total), np.log10(root.rest)))
 
     kind = documents.schema["doc_id"].dataType
     groups = n_train // RARE_GROUP + 16
     others = vocabulary.filter(F.col("n") < least_word).select(
         F.col("key").bitwiseOR(F.lit(int(_OTHER_WORD))).alias("key"), F.col("n").cast("double").alias("value"))
-    rare = rare.select("key", "value").unionAll(others).mapInArrow(_add_group(groups), "key long, value double, group long")
+    rare = rare.select("key", "value").unionAll(others).mapInArrow(
+        _rare_blocks(groups), "group long, size long, steps binary, values binary")
     blocks = documents.select("doc_id", "text").mapInArrow(
-        _score_frequent(to_arrow_type(kind), own, symbols, frequent, rare_keys, groups),
+        _score_frequent(to_arrow_type(kind), own, symbols, frequent, rare_keys, groups, least > MIN_COUNT),
         "blocks array<struct<group:long,size:long,steps:binary,places:binary,scores:binary>>").select(
         F.monotonically_increasing_id().alias("chunk"), "blocks").select("chunk", F.inline("blocks"))
     sums = blocks.groupBy("group").cogroup(rare.groupBy("group")).applyInArrow(
