@@ -22,8 +22,9 @@ so a text's score can be added up row by row, in any order and by several tasks:
 The tree grows with the training text, so it stays a Spark table.  The rows seen most
 often, at most ``TABLE_GRAMS``, go to every task, which adds up what they give its texts.
 The keys of other rows are sent to the tasks that hold these, without the texts, and
-sums for each text come back.  Bit maps of a fixed size spare most look-ups of what isn't
-there; they never hide a row that is.
+sums for each text come back.  A rare state lies with the words that followed it, so one
+key asks for both.  Bit maps of a fixed size spare most look-ups of what isn't there; they
+never hide a row that is.
 """
 
 from __future__ import annotations
@@ -67,8 +68,9 @@ RARE_GROUP = 1 << 22
 STEP = 1 << 19
 #: Text bytes of a chunk, whose rare rows of the tree are looked up together.
 CHUNK = 4 << 20
-#: Bits of a cell's number in a bit map.
+#: Bits of a cell's number in a bit map, and in each part of it that one group fills.
 CELLS = 27
+PART_CELLS = 21
 
 #: Set in the keys of words of the class, which are looked up beside the tree's rows.
 _OTHER_WORD = np.int64(-1 << 63)
@@ -188,13 +190,9 @@ def _count_grams(own, groups: int, frequent, length: int):
     return run
 
 
-def _groups_of(keys: np.ndarray, groups: int) -> np.ndarray:
-    return (mix(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-
-
 def _grouped(keys: np.ndarray, groups: int) -> list[tuple[int, np.ndarray]]:
     """Each group with the places of its keys, in order."""
-    group = _groups_of(keys, groups)
+    group = (mix(keys.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     some, first = np.unique(group[order], return_index=True)
     return list(zip(some.tolist(), np.split(order, first[1:]))) if len(some) else []
@@ -229,20 +227,32 @@ def _may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells = np.unique(_cells(batch.column("key").to_numpy()))
-        place, first = np.unique(cells >> np.uint64(6), return_index=True)
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (cells & np.uint64(63)), first) if len(first) else cells
-        yield pa.record_batch([pa.array(place.view(np.int64)), pa.array(bits.view(np.int64))], names=["place", "bits"])
+    """The keys' cells in sorted blocks, one or more for each part of the bit map."""
+    for batch in _summed(_cells(b.column("key").to_numpy()).view(np.int64) for b in batches):
+        cells = batch.column("key").to_numpy()
+        some, first = np.unique(cells >> PART_CELLS, return_index=True)
+        parts = np.split(cells, first[1:]) if len(some) else []
+        yield pa.record_batch([pa.array(some), pa.array([len(x) for x in parts], pa.int64()),
+                               pa.array([_block(np.diff(x, prepend=0)) for x in parts], pa.binary())],
+                              names=["part", "size", "steps"])
+
+
+def _fill_part(blocks: pa.Table) -> pa.Table:
+    """One part of the bit map."""
+    cells = np.zeros(1 << PART_CELLS, bool)
+    for size, steps_ in zip(blocks.column("size"), blocks.column("steps")):
+        cells[np.cumsum(_unblock(steps_.as_py(), size.as_py())) & (1 << PART_CELLS) - 1] = True
+    return pa.table({"part": blocks.column("part")[:1], "bits": pa.array([np.packbits(cells, bitorder="little").tobytes()])})
 
 
 def _bit_map(keys: DataFrame) -> np.ndarray:
     """A map of ``2 ** CELLS`` bits with that of each key set."""
-    found = (keys.select("key").mapInArrow(_mark, "place long, bits long")
-             .groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow())
-    out = np.zeros(1 << CELLS - 6, np.uint64)
-    out[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return out
+    found = (keys.select("key").mapInArrow(_mark, "part long, size long, steps binary")
+             .groupBy("part").applyInArrow(_fill_part, "part long, bits binary").toArrow())
+    out = np.zeros((1 << CELLS - PART_CELLS, 1 << PART_CELLS - 6), np.uint64)
+    for part, bits in zip(found.column("part").to_pylist(), found.column("bits")):
+        out[part] = np.frombuffer(bits.as_buffer(), np.uint64)
+    return out.ravel()
 
 
 def _grow_group(symbols, counts: pa.Table, contexts: pa.Table | None) -> pa.Table:
@@ -306,6 +316,16 @@ def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[
     return found, np.where(found, values[at], 0.0)
 
 
+def _homes(keys: np.ndarray, states: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """What a key's group depends on: its context if that has two words and isn't in ``states``, else the key.
+
+    So a rare state and its words are in one group.  Words after a frequent state are
+    spread, as too many places of the texts ask for them.
+    """
+    context = keys & ~_WORD
+    return np.where((keys >> 2 * BITS > 0) & ~_look_up(context, *states)[0], context, keys)
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
     out = pa.BufferOutputStream()
     with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
@@ -339,24 +359,32 @@ def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int
             other = np.flatnonzero(ids == len(base) - 1)
             wanted, places = [hashes[other - place[other]] | _OTHER_WORD], [place[other]]
 
-            def add(keys: np.ndarray, at: np.ndarray, table: tuple[np.ndarray, np.ndarray], ask: bool = True) -> np.ndarray:
-                """Add the rows' values at these tokens; True where there is or may be a row."""
-                found, value = _look_up(keys, *table)
-                out[at] += value
-                if not ask:
-                    return found
-                asked = np.flatnonzero(~found)
-                asked = asked[_may_have(rare.value, keys[asked])]
-                wanted.append(keys[asked])
-                places.append(place[at[asked]])
-                found[asked] = True
-                return found
+            def ask(keys: np.ndarray, at: np.ndarray) -> None:
+                wanted.append(keys)
+                places.append(place[at])
             # Only a state has shares, and they leave less than 1.
             one = np.flatnonzero(left[last] < 0)
-            add(last[one] << BITS | ids[one], one, shares)
+            keys = last[one] << BITS | ids[one]
+            found, value = _look_up(keys, *shares)
+            out[one] += value
+            asked = np.flatnonzero(~found)
+            asked = asked[_may_have(rare.value, keys[asked])]
+            ask(keys[asked], one[asked])
             context = before << 2 * BITS | last << BITS
-            two = np.flatnonzero(add(context, np.arange(len(ids)), states, rare_states))
-            add(context[two] | ids[two], two, shares)
+            found, value = _look_up(context, *states)
+            out += value
+            two = np.flatnonzero(found)
+            keys = context[two] | ids[two]
+            found_share, value = _look_up(keys, *shares)
+            out[two] += value
+            asked = np.flatnonzero(~found_share)
+            asked = asked[_may_have(rare.value, keys[asked])]
+            ask(keys[asked], two[asked])
+            if rare_states:  # their words are rare too, and one key asks for both rows
+                two = np.flatnonzero(~found)
+                two = two[_may_have(rare.value, context[two])]
+                keys = context[two] | ids[two]
+                ask(np.where(_may_have(rare.value, keys), keys, context[two]), two)
             sums = [words.counts.astype(np.int64) + 1, *(np.add.reduceat(x, begin) for x in (
                 known[ids].astype(np.int64), base[ids], out))]
             return sums, np.concatenate(wanted), np.concatenate(places)
@@ -377,12 +405,12 @@ def _score_frequent(kind: pa.DataType, own, symbols, frequent, rare, groups: int
             packed = _packed(scores)
             blocks = [{"group": zlib.crc32(packed) % groups, "scores": packed}]
             blocks += [{"group": g, "size": len(x), "steps": _block(np.diff(wanted[x], prepend=0)), "places": _block(places[x])}
-                       for g, x in _grouped(wanted, groups)]
+                       for g, x in _grouped(_homes(wanted, states), groups)]
             yield pa.record_batch([pa.array([blocks], block_type)], names=["blocks"])
     return run
 
 
-def _rare_blocks(groups: int):
+def _rare_blocks(frequent, groups: int):
     """Rows of the tree in sorted blocks, one or more for each group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -392,7 +420,7 @@ def _rare_blocks(groups: int):
             keys, values = (np.concatenate(x) for x in zip(*parts))
             order = np.argsort(keys)
             keys, values = keys[order], values[order]
-            found = _grouped(keys, groups)
+            found = _grouped(_homes(keys, frequent.value[0]), groups)
             return pa.record_batch([
                 pa.array([g for g, _ in found], pa.int64()), pa.array([len(x) for _, x in found], pa.int64()),
                 pa.array([_block(np.diff(keys[x], prepend=0)) for _, x in found], pa.binary()),
@@ -427,7 +455,12 @@ def _score_rare(blocks: pa.Table, rows: pa.Table) -> pa.Table:
             continue
         asked, place = np.cumsum(_unblock(steps_.as_py(), size.as_py())), _unblock(places.as_py(), size.as_py())
         found, value = _look_up(asked, keys, values)
-        word, row = found & (asked < 0), found & (asked >= 0)
+        word = found & (asked < 0)
+        after = np.flatnonzero((asked >= 0) & (asked & _WORD != _REST))
+        of_state, rest = _look_up(asked[after] & ~_WORD, keys, values)
+        found[after] |= of_state
+        value[after] += rest
+        row = found & (asked >= 0)
         texts, at = np.unique(place[row], return_inverse=True)
         numbers = np.concatenate([2 * texts, 2 * np.sort(place[word]) + 1])
         if len(numbers):
@@ -561,7 +594,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     others = vocabulary.filter(F.col("n") < least_word).select(
         F.col("key").bitwiseOR(F.lit(int(_OTHER_WORD))).alias("key"), F.col("n").cast("double").alias("value"))
     rare = rare.select("key", "value").unionAll(others).mapInArrow(
-        _rare_blocks(groups), "group long, size long, steps binary, values binary")
+        _rare_blocks(frequent, groups), "group long, size long, steps binary, values binary")
     blocks = documents.select("doc_id", "text").mapInArrow(
         _score_frequent(to_arrow_type(kind), own, symbols, frequent, rare_keys, groups, least > MIN_COUNT),
         "blocks array<struct<group:long,size:long,steps:binary,places:binary,scores:binary>>").select(

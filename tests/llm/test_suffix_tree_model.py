@@ -3,7 +3,10 @@
 import math
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelake.llm import suffix_tree_model as sm
@@ -75,9 +78,9 @@ def _rows():
     return rows + [(300, None), (301, ""), (302, "one two " * 9000), (3, rows[3][1]), (3, rows[3][1]), (None, "unseen words THER")]
 
 
-@pytest.mark.parametrize("least", [1, 12])
-def test_scores_equal_the_plain_tree(spark, monkeypatch, least):
-    monkeypatch.setattr(sm, "_least_count", lambda rows, room: least)
+@pytest.mark.parametrize("least, least_row", [(1, 1), (12, 12), (1, 400), (12, 1 << 40)])
+def test_scores_equal_the_plain_tree(spark, monkeypatch, least, least_row):
+    monkeypatch.setattr(sm, "_least_count", lambda rows, room: least_row if room == sm.TABLE_GRAMS else least)
     rows = _rows()
     df = spark.createDataFrame([(*r, 1.5, "x") for r in rows], "doc_id long, text string, score double, chunk string")
     got = sm.score_texts(df.repartition(3), df.filter("doc_id < 150")).collect()
@@ -121,3 +124,23 @@ def test_texts_are_not_stored_for_look_ups(spark, monkeypatch):
     texts = spark.createDataFrame([(1, "a b a b"), (2, None)], "doc_id long, text string")
     assert sm.score_texts(texts, texts).count() == 2
     assert kinds == {"bigint", "double"}
+
+
+def test_one_key_asks_for_a_rare_state_and_its_next_word():
+    """Each place of a text sends one key, though the tree may have two rare rows for it."""
+    sent = lambda *value: SimpleNamespace(value=value)
+    hashes = np.sort(sm.split_words(pa.array(["a b"])).hashes(lower=True).view(np.int64))
+    none, every = (np.zeros(0, np.int64), np.zeros(0)), np.full(1 << sm.CELLS - 6, ~np.uint64(0))
+    score = sm._score_frequent(pa.int64(), sent(hashes, np.array([2, 3])), sent(np.array([-9.0, -1, -1, -1, -9]), np.zeros(5)),
+                               sent(none, none), SimpleNamespace(value=every), 16, True)
+    texts = pa.record_batch([pa.array([1]), pa.array(["a b a b b"])], names=["doc_id", "text"])
+    blocks = [b for out in score(iter([texts])) for b in out.column("blocks")[0].as_py()]
+    assert sum(b["size"] or 0 for b in blocks) == 6
+
+
+def test_bit_map_has_the_cell_of_each_key(spark):
+    keys = np.arange(-500, 500) * 7919
+    bits = sm._bit_map(spark.createDataFrame([(int(k),) for k in [*keys, *keys]], "key long").repartition(3))
+    assert sm._may_have(bits, keys).all()
+    assert sum(int(b).bit_count() for b in bits[bits > 0]) == len(np.unique(sm._cells(keys)))
+    assert not sm._bit_map(spark.createDataFrame([], "key long")).any()
